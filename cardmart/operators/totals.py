@@ -1,0 +1,27 @@
+"""Stored totals that grow by increments."""
+
+from collections.abc import Callable, Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from cardmart.storage.table import Label, Table
+
+
+def add_to_totals(
+    totals: Table,
+    increment: DataFrame,
+    keys: Sequence[str],
+    label: Label,
+    combine: Mapping[str, Callable[[str], Column]] | None = None,
+) -> None:
+    """Merge an aggregated increment into stored totals, unless `label` has been merged before.
+
+    Columns are summed unless `combine` names another aggregate for them. The label is stored in
+    the same commit as the sums, so a repeated or retried increment counts exactly once.
+    """
+    if totals.has_applied(label):
+        return
+    combine = combine or {}
+    merged = [combine.get(name, F.sum)(name).alias(name) for name in increment.columns if name not in keys]
+    totals.replace(totals.read().unionByName(increment).groupBy(*keys).agg(*merged), label)

@@ -1,0 +1,66 @@
+"""What each warehouse table held after every load, worked out from the extracts alone.
+
+Loading extract after extract only to audit in between would read the growing gold tables once per
+load. Here each table is derived once, with the load at which every row appeared or changed.
+"""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from cardmart.functions.dates import date_key
+from cardmart.operators.checks import TableStates
+from cardmart.plans.cleansing import ENTITIES, TRANSACTIONS, calendar_of, without_empty_text
+from cardmart.plans.dimensions import DIMENSIONS
+from cardmart.plans.silver import cleansed
+from cardmart.plans.star import DerivedStar
+from cardmart.schemas import DIM_DATE, FACT_TRANSACTIONS, SILVER_DATES
+from cardmart.sources.extracts import read_table
+
+
+def insertions(rows: DataFrame) -> TableStates:
+    """The states of a table that only grows, each row arriving on its `extract_date`."""
+    return TableStates(rows.withColumn("sign", F.lit(1)), is_change_log=True)
+
+
+def version_changes(versions: DataFrame, natural_id: str) -> TableStates:
+    """The states of a dimension: a version arrives as current, and is swapped for its closed form."""
+    changes = versions.selectExpr(
+        natural_id,
+        """stack(3,
+            start_date,  1, true,       NULL,
+            end_date,   -1, true,       NULL,
+            end_date,    1, is_current, end_date
+        ) AS (extract_date, sign, is_current, end_date)""",
+    )
+    return TableStates(changes.where("extract_date IS NOT NULL"), is_change_log=True)
+
+
+def past_states(spark: SparkSession, source_dir: str, table_name: str, with_links: bool) -> TableStates:
+    """The states of one of the 14 layer tables.
+
+    Only `with_links` do the facts get their key columns. A version's start date then stands in for
+    its surrogate key, being null in exactly the same cases.
+    """
+    star = DerivedStar(spark, source_dir)
+    for entity in ENTITIES:
+        if table_name == entity.bronze.full_name:
+            return TableStates(without_empty_text(read_table(spark, source_dir, entity.raw_table)))
+        if table_name == entity.silver.full_name:
+            return TableStates(cleansed(spark, source_dir, entity))
+    for dimension in DIMENSIONS:
+        if table_name == dimension.table.full_name:
+            return version_changes(star.versions(dimension), dimension.natural_id)
+
+    if table_name == FACT_TRANSACTIONS.full_name:
+        # With the clock, the facts share their first shuffle with the silver transactions.
+        facts = star.facts(with_clock=True).withColumn(DIM_DATE.key, date_key("transaction_date"))
+        for dimension in DIMENSIONS if with_links else ():
+            facts = star.link(facts, dimension, **{dimension.key: "start_date"})
+        return insertions(facts)
+
+    calendar = calendar_of(cleansed(spark, source_dir, TRANSACTIONS))
+    if table_name == SILVER_DATES.full_name:
+        return TableStates(calendar)
+    if table_name == DIM_DATE.full_name:
+        return insertions(calendar.groupBy(DIM_DATE.key).agg(F.min("extract_date").alias("extract_date")))
+    raise ValueError(f"{table_name} is not a table of the bronze, silver or gold layer")
