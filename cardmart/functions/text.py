@@ -12,7 +12,7 @@ _ISO_DATE = r"\A\d{4}-\d{2}-\d{2}\z"
 
 
 def empty_as_null(name: str) -> Column:
-    return F.when(F.col(name) != "", F.col(name))
+    return F.expr(f"if(`{name}` = '', NULL, `{name}`)")
 
 
 def proper_name(name: str) -> Column:

@@ -20,6 +20,15 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
     return rows.withColumn("_place", _place(keys, order)).where("_place = 1").drop("_place")
 
 
+def one_per_key(rows: DataFrame, key: str, order: Column | str) -> DataFrame:
+    """Like `first_per_key`, for keys known to have few rows, such as one per extract.
+
+    There is then nothing to gain from thinning rows ahead of the shuffle, so that sort is saved.
+    """
+    is_first = F.lag(F.lit(False), 1, True).over(Window.partitionBy(key).orderBy(order))
+    return rows.withColumn("_is_first", is_first).where("_is_first").drop("_is_first")
+
+
 def mark_first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], flag: str) -> DataFrame:
     """Keep all rows, and set `flag` on the one per key that `first_per_key` would keep.
 

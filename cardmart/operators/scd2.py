@@ -102,16 +102,12 @@ def derive_history(extracts: DataFrame, policy: HistoryPolicy) -> DataFrame:
 
 
 def _real_changes(candidates: DataFrame, policy: HistoryPolicy) -> DataFrame:
-    def keep_if_changed(kept: Column, row: Column) -> Column:
-        changed = policy.is_change(F.element_at(kept, -1), row)
-        return F.when(changed, F.array_append(kept, row)).otherwise(kept)
+    def stored_after(stored: Column, offered: Column) -> Column:
+        return F.when(policy.is_change(stored, offered), offered).otherwise(stored)
 
-    attributes = [name for name in candidates.columns if name not in (policy.natural_id, "start_date")]
-    return (
-        candidates.groupBy(policy.natural_id)
-        .agg(F.sort_array(F.collect_list(F.struct("start_date", *attributes))).alias("_rows"))
-        .select(policy.natural_id, F.inline(F.aggregate("_rows", F.slice("_rows", 1, 1), keep_if_changed)))
-    )
+    so_far = F.collect_list(F.struct("start_date", *policy.tracked)).over(timeline(policy.natural_id))
+    stored_now = F.aggregate("_so_far", F.col("_so_far")[0], stored_after)
+    return candidates.withColumn("_so_far", so_far).where(stored_now.start_date == F.col("start_date")).drop("_so_far")
 
 
 def timeline(natural_id: str) -> WindowSpec:

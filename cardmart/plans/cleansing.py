@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from cardmart import schemas
 from cardmart.functions import dates, rules, text
-from cardmart.functions.logic import all_of, is_true
-from cardmart.operators.dedup import first_per_key
+from cardmart.functions.logic import is_true
+from cardmart.operators.dedup import first_per_key, one_per_key
 from cardmart.schemas import TableSpec
 
 Columns = dict[str, Column]
@@ -48,15 +48,27 @@ class Entity:
 
     @property
     def row_key(self) -> list[str]:
-        return [self.natural_id, "extract_date"]
+        return ["extract_date", self.natural_id]
 
     def has_ids(self) -> Column:
-        return all_of(F.col(name).isNotNull() & (F.col(name) != "") for name in self.required_ids)
+        return F.expr(" AND ".join(f"{name} IS NOT NULL AND {name} <> ''" for name in self.required_ids))
 
     def tie_breakers(self, raw: DataFrame) -> list[str]:
         """The columns that choose among rows of one key: all others that reach silver, in table order."""
         return [name for name in raw.columns if name in self.silver.schema.names and name not in self.row_key]
 
+    def parse(self, rows: DataFrame) -> DataFrame:
+        """Add the parsed values.
+
+        They come out of a one-row generator, which filters cannot be pushed through. Spark would
+        otherwise copy the parsing into every condition on them and run it several times per row.
+        """
+        parsed = self.parsed()
+        if not parsed:
+            return rows
+        values = F.struct(*(value.alias(name) for name, value in parsed.items()))
+        return rows.select(*(name for name in rows.columns if name not in parsed), F.inline(F.array(values)))
+
     def fault(self) -> Column:
         """Why a parsed row is rejected; null if it is sound."""
         reasons = (F.when(condition, reason) for reason, condition in self.faults().items())
@@ -183,7 +195,7 @@ def without_empty_text(raw: DataFrame) -> DataFrame:
 def chosen_rows(raw: DataFrame, entity: Entity) -> DataFrame:
     """The one row per extract and id, parsed but not yet judged."""
     identified = without_empty_text(raw.where(entity.has_ids()))
-    return first_per_key(identified, entity.row_key, entity.tie_breakers(raw)).withColumns(entity.parsed())
+    return entity.parse(first_per_key(identified, entity.row_key, entity.tie_breakers(raw)))
 
 
 def cleanse(raw: DataFrame, entity: Entity) -> DataFrame:
@@ -193,7 +205,7 @@ def cleanse(raw: DataFrame, entity: Entity) -> DataFrame:
 
 def cleanse_each_row(raw: DataFrame, entity: Entity) -> DataFrame:
     """Like `cleanse` but keeping every sound row of an id. It needs no shuffle and works on streams."""
-    return _finish(without_empty_text(raw.where(entity.has_ids())).withColumns(entity.parsed()), entity)
+    return _finish(entity.parse(without_empty_text(raw.where(entity.has_ids()))), entity)
 
 
 def _finish(parsed: DataFrame, entity: Entity) -> DataFrame:
@@ -209,4 +221,4 @@ def calendar_of(transactions: DataFrame) -> DataFrame:
 
 def first_deliveries(transactions: DataFrame) -> DataFrame:
     """The facts: each transaction as silver first accepted it. Resends and corrections are left out."""
-    return first_per_key(transactions, ["transaction_id"], ["extract_date"])
+    return one_per_key(transactions, "transaction_id", "extract_date")

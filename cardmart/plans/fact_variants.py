@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cardmart.functions.dates import date_key
 from cardmart.functions.logic import all_of, differs
-from cardmart.operators.dedup import first_per_key
+from cardmart.operators.dedup import one_per_key
 from cardmart.operators.joins import lookup, union_all, unseen
 from cardmart.operators.keys import with_dense_keys, with_striped_keys
 from cardmart.operators.scd2 import as_of
@@ -99,7 +99,7 @@ class UpsertReport:
 
 def latest_revisions(revisions: DataFrame) -> DataFrame:
     """The upserted table: the newest stored revision of each transaction."""
-    return first_per_key(revisions, ["transaction_id"], [F.desc("last_extract")])
+    return one_per_key(revisions, "transaction_id", F.desc("last_extract"))
 
 
 def upsert_facts(warehouse: Warehouse, extract: DataFrame, day: date) -> UpsertReport:

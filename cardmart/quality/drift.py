@@ -9,7 +9,7 @@ from cardmart.functions import text
 from cardmart.functions.logic import differs
 from cardmart.functions.measures import total
 from cardmart.operators.changes import attribute_differences, snapshot_changes
-from cardmart.operators.dedup import first_per_key
+from cardmart.operators.dedup import one_per_key
 from cardmart.operators.joins import lookup, union_all, unseen
 from cardmart.plans.cleansing import CARDS, cleanse
 from cardmart.plans.dimensions import CARD, CUSTOMER, DIMENSIONS, MERCHANT, Dimension
@@ -46,7 +46,7 @@ def card_extract_changes(spark: SparkSession, source_dir: str) -> DataFrame:
 def stale_values(dimension: Dimension, current: DataFrame, silver: DataFrame) -> DataFrame:
     """One row per attribute in which a current version differs from the member's latest silver row."""
     natural_id, attributes = dimension.natural_id, CAN_GO_STALE[dimension]
-    latest = first_per_key(silver, [natural_id], [F.desc("extract_date")])
+    latest = one_per_key(silver, natural_id, F.desc("extract_date"))
     pairs = current.select(natural_id, F.struct(*attributes).alias("stored")).join(
         latest.select(natural_id, "extract_date", F.struct(*attributes).alias("source")), natural_id
     )

@@ -36,7 +36,7 @@ def judge_rows(raw: DataFrame, entity: Entity) -> DataFrame:
     reason = F.when(F.col("lacks_id"), "MISSING_ID").when(~F.col("is_chosen"), "DUPLICATE").otherwise(entity.fault())
     as_json = F.to_json("raw", {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"})
     return (
-        marked.withColumns({"raw": F.struct(*raw.columns), **entity.parsed()})
+        entity.parse(marked.withColumn("raw", F.struct(*raw.columns)))
         .withColumn("reason", reason)
         .select(
             F.lit(entity.raw_table).alias("table_name"),

@@ -47,7 +47,7 @@ class QualityStream(StreamJob):
     name = FILE_QUALITY.name
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        parsed = without_empty_text(stream).withColumns({**TRANSACTIONS.parsed(), "fraud_score": text.score("fraud_score")})
+        parsed = TRANSACTIONS.parse(without_empty_text(stream)).withColumn("fraud_score", text.score("fraud_score"))
         return parsed.select(*_PER_FILE.names, *(each.alias(name) for name, each in _counted_conditions().items()))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
