@@ -1,10 +1,11 @@
 """Signs that a card is in the wrong hands."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardmart.functions.dates import MICROS_PER_MINUTE, MICROS_PER_SECOND, clock_micros
 from cardmart.functions.logic import any_of, contradicts, is_true
+from cardmart.functions.measures import trade
 from cardmart.functions.rules import IN_PERSON_CHANNELS
 from cardmart.operators.joins import lookup
 from cardmart.operators.ordering import with_previous_row
@@ -89,3 +90,20 @@ def unusable_card_transactions(spark: SparkSession, location: str) -> DataFrame:
     """List transactions on a card that was expired, not active or held by another customer at the time."""
     star = open_star(spark, location)
     return unusable_card_use(star.facts(), star.versions(CARD))
+
+
+def use_after_silence(facts: DataFrame, idle_days: int) -> DataFrame:
+    """A card's trade on each day that comes at least `idle_days` after the day it was last used."""
+    last_used = F.lag("transaction_date").over(Window.partitionBy("card_id").orderBy("transaction_date"))
+    return (
+        facts.groupBy("card_id", "transaction_date")
+        .agg(*trade())
+        .withColumn("idle_days", F.datediff("transaction_date", last_used))
+        .where(F.col("idle_days") >= idle_days)
+        .select("card_id", "transaction_date", "idle_days", "transactions", "revenue", "fraud_count")
+    )
+
+
+def dormant_card_wakeups(spark: SparkSession, location: str, idle_days: int = 180) -> DataFrame:
+    """List cards that came back into use after half a year of silence, as lost or forgotten cards do."""
+    return use_after_silence(open_star(spark, location).facts(), idle_days)

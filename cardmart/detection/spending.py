@@ -110,8 +110,9 @@ def match_refunds(facts: DataFrame) -> DataFrame:
     alike = ["card_id", "merchant_id", "amount"]
     kind = F.col("kind")
     trades = materialize(
-        facts.select("transaction_id", *alike, "transaction_date", "is_fraud", text.code("transaction_type").alias("kind"))
+        facts.withColumn("kind", text.code("transaction_type"))
         .where(kind.isin("PURCHASE", "REFUND"))
+        .select("transaction_id", *alike, "transaction_date", "is_fraud", "kind")
     )
     purchase = F.when(kind == "PURCHASE", F.struct("transaction_date", "transaction_id", "is_fraud"))
     matched_days = (

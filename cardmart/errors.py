@@ -1,18 +1,26 @@
 """Errors that stop a load."""
 
 
-class ReconciliationError(RuntimeError):
+class WarehouseError(RuntimeError):
+    """Base of the errors that this library raises about its data and tables."""
+
+
+class ReconciliationError(WarehouseError):
     """Rows were lost or gained between a source and its copy."""
 
 
-class TableConflictError(RuntimeError):
+class TableConflictError(WarehouseError):
     """A stored table is not in the state that a write expects."""
 
 
-class LoadOrderError(ValueError):
+class LoadOrderError(WarehouseError):
     """An extract is older than one that is already loaded."""
 
 
+class SourceLayoutError(WarehouseError):
+    """A source table lacks a column that the warehouse needs."""
+
+
 def reconcile(what: str, expected: int, found: int) -> None:
     """Stop unless the two row counts agree."""
     if expected != found:

@@ -3,13 +3,16 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from cardmart.functions.reuse import built_once
+
 DAY_NAMES = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
 MICROS_PER_SECOND = 1_000_000
 MICROS_PER_MINUTE = 60 * MICROS_PER_SECOND
 MICROS_PER_DAY = 24 * 60 * MICROS_PER_MINUTE
 
 
-def date_key(day: Column | str) -> Column:
+@built_once
+def date_key(day: str) -> Column:
     """The date as the number yyyyMMdd."""
     return F.year(day) * 10_000 + F.month(day) * 100 + F.dayofmonth(day)
 
@@ -27,6 +30,7 @@ def is_weekend(day: Column | str) -> Column:
     return F.weekday(day) >= DAY_NAMES.index("Saturday")
 
 
+@built_once
 def calendar_attributes(name: str) -> dict[str, Column]:
     """The columns of the date dimension for the date in column `name`."""
     return {
@@ -51,6 +55,7 @@ def month_start(number: Column) -> Column:
     return F.make_date(F.floor(number / 12), number % 12 + 1, F.lit(1))
 
 
+@built_once
 def clock_micros(name: str) -> Column:
     """A zoneless timestamp as microseconds since 1970, untouched by daylight saving."""
     elapsed = F.col(name) - F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")

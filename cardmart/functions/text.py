@@ -4,13 +4,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
+from cardmart.functions.reuse import built_once
 from cardmart.schemas import DATE, MONEY, SCORE
 
 # Exponents are limited to four digits: even try_cast stalls or throws on a value like 1e-999999999.
-_NUMBER = r"\A\s*+[+-]?(?:\d++(?:\.\d*+)?|\.\d++)(?:[eE][+-]?0*\d{1,4})?\s*+\z"
-_ISO_DATE = r"\A\d{4}-\d{2}-\d{2}\z"
+_SCIENTIFIC = r"\A\s*+[+-]?(?:\d++(?:\.\d*+)?|\.\d++)[eE][+-]?0*\d{1,4}\s*+\z"
+_ISO_DATE = r"\A\d\d\d\d-\d\d-\d\d\z"
 
 
+@built_once
 def empty_as_null(name: str) -> Column:
     return F.expr(f"if(`{name}` = '', NULL, `{name}`)")
 
@@ -37,13 +39,16 @@ def iso_date(name: str) -> Column:
 
 def money(name: str) -> Column:
     """A signed amount in cents. Commas are thousands separators wherever they stand."""
-    return _number(F.replace(F.col(name), F.lit(","), F.lit("")), MONEY)
+    return _number(F.replace(name, F.lit(",")), F.col(name), MONEY)
 
 
 def score(name: str) -> Column:
     """A score in hundredths. A comma makes it unreadable."""
-    return _number(F.col(name), SCORE)
+    return _number(F.col(name), F.col(name), SCORE)
 
 
-def _number(text: Column, kind: DecimalType) -> Column:
-    return F.when(text.rlike(_NUMBER), text.try_cast(kind))
+def _number(digits: Column, written: Column, kind: DecimalType) -> Column:
+    """Cast `digits`, taken from the text `written`. The slow pattern is only tried where the cast is unsafe."""
+    is_ascii = F.octet_length(written) == F.length(written)
+    is_plain = is_ascii & ~written.contains("e") & ~written.contains("E")
+    return F.when(is_plain | digits.rlike(_SCIENTIFIC), digits.try_cast(kind))

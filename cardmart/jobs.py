@@ -1,177 +1,132 @@
 """Every job that can be run by name. Each takes a Spark session and a folder, and returns a DataFrame."""
 
-from cardmart.detection.cards import card_city_hops, card_velocity_alerts, unusable_card_transactions
-from cardmart.detection.networks import customer_identity_groups, fraud_rings, fraud_risk_spread
-from cardmart.detection.spending import amount_outliers, common_purchase_points, refund_matching
-from cardmart.models.anomalies import transaction_anomaly_scores
-from cardmart.models.fraud import fraud_classifier, fraud_score_estimate
-from cardmart.models.segments import customer_clusters
-from cardmart.plans.bronze import (
-    bronze_cards,
-    bronze_csv_files,
-    bronze_customers,
-    bronze_merchants,
-    bronze_transactions,
-)
-from cardmart.plans.dimensions import gold_dim_card, gold_dim_customer, gold_dim_date, gold_dim_merchant
-from cardmart.plans.fact_variants import (
-    dense_surrogate_keys,
-    fact_late_key_repair,
-    fact_point_in_time,
-    fact_upsert_corrections,
-)
-from cardmart.plans.facts import gold_fact_transactions
-from cardmart.plans.full_load import quality_report, warehouse_full_run
-from cardmart.plans.gold import gold_create_tables, warehouse_restart
-from cardmart.plans.history import (
-    scd2_close_deleted,
-    scd2_merge_existing,
-    scd2_null_safe,
-    scd2_overwrite_untracked,
-    scd2_repair_history,
-)
-from cardmart.plans.ingest import ingest_configured_sources
-from cardmart.plans.marts import daily_summary_refresh, star_flat_export
-from cardmart.plans.silver import silver_cards, silver_customers, silver_dates, silver_merchants, silver_transactions
-from cardmart.quality.audit import (
-    audit_duplicate_keys,
-    audit_invalid_values,
-    audit_layer_row_counts,
-    audit_null_keys,
-    audit_scd2_integrity,
-    audit_unmatched_keys,
-)
-from cardmart.quality.configured_rules import configured_quality_rules
-from cardmart.quality.drift import (
-    card_extract_changes,
-    dimension_change_history,
-    orphan_references,
-    stale_dimension_values,
-)
-from cardmart.quality.profile import audit_landing_files, column_profile
-from cardmart.quality.reconciliation import rejected_rows, source_file_audit_trail
-from cardmart.reports.cards import card_limit_usage, card_portfolio_snapshots, card_tier_moves
-from cardmart.reports.customers import (
-    customer_audit_trail,
-    customer_history_sample,
-    customer_relocations,
-    customer_segments,
-    customer_value_scores,
-    top_customers,
-)
-from cardmart.reports.estimates import approx_active_customers, approx_amount_percentiles, approx_heavy_merchants
-from cardmart.reports.executive import executive_kpis, fraud_rate_trend, revenue_trend
-from cardmart.reports.fraud import (
-    fraud_by_hour,
-    fraud_patterns,
-    fraud_summary,
-    fraud_threshold_sweep,
-    high_risk_transactions,
-    risk_gauge,
-)
-from cardmart.reports.governance import governance_scorecard
-from cardmart.reports.merchants import (
-    merchant_performance,
-    merchant_reclassification_effect,
-    spend_category_mix,
-    weekend_trend,
-)
-from cardmart.streaming.fraud import stream_card_sessions, stream_daily_fraud, stream_fraud_alerts
-from cardmart.streaming.loads import stream_dim_card, stream_fact_load
-from cardmart.streaming.quality import stream_quality_monitor
+from cardmart.detection import cards as card_signals
+from cardmart.detection import networks, spending
+from cardmart.models import anomalies, segments
+from cardmart.models import fraud as fraud_models
+from cardmart.plans import bronze, dimensions, fact_variants, facts, full_load, gold, history, ingest, marts, silver
+from cardmart.quality import audit, configured_rules, drift, monitoring, profile, reconciliation
+from cardmart.reports import cards, customers, estimates, executive, fraud, governance, merchants
+from cardmart.streaming import fraud as fraud_streams
+from cardmart.streaming import loads as load_streams
+from cardmart.streaming import quality as quality_streams
 
-_ALL = (
-    ingest_configured_sources,
-    bronze_customers,
-    bronze_cards,
-    bronze_merchants,
-    bronze_transactions,
-    bronze_csv_files,
-    silver_customers,
-    silver_cards,
-    silver_merchants,
-    silver_transactions,
-    silver_dates,
-    gold_create_tables,
-    warehouse_restart,
-    gold_dim_date,
-    gold_dim_customer,
-    gold_dim_card,
-    gold_dim_merchant,
-    gold_fact_transactions,
-    warehouse_full_run,
-    quality_report,
-    scd2_merge_existing,
-    scd2_null_safe,
-    scd2_overwrite_untracked,
-    scd2_close_deleted,
-    scd2_repair_history,
-    dense_surrogate_keys,
-    fact_point_in_time,
-    fact_upsert_corrections,
-    fact_late_key_repair,
-    daily_summary_refresh,
-    star_flat_export,
-    audit_layer_row_counts,
-    audit_null_keys,
-    audit_duplicate_keys,
-    audit_invalid_values,
-    audit_unmatched_keys,
-    audit_scd2_integrity,
-    dimension_change_history,
-    orphan_references,
-    card_extract_changes,
-    stale_dimension_values,
-    source_file_audit_trail,
-    rejected_rows,
-    audit_landing_files,
-    column_profile,
-    configured_quality_rules,
-    customer_history_sample,
-    customer_segments,
-    top_customers,
-    customer_value_scores,
-    customer_audit_trail,
-    customer_relocations,
-    fraud_summary,
-    fraud_patterns,
-    high_risk_transactions,
-    risk_gauge,
-    fraud_by_hour,
-    fraud_threshold_sweep,
-    executive_kpis,
-    revenue_trend,
-    fraud_rate_trend,
-    card_tier_moves,
-    card_portfolio_snapshots,
-    card_limit_usage,
-    merchant_performance,
-    spend_category_mix,
-    weekend_trend,
-    merchant_reclassification_effect,
-    approx_active_customers,
-    approx_amount_percentiles,
-    approx_heavy_merchants,
-    governance_scorecard,
-    card_velocity_alerts,
-    card_city_hops,
-    unusable_card_transactions,
-    amount_outliers,
-    common_purchase_points,
-    refund_matching,
-    fraud_rings,
-    customer_identity_groups,
-    fraud_risk_spread,
-    fraud_classifier,
-    fraud_score_estimate,
-    customer_clusters,
-    transaction_anomaly_scores,
-    stream_fact_load,
-    stream_dim_card,
-    stream_fraud_alerts,
-    stream_daily_fraud,
-    stream_card_sessions,
-    stream_quality_monitor,
-)
+JOB_GROUPS = {
+    "Landing and bronze": (
+        ingest.ingest_configured_sources,
+        bronze.bronze_customers,
+        bronze.bronze_cards,
+        bronze.bronze_merchants,
+        bronze.bronze_transactions,
+        bronze.bronze_csv_files,
+    ),
+    "Silver": (
+        silver.silver_customers,
+        silver.silver_cards,
+        silver.silver_merchants,
+        silver.silver_transactions,
+        silver.silver_dates,
+        silver.silver_partner_transactions,
+    ),
+    "Gold": (
+        gold.gold_create_tables,
+        dimensions.gold_dim_date,
+        dimensions.gold_dim_customer,
+        dimensions.gold_dim_card,
+        dimensions.gold_dim_merchant,
+        facts.gold_fact_transactions,
+        full_load.warehouse_full_run,
+        gold.warehouse_restart,
+        marts.daily_summary_refresh,
+        marts.star_flat_export,
+    ),
+    "Other ways to keep history and facts": (
+        history.scd2_merge_existing,
+        history.scd2_null_safe,
+        history.scd2_overwrite_untracked,
+        history.scd2_close_deleted,
+        history.scd2_repair_history,
+        fact_variants.dense_surrogate_keys,
+        fact_variants.fact_point_in_time,
+        fact_variants.fact_upsert_corrections,
+        fact_variants.fact_late_key_repair,
+    ),
+    "Quality": (
+        audit.quality_report,
+        audit.audit_layer_row_counts,
+        audit.audit_null_keys,
+        audit.audit_duplicate_keys,
+        audit.audit_invalid_values,
+        audit.audit_unmatched_keys,
+        audit.audit_scd2_integrity,
+        governance.governance_scorecard,
+        configured_rules.configured_quality_rules,
+        profile.column_profile,
+        profile.audit_landing_files,
+        reconciliation.rejected_rows,
+        reconciliation.source_file_audit_trail,
+        drift.dimension_change_history,
+        drift.card_extract_changes,
+        drift.stale_dimension_values,
+        drift.orphan_references,
+        monitoring.arrival_delays,
+        monitoring.fraud_score_drift,
+    ),
+    "Reports": (
+        executive.executive_kpis,
+        executive.revenue_trend,
+        executive.fraud_rate_trend,
+        customers.customer_segments,
+        customers.top_customers,
+        customers.customer_value_scores,
+        customers.customer_cohort_retention,
+        customers.customer_history_sample,
+        customers.customer_audit_trail,
+        customers.customer_relocations,
+        cards.card_tier_moves,
+        cards.card_portfolio_snapshots,
+        cards.card_limit_usage,
+        fraud.fraud_summary,
+        fraud.fraud_patterns,
+        fraud.high_risk_transactions,
+        fraud.risk_gauge,
+        fraud.fraud_by_hour,
+        fraud.fraud_threshold_sweep,
+        fraud.review_outcomes,
+        merchants.merchant_performance,
+        merchants.spend_category_mix,
+        merchants.weekend_trend,
+        merchants.merchant_reclassification_effect,
+        estimates.approx_active_customers,
+        estimates.approx_amount_percentiles,
+        estimates.approx_heavy_merchants,
+    ),
+    "Detection": (
+        card_signals.card_velocity_alerts,
+        card_signals.card_city_hops,
+        card_signals.unusable_card_transactions,
+        card_signals.dormant_card_wakeups,
+        spending.amount_outliers,
+        spending.common_purchase_points,
+        spending.refund_matching,
+        networks.fraud_rings,
+        networks.customer_identity_groups,
+        networks.fraud_risk_spread,
+    ),
+    "Models": (
+        fraud_models.fraud_classifier,
+        fraud_models.fraud_score_estimate,
+        segments.customer_clusters,
+        anomalies.transaction_anomaly_scores,
+    ),
+    "Streams": (
+        load_streams.stream_fact_load,
+        load_streams.stream_dim_card,
+        fraud_streams.stream_fraud_alerts,
+        fraud_streams.stream_daily_fraud,
+        fraud_streams.stream_card_sessions,
+        quality_streams.stream_quality_monitor,
+    ),
+}
 
-JOBS = {job.__name__: job for job in _ALL}
+JOBS = {job.__name__: job for group in JOB_GROUPS.values() for job in group}

@@ -82,8 +82,8 @@ def nearest_cluster(model: DataFrame) -> Column:
         distances[row.cluster] = distances.get(row.cluster, 0) + gap * gap
     if not distances:
         return F.lit(None).cast(INT)
-    candidates = (F.struct(each.alias("distance"), F.lit(number).alias("cluster")) for number, each in distances.items())
-    return F.array_min(F.array(*candidates))["cluster"]
+    choices = (F.struct(each.alias("distance"), F.lit(number).alias("cluster")) for number, each in distances.items())
+    return F.array_min(F.array(*choices))["cluster"]
 
 
 def customer_clusters(

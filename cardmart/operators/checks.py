@@ -6,11 +6,16 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardmart.functions.measures import total
+from cardmart.functions.reuse import built_once
 from cardmart.operators.joins import union_all
+from cardmart.operators.small_tables import small_table
+from cardmart.schemas import FLAG, INT, TEXT, layout
 
 CHECK_IDENTITY = ("section", "table_name", "check_name")
 
+# Where a check's measure is found: in which pass over a table, and in which of that pass's slots.
+_DIRECTORY = layout(pass_no=INT, slot=INT, is_change_log=FLAG, **dict.fromkeys(CHECK_IDENTITY, TEXT))
+
 
 @dataclass(frozen=True)
 class Check:
@@ -38,6 +43,11 @@ def repeated_key(_key: Column, rows: Column) -> Column:
     return (rows > 1).cast("bigint")
 
 
+def verdict(violations: Column) -> Column:
+    """PASS without violations, FAIL with any, and null if they were not counted."""
+    return F.when(violations == 0, "PASS").when(violations != 0, "FAIL")
+
+
 @dataclass(frozen=True)
 class TableStates:
     """What a table held after each load, as rows with the load's `extract_date`.
@@ -51,69 +61,71 @@ class TableStates:
     is_change_log: bool = False
 
 
-def measure_checks(
-    checks: Sequence[Check], states_of: Callable[[str], TableStates], loads: DataFrame
-) -> DataFrame:
-    """The value `measured` for every check and every `extract_date` in `loads`; 0 without rows."""
-    parts = []
-    zeros = []
-    for (table_name, key), together in _passes(checks).items():
-        states = states_of(table_name)
-        parts.append(_measure_pass(states, together, key))
-        zeros += [_result(check, states, F.lit(0).cast("bigint")) for check in together]
-    parts.append(loads.select("extract_date", F.inline(F.array(*zeros))))
+def measure_checks(checks: Sequence[Check], states_of: Callable[[str], TableStates], loads: DataFrame) -> DataFrame:
+    """The value `measured` for every check and every `extract_date` in `loads`; 0 without rows.
 
-    so_far = F.sum("measured").over(Window.partitionBy(*CHECK_IDENTITY).orderBy("extract_date"))
+    Checks of one table share a scan, only checks with a key need a shuffle of their own, and one
+    aggregation sums up all tables.
+    """
+    passes = _passes(checks)
+    slots = [_slot(number) for number in range(max(map(len, passes)))]
+    parts = [loads.selectExpr("extract_date", f"explode(sequence(0, {len(passes) - 1})) AS pass_no")]
+    directory = []
+    for pass_no, together in enumerate(passes):
+        states = states_of(together[0].table_name)
+        parts.append(_contributions(states, together).withColumn("pass_no", F.lit(pass_no)))
+        directory += [
+            {**vars(check), "pass_no": pass_no, "slot": slot, "is_change_log": states.is_change_log}
+            for slot, check in enumerate(together)
+        ]
+
+    of_load = F.coalesce(F.col("sums")[F.col("slot")], F.lit(0))
+    so_far = F.sum(of_load).over(Window.partitionBy(*CHECK_IDENTITY).orderBy("extract_date"))
+    measured = F.when(F.col("is_change_log"), so_far).otherwise(of_load)
+    # The directory has one row per declared check, so it is always small enough to broadcast.
     return (
         union_all(parts)
-        .repartition(*CHECK_IDENTITY)
-        .groupBy(*CHECK_IDENTITY, "extract_date", "is_change")
-        .agg(F.sum("measured").alias("measured"))
-        .select(
-            "extract_date",
-            *CHECK_IDENTITY,
-            F.when(F.col("is_change"), so_far).otherwise(F.col("measured")).alias("measured"),
-        )
+        .groupBy("pass_no", "extract_date")
+        .agg(F.array(*map(F.sum, slots)).alias("sums"))
+        .join(F.broadcast(small_table(loads.sparkSession, directory, _DIRECTORY)), "pass_no")
+        .select("extract_date", *CHECK_IDENTITY, measured.alias("measured"))
     )
 
 
-def _passes(checks: Sequence[Check]) -> dict[tuple[str, str | None], list[Check]]:
+def _slot(number: int) -> str:
+    return f"slot_{number}"
+
+
+def _passes(checks: Sequence[Check]) -> list[list[Check]]:
     """Group checks by table and key. Row checks ride along with a keyed check of their table."""
     table_keys = {check.table_name: check.key for check in checks if check.key}
     passes: dict[tuple[str, str | None], list[Check]] = {}
     for check in checks:
         passes.setdefault((check.table_name, check.key or table_keys.get(check.table_name)), []).append(check)
-    return passes
+    return list(passes.values())
 
 
-def _measure_pass(states: TableStates, checks: Sequence[Check], key: str | None) -> DataFrame:
-    named = {f"_check_{number}": check for number, check in enumerate(checks)}
-    weight = F.col("sign") if states.is_change_log else F.lit(1)
-    counts = [total(weight, F.expr(check.condition)).alias(name) for name, check in named.items()]
+def _contributions(states: TableStates, checks: Sequence[Check]) -> DataFrame:
+    """What each row, or each key if a check has one, adds to the measures of its load."""
+    slots = {_slot(number): check for number, check in enumerate(checks)}
+    weight = "sign" if states.is_change_log else "1"
+    counted = {slot: f"if({check.condition}, bigint({weight}), 0)" for slot, check in slots.items()}
+    key = next((check.key for check in checks if check.key), None)
     if key is None:
-        per_load = states.rows.groupBy("extract_date").agg(*counts)
-    else:
-        penalties = {name: _penalty(check, name, states) for name, check in named.items() if check.key}
-        per_key = states.rows.groupBy(key, "extract_date").agg(*counts).withColumns(penalties)
-        per_load = per_key.groupBy("extract_date").agg(*(F.sum(name).alias(name) for name in named))
-    results = [_result(check, states, F.col(name)) for name, check in named.items()]
-    return per_load.select("extract_date", F.inline(F.array(*results)))
+        return states.rows.selectExpr("extract_date", *(f"{count} AS {slot}" for slot, count in counted.items()))
+    return (
+        states.rows.groupBy("extract_date", key)
+        .agg(*(F.expr(f"sum({count}) AS {slot}") for slot, count in counted.items()))
+        .withColumns({slot: _penalty(check, slot, states.is_change_log) for slot, check in slots.items() if check.key})
+        .drop(key)
+    )
 
 
-def _penalty(check: Check, count: str, states: TableStates) -> Column:
+@built_once
+def _penalty(check: Check, count: str, is_change_log: bool) -> Column:
     """A key's penalty in one load or, from a change log, how far the load moved it."""
     key = F.col(check.key)
-    if not states.is_change_log:
+    if not is_change_log:
         return check.penalty(key, F.col(count))
     after = F.sum(count).over(Window.partitionBy(key).orderBy("extract_date"))
     return check.penalty(key, after) - check.penalty(key, after - F.col(count))
-
-
-def _result(check: Check, states: TableStates, measured: Column) -> Column:
-    identity = (F.lit(getattr(check, name)).alias(name) for name in CHECK_IDENTITY)
-    return F.struct(*identity, F.lit(states.is_change_log).alias("is_change"), measured.alias("measured"))
-
-
-def verdict(violations: Column) -> Column:
-    """PASS without violations, FAIL with any, and null if they were not counted."""
-    return F.when(violations == 0, "PASS").when(violations != 0, "FAIL")

@@ -5,19 +5,21 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cardmart.functions.reuse import built_once
 
-def _place(groups: Sequence[str], order: Sequence[Column | str]) -> Column:
-    sorting = [F.asc_nulls_last(each) if isinstance(each, str) else each for each in order]
-    return F.row_number().over(Window.partitionBy(*groups).orderBy(*sorting))
 
+@built_once
+def _place(groups: tuple[str, ...], order: tuple[str, ...]) -> Column:
+    return F.row_number().over(Window.partitionBy(*groups).orderBy(*map(F.asc_nulls_last, order)))
 
-def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    """Keep each key's first row by `order`. Columns given by name sort ascending with nulls last.
+
+def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Keep each key's first row by the columns `order`, ascending with nulls last.
 
     Spark plans this filter as a group limit ahead of the shuffle, so each task sends at most
     one row per key however often the key repeats.
     """
-    return rows.withColumn("_place", _place(keys, order)).where("_place = 1").drop("_place")
+    return rows.withColumn("_place", _place(tuple(keys), tuple(order))).where("_place = 1").drop("_place")
 
 
 def one_per_key(rows: DataFrame, key: str, order: Column | str) -> DataFrame:
@@ -35,11 +37,12 @@ def mark_first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str
     Ranking a whole key would gather all its rows in one task. Instead rows first compete within
     their input partition, and only those winners meet; the others stay spread out.
     """
+    place = _place((*keys, "_split"), tuple(order))
     won_locally = F.col("_local_place") == 1
     return (
         rows.withColumn("_split", F.spark_partition_id())
-        .withColumn("_local_place", _place([*keys, "_split"], order))
+        .withColumn("_local_place", place)
         .withColumn("_split", F.when(~won_locally, F.col("_split")))
-        .withColumn(flag, won_locally & (_place([*keys, "_split"], order) == 1))
+        .withColumn(flag, won_locally & (place == 1))
         .drop("_split", "_local_place")
     )

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardmart.functions.logic import all_of
+from cardmart.functions.reuse import built_once
 
 
 def lookup(
@@ -26,17 +27,26 @@ def lookup(
     the hash of the key gives the join a partitioning of its own, and a number to sort by.
     """
     theirs = {name: f"_their_{name}" for name in on}
-    conditions = [F.xxhash64(*on) == F.xxhash64(*theirs.values())]
-    for name, other in theirs.items():
-        conditions.append(F.equal_null(name, other) if match_nulls else F.col(name) == F.col(other))
-    if where is not None:
-        conditions.append(where)
-    return rows.join(table.withColumnsRenamed(theirs), all_of(conditions), how).drop(*theirs.values())
+    matches = _same_key(tuple(theirs), tuple(theirs.values()), match_nulls)
+    joined = rows.join(table.withColumnsRenamed(theirs), matches if where is None else matches & where, how)
+    return joined.drop(*theirs.values())
 
 
-def unseen(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose key is not stored yet. Only the key columns of `stored` are read."""
-    return lookup(rows, stored.select(*keys), keys, "left_anti")
+@built_once
+def _same_key(ours: tuple[str, ...], theirs: tuple[str, ...], match_nulls: bool) -> Column:
+    pairs = [(F.col(our), F.col(their)) for our, their in zip(ours, theirs)]
+    equal = (our.eqNullSafe(their) if match_nulls else our == their for our, their in pairs)
+    return all_of([F.xxhash64(*ours) == F.xxhash64(*theirs), *equal])
+
+
+def without_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key does not occur in `others`."""
+    return lookup(rows, others.select(*keys), keys, "left_anti")
+
+
+def with_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key occurs in `others`."""
+    return lookup(rows, others.select(*keys), keys, "left_semi")
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardmart.operators.ordering import number_rows
@@ -17,12 +17,9 @@ def with_striped_keys(rows: DataFrame, key: str, natural_id: str, above: int) ->
     Ids are hashed into stripes, each stripe numbers its own rows, and the stripes are interleaved.
     No stripe needs to know another's size, at the price of gaps between the keys.
     """
-    place = F.row_number().over(Window.partitionBy("_stripe").orderBy(natural_id)).cast("bigint")
-    return (
-        rows.withColumn("_stripe", F.pmod(F.xxhash64(natural_id), F.lit(STRIPES)))
-        .withColumn(key, (place - 1) * STRIPES + F.col("_stripe") + (above + 1))
-        .drop("_stripe")
-    )
+    stripe = f"pmod(xxhash64(`{natural_id}`), {STRIPES})"
+    place = f"bigint(row_number() OVER (PARTITION BY {stripe} ORDER BY `{natural_id}`))"
+    return rows.withColumn(key, F.expr(f"{above + 1} + ({place} - 1) * {STRIPES} + {stripe}"))
 
 
 def with_dense_keys(rows: DataFrame, key: str, order: Sequence[str], above: int = 0) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cardmart.functions.logic import any_of, contradicts, differs
+from cardmart.functions.reuse import built_once
 from cardmart.operators.joins import lookup, union_all
 from cardmart.operators.keys import with_striped_keys
 
@@ -38,33 +39,41 @@ class HistoryPolicy:
         return any_of(compare(stored[name], offered[name]) for name in self.tracked)
 
 
-def merge_extract(
-    current: DataFrame, extract: DataFrame, policy: HistoryPolicy, day: date, max_key: int
-) -> DataFrame:
+def merge_extract(current: DataFrame, extract: DataFrame, policy: HistoryPolicy, day: date, max_key: int) -> DataFrame:
     """Apply one extract to the current versions: return them, kept or closed, with the new ones.
 
     `extract` has one row per id, typed like `current`. Each current row is judged on its own,
     so an id with several current rows or none is handled too. Closed history is not needed.
     The columns `last_seen` and `end_reason` are maintained if `current` has them.
     """
-    today = F.lit(day)
-    opened = with_striped_keys(_to_open(current, extract, policy), policy.key, policy.natural_id, max_key)
-    opened = opened.withColumns({"start_date": today, "last_seen": today, "is_current": F.lit(True)})
-    return union_all([_kept_or_closed(current, extract, policy, today), opened]).select(*current.columns)
+    on, today = [policy.natural_id], F.lit(day)
+    compared = _compared_values(policy)
+    judged = lookup(current.withColumn("_today", today), extract.select(*on, compared), on)
+    kept_or_closed = judged.select(*_after_merge(policy, tuple(current.columns)))
+
+    unmatched = lookup(extract, current.select(*on, compared), on, "left_anti", ~_is_changed(policy))
+    opened = with_striped_keys(unmatched, policy.key, policy.natural_id, max_key).withColumns(
+        {"start_date": today, "last_seen": today, "is_current": F.lit(True)}
+    )
+    return union_all([kept_or_closed, opened]).selectExpr(*current.columns)
 
 
-def _to_open(current: DataFrame, extract: DataFrame, policy: HistoryPolicy) -> DataFrame:
-    stored = current.select(policy.natural_id, F.struct(*policy.tracked).alias("_stored"))
-    still_valid = ~policy.is_change(F.col("_stored"), F.struct(*policy.tracked))
-    return lookup(extract, stored, [policy.natural_id], "left_anti", still_valid)
+@built_once
+def _compared_values(policy: HistoryPolicy) -> Column:
+    """All that one side of a merge needs to know of the other, as the struct `_other`."""
+    return F.struct(*policy.tracked, *policy.overwritten).alias("_other")
 
 
-def _kept_or_closed(current: DataFrame, extract: DataFrame, policy: HistoryPolicy, today: Column) -> DataFrame:
-    offers = extract.select(
-        policy.natural_id, F.struct(*policy.tracked, *policy.overwritten).alias("_offered")
-    )
-    offered = F.col("_offered")
-    changed = offered.isNotNull() & policy.is_change(F.struct(*policy.tracked), offered)
+@built_once
+def _is_changed(policy: HistoryPolicy) -> Column:
+    return policy.is_change(F.struct(*policy.tracked), F.col("_other"))
+
+
+@built_once
+def _after_merge(policy: HistoryPolicy, columns: tuple[str, ...]) -> list[Column]:
+    """The columns of a current version once it has met the extract's row, or found none."""
+    offered, today = F.col("_other"), F.col("_today")
+    changed = offered.isNotNull() & _is_changed(policy)
     confirmed = offered.isNotNull() & ~changed
     deleted = offered.isNull() & F.lit(policy.close_absent)
     updates = {
@@ -74,9 +83,7 @@ def _kept_or_closed(current: DataFrame, extract: DataFrame, policy: HistoryPolic
         "last_seen": F.when(confirmed, today).otherwise(F.col("last_seen")),
         **{name: F.when(confirmed, offered[name]).otherwise(F.col(name)) for name in policy.overwritten},
     }
-    return lookup(current, offers, [policy.natural_id]).select(
-        *(updates[name].alias(name) if name in updates else name for name in current.columns)
-    )
+    return [updates[name].alias(name) if name in updates else F.col(name) for name in columns]
 
 
 def derive_history(extracts: DataFrame, policy: HistoryPolicy) -> DataFrame:
@@ -88,28 +95,34 @@ def derive_history(extracts: DataFrame, policy: HistoryPolicy) -> DataFrame:
     """
     if policy.overwritten or policy.close_absent:
         raise ValueError("overwrites and deletions need merge_extract, one extract at a time")
-    natural_id = policy.natural_id
-    tracked = F.struct(*policy.tracked)
-    versions = (
-        extracts.withColumnRenamed("extract_date", "start_date")
-        .withColumn("_moved", differs(F.lag(tracked).over(timeline(natural_id)), tracked))
-        .where("_moved")
-        .drop("_moved")
-    )
+    versions = _keep(extracts.withColumnRenamed("extract_date", "start_date"), _differs_from_predecessor(policy))
     if not policy.null_safe:
-        versions = _real_changes(versions, policy)
-    return with_end_dates(versions, natural_id)
+        versions = _keep(versions, _opens_version(policy))
+    return with_end_dates(versions, policy.natural_id)
+
+
+def _keep(rows: DataFrame, window_condition: Column) -> DataFrame:
+    return rows.withColumn("_keep", window_condition).where("_keep").drop("_keep")
+
+
+@built_once
+def _differs_from_predecessor(policy: HistoryPolicy) -> Column:
+    tracked = F.struct(*policy.tracked)
+    return differs(F.lag(tracked).over(timeline(policy.natural_id)), tracked)
 
 
-def _real_changes(candidates: DataFrame, policy: HistoryPolicy) -> DataFrame:
+@built_once
+def _opens_version(policy: HistoryPolicy) -> Column:
     def stored_after(stored: Column, offered: Column) -> Column:
-        return F.when(policy.is_change(stored, offered), offered).otherwise(stored)
+        return F.when(stored.isNull() | policy.is_change(stored, offered), offered).otherwise(stored)
 
-    so_far = F.collect_list(F.struct("start_date", *policy.tracked)).over(timeline(policy.natural_id))
-    stored_now = F.aggregate("_so_far", F.col("_so_far")[0], stored_after)
-    return candidates.withColumn("_so_far", so_far).where(stored_now.start_date == F.col("start_date")).drop("_so_far")
+    row = F.struct("start_date", *policy.tracked)
+    so_far = F.collect_list(row).over(timeline(policy.natural_id).rowsBetween(Window.unboundedPreceding, 0))
+    nothing_stored = F.when(F.lit(False), row)
+    return F.aggregate(so_far, nothing_stored, stored_after)["start_date"] == F.col("start_date")
 
 
+@built_once
 def timeline(natural_id: str) -> WindowSpec:
     """A member's versions in order. With at most one version per day, this is always small."""
     return Window.partitionBy(natural_id).orderBy("start_date")
@@ -118,7 +131,7 @@ def timeline(natural_id: str) -> WindowSpec:
 def with_end_dates(versions: DataFrame, natural_id: str) -> DataFrame:
     """End each version where the next begins, and make the last one current."""
     ended = versions.withColumn("end_date", F.lead("start_date").over(timeline(natural_id)))
-    return ended.withColumn("is_current", F.col("end_date").isNull())
+    return ended.withColumn("is_current", F.isnull("end_date"))
 
 
 def successions(versions: DataFrame, natural_id: str, columns: Sequence[str]) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from cardmart import schemas
 from cardmart.functions import dates, rules, text
 from cardmart.functions.logic import is_true
+from cardmart.functions.reuse import built_once
 from cardmart.operators.dedup import first_per_key, one_per_key
 from cardmart.schemas import TableSpec
 
@@ -63,23 +64,29 @@ class Entity:
         They come out of a one-row generator, which filters cannot be pushed through. Spark would
         otherwise copy the parsing into every condition on them and run it several times per row.
         """
-        parsed = self.parsed()
-        if not parsed:
+        if not self.parsed():
             return rows
-        values = F.struct(*(value.alias(name) for name, value in parsed.items()))
-        return rows.select(*(name for name in rows.columns if name not in parsed), F.inline(F.array(values)))
+        untouched = (f"`{name}`" for name in rows.columns if name not in self.parsed())
+        return rows.withColumn("_parsed", self._parsed_once()).selectExpr(*untouched, "_parsed.*")
 
+    @built_once
+    def _parsed_once(self) -> Column:
+        return F.explode(F.array(F.struct(*(value.alias(name) for name, value in self.parsed().items()))))
+
+    @built_once
     def fault(self) -> Column:
         """Why a parsed row is rejected; null if it is sound."""
         reasons = (F.when(condition, reason) for reason, condition in self.faults().items())
         return F.coalesce(*reasons, F.lit(None).cast("string"))
 
 
+@built_once
 def _customer_parsed() -> Columns:
     born = text.iso_date("date_of_birth")
     return {"date_of_birth": born, "age": rules.age(born, F.col("extract_date"))}
 
 
+@built_once
 def _customer_faults() -> Columns:
     return {
         "BAD_BIRTH_DATE": F.col("date_of_birth").isNull(),
@@ -88,6 +95,7 @@ def _customer_faults() -> Columns:
     }
 
 
+@built_once
 def _customer_derived() -> Columns:
     return {
         **{name: text.proper_name(name) for name in ("full_name", "city", "country")},
@@ -98,14 +106,17 @@ def _customer_derived() -> Columns:
     }
 
 
+@built_once
 def _card_parsed() -> Columns:
     return {"credit_limit": text.money("credit_limit")}
 
 
+@built_once
 def _card_faults() -> Columns:
     return {"BAD_LIMIT": ~is_true(F.col("credit_limit") > 0)}
 
 
+@built_once
 def _card_derived() -> Columns:
     expiry, limit = text.iso_date("expiry_date"), F.col("credit_limit")
     return {
@@ -117,6 +128,7 @@ def _card_derived() -> Columns:
     }
 
 
+@built_once
 def _merchant_derived() -> Columns:
     category, risk_level = text.code("merchant_category"), text.code("risk_level")
     return {
@@ -128,10 +140,12 @@ def _merchant_derived() -> Columns:
     }
 
 
+@built_once
 def _transaction_parsed() -> Columns:
     return {"amount": F.abs(text.money("amount")), "transaction_date": text.iso_date("transaction_date")}
 
 
+@built_once
 def _transaction_faults() -> Columns:
     return {
         "BAD_AMOUNT": ~is_true(F.col("amount") > 0),
@@ -140,6 +154,7 @@ def _transaction_faults() -> Columns:
     }
 
 
+@built_once
 def _transaction_derived() -> Columns:
     amount, fraud_score = F.col("amount"), text.score("fraud_score")
     return {
@@ -210,7 +225,7 @@ def cleanse_each_row(raw: DataFrame, entity: Entity) -> DataFrame:
 
 def _finish(parsed: DataFrame, entity: Entity) -> DataFrame:
     clean = parsed.where(entity.fault().isNull()).withColumns(entity.derived())
-    return clean.select(*(name for name in entity.silver.schema.names if name in clean.columns))
+    return clean.selectExpr(*(name for name in entity.silver.schema.names if name in clean.columns))
 
 
 def calendar_of(transactions: DataFrame) -> DataFrame:

@@ -6,12 +6,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardmart.errors import LoadOrderError
-from cardmart.operators.joins import unseen
-from cardmart.operators.scd2 import HistoryPolicy, merge_extract
+from cardmart.errors import LoadOrderError, TableConflictError
+from cardmart.operators.increments import not_yet_stored
+from cardmart.operators.keys import with_dense_keys
+from cardmart.operators.scd2 import HistoryPolicy, derive_history, merge_extract
 from cardmart.plans.cleansing import CARDS, CUSTOMERS, MERCHANTS, TRANSACTIONS, Entity, calendar_of, cleanse
 from cardmart.plans.silver import cleansed
-from cardmart.schemas import DIM_CARD, DIM_CUSTOMER, DIM_DATE, DIM_MERCHANT, TableSpec, pick
+from cardmart.schemas import DATE, DIM_CARD, DIM_CUSTOMER, DIM_DATE, DIM_MERCHANT, TableSpec, layout, pick
+from cardmart.session import run_concurrently
 from cardmart.sources.extracts import StagedExtracts, load_days, read_table
 from cardmart.storage.table import LoadReport, StagedWrite, Table
 from cardmart.storage.warehouse import Warehouse
@@ -37,7 +39,7 @@ class Dimension:
     def attributes(self, silver: DataFrame) -> DataFrame:
         """`extract_date` and the silver columns that the dimension stores, in the dimension's types."""
         stored = pick(self.table.schema, *(name for name in self.table.schema.names if name in silver.columns))
-        return silver.select("extract_date", *(F.col(each.name).cast(each.dataType) for each in stored))
+        return silver.to(layout(stored, extract_date=DATE))
 
 
 # Age is tracked and follows the calendar year, so every customer gets a new version each year.
@@ -97,16 +99,13 @@ def load_dimension(warehouse: Warehouse, dimension: Dimension, extract: DataFram
 def load_dates(warehouse: Warehouse, calendar: DataFrame) -> LoadReport:
     """Append the days of one extract's silver calendar that the date dimension lacks."""
     table = warehouse.table(DIM_DATE)
-    return table.append(unseen(calendar, table.read(), ["date_key"]))
+    return table.append(not_yet_stored(table, calendar, ["date_key"]))
 
 
-def backfill_dimension(
-    spark: SparkSession, source_dir: str, dimension: Dimension, warehouse: Warehouse | None = None
-) -> DataFrame:
+def catch_up_dimension(warehouse: Warehouse, dimension: Dimension, source_dir: str) -> DataFrame:
     """Merge, in date order, the source's extracts that the dimension has not seen, and return it."""
-    warehouse = warehouse or Warehouse.temporary(spark)
     table = warehouse.table(dimension.table)
-    raw = read_table(spark, source_dir, dimension.entity.raw_table)
+    raw = read_table(warehouse.spark, source_dir, dimension.entity.raw_table)
     if latest := latest_extract(table):
         raw = raw.where(F.col("extract_date") > latest)
     with StagedExtracts(cleanse(raw, dimension.entity)) as extracts:
@@ -116,25 +115,50 @@ def backfill_dimension(
     return table.read()
 
 
+def build_dimension(warehouse: Warehouse, dimension: Dimension, source_dir: str) -> None:
+    """Fill an empty dimension with the history of all extracts at once, however many there are.
+
+    The versions are those that merging would leave. Keys run from 1 in the order of the loads.
+    """
+    table = warehouse.table(dimension.table)
+    if table.version().rows:
+        raise TableConflictError(f"{table.spec.full_name} already holds versions")
+    raw = read_table(warehouse.spark, source_dir, dimension.entity.raw_table)
+    if days := load_days(raw):
+        versions = derive_history(dimension.attributes(cleanse(raw, dimension.entity)), dimension.policy)
+        keyed = with_dense_keys(versions, dimension.key, ["start_date", dimension.natural_id])
+        table.revise(keyed, settled=~F.col("is_current"), label=days[-1].isoformat())
+
+
+def prepare_dimensions(warehouse: Warehouse, source_dir: str) -> None:
+    """Bring the three versioned dimensions up to date, side by side, so that facts can be keyed to them."""
+
+    def prepare(dimension: Dimension) -> None:
+        is_empty = warehouse.table(dimension.table).version().rows == 0
+        (build_dimension if is_empty else catch_up_dimension)(warehouse, dimension, source_dir)
+
+    run_concurrently(warehouse.spark, prepare, DIMENSIONS)
+
+
 def gold_dim_customer(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Load and return the customer history: a new version when city, name, gender or age changes."""
-    return backfill_dimension(spark, source_dir, CUSTOMER, warehouse)
+    return catch_up_dimension(warehouse or Warehouse.temporary(spark), CUSTOMER, source_dir)
 
 
 def gold_dim_card(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Load and return the card history: a new version when type, limit or status changes."""
-    return backfill_dimension(spark, source_dir, CARD, warehouse)
+    return catch_up_dimension(warehouse or Warehouse.temporary(spark), CARD, source_dir)
 
 
 def gold_dim_merchant(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Load and return the merchant history: a new version when category, risk level or city changes."""
-    return backfill_dimension(spark, source_dir, MERCHANT, warehouse)
+    return catch_up_dimension(warehouse or Warehouse.temporary(spark), MERCHANT, source_dir)
 
 
 def gold_dim_date(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Load the date dimension extract by extract, and return it. Days without trade get no row."""
     warehouse = warehouse or Warehouse.temporary(spark)
     with StagedExtracts(calendar_of(cleansed(spark, source_dir, TRANSACTIONS))) as calendars:
-        for day in calendars.days:
-            load_dates(warehouse, calendars.read(day))
+        for _, calendar in calendars:
+            load_dates(warehouse, calendar)
     return warehouse.table(DIM_DATE).read()

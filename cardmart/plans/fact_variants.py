@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 from cardmart.functions.dates import date_key
 from cardmart.functions.logic import all_of, differs
 from cardmart.operators.dedup import one_per_key
-from cardmart.operators.joins import lookup, union_all, unseen
+from cardmart.operators.increments import not_yet_stored
+from cardmart.operators.joins import lookup, union_all, with_keys
 from cardmart.operators.keys import with_dense_keys, with_striped_keys
 from cardmart.operators.scd2 import as_of
-from cardmart.plans.cleansing import TRANSACTIONS
+from cardmart.plans.cleansing import TRANSACTIONS, cleanse
 from cardmart.plans.dimensions import CARD, CUSTOMER, DIMENSIONS, MERCHANT
-from cardmart.plans.facts import backfill_dimensions, keys_valid_on
-from cardmart.plans.silver import cleansed
+from cardmart.plans.facts import keys_valid_on, prepare_fact_loads
 from cardmart.plans.star import open_star
 from cardmart.schemas import (
     BIGINT,
@@ -113,8 +113,7 @@ def upsert_facts(warehouse: Warehouse, extract: DataFrame, day: date) -> UpsertR
     if table.has_applied(day.isoformat()):
         return UpsertReport()
     values = F.struct(*CORRECTABLE)
-    touched = lookup(table.read(), extract.select("transaction_id"), ["transaction_id"], "left_semi")
-    stored = latest_revisions(touched).select(
+    stored = latest_revisions(with_keys(table.read(), extract, ["transaction_id"])).select(
         "transaction_id", values.alias("stored"), "first_extract", "first_amount", "corrections"
     )
     known = F.col("stored").isNotNull()
@@ -147,10 +146,10 @@ def fact_upsert_corrections(spark: SparkSession, source_dir: str, warehouse: War
     delivery changed it.
     """
     warehouse = warehouse or Warehouse.temporary(spark)
-    silver = cleansed(spark, source_dir, TRANSACTIONS)
-    with StagedExtracts(silver.select("extract_date", "transaction_id", *CORRECTABLE)) as extracts:
-        for day in extracts.days:
-            upsert_facts(warehouse, extracts.read(day), day)
+    raw = read_table(spark, source_dir, TRANSACTIONS.raw_table).drop("source_file_name", "authorized_at")
+    with StagedExtracts(cleanse(raw, TRANSACTIONS).select("extract_date", "transaction_id", *CORRECTABLE)) as extracts:
+        for day, extract in extracts:
+            upsert_facts(warehouse, extract, day)
     return latest_revisions(warehouse.table(CORRECTED_FACTS).read())
 
 
@@ -161,7 +160,7 @@ def load_and_relink_facts(warehouse: Warehouse, extract: DataFrame, day: date) -
     """
     table = warehouse.table(RELINKED_FACTS)
     arrivals = with_striped_keys(
-        unseen(extract, table.read(), ["transaction_id"]), "transaction_key", "transaction_id", table.version().max_key
+        not_yet_stored(table, extract, ["transaction_id"]), "transaction_key", "transaction_id", table.version().max_key
     ).withColumns({"date_key": date_key("transaction_date"), "loaded_on": F.lit(day)})
     facts = union_all([table.read_open(), arrivals])
     for dimension in DIMENSIONS:
@@ -201,8 +200,7 @@ def fact_late_key_repair(spark: SparkSession, source_dir: str, warehouse: Wareho
     """
     warehouse = warehouse or Warehouse.temporary(spark)
     table = warehouse.table(RELINKED_FACTS)
-    backfill_dimensions(spark, source_dir, warehouse)
-    with StagedExtracts(cleansed(spark, source_dir, TRANSACTIONS).drop("authorized_at")) as extracts:
+    with prepare_fact_loads(warehouse, source_dir) as extracts:
         for day in load_days(*(read_table(spark, source_dir, name) for name in RAW_TABLES)):
             if not table.has_applied(day.isoformat()):
                 load_and_relink_facts(warehouse, extracts.read(day), day)

@@ -6,21 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardmart.functions.dates import date_key
-from cardmart.operators.joins import lookup, unseen
+from cardmart.operators.increments import not_yet_stored
+from cardmart.operators.joins import lookup
 from cardmart.operators.keys import with_dense_keys, with_striped_keys
-from cardmart.plans.cleansing import TRANSACTIONS
-from cardmart.plans.dimensions import DIMENSIONS, Dimension, backfill_dimension
-from cardmart.plans.silver import cleansed
+from cardmart.plans.cleansing import TRANSACTIONS, cleanse
+from cardmart.plans.dimensions import DIMENSIONS, Dimension, prepare_dimensions
 from cardmart.schemas import FACT_TRANSACTIONS
-from cardmart.session import run_concurrently
-from cardmart.sources.extracts import StagedExtracts
+from cardmart.session import run_together
+from cardmart.sources.extracts import StagedExtracts, read_table
 from cardmart.storage.table import LoadReport
 from cardmart.storage.warehouse import Warehouse
 
 
 def keys_valid_on(warehouse: Warehouse, dimension: Dimension, day: date) -> DataFrame:
     """Each member's id and key on `day`. Parquet statistics skip the versions closed by then."""
-    valid = (F.col("start_date") <= day) & (F.col("end_date").isNull() | (F.col("end_date") > day))
+    valid = f"start_date <= DATE '{day}' AND (end_date IS NULL OR end_date > DATE '{day}')"
     return warehouse.table(dimension.table).read().where(valid).select(dimension.natural_id, dimension.key)
 
 
@@ -32,7 +32,7 @@ def load_facts(warehouse: Warehouse, extract: DataFrame, day: date, dense_keys:
     facts without gaps by transaction id.
     """
     table = warehouse.table(FACT_TRANSACTIONS)
-    facts = unseen(extract, table.read(), ["transaction_id"]).withColumn("date_key", date_key("transaction_date"))
+    facts = not_yet_stored(table, extract, ["transaction_id"]).withColumn("date_key", date_key("transaction_date"))
     for dimension in DIMENSIONS:
         facts = lookup(facts, keys_valid_on(warehouse, dimension, day), [dimension.natural_id])
     key, *others = FACT_TRANSACTIONS.schema.names
@@ -51,9 +51,15 @@ def read_facts_with_version_starts(warehouse: Warehouse) -> DataFrame:
     return facts
 
 
-def backfill_dimensions(spark: SparkSession, source_dir: str, warehouse: Warehouse) -> None:
-    """Bring the three versioned dimensions up to date, side by side."""
-    run_concurrently(spark, lambda each: backfill_dimension(spark, source_dir, each, warehouse), DIMENSIONS)
+def prepare_fact_loads(warehouse: Warehouse, source_dir: str) -> StagedExtracts:
+    """Bring the dimensions up to date, and meanwhile stage the silver transactions of every extract."""
+    raw = read_table(warehouse.spark, source_dir, TRANSACTIONS.raw_table).drop("authorized_at")
+    extracts, _ = run_together(
+        warehouse.spark,
+        lambda: StagedExtracts(cleanse(raw, TRANSACTIONS)),
+        lambda: prepare_dimensions(warehouse, source_dir),
+    )
+    return extracts
 
 
 def gold_fact_transactions(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
@@ -62,8 +68,7 @@ def gold_fact_transactions(spark: SparkSession, source_dir: str, warehouse: Ware
     A transaction is stored as it first arrived; resends and corrections add nothing.
     """
     warehouse = warehouse or Warehouse.temporary(spark)
-    backfill_dimensions(spark, source_dir, warehouse)
-    with StagedExtracts(cleansed(spark, source_dir, TRANSACTIONS).drop("authorized_at")) as extracts:
-        for day in extracts.days:
-            load_facts(warehouse, extracts.read(day), day)
+    with prepare_fact_loads(warehouse, source_dir) as extracts:
+        for day, extract in extracts:
+            load_facts(warehouse, extract, day)
     return read_facts_with_version_starts(warehouse)

@@ -63,7 +63,7 @@ def run_load(
 def _record(log: Table, rows: DataFrame, day: date) -> None:
     """Add a load's few dozen rows to a log, in place of those of an earlier attempt on the same day."""
     other_days = log.read().where(F.col("extract_date") != day)
-    log.replace(other_days.unionByName(rows).hint("rebalance"), day.isoformat())
+    log.replace(other_days.unionByName(rows).coalesce(1), day.isoformat())
 
 
 def run_pending_loads(source: Source, warehouse: Warehouse, with_marts: bool = True) -> None:
@@ -73,21 +73,11 @@ def run_pending_loads(source: Source, warehouse: Warehouse, with_marts: bool = T
             run_load(source, warehouse, day, with_marts=with_marts)
 
 
-def _loaded(spark: SparkSession, source_dir: str, warehouse: Warehouse | None) -> Warehouse:
-    """The warehouse after all loads. A temporary one gets no marts, since no report can open it."""
-    target = warehouse or Warehouse.temporary(spark)
-    run_pending_loads(ParquetSource(spark, source_dir), target, with_marts=warehouse is not None)
-    return target
-
-
 def warehouse_full_run(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Run every load, and return the rows written, expired and held per load and table."""
-    return _loaded(spark, source_dir, warehouse).table(LOAD_LOG).read()
+    """Run every pending load, and return the rows written, expired and held per load and table.
 
-
-def quality_report(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Return the audit of the stored layers after every load: 14 row counts and 27 checks each.
-
-    Loads that the warehouse has not finished are run first.
+    A temporary warehouse gets no marts, since no report could open it.
     """
-    return _loaded(spark, source_dir, warehouse).table(QUALITY_RESULTS).read()
+    target = warehouse or Warehouse.temporary(spark)
+    run_pending_loads(ParquetSource(spark, source_dir), target, with_marts=warehouse is not None)
+    return target.table(LOAD_LOG).read()

@@ -3,7 +3,6 @@
 from collections.abc import Mapping
 from datetime import date
 from functools import partial
-from operator import call
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +22,7 @@ from cardmart.plans.dimensions import (
 from cardmart.plans.facts import load_facts
 from cardmart.plans.silver import cleansed
 from cardmart.schemas import DIM_DATE, FACT_TRANSACTIONS, GOLD_TABLES, RAW_TABLES, TableSpec
-from cardmart.session import run_concurrently
+from cardmart.session import run_concurrently, run_together
 from cardmart.sources.extracts import StagedExtracts, load_days, read_table
 from cardmart.storage.table import LoadReport, Table
 from cardmart.storage.warehouse import Warehouse
@@ -44,7 +43,7 @@ def load_gold(
     """
     steps = [partial(load_dimension, warehouse, each, silver[each.entity], day) for each in DIMENSIONS]
     steps.append(partial(load_dates, warehouse, calendar))
-    return [*run_concurrently(warehouse.spark, call, steps), load_facts(warehouse, silver[TRANSACTIONS], day)]
+    return [*run_together(warehouse.spark, *steps), load_facts(warehouse, silver[TRANSACTIONS], day)]
 
 
 def describe_columns(table: Table) -> DataFrame:

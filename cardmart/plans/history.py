@@ -13,7 +13,7 @@ from cardmart.plans.dimensions import (
     CUSTOMER,
     MERCHANT,
     Dimension,
-    backfill_dimension,
+    catch_up_dimension,
     latest_extract,
     load_dimension,
 )
@@ -61,7 +61,7 @@ def scd2_merge_existing(spark: SparkSession, source_dir: str, warehouse: Warehou
     warehouse = warehouse or Warehouse.temporary(spark)
     inherited = read_table(spark, source_dir, "legacy_customer_history")
     adopt_history(warehouse, INHERITED_CUSTOMER.table, inherited)
-    merged = backfill_dimension(spark, source_dir, INHERITED_CUSTOMER, warehouse)
+    merged = catch_up_dimension(warehouse, INHERITED_CUSTOMER, source_dir)
     key, *others = merged.columns
     was_inherited = F.col(key) <= inherited.agg(F.max(key)).scalar()
     return merged.select(key, F.when(was_inherited, F.col(key)).alias("legacy_key"), *others)
@@ -74,7 +74,7 @@ def scd2_null_safe(spark: SparkSession, source_dir: str, warehouse: Warehouse |
     nulls were ever taken for different values.
     """
     warehouse = warehouse or Warehouse.temporary(spark)
-    backfill_dimension(spark, source_dir, NULL_SAFE_CUSTOMER, warehouse)
+    catch_up_dimension(warehouse, NULL_SAFE_CUSTOMER, source_dir)
     table = warehouse.table(NULL_SAFE_CUSTOMER.table)
     if day := latest_extract(table):
         again = cleansed(spark, source_dir, CUSTOMER.entity).where(F.col("extract_date") == day)
@@ -88,7 +88,7 @@ def scd2_overwrite_untracked(spark: SparkSession, source_dir: str, warehouse: Wa
 
     `last_seen` is the latest extract that confirmed a version.
     """
-    return backfill_dimension(spark, source_dir, REFRESHED_CARD, warehouse)
+    return catch_up_dimension(warehouse or Warehouse.temporary(spark), REFRESHED_CARD, source_dir)
 
 
 def scd2_close_deleted(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
@@ -96,7 +96,7 @@ def scd2_close_deleted(spark: SparkSession, source_dir: str, warehouse: Warehous
 
     `end_reason` tells a version that was DELETED from one that was CHANGED.
     """
-    return backfill_dimension(spark, source_dir, LISTED_MERCHANT, warehouse)
+    return catch_up_dimension(warehouse or Warehouse.temporary(spark), LISTED_MERCHANT, source_dir)
 
 
 def scd2_repair_history(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:

@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from cardmart.errors import reconcile
 from cardmart.functions.dates import calendar_attributes
-from cardmart.functions.measures import trade
-from cardmart.operators.joins import unseen
-from cardmart.operators.totals import add_to_totals
+from cardmart.functions.measures import combined_trade, trade
+from cardmart.operators.increments import add_to_totals, not_yet_stored
 from cardmart.plans.dimensions import CARD, CUSTOMER, MERCHANT
 from cardmart.plans.star import REPORTING_FACTS, Star, open_star
 from cardmart.schemas import BIGINT, DATE, MONEY_TOTAL, SILVER_TRANSACTIONS, TEXT, TableSpec, layout
@@ -52,11 +51,25 @@ def add_to_daily_summary(warehouse: Warehouse, increment: DataFrame, day: date)
     )
 
 
+def whole_daily_summary(facts: DataFrame) -> DataFrame:
+    """The daily summary made from all facts at once."""
+    lineage = F.min("extract_date").alias("first_load"), F.max("extract_date").alias("last_load")
+    per_day = daily_increments(facts).groupBy(*_SUMMARY_GRAIN)
+    return per_day.agg(*combined_trade(), *lineage, F.count("*").alias("loads"))
+
+
 def refresh_marts(warehouse: Warehouse, day: date) -> None:
-    """After the load of `day`, add its new transactions to the reporting facts and the daily summary."""
+    """After the load of `day`, add its new transactions to the reporting facts and the daily summary.
+
+    A second load on one day may have brought further transactions, so the summary is then rebuilt.
+    """
     facts = warehouse.table(REPORTING_FACTS)
-    facts.append(unseen(warehouse.table(SILVER_TRANSACTIONS).read(), facts.read(), ["transaction_id"]))
-    add_to_daily_summary(warehouse, daily_increments(facts.read().where(F.col("extract_date") == day)), day)
+    facts.append(not_yet_stored(facts, warehouse.table(SILVER_TRANSACTIONS).read(), ["transaction_id"]))
+    summary = warehouse.table(DAILY_SUMMARY)
+    if summary.has_applied(day.isoformat()):
+        summary.replace(whole_daily_summary(facts.read()))
+    else:
+        add_to_daily_summary(warehouse, daily_increments(facts.read().where(F.col("extract_date") == day)), day)
 
 
 def daily_summary_refresh(spark: SparkSession, location: str, warehouse: Warehouse | None = None) -> DataFrame:

@@ -1,13 +1,21 @@
 """Silver: typed, standardised and enriched rows, one per extract and id."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from cardmart.plans.bronze import DEFAULT_LOAD_TIME, PARTNER_TRANSACTIONS, load_partner_files
 from cardmart.plans.cleansing import CARDS, CUSTOMERS, MERCHANTS, TRANSACTIONS, Entity, calendar_of, cleanse
-from cardmart.schemas import SILVER_DATES, TableSpec
+from cardmart.schemas import SILVER_DATES, SILVER_TRANSACTIONS, TableSpec, without
 from cardmart.sources.extracts import read_table
 from cardmart.storage.table import LoadReport
 from cardmart.storage.warehouse import Warehouse
 
+SILVER_PARTNER_TRANSACTIONS = TableSpec(
+    "silver", PARTNER_TRANSACTIONS.name, without(SILVER_TRANSACTIONS.schema, "authorized_at")
+)
+
 
 def load_silver(warehouse: Warehouse, entity: Entity) -> LoadReport:
     """Replace a silver table with the cleansed rows of its bronze table."""
@@ -19,6 +27,13 @@ def load_silver_dates(warehouse: Warehouse) -> LoadReport:
     return warehouse.table(SILVER_DATES).replace(calendar_of(warehouse.table(TRANSACTIONS.silver).read()))
 
 
+def load_partner_silver(warehouse: Warehouse, today: date) -> LoadReport:
+    """Cleanse the partner records in bronze as one extract. Ragged lines stay out, as their fields may be shifted."""
+    records = warehouse.table(PARTNER_TRANSACTIONS).read().where("NOT is_malformed")
+    extract = records.withColumn("extract_date", F.lit(today))
+    return warehouse.table(SILVER_PARTNER_TRANSACTIONS).replace(cleanse(extract, TRANSACTIONS))
+
+
 def cleansed(spark: SparkSession, source_dir: str, entity: Entity) -> DataFrame:
     """The silver rows of all extracts, straight from the source and without storing them."""
     return cleanse(read_table(spark, source_dir, entity.raw_table), entity)
@@ -53,3 +68,13 @@ def silver_transactions(spark: SparkSession, source_dir: str, warehouse: Warehou
 def silver_dates(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Store and return the calendar attributes of the days on which each extract has transactions."""
     return _store(calendar_of(cleansed(spark, source_dir, TRANSACTIONS)), SILVER_DATES, warehouse)
+
+
+def silver_partner_transactions(
+    spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None, today: date = DEFAULT_LOAD_TIME.date()
+) -> DataFrame:
+    """Store and return the transactions of accepted partner files, cleansed by the same rules as the issuer's own."""
+    warehouse = warehouse or Warehouse.temporary(spark)
+    load_partner_files(warehouse, read_table(spark, source_dir, "landing_lines"))
+    load_partner_silver(warehouse, today)
+    return warehouse.table(SILVER_PARTNER_TRANSACTIONS).read()

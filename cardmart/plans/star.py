@@ -36,12 +36,16 @@ class Star(ABC):
     def latest_load(self, dimension: Dimension) -> date | None:
         """The date of the dimension's latest extract."""
 
+    @abstractmethod
+    def known_ids(self, dimension: Dimension) -> DataFrame:
+        """Each member's id and `known_since`, the start of its first version."""
+
     def current(self, dimension: Dimension) -> DataFrame:
         """Each member's current version."""
         return self.versions(dimension).where("is_current")
 
     def members(self, dimension: Dimension, *columns: str) -> DataFrame:
-        """Each member's id, `columns` of its current version, and `known_since`, the start of its first."""
+        """Each member's id, `columns` of its current version, and `known_since`."""
         known_since = F.min("start_date").over(Window.partitionBy(dimension.natural_id))
         current = self.versions(dimension).withColumn("known_since", known_since).where("is_current")
         return current.select(dimension.natural_id, *columns, "known_since")
@@ -53,7 +57,7 @@ class Star(ABC):
 
 
 def linked_only(facts: DataFrame, members: DataFrame, dimension: Dimension) -> DataFrame:
-    """Join facts to `Star.members`, keeping those that were loaded when their member had a version."""
+    """Join facts to `members` or `known_ids`, keeping those loaded when their member had a version."""
     return lookup(facts, members, [dimension.natural_id], "inner", F.col("extract_date") >= F.col("known_since"))
 
 
@@ -82,6 +86,10 @@ class DerivedStar(Star):
         raw = read_table(self._spark, self._source_dir, dimension.entity.raw_table)
         return max(load_days(raw), default=None)
 
+    def known_ids(self, dimension: Dimension) -> DataFrame:
+        silver = cleansed(self._spark, self._source_dir, dimension.entity)
+        return silver.groupBy(dimension.natural_id).agg(F.min("extract_date").alias("known_since"))
+
 
 class StoredStar(Star):
     """The star in a loaded warehouse."""
@@ -98,6 +106,9 @@ class StoredStar(Star):
     def latest_load(self, dimension: Dimension) -> date | None:
         return latest_extract(self._warehouse.table(dimension.table))
 
+    def known_ids(self, dimension: Dimension) -> DataFrame:
+        return self.versions(dimension).groupBy(dimension.natural_id).agg(F.min("start_date").alias("known_since"))
+
 
 def is_warehouse(spark: SparkSession, location: str) -> bool:
     """Whether `location` is a warehouse that is ready for reports, rather than a folder of extracts."""

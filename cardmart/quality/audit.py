@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from cardmart.operators.checks import Check, TableStates, measure_checks, verdict
 from cardmart.operators.small_tables import small_table
+from cardmart.plans.star import is_warehouse
 from cardmart.quality import checklist
 from cardmart.quality.past_states import insertions, past_states
 from cardmart.schemas import BIGINT, DATE, LAYER_TABLES, RAW_TABLES, TEXT, TableSpec, layout
@@ -32,9 +33,7 @@ def _with_verdicts(results: DataFrame) -> DataFrame:
     return results.withColumns({"status": status, "detail": detail})
 
 
-def audit_warehouse(
-    warehouse: Warehouse, day: date, checks: Sequence[Check] = checklist.ROW_COUNTS + checklist.STANDARD_CHECKS
-) -> DataFrame:
+def audit_warehouse(warehouse: Warehouse, day: date, checks: Sequence[Check] = checklist.FULL_AUDIT) -> DataFrame:
     """Run `checks` on the stored tables as they are now, with `day` as today."""
     specs = {spec.full_name: spec for spec in LAYER_TABLES}
 
@@ -64,6 +63,18 @@ def audit_extracts(
     return _with_verdicts(measure_checks(checks, states_of, loads).where("extract_date IS NOT NULL"))
 
 
+def audit_history(spark: SparkSession, location: str, checks: Sequence[Check]) -> DataFrame:
+    """The results after every load: those stored in a warehouse, or those of `checks` on a folder of extracts."""
+    if is_warehouse(spark, location):
+        return Warehouse(spark, location, schema_prefix=None).table(QUALITY_RESULTS).read()
+    return audit_extracts(spark, location, checks)
+
+
+def quality_report(spark: SparkSession, location: str) -> DataFrame:
+    """The audit of all three layers after every load: 14 row counts and 27 checks, failed ones explained."""
+    return audit_history(spark, location, checklist.FULL_AUDIT)
+
+
 def _violations(results: DataFrame) -> DataFrame:
     return results.select("extract_date", "table_name", "check_name", F.col("measured").alias("violations"), "status")
 

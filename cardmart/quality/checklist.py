@@ -70,6 +70,7 @@ SCD2_INTEGRITY = (
 
 # The 27 checks that run after every load.
 STANDARD_CHECKS = NULL_KEYS + DUPLICATE_KEYS + INVALID_VALUES + UNMATCHED_KEYS + SCD2_INTEGRITY
+FULL_AUDIT = ROW_COUNTS + STANDARD_CHECKS
 
 BRONZE_DUPLICATE_KEYS = tuple(_duplicate_key(entity.bronze, entity.natural_id) for entity in ENTITIES)
 INHERITED_SCD2_INTEGRITY = (_one_active(INHERITED_HISTORY, CUSTOMER.natural_id), *_end_dates(INHERITED_HISTORY))

@@ -10,7 +10,7 @@ from cardmart.functions.logic import differs
 from cardmart.functions.measures import total
 from cardmart.operators.changes import attribute_differences, snapshot_changes
 from cardmart.operators.dedup import one_per_key
-from cardmart.operators.joins import lookup, union_all, unseen
+from cardmart.operators.joins import lookup, union_all, without_keys
 from cardmart.plans.cleansing import CARDS, cleanse
 from cardmart.plans.dimensions import CARD, CUSTOMER, DIMENSIONS, MERCHANT, Dimension
 from cardmart.plans.silver import cleansed
@@ -122,10 +122,10 @@ def find_orphans(star: Star, raw_tables: Mapping[Dimension, DataFrame]) -> DataF
             _ids(star.current(CARD), CUSTOMER).withColumn("origin", F.lit("card")),
         ]
     )
-    members = union_all(_ids(star.current(each), each) for each in DIMENSIONS)
+    members = union_all(_ids(star.known_ids(each), each) for each in DIMENSIONS)
     listed = union_all(_ids(raw, each) for each, raw in raw_tables.items()).distinct()
 
-    orphans = unseen(mentions.groupBy(*by_id, "origin").count(), members, by_id)
+    orphans = without_keys(mentions.groupBy(*by_id, "origin").count(), members, by_id)
     orphans = lookup(orphans, listed.withColumn("if_listed", F.lit("REJECTED")), by_id)
     orphans = orphans.withColumns({"missing_id": F.col("id"), "id": text.code("id")})
     return lookup(orphans, members.withColumn("if_member", F.lit("MISSPELT")), by_id).select(

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cardmart.functions.dates import date_key
 from cardmart.operators.checks import TableStates
+from cardmart.operators.joins import lookup
 from cardmart.plans.cleansing import ENTITIES, TRANSACTIONS, calendar_of, without_empty_text
 from cardmart.plans.dimensions import DIMENSIONS
 from cardmart.plans.silver import cleansed
@@ -38,8 +39,8 @@ def version_changes(versions: DataFrame, natural_id: str) -> TableStates:
 def past_states(spark: SparkSession, source_dir: str, table_name: str, with_links: bool) -> TableStates:
     """The states of one of the 14 layer tables.
 
-    Only `with_links` do the facts get their key columns. A version's start date then stands in for
-    its surrogate key, being null in exactly the same cases.
+    Only `with_links` do the facts get their key columns. The day since which the member is known
+    then stands in for the surrogate key, being null in exactly the same cases.
     """
     star = DerivedStar(spark, source_dir)
     for entity in ENTITIES:
@@ -55,7 +56,8 @@ def past_states(spark: SparkSession, source_dir: str, table_name: str, with_link
         # With the clock, the facts share their first shuffle with the silver transactions.
         facts = star.facts(with_clock=True).withColumn(DIM_DATE.key, date_key("transaction_date"))
         for dimension in DIMENSIONS if with_links else ():
-            facts = star.link(facts, dimension, **{dimension.key: "start_date"})
+            known = star.known_ids(dimension).withColumnRenamed("known_since", dimension.key)
+            facts = lookup(facts, known, [dimension.natural_id], where=F.col(dimension.key) <= F.col("extract_date"))
         return insertions(facts)
 
     calendar = calendar_of(cleansed(spark, source_dir, TRANSACTIONS))

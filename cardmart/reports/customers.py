@@ -99,6 +99,27 @@ def customer_value_scores(spark: SparkSession, location: str) -> DataFrame:
     return score_customers(open_star(spark, location).facts())
 
 
+def cohort_activity(facts: DataFrame) -> DataFrame:
+    """Per quarter of first use, how many of those customers were active in each later quarter."""
+    first_quarter = F.min("quarter_start").over(Window.partitionBy("customer_id"))
+    quarters_later = (F.months_between("quarter_start", "cohort_start") / 3).cast("int")
+    return (
+        facts.groupBy("customer_id", F.trunc("transaction_date", "quarter").alias("quarter_start"))
+        .agg(measures.revenue())
+        .withColumn("cohort_start", first_quarter)
+        .groupBy("cohort_start", quarters_later.alias("quarters_later"))
+        .agg(F.count("*").alias("active_customers"), measures.money_total("revenue").alias("revenue"))
+        # The whole cohort is active in its first quarter.
+        .withColumn("cohort_customers", F.max("active_customers").over(Window.partitionBy("cohort_start")))
+        .withColumn("retention", measures.ratio("active_customers", "cohort_customers"))
+    )
+
+
+def customer_cohort_retention(spark: SparkSession, location: str) -> DataFrame:
+    """Follow each quarter's new customers: the share still spending in later quarters, and their revenue."""
+    return cohort_activity(open_star(spark, location).facts())
+
+
 def first_histories(versions: DataFrame, size: int) -> DataFrame:
     """The first `size` versions, by id and start date, of customers who have more than one."""
     with_history = (

@@ -187,3 +187,31 @@ def sweep_thresholds(facts: DataFrame, reviews: DataFrame) -> DataFrame:
 def fraud_threshold_sweep(spark: SparkSession, location: str, reviews_dir: str | None = None) -> DataFrame:
     """Test the fraud rule's amount and score limits against the analysts' verdicts, over 63 alternatives."""
     return sweep_thresholds(open_star(spark, location).facts(), read_reviews(spark, reviews_dir or location))
+
+
+def review_funnel(facts: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Per quarter and `reason` for the flag (NONE if unflagged): facts reviewed, confirmed and cleared."""
+    cases = reviews.groupBy("transaction_id").agg(
+        F.bool_or("is_confirmed").alias("verdict"), F.min("reviewed_on").alias("first_review")
+    )
+    reason = F.coalesce(rules.fraud_reason(F.col("amount"), F.col("fraud_score")), F.lit("NONE"))
+    confirmed = F.col("verdict")
+    return (
+        lookup(facts, cases, ["transaction_id"])
+        .groupBy(F.trunc("transaction_date", "quarter").alias("quarter_start"), reason.alias("reason"))
+        .agg(
+            measures.transactions(),
+            F.count("first_review").alias("reviewed"),
+            F.count_if(confirmed).alias("confirmed"),
+            F.count_if(~confirmed).alias("cleared"),
+            money_total("amount", confirmed).alias("confirmed_amount"),
+            F.avg(F.datediff("first_review", "transaction_date")).alias("avg_days_to_review"),
+        )
+        .withColumn("review_rate", ratio("reviewed", "transactions"))
+        .withColumn("confirmation_rate", ratio("confirmed", F.expr("confirmed + cleared")))
+    )
+
+
+def review_outcomes(spark: SparkSession, location: str, reviews_dir: str | None = None) -> DataFrame:
+    """Show how many flags the analysts get to, how soon, and how often each kind of flag proves right."""
+    return review_funnel(open_star(spark, location).facts(), read_reviews(spark, reviews_dir or location))

@@ -5,10 +5,8 @@ from pyspark.sql import functions as F
 
 from cardmart.functions.measures import ratio
 from cardmart.operators.checks import CHECK_IDENTITY
-from cardmart.plans.star import is_warehouse
-from cardmart.quality.audit import QUALITY_RESULTS, audit_extracts
+from cardmart.quality.audit import audit_history
 from cardmart.quality.checklist import ROW_COUNT_SECTION, STANDARD_CHECKS
-from cardmart.storage.warehouse import Warehouse
 
 
 def scorecard(quality_results: DataFrame) -> DataFrame:
@@ -34,6 +32,4 @@ def scorecard(quality_results: DataFrame) -> DataFrame:
 
 def governance_scorecard(spark: SparkSession, location: str) -> DataFrame:
     """The share of quality checks passed per load and kind of check, and how it moved since the load before."""
-    if is_warehouse(spark, location):
-        return scorecard(Warehouse(spark, location, schema_prefix=None).table(QUALITY_RESULTS).read())
-    return scorecard(audit_extracts(spark, location, STANDARD_CHECKS))
+    return scorecard(audit_history(spark, location, STANDARD_CHECKS))

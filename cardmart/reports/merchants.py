@@ -21,9 +21,9 @@ def rank_merchants(star: Star) -> DataFrame:
     There are few categories, so ranking each in a window would use few tasks; see `count_lesser`.
     """
     described_by = ("merchant_name", "merchant_category", "risk_level")
-    members = star.members(MERCHANT, *described_by)
+    members = star.current(MERCHANT).select("merchant_id", *described_by)
     trade = (
-        linked_only(star.facts(), members.select("merchant_id", "known_since"), MERCHANT)
+        linked_only(star.facts(), star.known_ids(MERCHANT), MERCHANT)
         .groupBy("merchant_id")
         .agg(*measures.trade(), F.count_distinct("customer_id").alias("customers"))
     )

@@ -41,6 +41,11 @@ def pick(schema: StructType, *names: str) -> StructType:
     return StructType([schema[name] for name in names])
 
 
+def without(schema: StructType, *names: str) -> StructType:
+    """A schema less the named columns."""
+    return StructType([field for field in schema if field.name not in names])
+
+
 def text_columns(schema: StructType) -> list[str]:
     """Names of the string columns, in table order."""
     return [field.name for field in schema if field.dataType == TEXT]
@@ -139,8 +144,7 @@ SOURCE_TABLES = {
 
 
 def _bronze(name: str, raw: StructType) -> TableSpec:
-    delivered = pick(raw, *(column for column in raw.names if column != "load_date"))
-    return TableSpec("bronze", name, layout(delivered, load_date=INSTANT))
+    return TableSpec("bronze", name, layout(without(raw, "load_date"), load_date=INSTANT))
 
 
 BRONZE_CUSTOMERS = _bronze("customers", RAW_CUSTOMERS)

@@ -2,14 +2,11 @@
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from functools import partial
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-Item = TypeVar("Item")
-Result = TypeVar("Result")
-
 MAX_CONCURRENT_JOBS = 8
 
 # Results do not depend on these settings; speed and the handling of hot keys do.
@@ -32,13 +29,18 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
-def run_concurrently(
-    spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
-) -> list[Result]:
-    """Run `job` for every item at once, so that small tables fill the slots a large one leaves idle.
+def run_together[Result](spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
+    """Run independent steps at once, so that small tables fill the slots a large one leaves idle.
 
-    Results come back in the order of `items`. Each job inherits the caller's job group and tags.
+    Results come back in the order of `steps`. Each inherits the caller's job group and tags.
     """
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
         return [future.result() for future in running]
+
+
+def run_concurrently[Item, Result](
+    spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
+) -> list[Result]:
+    """Run `job` for all `items` together."""
+    return run_together(spark, *(partial(job, item) for item in items))

@@ -4,24 +4,17 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cardmart.schemas import RAW_TABLES
+from cardmart.sources.columns import in_declared_layout
 from cardmart.storage.files import Files
 
-_OPTIONAL_COLUMNS = {"authorized_at", "load_date", "extract_date"}
-
-
-def _plain(name: str) -> str:
-    return name.strip().replace("_", "").lower()
-
 
 @dataclass(frozen=True)
 class CsvExportSource:
     """`customers.csv`, `cards.csv`, `merchants.csv` and `transactions.csv`, taken on `extract_date`.
 
-    Each may be a file or a folder of files with the same header. Columns are found by name in any
-    order and spelling style, so `CustomerID` is `customer_id`. Set `multi_line` only if values
+    Each may be a file or a folder of files with the same header. Set `multi_line` only if values
     hold line breaks, because such files cannot be split between tasks.
     """
 
@@ -34,18 +27,8 @@ class CsvExportSource:
         return table in RAW_TABLES and Files(self.spark, self.folder).exists(self._path(table))
 
     def read(self, table: str) -> DataFrame:
-        schema = RAW_TABLES[table]
-        text = self.spark.read.csv(
-            self._path(table), header=True, enforceSchema=False, multiLine=self.multi_line
-        )
-        given = {_plain(name): F.col(f"`{name}`") for name in text.columns}
-        missing = [name for name in schema.names if _plain(name) not in given and name not in _OPTIONAL_COLUMNS]
-        if missing:
-            raise ValueError(f"{self._path(table)} lacks the columns {', '.join(missing)}")
-        given[_plain("extract_date")] = F.lit(self.extract_date)
-        return text.select(
-            *(given.get(_plain(each.name), F.lit(None)).try_cast(each.dataType).alias(each.name) for each in schema)
-        )
+        text = self.spark.read.csv(self._path(table), header=True, enforceSchema=False, multiLine=self.multi_line)
+        return in_declared_layout(text, table, self.extract_date)
 
     def _path(self, table: str) -> str:
         return f"{self.folder}/{table.removeprefix('raw_')}.csv"

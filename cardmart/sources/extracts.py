@@ -1,17 +1,20 @@
 """The source system's extracts: successive copies of its tables, told apart by `extract_date`."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import date
-from typing import Protocol
+from typing import Protocol, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardmart.operators.joins import union_all
 from cardmart.schemas import RAW_TABLES, SOURCE_TABLES
-from cardmart.storage.files import Files
+from cardmart.storage.files import Files, TemporaryFolder
 from cardmart.storage.scratch import scratch_folder
 
+_PARTITION = "extract_date="
+
 
 class Source(Protocol):
     """Somewhere to read the four raw tables from, in their declared layouts."""
@@ -50,37 +53,41 @@ def load_days(*tables: DataFrame) -> list[date]:
     return sorted(row.extract_date for row in extract_dates(*tables).collect())
 
 
+def extract_folder(parent: str, day: date) -> str:
+    """Where a table that is partitioned by `extract_date` keeps one extract."""
+    return f"{parent}/{_PARTITION}{day}"
+
+
+def extracts_in(spark: SparkSession, parent: str) -> list[date]:
+    """The days, in order, for which `parent` has an `extract_folder`."""
+    names = Files(spark, parent).names_in(parent)
+    return sorted(date.fromisoformat(name.removeprefix(_PARTITION)) for name in names if name.startswith(_PARTITION))
+
+
 class StagedExtracts:
     """Rows written once into a scratch folder per extract, so that each load reads only its own.
 
-    Used as a context manager, it frees that scratch space on leaving the block.
+    Iterating gives each day with its rows, in date order. Used as a context manager, it frees the
+    scratch space on leaving the block.
     """
 
-    _PREFIX = "extract="
-
-    def __init__(self, rows: DataFrame):
-        self._spark = rows.sparkSession
-        self._schema = rows.schema
-        self._scratch = scratch_folder(self._spark, "extracts")
-        self._root = f"{self._scratch.path}/data"
-        rows.withColumn("extract", F.col("extract_date")).write.partitionBy("extract").parquet(self._root)
-        folders = Files(self._spark, self._root).names_in(self._root)
-        self.days = sorted(
-            date.fromisoformat(name.removeprefix(self._PREFIX))
-            for name in folders
-            if name.startswith(self._PREFIX)
-        )
-
-    def __enter__(self) -> "StagedExtracts":
+    def __init__(self, rows: DataFrame, scratch: TemporaryFolder | None = None):
+        spark = rows.sparkSession
+        self._scratch = scratch or scratch_folder(spark, "extracts")
+        self.path = f"{self._scratch.path}/data"
+        rows.write.partitionBy("extract_date").parquet(self.path)
+        self.days = extracts_in(spark, self.path)
+        self._rows = spark.read.schema(rows.schema).parquet(self.path)
+
+    def __enter__(self) -> Self:
         return self
 
     def __exit__(self, *_error) -> None:
         self._scratch.discard()
 
-    def folder(self, day: date) -> str:
-        return f"{self._root}/{self._PREFIX}{day}"
+    def __iter__(self) -> Iterator[tuple[date, DataFrame]]:
+        return ((day, self.read(day)) for day in self.days)
 
     def read(self, day: date) -> DataFrame:
         """One extract's rows; none for a day that is not among `days`."""
-        folders = [self.folder(day)] if day in self.days else []
-        return self._spark.read.schema(self._schema).parquet(*folders)
+        return self._rows.where(f"extract_date = DATE '{day}'")

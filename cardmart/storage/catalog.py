@@ -1,5 +1,7 @@
 """Catalog entries that let SQL users and reporting tools query the warehouse by table name."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import SparkSession
 
 from cardmart.errors import TableConflictError
@@ -35,3 +37,8 @@ def create_table(spark: SparkSession, name: str, columns: str, home: str, locati
 
 def set_location(spark: SparkSession, name: str, location: str) -> None:
     spark.sql(f"ALTER TABLE {name} SET LOCATION {_text(location)}")
+
+
+def create_renaming_view(spark: SparkSession, name: str, table: str, new_names: Mapping[str, str]) -> None:
+    columns = ", ".join(f"{quoted(old)} AS {quoted(new)}" for old, new in new_names.items())
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT {columns} FROM {table}")

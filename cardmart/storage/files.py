@@ -24,6 +24,12 @@ class Files:
             return []
         return [status.getPath().getName() for status in self._fs.listStatus(self._path(folder))]
 
+    def numbered_folders(self, folder: str) -> list[int]:
+        return [int(name) for name in self.names_in(folder) if name.isdigit()]
+
+    def make_folder(self, folder: str) -> None:
+        self._fs.mkdirs(self._path(folder))
+
     def move(self, source: str, target: str) -> None:
         """Rename a file or folder, refusing to replace anything."""
         if self.exists(target):

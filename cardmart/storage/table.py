@@ -16,6 +16,7 @@ from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cardmart.errors import TableConflictError
 from cardmart.schemas import TableSpec
@@ -59,6 +60,9 @@ class LoadReport:
     rows_expired: int
     rows_after: int
 
+    def __str__(self) -> str:
+        return f"{self.table_name}: {self.rows_written} written, {self.rows_expired} expired, {self.rows_after} held"
+
 
 @dataclass(frozen=True)
 class StagedWrite:
@@ -69,6 +73,12 @@ class StagedWrite:
     report: LoadReport
 
 
+def stored_schema(files: Files, path: str) -> StructType | None:
+    """The columns of the table at `path`, or None if there is no table."""
+    record = f"{path}/0/{_RECORD}"
+    return StructType.fromDDL(json.loads(files.read_text(record))["columns"]) if files.exists(record) else None
+
+
 class Table:
     """A stored table. With a `catalog_name` it can also be queried by that name in SQL."""
 
@@ -78,6 +88,7 @@ class Table:
         self.spec = spec
         self.catalog_name = catalog_name
         self._files = Files(spark, path)
+        self._highest_seen = max(self._files.numbered_folders(path), default=0)
 
     def create(self) -> "Table":
         """Create the table, typed and empty, if it is absent. An existing table keeps its rows."""
@@ -95,7 +106,8 @@ class Table:
     def version(self, number: int | None = None) -> Version:
         """The given version, or the latest one. Folders left by stopped writes are passed over."""
         if number is None:
-            number = next(each for each in self._folders() if self._files.exists(self._record(each)))
+            newest_first = range(self._highest_folder(), 0, -1)
+            number = next((each for each in newest_first if self._files.exists(self._record(each))), 0)
         return Version(**json.loads(self._files.read_text(self._record(number))))
 
     def has_applied(self, label: Label) -> bool:
@@ -113,11 +125,6 @@ class Table:
         version = self.version()
         return self._scan(version, [], version.open_folder)
 
-    def read_last_appended(self) -> DataFrame:
-        """The rows that the latest write settled."""
-        version = self.version()
-        return self._scan(version, [each for each in version.settled_folders if each == version.number], None)
-
     def replace(self, rows: DataFrame, label: Label | None = None) -> LoadReport:
         """Make `rows` the whole table."""
         base = self.version()
@@ -141,12 +148,20 @@ class Table:
         expired = version.settled_rows - base.settled_rows
         return StagedWrite(base, version, self._report(version, version.rows - base.rows, expired))
 
-    def compact(self) -> LoadReport:
+    def compact(self) -> None:
         """Gather the settled rows of many loads into one folder of evenly sized files."""
         base = self.version()
-        rows = self._scan(base, base.settled_folders, None).hint("rebalance")
-        version = self._write(replace(base, settled_folders=[], settled_rows=0), rows, _SETTLED, None)
-        return self.commit(StagedWrite(base, version, self._report(version, 0)))
+        if len(base.settled_folders) > 1:
+            rows = self._scan(base, base.settled_folders, None).hint("rebalance")
+            version = self._write(replace(base, settled_folders=[], settled_rows=0), rows, _SETTLED, None)
+            self.commit(StagedWrite(base, version, self._report(version, 0)))
+
+    def superseded_folders(self) -> list[str]:
+        """Folders of rows that only earlier versions hold. They can go once nothing reads those any more."""
+        version = self.version()
+        in_use = set(self._folders(version.settled_folders, version.open_folder))
+        earlier = (self._folder(number, part) for number in range(1, version.number) for part in (_SETTLED, _OPEN))
+        return [folder for folder in earlier if folder not in in_use and self._files.exists(folder)]
 
     def commit(self, staged: StagedWrite) -> LoadReport:
         """Make staged files the table's latest version."""
@@ -158,61 +173,69 @@ class Table:
         return staged.report
 
     def _write(self, base: Version, rows: DataFrame, part: str | Column, label: Label | None) -> Version:
-        """Write `rows` to a new folder, counting them on the way, and describe the resulting table."""
-        number = self._folders()[0] + 1
+        """Write `rows` to a new folder, counting them on the way, and describe the resulting table.
+
+        `part` is where all rows go, or a column that tells for each row. Unless all are settled,
+        the open rows are superseded.
+        """
+        number = self._highest_folder() + 1
         seen = Observation()
-        observed = (
-            rows.withColumn("part", F.lit(part))
-            .select(*(F.col(each.name).cast(each.dataType) for each in self.spec.schema), "part")
-            .observe(
-                seen,
-                *(F.count_if(F.col("part") == name).alias(name) for name in (_SETTLED, _OPEN)),
-                F.max(self.spec.key or F.lit(0)).alias("max_key"),
-            )
-        )
-        if isinstance(part, str):
-            observed.drop("part").write.parquet(self._folder(number, part))
-        else:
+        typed = rows.selectExpr(*self.spec.schema.names).to(self.spec.schema)
+        observed = typed.withColumn("part", F.lit(part)).observe(seen, *_tallies(self.spec.key))
+        if isinstance(part, Column):
             observed.write.partitionBy("part").parquet(f"{self.path}/{number}")
+        else:
+            observed.drop("part").write.parquet(self._folder(number, part))
 
-        counts = seen.get
+        written = seen.get
         version = replace(
             base,
             number=number,
-            settled_folders=base.settled_folders + ([number] if counts[_SETTLED] else []),
-            settled_rows=base.settled_rows + counts[_SETTLED],
-            max_key=max(base.max_key, counts["max_key"] or 0),
+            settled_folders=base.settled_folders + ([number] if written[_SETTLED] else []),
+            settled_rows=base.settled_rows + written[_SETTLED],
+            max_key=max(base.max_key, written["max_key"] or 0),
             label=base.label if label is None else label,
         )
-        if isinstance(part, str) and part == _SETTLED:
-            return version
-        return replace(version, open_folder=number if counts[_OPEN] else None, open_rows=counts[_OPEN])
+        if isinstance(part, Column) or part == _OPEN:
+            return replace(version, open_folder=number if written[_OPEN] else None, open_rows=written[_OPEN])
+        return version
 
     def _scan(self, version: Version, settled_folders: list[int], open_folder: int | None) -> DataFrame:
-        folders = [self._folder(number, _SETTLED) for number in settled_folders]
-        if open_folder is not None:
-            folders.append(self._folder(open_folder, _OPEN))
-        return self.spark.read.schema(version.columns).parquet(*(folders or [f"{self.path}/0"]))
+        reader = self.spark.read.schema(version.columns)
+        if folders := self._folders(settled_folders, open_folder):
+            return reader.parquet(*folders)
+        # The limit tells the optimizer that there are no rows, so it drops joins with an empty table.
+        return reader.parquet(f"{self.path}/0").limit(0)
 
     def _publish(self, version: Version) -> None:
         """Point the catalog entry at exactly the folders of `version`, as one path pattern."""
-        if not self.catalog_name or version.number == 0:
-            return
-        parts = []
-        if version.settled_folders:
-            parts.append("{" + ",".join(map(str, version.settled_folders)) + "}/part=" + _SETTLED)
-        if version.open_folder is not None:
-            parts.append(f"{version.open_folder}/part={_OPEN}")
-        catalog.set_location(self.spark, self.catalog_name, self.path + "/{" + ",".join(parts or ["0"]) + "}")
+        if self.catalog_name and version.number > 0:
+            folders = self._folders(version.settled_folders, version.open_folder)
+            choices = ",".join(folder.removeprefix(f"{self.path}/") for folder in folders)
+            catalog.set_location(self.spark, self.catalog_name, f"{self.path}/{{{choices or 0}}}")
 
     def _report(self, version: Version, written: int, expired: int = 0) -> LoadReport:
         return LoadReport(self.spec.full_name, written, expired, version.rows)
 
-    def _folders(self) -> list[int]:
-        return sorted((int(name) for name in self._files.names_in(self.path) if name.isdigit()), reverse=True)
+    def _highest_folder(self) -> int:
+        """Looks only past the folders seen before, since listing gets slow after thousands of micro-batches."""
+        number = self._highest_seen
+        while self._files.exists(f"{self.path}/{number + 1}"):
+            number += 1
+        self._highest_seen = number
+        return number
+
+    def _folders(self, settled_folders: list[int], open_folder: int | None) -> list[str]:
+        folders = [self._folder(number, _SETTLED) for number in settled_folders]
+        return folders if open_folder is None else [*folders, self._folder(open_folder, _OPEN)]
 
     def _folder(self, number: int, part: str) -> str:
         return f"{self.path}/{number}/part={part}"
 
     def _record(self, number: int) -> str:
         return f"{self.path}/{number}/{_RECORD}"
+
+
+def _tallies(key: str | None) -> list[Column]:
+    counts = [F.expr(f"count_if(part = '{part}') AS `{part}`") for part in (_SETTLED, _OPEN)]
+    return [*counts, F.expr(f"max({key or 0}) AS max_key")]

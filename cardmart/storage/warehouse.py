@@ -5,11 +5,12 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+from cardmart.errors import WarehouseError
 from cardmart.schemas import TableSpec
 from cardmart.storage import catalog
 from cardmart.storage.files import Files
 from cardmart.storage.scratch import scratch_folder
-from cardmart.storage.table import Table
+from cardmart.storage.table import Table, stored_schema
 
 
 class Warehouse:
@@ -34,6 +35,14 @@ class Warehouse:
         prefix = f"trial_{uuid4().hex[:12]}_" if in_memory else None
         return cls(spark, scratch_folder(spark, "warehouse").path, prefix)
 
+    @classmethod
+    def existing(cls, spark: SparkSession, root: str, schema_prefix: str | None = "") -> "Warehouse":
+        """A warehouse that already holds tables, with all of them entered in the catalog."""
+        warehouse = cls(spark, root, schema_prefix)
+        if not warehouse.stored_tables():
+            raise WarehouseError(f"there is no warehouse at {warehouse.root}")
+        return warehouse
+
     def reopened(self) -> "Warehouse":
         """The same warehouse as a new process would find it, knowing only what is stored."""
         return Warehouse(self.spark, self.root, self.schema_prefix)
@@ -46,6 +55,16 @@ class Warehouse:
                 self._tables[spec] = Table(self.spark, path, spec, self._catalog_name(spec)).create()
             return self._tables[spec]
 
+    def stored_tables(self) -> list[Table]:
+        """Every table found in the folder, whichever job made it."""
+        files = Files(self.spark, self.root)
+        return [
+            self.table(TableSpec(layer, name, schema))
+            for layer in sorted(files.names_in(self.root))
+            for name in sorted(files.names_in(f"{self.root}/{layer}"))
+            if (schema := stored_schema(files, f"{self.root}/{layer}/{name}"))
+        ]
+
     def _catalog_name(self, spec: TableSpec) -> str | None:
         if self.schema_prefix is None:
             return None

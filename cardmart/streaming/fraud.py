@@ -1,6 +1,5 @@
 """Watching transactions for fraud while they arrive."""
 
-from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,10 +9,10 @@ from cardmart.functions import rules
 from cardmart.functions.dates import MICROS_PER_MINUTE
 from cardmart.functions.logic import is_true
 from cardmart.functions.measures import money_total
-from cardmart.operators.joins import lookup, unseen
+from cardmart.operators.increments import add_to_totals, not_yet_stored
+from cardmart.operators.joins import lookup, with_keys, without_keys
 from cardmart.operators.time_windows import sessions
-from cardmart.operators.totals import add_to_totals
-from cardmart.plans.cleansing import TRANSACTIONS, cleanse, cleanse_each_row
+from cardmart.plans.cleansing import TRANSACTIONS, cleanse_each_row
 from cardmart.plans.dimensions import MERCHANT
 from cardmart.plans.star import DerivedStar
 from cardmart.schemas import (
@@ -27,10 +26,9 @@ from cardmart.schemas import (
     layout,
     pick,
 )
-from cardmart.sources.extracts import StagedExtracts
 from cardmart.storage.scratch import materialize
 from cardmart.storage.warehouse import Warehouse
-from cardmart.streaming.job import StreamJob
+from cardmart.streaming.job import ExtractStreamJob, StreamJob
 
 # A day closes once a transaction dated more than this many days later has arrived.
 DAYS_OPEN = 7
@@ -60,7 +58,7 @@ DAILY_FRAUD = TableSpec(
         late_amount=MONEY_TOTAL,
     ),
 )
-CARD_EVENTS = TableSpec("live", "card_events", _EVENT)
+CARD_EVENTS = TableSpec("live", "card_events", layout(_EVENT, batch_id=BIGINT))
 CARD_SESSIONS = TableSpec(
     "live", "card_sessions", layout(card_id=TEXT, first_at=WALL_CLOCK, last_at=WALL_CLOCK, event_count=BIGINT)
 )
@@ -69,13 +67,12 @@ CARD_SESSIONS = TableSpec(
 class AlertStream(StreamJob):
     """Raises one alert per flagged transaction. A resend raises none; a corrected amount raises another.
 
-    `merchants` gives the current merchant versions, and is asked again for each micro-batch.
+    Each micro-batch looks up the merchant versions that are then current in the warehouse,
+    unless other `merchants` are given.
     """
 
-    name = ALERTS.name
-
-    def __init__(self, warehouse: Warehouse, merchants: Callable[[], DataFrame]):
-        super().__init__(warehouse)
+    def __init__(self, warehouse: Warehouse, inbox: str | None = None, merchants: DataFrame | None = None):
+        super().__init__(warehouse, ALERTS.name, inbox)
         self._merchants = merchants
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -83,7 +80,8 @@ class AlertStream(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         alerts = self.warehouse.table(ALERTS)
-        fresh = lookup(unseen(batch.distinct(), alerts.read(), _ALERT.names), self._merchants(), ["merchant_id"])
+        merchants = self.warehouse.table(MERCHANT.table).read_open() if self._merchants is None else self._merchants
+        fresh = lookup(not_yet_stored(alerts, batch.distinct(), _ALERT.names), merchants, ["merchant_id"])
         urgent = F.col("is_high_risk") & rules.is_high_value(F.col("amount"))
         alerts.append(fresh.withColumn("priority", F.when(urgent, "URGENT").otherwise("NORMAL")))
 
@@ -91,24 +89,23 @@ class AlertStream(StreamJob):
         return self.warehouse.table(ALERTS).read()
 
 
-class DailyFraudStream(StreamJob):
-    """Keeps totals per day and channel from whole extracts.
+class DailyFraudStream(ExtractStreamJob):
+    """Keeps totals per day and channel.
 
     A transaction for a closed day leaves that day's figures as they were published. It is counted
     in the `late_` columns and listed in a side table instead.
     """
 
-    name = DAILY_FRAUD.name
+    def __init__(self, warehouse: Warehouse, inbox: str | None = None):
+        super().__init__(warehouse, DAILY_FRAUD.name, inbox)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.drop("source_file_name", "authorized_at")
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        with StagedExtracts(cleanse(batch, TRANSACTIONS).select(*_COUNTED.names)) as extracts:
-            for day in extracts.days:
-                self._count(extracts.read(day), day)
+    def needed(self, silver: DataFrame) -> DataFrame:
+        return silver.select(*_COUNTED.names)
 
-    def _count(self, extract: DataFrame, day: date) -> None:
+    def load(self, extract: DataFrame, day: date) -> None:
         """Record an extract's new facts, then update the other two tables from that record.
 
         Each table is labelled with the extract, so a stop between them is made good on resuming.
@@ -117,10 +114,11 @@ class DailyFraudStream(StreamJob):
         label = day.isoformat()
         if not counted.has_applied(label):
             newest = totals.read().agg(F.max("transaction_date")).scalar()
-            facts = unseen(extract, counted.read(), ["transaction_id"])
-            counted.append(facts.withColumn("is_late", is_true(F.datediff(newest, "transaction_date") > DAYS_OPEN)), label)
+            day_is_closed = is_true(F.datediff(newest, "transaction_date") > DAYS_OPEN)
+            arrivals = not_yet_stored(counted, extract, ["transaction_id"])
+            counted.append(arrivals.withColumn("is_late", day_is_closed), label)
 
-        facts, is_late = counted.read_last_appended(), F.col("is_late")
+        facts, is_late = counted.read().where(F.col("extract_date") == day), F.col("is_late")
         if not late.has_applied(label):
             late.append(facts.where(is_late), label)
         increment = facts.groupBy(*_DAY.names).agg(
@@ -139,11 +137,12 @@ class DailyFraudStream(StreamJob):
 class SessionStream(StreamJob):
     """Finds bursts of activity on cards, from transactions in any order.
 
-    A late transaction may extend or join old sessions, so those of every card in a micro-batch
+    A late transaction may extend or join old sessions, so those of every card with a new event
     are found anew from its stored events. Other cards keep theirs.
     """
 
-    name = CARD_SESSIONS.name
+    def __init__(self, warehouse: Warehouse, inbox: str | None = None):
+        super().__init__(warehouse, CARD_SESSIONS.name, inbox)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return cleanse_each_row(stream, TRANSACTIONS).where("authorized_at IS NOT NULL").select(*_EVENT.names)
@@ -151,12 +150,13 @@ class SessionStream(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         events, bursts = self.warehouse.table(CARD_EVENTS), self.warehouse.table(CARD_SESSIONS)
         if not events.has_applied(batch_id):
-            events.append(unseen(batch.distinct(), events.read(), _EVENT.names), batch_id)
-        cards = events.read_last_appended().select("card_id").distinct()
-        their_events = lookup(events.read(), cards, ["card_id"], "left_semi")
+            arrivals = not_yet_stored(events, batch.distinct(), _EVENT.names)
+            events.append(arrivals.withColumn("batch_id", F.lit(batch_id)), batch_id)
+        stored = events.read()
+        cards = stored.where(F.col("batch_id") == batch_id).select("card_id").distinct()
         gap = BURST_GAP_MINUTES * MICROS_PER_MINUTE
-        found = sessions(their_events, "card_id", "authorized_at", gap, BURST_MIN_EVENTS)
-        bursts.replace(unseen(bursts.read(), cards, ["card_id"]).unionByName(found))
+        found = sessions(with_keys(stored, cards, ["card_id"]), "card_id", "authorized_at", gap, BURST_MIN_EVENTS)
+        bursts.replace(without_keys(bursts.read(), cards, ["card_id"]).unionByName(found))
 
     def result(self) -> DataFrame:
         return self.warehouse.table(CARD_SESSIONS).read()
@@ -166,12 +166,12 @@ def stream_fraud_alerts(spark: SparkSession, source_dir: str, warehouse: Warehou
     """Stream the transactions and return the alerts, URGENT for a high value at a high-risk merchant."""
     current = DerivedStar(spark, source_dir).current(MERCHANT)
     merchants = materialize(current.select("merchant_id", "merchant_category", "risk_level", "is_high_risk"))
-    return AlertStream(warehouse or Warehouse.temporary(spark), lambda: merchants).backfill(source_dir)
+    return AlertStream(warehouse or Warehouse.temporary(spark), merchants=merchants).backfill(source_dir)
 
 
 def stream_daily_fraud(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Stream the extracts one at a time and return daily fraud totals, with late arrivals counted apart."""
-    return DailyFraudStream(warehouse or Warehouse.temporary(spark)).backfill(source_dir, extracts_per_run=1)
+    """Stream the extracts and return daily fraud totals, with late arrivals counted apart."""
+    return DailyFraudStream(warehouse or Warehouse.temporary(spark)).backfill(source_dir)
 
 
 def stream_card_sessions(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:

@@ -6,31 +6,34 @@ write safe to repeat. With the stream's checkpoint, that takes each file into ac
 """
 
 from abc import ABC, abstractmethod
+from datetime import date
 from itertools import batched
 from math import ceil
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from cardmart.plans.cleansing import TRANSACTIONS, Entity, cleanse
 from cardmart.schemas import RAW_TABLES
-from cardmart.sources.extracts import StagedExtracts, read_table
-from cardmart.storage.files import Files
-from cardmart.storage.scratch import scratch_folder
+from cardmart.sources.extracts import StagedExtracts, extract_folder, extracts_in, read_table
+from cardmart.storage.files import Files, TemporaryFolder
 from cardmart.storage.warehouse import Warehouse
 
 
 class StreamJob(ABC):
-    """Follows Parquet files of one raw table as they arrive in an inbox folder.
+    """Follows the Parquet files of one raw table as they arrive in `inbox`.
 
-    Jobs that need whole extracts rely on each being moved into the inbox as one folder, in date order.
+    The inbox holds either plain files or one `extract_date=<day>` folder per extract. Unless one is
+    given, the job has its own in the warehouse, next to its checkpoint.
     """
 
-    name: str
-    raw_table = "raw_transactions"
-
-    def __init__(self, warehouse: Warehouse):
+    def __init__(self, warehouse: Warehouse, name: str, inbox: str | None, entity: Entity = TRANSACTIONS):
         self.warehouse = warehouse
         self.spark = warehouse.spark
+        self.entity = entity
+        self.home = f"{warehouse.root}/streams/{name}"
+        self.inbox = inbox or f"{self.home}/inbox"
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """Row-by-row work on the stream, ahead of the micro-batches."""
@@ -44,30 +47,52 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """What the job has stored so far."""
 
-    def start(self, inbox: str, **trigger: str | bool) -> StreamingQuery:
-        """Follow `inbox` from where the job last stopped. `trigger` is as in `DataStreamWriter.trigger`."""
-        reader = self.spark.readStream.schema(RAW_TABLES[self.raw_table])
+    def start(self, **trigger: str | bool) -> StreamingQuery:
+        """Follow the inbox from where the job last stopped. `trigger` is as in `DataStreamWriter.trigger`."""
+        Files(self.spark, self.inbox).make_folder(self.inbox)
         # By default Spark would skip files last modified over a week before the newest it has seen.
-        stream = reader.options(recursiveFileLookup=True, maxFileAge="36500d").parquet(inbox)
-        writer = self.prepare(stream).writeStream.foreachBatch(self.apply)
+        reader = self.spark.readStream.schema(RAW_TABLES[self.entity.raw_table]).option("maxFileAge", "36500d")
+        writer = self.prepare(reader.parquet(self.inbox)).writeStream.foreachBatch(self.apply)
         if trigger:
             writer = writer.trigger(**trigger)
-        return writer.start(checkpointLocation=f"{self.warehouse.root}/streams/{self.name}")
+        return writer.start(checkpointLocation=f"{self.home}/checkpoint")
 
-    def catch_up(self, inbox: str) -> None:
+    def catch_up(self) -> None:
         """Process everything that has arrived, then stop."""
-        self.start(inbox, availableNow=True).awaitTermination()
+        self.start(availableNow=True).awaitTermination()
 
     def backfill(self, source_dir: str, extracts_per_run: int | None = None) -> DataFrame:
-        """Feed the archived extracts in `source_dir` to a new job in date order, and return its result.
+        """Deliver, in date order, the archived extracts that the inbox lacks, and return the job's result.
 
-        The job stops after each `extracts_per_run`, by default half of them, and resumes from its checkpoint.
+        The job stops after each `extracts_per_run`, by default half of them, and resumes from its
+        checkpoint. Each extract appears in the inbox at once and whole.
         """
-        extracts = StagedExtracts(read_table(self.spark, source_dir, self.raw_table))
-        inbox = scratch_folder(self.spark, "inbox").path
-        files = Files(self.spark, inbox)
-        for days in batched(extracts.days, extracts_per_run or ceil(len(extracts.days) / 2) or 1):
-            for day in days:
-                files.move(extracts.folder(day), f"{inbox}/{day}")
-            self.catch_up(inbox)
+        archive = read_table(self.spark, source_dir, self.entity.raw_table)
+        if delivered := extracts_in(self.spark, self.inbox):
+            self.catch_up()
+            archive = archive.where(F.col("extract_date") > delivered[-1])
+        files = Files(self.spark, self.inbox)
+        files.make_folder(self.inbox)
+        with StagedExtracts(archive, TemporaryFolder(self.spark, self.home, "delivery")) as extracts:
+            for days in batched(extracts.days, extracts_per_run or ceil(len(extracts.days) / 2) or 1):
+                for day in days:
+                    files.move(extract_folder(extracts.path, day), extract_folder(self.inbox, day))
+                self.catch_up()
         return self.result()
+
+
+class ExtractStreamJob(StreamJob):
+    """A job that needs whole extracts in date order. Several that arrive at once are loaded one by one."""
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        with StagedExtracts(self.needed(cleanse(batch, self.entity))) as extracts:
+            for day, extract in extracts:
+                self.load(extract, day)
+
+    def needed(self, silver: DataFrame) -> DataFrame:
+        """The silver columns that `load` uses."""
+        return silver
+
+    @abstractmethod
+    def load(self, extract: DataFrame, day: date) -> None:
+        """Store the silver rows of one extract. After a stop the same extract may come again."""

@@ -1,47 +1,43 @@
 """Gold loads driven by arriving extracts. They give the same tables as the batch loads."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from cardmart.plans.cleansing import TRANSACTIONS, cleanse
-from cardmart.plans.dimensions import CARD, Dimension, load_dimension
-from cardmart.plans.facts import backfill_dimensions, load_facts, read_facts_with_version_starts
-from cardmart.sources.extracts import StagedExtracts
+from cardmart.plans.dimensions import CARD, Dimension, load_dimension, prepare_dimensions
+from cardmart.plans.facts import load_facts, read_facts_with_version_starts
+from cardmart.schemas import FACT_TRANSACTIONS
 from cardmart.storage.warehouse import Warehouse
-from cardmart.streaming.job import StreamJob
+from cardmart.streaming.job import ExtractStreamJob
 
 
-class FactStream(StreamJob):
+class FactStream(ExtractStreamJob):
     """Appends unseen transactions to the fact table. The dimensions must be loaded up to each extract."""
 
-    name = "fact_transactions"
+    def __init__(self, warehouse: Warehouse, inbox: str | None = None):
+        super().__init__(warehouse, FACT_TRANSACTIONS.name, inbox)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.drop("authorized_at")
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        with StagedExtracts(cleanse(batch, TRANSACTIONS)) as extracts:
-            for day in extracts.days:
-                load_facts(self.warehouse, extracts.read(day), day)
+    def load(self, extract: DataFrame, day: date) -> None:
+        load_facts(self.warehouse, extract, day)
 
     def result(self) -> DataFrame:
         return read_facts_with_version_starts(self.warehouse)
 
 
-class DimensionStream(StreamJob):
-    """Merges extracts into a dimension one by one, so that no version is lost when several arrive at once."""
+class DimensionStream(ExtractStreamJob):
+    """Merges each arriving extract into a versioned dimension."""
 
-    def __init__(self, warehouse: Warehouse, dimension: Dimension):
-        super().__init__(warehouse)
-        self.name = dimension.table.name
-        self.raw_table = dimension.entity.raw_table
+    def __init__(self, warehouse: Warehouse, inbox: str | None = None, dimension: Dimension = CARD):
+        super().__init__(warehouse, dimension.table.name, inbox, dimension.entity)
         self._dimension = dimension
         self._table = warehouse.table(dimension.table)
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        with StagedExtracts(cleanse(batch, self._dimension.entity)) as extracts:
-            for day in extracts.days:
-                if not self._table.has_applied(day.isoformat()):
-                    load_dimension(self.warehouse, self._dimension, extracts.read(day), day)
+    def load(self, extract: DataFrame, day: date) -> None:
+        if not self._table.has_applied(day.isoformat()):
+            load_dimension(self.warehouse, self._dimension, extract, day)
 
     def result(self) -> DataFrame:
         return self._table.read()
@@ -50,10 +46,10 @@ class DimensionStream(StreamJob):
 def stream_fact_load(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Load the dimensions, then stream the transaction extracts into the fact table, each id exactly once."""
     warehouse = warehouse or Warehouse.temporary(spark)
-    backfill_dimensions(spark, source_dir, warehouse)
+    prepare_dimensions(warehouse, source_dir)
     return FactStream(warehouse).backfill(source_dir)
 
 
 def stream_dim_card(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Stream the card extracts into the card history, and return it."""
-    return DimensionStream(warehouse or Warehouse.temporary(spark), CARD).backfill(source_dir)
+    return DimensionStream(warehouse or Warehouse.temporary(spark), dimension=CARD).backfill(source_dir)

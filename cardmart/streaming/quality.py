@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardmart.functions import rules, text
-from cardmart.operators.totals import add_to_totals
+from cardmart.operators.increments import add_to_totals
 from cardmart.plans.cleansing import TRANSACTIONS, without_empty_text
 from cardmart.schemas import BIGINT, DATE, TEXT, TableSpec, layout
 from cardmart.storage.warehouse import Warehouse
@@ -44,7 +44,8 @@ def _counted_conditions() -> dict[str, Column]:
 class QualityStream(StreamJob):
     """Counts faults per extract and file, from rows in any order. A row counts under each fault it has."""
 
-    name = FILE_QUALITY.name
+    def __init__(self, warehouse: Warehouse, inbox: str | None = None):
+        super().__init__(warehouse, FILE_QUALITY.name, inbox)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         parsed = TRANSACTIONS.parse(without_empty_text(stream)).withColumn("fraud_score", text.score("fraud_score"))
