@@ -6,12 +6,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cardmart.functions.dates import calendar_attributes
 from cardmart.operators.joins import lookup
 from cardmart.operators.scd2 import as_of, derive_history
 from cardmart.plans.cleansing import TRANSACTIONS, cleanse, first_deliveries
 from cardmart.plans.dimensions import Dimension, latest_extract
 from cardmart.plans.silver import cleansed
-from cardmart.schemas import SILVER_TRANSACTIONS, TableSpec
+from cardmart.schemas import DIM_DATE, SILVER_TRANSACTIONS, TableSpec
 from cardmart.sources.extracts import load_days, read_table
 from cardmart.storage.files import Files
 from cardmart.storage.warehouse import Warehouse
@@ -28,6 +29,10 @@ class Star(ABC):
     def facts(self, with_clock: bool = False) -> DataFrame:
         """One silver row per transaction, as first delivered. `authorized_at` comes only `with_clock`."""
 
+    @abstractmethod
+    def calendar(self) -> DataFrame:
+        """The date dimension. It also holds days that only a later correction of a transaction named."""
+
     @abstractmethod
     def versions(self, dimension: Dimension) -> DataFrame:
         """All versions of a dimension after the latest load."""
@@ -72,11 +77,18 @@ class DerivedStar(Star):
         self._spark = spark
         self._source_dir = source_dir
 
-    def facts(self, with_clock: bool = False) -> DataFrame:
+    def _transactions(self, with_clock: bool) -> DataFrame:
         # Choosing among an id's rows compares every column, which stops Spark from pruning any.
         # The last two only ever decide their own values, so they can go before the shuffle.
         raw = read_table(self._spark, self._source_dir, TRANSACTIONS.raw_table)
-        return first_deliveries(cleanse(raw.drop(*_unused_columns(with_clock)), TRANSACTIONS))
+        return cleanse(raw.drop(*_unused_columns(with_clock)), TRANSACTIONS)
+
+    def facts(self, with_clock: bool = False) -> DataFrame:
+        return first_deliveries(self._transactions(with_clock))
+
+    def calendar(self) -> DataFrame:
+        days = self._transactions(with_clock=False).select("transaction_date").distinct()
+        return days.withColumns(calendar_attributes("transaction_date")).drop("transaction_date")
 
     def versions(self, dimension: Dimension) -> DataFrame:
         silver = cleansed(self._spark, self._source_dir, dimension.entity)
@@ -100,6 +112,9 @@ class StoredStar(Star):
     def facts(self, with_clock: bool = False) -> DataFrame:
         return self._warehouse.table(REPORTING_FACTS).read().drop(*_unused_columns(with_clock))
 
+    def calendar(self) -> DataFrame:
+        return self._warehouse.table(DIM_DATE).read()
+
     def versions(self, dimension: Dimension) -> DataFrame:
         return self._warehouse.table(dimension.table).read()
 

@@ -69,19 +69,16 @@ def spend_category_mix(spark: SparkSession, location: str) -> DataFrame:
 
 
 def trade_by_kind_of_day(star: Star) -> DataFrame:
-    """Trade per month, weekend flag and merchant segment. `trading_days` are days on which any segment traded."""
-    period = ("year", "month", "is_weekend")
-    daily = (
+    """Trade per month, weekend flag and merchant segment. `trading_days` are those in the date dimension."""
+    period = ["year", "month", "is_weekend"]
+    trading_days = star.calendar().groupBy(*period).agg(F.count("*").alias("trading_days"))
+    return (
         star.link(star.facts(), MERCHANT, "merchant_segment")
         .fillna({"merchant_segment": "Unknown"})
-        .groupBy("transaction_date", "merchant_segment")
-        .agg(*measures.trade())
         .withColumns(calendar_attributes("transaction_date"))
-        .withColumn("trading_days", F.size(F.collect_set("day").over(Window.partitionBy(*period))).cast("bigint"))
-    )
-    return (
-        daily.groupBy(*period, "merchant_segment", "trading_days")
-        .agg(*measures.combined_trade())
+        .groupBy(*period, "merchant_segment")
+        .agg(*measures.trade())
+        .join(trading_days, period)
         .select(
             *period,
             "merchant_segment",

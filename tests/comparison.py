@@ -1,6 +1,9 @@
 """Comparing Spark results with plain SQL run by DuckDB."""
 
 import math
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import datetime
 
 import duckdb
@@ -55,3 +58,13 @@ def assert_same_table(found: DataFrame | pa.Table, wanted: DataFrame | pa.Table)
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     """The rows as sorted tuples with nulls last, of the given columns or of all."""
     return _sorted_rows((frame.select(*columns) if columns else frame).toArrow())
+
+
+@contextmanager
+def running(steps: Mapping[str, Callable[[], DataFrame]]) -> Iterator[dict[str, Future[pa.Table]]]:
+    """Compute many results side by side. On small tables a single job leaves most cores idle."""
+    pool = ThreadPoolExecutor(6)
+    try:
+        yield {name: pool.submit(lambda step=step: step().toArrow()) for name, step in steps.items()}
+    finally:
+        pool.shutdown(cancel_futures=True)
