@@ -2,8 +2,9 @@
 
 Each customer, card and merchant gets a profile of its amounts and of one habit. A transaction is
 compared with the profiles of its three parties, less its own contribution so that it cannot vouch
-for itself. Profiles with few transactions lean on that of the whole portfolio. Every comparison
-gives a surprise in nats, and the score is their sum.
+for itself. Profiles with few transactions lean on that of the whole portfolio. A transaction is
+also held against its card's usual pace and credit limit. Every comparison gives a surprise in nats,
+and the score is their sum.
 """
 
 from dataclasses import dataclass
@@ -39,7 +40,8 @@ class _Habit:
 
 
 _HABITS = (_Habit("place", "customer", 2), _Habit("channel", "card", len(_CHANNELS) + 1), _Habit("hour", "merchant", 6))
-_SURPRISES = (*(f"{habit.party}_amount" for habit in _HABITS), *(habit.name for habit in _HABITS), "credit")
+_SURPRISES = (*(f"{habit.party}_amount" for habit in _HABITS), *(habit.name for habit in _HABITS), "pace", "credit")
+_CARD_HOUR = ["card_id", "transaction_date", "clock_hour"]
 
 
 def _observations(star: Star) -> DataFrame:
@@ -52,6 +54,7 @@ def _observations(star: Star) -> DataFrame:
         is_away.cast("int").alias("place"),
         F.array_position(F.lit(list(_CHANNELS)), F.col("channel")).cast("int").alias("channel"),
         (F.hour("authorized_at") / 4).cast("int").alias("hour"),
+        F.hour("authorized_at").alias("clock_hour"),
     )
 
 
@@ -87,19 +90,35 @@ def _habit_surprise(habit: _Habit, portfolio: dict) -> Column:
     return F.coalesce(F.log(F.array_max(weights) / weights[level]), F.lit(0.0))
 
 
+def _busy_hours(observed: DataFrame) -> DataFrame:
+    """The hours in which a card was used more than once, with the number of `further_uses`."""
+    uses = observed.where("clock_hour IS NOT NULL").groupBy(*_CARD_HOUR)
+    return uses.agg((F.count("*") - 1).alias("further_uses")).where("further_uses > 0")
+
+
+def _pace_surprise(portfolio: dict) -> Column:
+    """The log of how far the card's further uses in this hour exceed its mean use of all other hours."""
+    hours = 24 * (portfolio["days"] or 1)
+    usual = (F.col("facts") - F.col("further_uses")) / hours
+    return F.coalesce(F.log1p(F.col("further_uses") / usual), F.lit(0.0))
+
+
 def score_anomalies(star: Star) -> DataFrame:
     """Every fact with its surprises, their sum `anomaly_score`, the greatest as `main_reason`, and its rank."""
     tallies = {name: tally for habit in _HABITS for name, tally in habit.tallies().items()}
-    observed, portfolio = materialize_counted(_observations(star), **_size_sums(), **tallies)
+    days = F.datediff(F.max("transaction_date"), F.min("transaction_date")) + 1
+    observed, portfolio = materialize_counted(_observations(star), days=days, **_size_sums(), **tallies)
 
     share_of_limit = F.coalesce(F.col("amount").cast("double") / F.col("credit_limit"), F.lit(0.0))
-    scored = observed.withColumn("credit_surprise", F.log1p(share_of_limit))
+    of_the_card = {"pace_surprise": _pace_surprise(portfolio), "credit_surprise": F.log1p(share_of_limit)}
+    scored = lookup(observed, _busy_hours(observed), _CARD_HOUR)
     for habit in _HABITS:
         party_id, sums = f"{habit.party}_id", {**_size_sums(), **habit.tallies()}
         profiles = observed.groupBy(party_id).agg(*(value.alias(name) for name, value in sums.items()))
         surprises = {
             f"{habit.party}_amount_surprise": _amount_surprise(portfolio),
             f"{habit.name}_surprise": _habit_surprise(habit, portfolio),
+            **(of_the_card if habit.party == "card" else {}),
         }
         scored = lookup(scored, profiles, [party_id]).withColumns(surprises).drop(*sums)
 

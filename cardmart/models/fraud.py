@@ -90,7 +90,7 @@ def classify(star: Star, reviews: DataFrame, warehouse: Warehouse, cutoff: date)
     features = _classifier_features()
     is_earlier = F.col("transaction_date") < cutoff
     known_then = verdicts(reviews.where(F.col("reviewed_on") < cutoff))
-    examples = materialize(lookup(facts.where(is_earlier), known_then, ["transaction_id"], "inner"))
+    examples = lookup(facts.where(is_earlier), known_then, ["transaction_id"], "inner")
     log_odds = _store_and_score(warehouse, CLASSIFIER, fit_log_odds(examples, features, F.col("label")), features)
 
     scored = lookup(facts.where(~is_earlier), verdicts(reviews), ["transaction_id"]).select(

@@ -7,17 +7,18 @@ weights; scoring is a column expression, so it needs neither a model object nor
 
 import json
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cardmart.functions.measures import ratio
 from cardmart.operators.small_tables import collect_configuration, small_table
 from cardmart.schemas import DOUBLE, TEXT, layout
+from cardmart.storage.scratch import materialize_counted
 
 WEIGHTS = layout(feature=TEXT, level=TEXT, weight=DOUBLE)
 
@@ -46,6 +47,10 @@ class Feature:
     value: Column | None = None
     prior_rows: float = 1.0
 
+    @property
+    def scale(self) -> float:
+        return self.prior_rows**-0.5
+
     def level_text(self) -> Column:
         return F.lit(_ANY) if self.level is None else F.coalesce(self.level.cast("string"), F.lit(_MISSING))
 
@@ -55,55 +60,72 @@ class Feature:
 
 def fit_least_squares(examples: DataFrame, features: Sequence[Feature], target: Column) -> DataFrame:
     """Weights whose score estimates the number `target`. Without examples there are none."""
-    return _fit(examples, features, target, LinearRegression(solver="normal"))
+    cells, seen = _cells(examples, features, target)
+    if seen["lowest"] == seen["highest"]:
+        return _weights(cells.sparkSession, [(_INTERCEPT, _ANY, seen["mean"])] if seen["rows"] else [])
+    # This learner divides its penalty by the deviation of the labels.
+    deviation = abs(seen["mean_square"] - seen["mean"] ** 2) ** 0.5
+    learner = LinearRegression(solver="normal", standardization=False, regParam=deviation / seen["examples"])
+    return _fit(cells, features, learner)
 
 
 def fit_log_odds(examples: DataFrame, features: Sequence[Feature], target: Column) -> DataFrame:
     """Weights whose score is the log-odds that `target` is true. Without both outcomes there are none."""
-    return _fit(examples, features, target, LogisticRegression(family="binomial", maxIter=40, tol=1e-5))
+    cells, seen = _cells(examples, features, target.cast("int"))
+    if seen["mean"] in (None, 0, 1):
+        return _weights(cells.sparkSession, [])
+    learner = GeneralizedLinearRegression(family="binomial", maxIter=15, tol=1e-2, regParam=1 / seen["examples"])
+    return _fit(cells, features, learner)
+
+
+def _cells(examples: DataFrame, features: Sequence[Feature], target: Column) -> tuple[DataFrame, dict]:
+    """One row per group of examples that look alike, with their number and mean `label`, and overall figures.
+
+    Weighted by their size, these cells teach the same as the examples, and are far fewer.
+    """
+    levels = (each.level_text().alias(f"{each.name}_level") for each in features)
+    values = (each.number().alias(f"{each.name}_value") for each in features)
+    size, label = F.col("examples"), F.col("label")
+    return materialize_counted(
+        examples.groupBy(*levels, *values).agg(
+            F.count("*").alias("examples"), ratio(F.sum(target), F.count("*")).alias("label")
+        ),
+        examples=F.sum(size),
+        lowest=F.min(label),
+        highest=F.max(label),
+        mean=ratio(F.sum(size * label), F.sum(size)),
+        mean_square=ratio(F.sum(size * label * label), F.sum(size)),
+    )
 
 
 def _fit(
-    examples: DataFrame, features: Sequence[Feature], target: Column, learner: LinearRegression | LogisticRegression
+    cells: DataFrame, features: Sequence[Feature], learner: LinearRegression | GeneralizedLinearRegression
 ) -> DataFrame:
-    spark = examples.sparkSession
-    label = target.cast("double")
-    is_logistic = isinstance(learner, LogisticRegression)
-    rows, lowest, highest, spread = examples.agg(F.count("*"), F.min(label), F.max(label), F.stddev_pop(label)).first()
-    if lowest == highest:
-        constant = [] if is_logistic or not rows else [{"feature": _INTERCEPT, "level": _ANY, "weight": lowest}]
-        return small_table(spark, constant, WEIGHTS)
-
     # Spark ML has one penalty for all weights. Scaling each input gives it a prior of its own.
-    terms = _terms(examples, features)
-    scales = [feature.prior_rows**-0.5 for feature, _ in terms]
-    described = examples.select(label.alias("label"), *(_described(each).alias(each.name) for each in features))
+    terms = _terms(cells, features)
     inputs = (
-        F.when(F.col(f"{feature.name}.level") == level, F.col(f"{feature.name}.value") * scale).otherwise(0.0)
-        for (feature, level), scale in zip(terms, scales)
+        F.when(F.col(f"{feature.name}_level") == level, F.col(f"{feature.name}_value") * feature.scale).otherwise(0.0)
+        for feature, level in terms
     )
-    vectors = described.select("label", array_to_vector(F.array(*inputs)).alias("features"))
-    weight_of_a_row = spread**2 if is_logistic else spread
-    model = learner.setStandardization(False).setRegParam(weight_of_a_row / rows).fit(vectors)
-
-    fitted = [(_INTERCEPT, _ANY, model.intercept)]
-    for (feature, level), scale, coefficient in zip(terms, scales, model.coefficients):
-        fitted.append((feature.name, level, float(coefficient) * scale))
-    stored = ({"feature": name, "level": level, "weight": round(each, WEIGHT_PLACES)} for name, level, each in fitted)
-    return small_table(spark, stored, WEIGHTS)
+    vectors = cells.select("label", "examples", array_to_vector(F.array(*inputs)).alias("features"))
+    model = learner.setWeightCol("examples").fit(vectors)
+    fitted = ((feature.name, level, each * feature.scale) for (feature, level), each in zip(terms, model.coefficients))
+    return _weights(cells.sparkSession, [(_INTERCEPT, _ANY, model.intercept), *fitted])
 
 
-def _described(feature: Feature) -> Column:
-    return F.struct(feature.level_text().alias("level"), feature.number().alias("value"))
+def _weights(spark: SparkSession, fitted: Iterable[tuple[str, str, float]]) -> DataFrame:
+    rounded = ((name, level, round(float(weight), WEIGHT_PLACES)) for name, level, weight in fitted)
+    return small_table(spark, (dict(zip(WEIGHTS.names, row)) for row in rounded), WEIGHTS)
 
 
-def _terms(examples: DataFrame, features: Sequence[Feature]) -> list[tuple[Feature, str]]:
+def _terms(cells: DataFrame, features: Sequence[Feature]) -> list[tuple[Feature, str]]:
     """The levels that get a weight: at most `MAX_LEVELS` per feature."""
-    place = F.row_number().over(Window.partitionBy("feature").orderBy(F.desc("count"), "level"))
+    levels = F.posexplode(F.array(*(f"{each.name}_level" for each in features))).alias("feature", "level")
+    place = F.row_number().over(Window.partitionBy("feature").orderBy(F.desc("examples"), "level"))
     commonest = (
-        examples.select(F.posexplode(F.array(*(each.level_text() for each in features))).alias("feature", "level"))
+        cells.select(levels, "examples")
         .groupBy("feature", "level")
-        .count()
+        .agg(F.sum("examples").alias("examples"))
         .withColumn("place", place)
         .where(F.col("place") <= MAX_LEVELS)
         .select("feature", "level")

@@ -65,7 +65,8 @@ def fit_clusters(habits: DataFrame, clusters: int) -> DataFrame:
         .sortWithinPartitions("customer_id")
         .select(array_to_vector(F.array(*(_standardised(*each) for each in scaling))).alias("features"))
     )
-    centres = KMeans(k=clusters, seed=_SEED, maxIter=30, tol=5e-3).fit(points).clusterCenters()
+    # The default solver fails if there are fewer distinct points than clusters.
+    centres = KMeans(k=clusters, seed=_SEED, maxIter=30, tol=5e-3, solver="row").fit(points).clusterCenters()
     rows = (
         {"cluster": cluster, "habit": name, "mean": mean, "deviation": deviation, "centre": position}
         for cluster, centre in enumerate(sorted([round(float(each), 9) for each in centre] for centre in centres))
