@@ -1,5 +1,6 @@
 """Declared data checks, measured in one pass over each table."""
 
+import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -32,6 +33,10 @@ class Check:
     key: str | None = None
     penalty: Callable[[Column, Column], Column] | None = None
 
+    def mentioned_names(self) -> list[str]:
+        """All words of the condition and the key, among them the columns that the check reads."""
+        return re.findall(r"\w+", f"{self.condition} {self.key or ''}")
+
 
 def surplus_rows(key: Column, rows: Column) -> Column:
     """A penalty: all rows of a key but one, and all rows without a key."""

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from cardmart.operators.joins import with_keys, without_keys
 from cardmart.storage.table import Label, Table
 
-# Beyond this many rows a table's keys are too many for Spark to broadcast.
-LARGE_TABLE_ROWS = 5_000_000
+# Beyond this many rows a table's keys are too many to be worth a broadcast.
+LARGE_TABLE_ROWS = 500_000
 
 
 def not_yet_stored(

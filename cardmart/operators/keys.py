@@ -1,25 +1,44 @@
 """Surrogate keys that depend only on the rows keyed, so that a retry or a rebuild hands out the same ones."""
 
 from collections.abc import Sequence
+from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardmart.operators.ordering import number_rows
+from cardmart.operators.small_tables import small_table
+from cardmart.schemas import BIGINT, DATE, layout
+from cardmart.storage.scratch import materialize
 
 # Enough stripes that even a load of a trillion rows leaves about a million in each.
 STRIPES = 2**20
 
 
-def with_striped_keys(rows: DataFrame, key: str, natural_id: str, above: int) -> DataFrame:
-    """Add unique keys greater than `above`, in one pass. `natural_id` must be unique.
+def _striped_number(identity: Sequence[str], *apart_by: str) -> Column:
+    names = ", ".join(identity)
+    stripe = f"pmod(xxhash64({names}), {STRIPES})"
+    place = f"bigint(row_number() OVER (PARTITION BY {', '.join([stripe, *apart_by])} ORDER BY {names}))"
+    return F.expr(f"1 + ({place} - 1) * {STRIPES} + {stripe}")
 
-    Ids are hashed into stripes, each stripe numbers its own rows, and the stripes are interleaved.
+
+def with_striped_keys(rows: DataFrame, key: str, identity: Sequence[str], above: int) -> DataFrame:
+    """Add unique keys greater than `above`, in one pass. The columns `identity` must tell any two rows apart.
+
+    Rows are hashed into stripes, each stripe numbers its own rows, and the stripes are interleaved.
     No stripe needs to know another's size, at the price of gaps between the keys.
     """
-    stripe = f"pmod(xxhash64(`{natural_id}`), {STRIPES})"
-    place = f"bigint(row_number() OVER (PARTITION BY {stripe} ORDER BY `{natural_id}`))"
-    return rows.withColumn(key, F.expr(f"{above + 1} + ({place} - 1) * {STRIPES} + {stripe}"))
+    return rows.withColumn(key, _striped_number(identity) + above)
+
+
+def with_keys_of_all_loads(rows: DataFrame, key: str, identity: Sequence[str], day: str) -> DataFrame:
+    """Add the keys that `with_striped_keys` would hand out if the rows came one `day` after another."""
+    numbered = materialize(rows.withColumn(key, _striped_number(identity, day)))
+    # There is one row per day, so these are few enough to collect and to broadcast.
+    highest = dict(sorted(numbered.groupBy(day).agg(F.max(key)).collect()))
+    loads = ({day: each, "_above": above} for each, above in zip(highest, accumulate(highest.values(), initial=0)))
+    floors = small_table(rows.sparkSession, loads, layout(**{day: DATE}, _above=BIGINT))
+    return numbered.join(F.broadcast(floors), day).withColumn(key, F.col(key) + F.col("_above")).drop("_above")
 
 
 def with_dense_keys(rows: DataFrame, key: str, order: Sequence[str], above: int = 0) -> DataFrame:

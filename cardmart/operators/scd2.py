@@ -52,7 +52,7 @@ def merge_extract(current: DataFrame, extract: DataFrame, policy: HistoryPolicy,
     kept_or_closed = judged.select(*_after_merge(policy, tuple(current.columns)))
 
     unmatched = lookup(extract, current.select(*on, compared), on, "left_anti", ~_is_changed(policy))
-    opened = with_striped_keys(unmatched, policy.key, policy.natural_id, max_key).withColumns(
+    opened = with_striped_keys(unmatched, policy.key, on, max_key).withColumns(
         {"start_date": today, "last_seen": today, "is_current": F.lit(True)}
     )
     return union_all([kept_or_closed, opened]).selectExpr(*current.columns)

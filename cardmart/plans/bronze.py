@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cardmart.plans.cleansing import CARDS, CUSTOMERS, MERCHANTS, TRANSACTIONS, Entity
 from cardmart.schemas import FILE_LINES, FLAG, GATEWAY_FIELDS, RAW_TABLES, TEXT, TableSpec, layout
+from cardmart.session import run_together
 from cardmart.sources.extracts import read_table
 from cardmart.sources.landing import land, read_landed
 from cardmart.sources.partner_files import parse_records, with_header_status
@@ -37,10 +38,11 @@ def load_partner_files(warehouse: Warehouse, lines: DataFrame) -> list[LoadRepor
     """Replace bronze with the records of files whose header is right, and quarantine the others whole."""
     judged = with_header_status(lines)
     accepted = F.col("header_status") == "OK"
-    return [
-        warehouse.table(REFUSED_FILES).replace(judged.where(~accepted)),
-        warehouse.table(PARTNER_TRANSACTIONS).replace(parse_records(judged.where(accepted))),
-    ]
+    return run_together(
+        warehouse.spark,
+        lambda: warehouse.table(REFUSED_FILES).replace(judged.where(~accepted)),
+        lambda: warehouse.table(PARTNER_TRANSACTIONS).replace(parse_records(judged.where(accepted))),
+    )
 
 
 def _refresh(

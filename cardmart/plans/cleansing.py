@@ -5,8 +5,9 @@ exact id is chosen by its raw text. Only that row is parsed and judged, so if it
 is lost for that extract even when a discarded twin was sound.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
+from itertools import takewhile
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,6 +31,7 @@ class Entity:
         parsed: typed values that decide whether the row is kept.
         faults: conditions on those values that reject the row, by reason, in order of precedence.
         derived: the remaining standardised and derived columns of a kept row.
+        trailing: the last raw columns, if no rule reads them. They decide nothing but their own values.
     """
 
     bronze: TableSpec
@@ -38,6 +40,7 @@ class Entity:
     derived: Callable[[], Columns]
     parsed: Callable[[], Columns] = dict
     faults: Callable[[], Columns] = dict
+    trailing: tuple[str, ...] = ()
 
     @property
     def raw_table(self) -> str:
@@ -198,6 +201,7 @@ TRANSACTIONS = Entity(
     parsed=_transaction_parsed,
     faults=_transaction_faults,
     derived=_transaction_derived,
+    trailing=("source_file_name", "authorized_at"),
 )
 ENTITIES = (CUSTOMERS, CARDS, MERCHANTS, TRANSACTIONS)
 
@@ -213,9 +217,17 @@ def chosen_rows(raw: DataFrame, entity: Entity) -> DataFrame:
     return entity.parse(first_per_key(identified, entity.row_key, entity.tie_breakers(raw)))
 
 
-def cleanse(raw: DataFrame, entity: Entity) -> DataFrame:
-    """Silver rows from raw or bronze rows of any number of extracts, each with its own date as today."""
-    return _finish(chosen_rows(raw, entity), entity)
+def cleanse(raw: DataFrame, entity: Entity, columns: Collection[str] | None = None) -> DataFrame:
+    """Silver rows from raw or bronze rows of any number of extracts, each with its own date as today.
+
+    Choosing among an id's rows compares every column, so Spark can prune none of them. Naming the
+    `columns` wanted besides the id and the extract date keeps needless ones out of the shuffle.
+    """
+    if columns is None:
+        return _finish(chosen_rows(raw, entity), entity)
+    needless = takewhile(lambda name: name not in columns, reversed(entity.trailing))
+    silver = cleanse(raw.drop(*needless), entity)
+    return silver.selectExpr(*(name for name in silver.columns if name in columns or name in entity.row_key))
 
 
 def cleanse_each_row(raw: DataFrame, entity: Entity) -> DataFrame:

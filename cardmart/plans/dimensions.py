@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from cardmart.errors import LoadOrderError, TableConflictError
 from cardmart.operators.increments import not_yet_stored
-from cardmart.operators.keys import with_dense_keys
+from cardmart.operators.keys import with_keys_of_all_loads
 from cardmart.operators.scd2 import HistoryPolicy, derive_history, merge_extract
-from cardmart.plans.cleansing import CARDS, CUSTOMERS, MERCHANTS, TRANSACTIONS, Entity, calendar_of, cleanse
-from cardmart.plans.silver import cleansed
+from cardmart.plans.cleansing import CARDS, CUSTOMERS, MERCHANTS, Entity, cleanse
+from cardmart.plans.silver import cleansed_calendar
 from cardmart.schemas import DATE, DIM_CARD, DIM_CUSTOMER, DIM_DATE, DIM_MERCHANT, TableSpec, layout, pick
 from cardmart.session import run_concurrently
 from cardmart.sources.extracts import StagedExtracts, load_days, read_table
@@ -118,7 +118,7 @@ def catch_up_dimension(warehouse: Warehouse, dimension: Dimension, source_dir: s
 def build_dimension(warehouse: Warehouse, dimension: Dimension, source_dir: str) -> None:
     """Fill an empty dimension with the history of all extracts at once, however many there are.
 
-    The versions are those that merging would leave. Keys run from 1 in the order of the loads.
+    Versions and keys are exactly those that merging the extracts one by one would leave.
     """
     table = warehouse.table(dimension.table)
     if table.version().rows:
@@ -126,7 +126,7 @@ def build_dimension(warehouse: Warehouse, dimension: Dimension, source_dir: str)
     raw = read_table(warehouse.spark, source_dir, dimension.entity.raw_table)
     if days := load_days(raw):
         versions = derive_history(dimension.attributes(cleanse(raw, dimension.entity)), dimension.policy)
-        keyed = with_dense_keys(versions, dimension.key, ["start_date", dimension.natural_id])
+        keyed = with_keys_of_all_loads(versions, dimension.key, [dimension.natural_id], "start_date")
         table.revise(keyed, settled=~F.col("is_current"), label=days[-1].isoformat())
 
 
@@ -158,7 +158,7 @@ def gold_dim_merchant(spark: SparkSession, source_dir: str, warehouse: Warehouse
 def gold_dim_date(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Load the date dimension extract by extract, and return it. Days without trade get no row."""
     warehouse = warehouse or Warehouse.temporary(spark)
-    with StagedExtracts(calendar_of(cleansed(spark, source_dir, TRANSACTIONS))) as calendars:
+    with StagedExtracts(cleansed_calendar(spark, source_dir)) as calendars:
         for _, calendar in calendars:
             load_dates(warehouse, calendar)
     return warehouse.table(DIM_DATE).read()

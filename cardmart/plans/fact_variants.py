@@ -14,9 +14,10 @@ from cardmart.operators.increments import not_yet_stored
 from cardmart.operators.joins import lookup, union_all, with_keys
 from cardmart.operators.keys import with_dense_keys, with_striped_keys
 from cardmart.operators.scd2 import as_of
-from cardmart.plans.cleansing import TRANSACTIONS, cleanse
+from cardmart.plans.cleansing import TRANSACTIONS
 from cardmart.plans.dimensions import CARD, CUSTOMER, DIMENSIONS, MERCHANT
 from cardmart.plans.facts import keys_valid_on, prepare_fact_loads
+from cardmart.plans.silver import cleansed
 from cardmart.plans.star import open_star
 from cardmart.schemas import (
     BIGINT,
@@ -146,8 +147,7 @@ def fact_upsert_corrections(spark: SparkSession, source_dir: str, warehouse: War
     delivery changed it.
     """
     warehouse = warehouse or Warehouse.temporary(spark)
-    raw = read_table(spark, source_dir, TRANSACTIONS.raw_table).drop("source_file_name", "authorized_at")
-    with StagedExtracts(cleanse(raw, TRANSACTIONS).select("extract_date", "transaction_id", *CORRECTABLE)) as extracts:
+    with StagedExtracts(cleansed(spark, source_dir, TRANSACTIONS, CORRECTABLE)) as extracts:
         for day, extract in extracts:
             upsert_facts(warehouse, extract, day)
     return latest_revisions(warehouse.table(CORRECTED_FACTS).read())
@@ -159,9 +159,10 @@ def load_and_relink_facts(warehouse: Warehouse, extract: DataFrame, day: date) -
     Only facts that still lack a key are rewritten. Fully linked ones are settled and never touched.
     """
     table = warehouse.table(RELINKED_FACTS)
-    arrivals = with_striped_keys(
-        not_yet_stored(table, extract, ["transaction_id"]), "transaction_key", "transaction_id", table.version().max_key
-    ).withColumns({"date_key": date_key("transaction_date"), "loaded_on": F.lit(day)})
+    unseen = not_yet_stored(table, extract, ["transaction_id"])
+    arrivals = with_striped_keys(unseen, "transaction_key", ["transaction_id"], table.version().max_key).withColumns(
+        {"date_key": date_key("transaction_date"), "loaded_on": F.lit(day)}
+    )
     facts = union_all([table.read_open(), arrivals])
     for dimension in DIMENSIONS:
         offered = keys_valid_on(warehouse, dimension, day).withColumnRenamed(dimension.key, "offered_key")

@@ -9,14 +9,18 @@ from cardmart.functions.dates import date_key
 from cardmart.operators.increments import not_yet_stored
 from cardmart.operators.joins import lookup
 from cardmart.operators.keys import with_dense_keys, with_striped_keys
-from cardmart.plans.cleansing import TRANSACTIONS, cleanse
+from cardmart.plans.cleansing import TRANSACTIONS
 from cardmart.plans.dimensions import DIMENSIONS, Dimension, prepare_dimensions
-from cardmart.schemas import FACT_TRANSACTIONS
+from cardmart.plans.silver import cleansed
+from cardmart.schemas import FACT_TRANSACTIONS, without
 from cardmart.session import run_together
-from cardmart.sources.extracts import StagedExtracts, read_table
+from cardmart.sources.extracts import StagedExtracts
 from cardmart.storage.table import LoadReport
 from cardmart.storage.warehouse import Warehouse
 
+# The silver columns that a fact is made from.
+FACT_INPUTS = without(TRANSACTIONS.silver.schema, "authorized_at").names
+
 
 def keys_valid_on(warehouse: Warehouse, dimension: Dimension, day: date) -> DataFrame:
     """Each member's id and key on `day`. Parquet statistics skip the versions closed by then."""
@@ -29,16 +33,16 @@ def load_facts(warehouse: Warehouse, extract: DataFrame, day: date, dense_keys:
 
     The dimensions must be loaded up to `day`. A transaction whose customer, card or merchant has
     no version by then is kept with a null key, for the audit to count. `dense_keys` numbers the new
-    facts without gaps by transaction id.
+    facts without gaps by transaction id. Each file is in date order, so a query for some days skips the rest.
     """
     table = warehouse.table(FACT_TRANSACTIONS)
     facts = not_yet_stored(table, extract, ["transaction_id"]).withColumn("date_key", date_key("transaction_date"))
     for dimension in DIMENSIONS:
         facts = lookup(facts, keys_valid_on(warehouse, dimension, day), [dimension.natural_id])
     key, *others = FACT_TRANSACTIONS.schema.names
-    if dense_keys:
-        return table.append(with_dense_keys(facts.select(*others), key, ["transaction_id"], table.version().max_key))
-    return table.append(with_striped_keys(facts, key, "transaction_id", table.version().max_key))
+    with_keys = with_dense_keys if dense_keys else with_striped_keys
+    keyed = with_keys(facts.select(*others), key, ["transaction_id"], table.version().max_key)
+    return table.append(keyed.sortWithinPartitions("date_key"))
 
 
 def read_facts_with_version_starts(warehouse: Warehouse) -> DataFrame:
@@ -53,10 +57,9 @@ def read_facts_with_version_starts(warehouse: Warehouse) -> DataFrame:
 
 def prepare_fact_loads(warehouse: Warehouse, source_dir: str) -> StagedExtracts:
     """Bring the dimensions up to date, and meanwhile stage the silver transactions of every extract."""
-    raw = read_table(warehouse.spark, source_dir, TRANSACTIONS.raw_table).drop("authorized_at")
     extracts, _ = run_together(
         warehouse.spark,
-        lambda: StagedExtracts(cleanse(raw, TRANSACTIONS)),
+        lambda: StagedExtracts(cleansed(warehouse.spark, source_dir, TRANSACTIONS, FACT_INPUTS)),
         lambda: prepare_dimensions(warehouse, source_dir),
     )
     return extracts

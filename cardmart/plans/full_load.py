@@ -2,20 +2,23 @@
 
 from dataclasses import asdict
 from datetime import UTC, date, datetime
+from functools import partial
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardmart.operators.small_tables import small_table
 from cardmart.plans.bronze import load_bronze
-from cardmart.plans.cleansing import ENTITIES, Entity
-from cardmart.plans.dimensions import DIMENSIONS, require_in_order
-from cardmart.plans.gold import create_gold_tables, load_gold
+from cardmart.plans.cleansing import TRANSACTIONS, Entity
+from cardmart.plans.dimensions import DIMENSIONS, Dimension, load_dates, load_dimension, require_in_order
+from cardmart.plans.facts import load_facts
+from cardmart.plans.gold import create_gold_tables
 from cardmart.plans.marts import refresh_marts
 from cardmart.plans.silver import load_silver, load_silver_dates
 from cardmart.quality.audit import QUALITY_RESULTS, audit_warehouse
 from cardmart.schemas import BIGINT, DATE, RAW_TABLES, SILVER_DATES, TEXT, TableSpec, layout
-from cardmart.session import run_concurrently
+from cardmart.session import run_together
 from cardmart.sources.extracts import ParquetSource, Source, load_days
 from cardmart.storage.table import LoadReport, Table
 from cardmart.storage.warehouse import Warehouse
@@ -47,10 +50,22 @@ def run_load(
         extract = source.read(entity.raw_table).where(F.col("extract_date") == run_date)
         return [load_bronze(warehouse, entity, extract, load_time), load_silver(warehouse, entity)]
 
-    reports = [report for steps in run_concurrently(spark, up_to_silver, ENTITIES) for report in steps]
-    reports.append(load_silver_dates(warehouse))
-    silver = {entity: warehouse.table(entity.silver).read() for entity in ENTITIES}
-    reports += load_gold(warehouse, silver, warehouse.table(SILVER_DATES).read(), run_date)
+    def stored(spec: TableSpec) -> DataFrame:
+        return warehouse.table(spec).read()
+
+    def members(dimension: Dimension) -> list[LoadReport]:
+        earlier = up_to_silver(dimension.entity)
+        return [*earlier, load_dimension(warehouse, dimension, stored(dimension.entity.silver), run_date)]
+
+    def facts() -> list[LoadReport]:
+        return [load_facts(warehouse, stored(TRANSACTIONS.silver), run_date)]
+
+    def dates() -> list[LoadReport]:
+        return [load_silver_dates(warehouse), load_dates(warehouse, stored(SILVER_DATES))]
+
+    # The far smaller dimensions reach gold while the transactions are still on their way to silver.
+    branches = [partial(up_to_silver, TRANSACTIONS), *(partial(members, each) for each in DIMENSIONS)]
+    reports = chain(*run_together(spark, *branches), *run_together(spark, facts, dates))
     if with_marts:
         refresh_marts(warehouse, run_date)
 

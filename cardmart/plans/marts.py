@@ -9,6 +9,7 @@ from cardmart.errors import reconcile
 from cardmart.functions.dates import calendar_attributes
 from cardmart.functions.measures import combined_trade, trade
 from cardmart.operators.increments import add_to_totals, not_yet_stored
+from cardmart.plans.cleansing import TRANSACTIONS
 from cardmart.plans.dimensions import CARD, CUSTOMER, MERCHANT
 from cardmart.plans.star import REPORTING_FACTS, Star, open_star
 from cardmart.schemas import BIGINT, DATE, MONEY_TOTAL, SILVER_TRANSACTIONS, TEXT, TableSpec, layout
@@ -32,6 +33,7 @@ DAILY_SUMMARY = TableSpec(
     ),
 )
 _SUMMARY_GRAIN = ("transaction_date", "channel")
+_EXPORTED_VALUES = ("transaction_date", "amount", "currency", "channel", "spend_category", "is_fraud")
 
 
 def daily_increments(facts: DataFrame) -> DataFrame:
@@ -64,7 +66,8 @@ def refresh_marts(warehouse: Warehouse, day: date) -> None:
     A second load on one day may have brought further transactions, so the summary is then rebuilt.
     """
     facts = warehouse.table(REPORTING_FACTS)
-    facts.append(not_yet_stored(facts, warehouse.table(SILVER_TRANSACTIONS).read(), ["transaction_id"]))
+    arrivals = not_yet_stored(facts, warehouse.table(SILVER_TRANSACTIONS).read(), ["transaction_id"])
+    facts.append(arrivals.sortWithinPartitions("transaction_date"))
     summary = warehouse.table(DAILY_SUMMARY)
     if summary.has_applied(day.isoformat()):
         summary.replace(whole_daily_summary(facts.read()))
@@ -84,13 +87,13 @@ def daily_summary_refresh(spark: SparkSession, location: str, warehouse: Warehou
     return warehouse.table(DAILY_SUMMARY).read()
 
 
-def flatten_star(star: Star) -> DataFrame:
+def flatten_star(star: Star, facts: DataFrame) -> DataFrame:
     """One wide row per fact, with its calendar attributes and those of its linked versions."""
-    wide = star.link(star.facts(), CUSTOMER, "full_name", "age_group", customer_city="city")
+    wide = star.link(facts, CUSTOMER, "full_name", "age_group", customer_city="city")
     wide = star.link(wide, CARD, "card_type", "card_tier")
     wide = star.link(wide, MERCHANT, "merchant_name", "merchant_category", "risk_level")
     return wide.withColumns(calendar_attributes("transaction_date")).select(
-        *("transaction_id", "transaction_date", "amount", "currency", "channel", "spend_category", "is_fraud"),
+        *("transaction_id", *_EXPORTED_VALUES),
         *("year", "month", "quarter", "is_weekend"),
         *("full_name", "age_group", "customer_city", "card_type", "card_tier"),
         *("merchant_name", "merchant_category", "risk_level"),
@@ -104,9 +107,10 @@ def star_flat_export(spark: SparkSession, location: str, export_dir: str | None
     Rebalancing splits busy months over several files and keeps quiet ones in one.
     """
     star = open_star(spark, location)
-    wide = flatten_star(star)
+    facts = star.for_reuse(star.facts().select("extract_date", *TRANSACTIONS.required_ids, *_EXPORTED_VALUES))
+    wide = flatten_star(star, facts)
     with Editions(spark, export_dir or scratch_folder(spark, "export").path).publishing() as folder:
         wide.hint("rebalance", "year", "month").write.partitionBy("year", "month").parquet(folder)
         exported = spark.read.schema(wide.schema).parquet(folder).select(*wide.columns)
-        reconcile(f"export {folder}", star.facts().count(), exported.count())
+        reconcile(f"export {folder}", facts.count(), exported.count())
     return exported

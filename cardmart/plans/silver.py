@@ -1,5 +1,6 @@
 """Silver: typed, standardised and enriched rows, one per extract and id."""
 
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,9 +35,14 @@ def load_partner_silver(warehouse: Warehouse, today: date) -> LoadReport:
     return warehouse.table(SILVER_PARTNER_TRANSACTIONS).replace(cleanse(extract, TRANSACTIONS))
 
 
-def cleansed(spark: SparkSession, source_dir: str, entity: Entity) -> DataFrame:
+def cleansed(spark: SparkSession, source_dir: str, entity: Entity, columns: Collection[str] | None = None) -> DataFrame:
     """The silver rows of all extracts, straight from the source and without storing them."""
-    return cleanse(read_table(spark, source_dir, entity.raw_table), entity)
+    return cleanse(read_table(spark, source_dir, entity.raw_table), entity, columns)
+
+
+def cleansed_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The silver dates of all extracts, straight from the source and without storing them."""
+    return calendar_of(cleansed(spark, source_dir, TRANSACTIONS, ["transaction_date"]))
 
 
 def _store(rows: DataFrame, spec: TableSpec, warehouse: Warehouse | None) -> DataFrame:
@@ -67,7 +73,7 @@ def silver_transactions(spark: SparkSession, source_dir: str, warehouse: Warehou
 
 def silver_dates(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Store and return the calendar attributes of the days on which each extract has transactions."""
-    return _store(calendar_of(cleansed(spark, source_dir, TRANSACTIONS)), SILVER_DATES, warehouse)
+    return _store(cleansed_calendar(spark, source_dir), SILVER_DATES, warehouse)
 
 
 def silver_partner_transactions(

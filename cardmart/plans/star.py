@@ -6,15 +6,15 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cardmart.functions.dates import calendar_attributes
 from cardmart.operators.joins import lookup
 from cardmart.operators.scd2 import as_of, derive_history
-from cardmart.plans.cleansing import TRANSACTIONS, cleanse, first_deliveries
+from cardmart.plans.cleansing import TRANSACTIONS, first_deliveries
 from cardmart.plans.dimensions import Dimension, latest_extract
-from cardmart.plans.silver import cleansed
+from cardmart.plans.silver import cleansed, cleansed_calendar
 from cardmart.schemas import DIM_DATE, SILVER_TRANSACTIONS, TableSpec
 from cardmart.sources.extracts import load_days, read_table
 from cardmart.storage.files import Files
+from cardmart.storage.scratch import materialize
 from cardmart.storage.warehouse import Warehouse
 
 # The gold fact holds only surrogate keys, which say nothing about ids that found no version.
@@ -45,6 +45,10 @@ class Star(ABC):
     def known_ids(self, dimension: Dimension) -> DataFrame:
         """Each member's id and `known_since`, the start of its first version."""
 
+    def for_reuse(self, facts: DataFrame) -> DataFrame:
+        """Rows or columns of the facts, in a form that is cheap to read several times."""
+        return facts
+
     def current(self, dimension: Dimension) -> DataFrame:
         """Each member's current version."""
         return self.versions(dimension).where("is_current")
@@ -66,29 +70,25 @@ def linked_only(facts: DataFrame, members: DataFrame, dimension: Dimension) -> D
     return lookup(facts, members, [dimension.natural_id], "inner", F.col("extract_date") >= F.col("known_since"))
 
 
-def _unused_columns(with_clock: bool) -> list[str]:
-    return [] if with_clock else ["source_file_name", "authorized_at"]
+def _fact_columns(with_clock: bool) -> list[str]:
+    return [name for name in REPORTING_FACTS.schema.names if with_clock or name not in TRANSACTIONS.trailing]
 
 
 class DerivedStar(Star):
-    """The star that loading all extracts in `source_dir` would give, computed without storing anything."""
+    """The star that loading all extracts in `source_dir` would give, computed without a warehouse."""
 
     def __init__(self, spark: SparkSession, source_dir: str):
         self._spark = spark
         self._source_dir = source_dir
 
-    def _transactions(self, with_clock: bool) -> DataFrame:
-        # Choosing among an id's rows compares every column, which stops Spark from pruning any.
-        # The last two only ever decide their own values, so they can go before the shuffle.
-        raw = read_table(self._spark, self._source_dir, TRANSACTIONS.raw_table)
-        return cleanse(raw.drop(*_unused_columns(with_clock)), TRANSACTIONS)
-
     def facts(self, with_clock: bool = False) -> DataFrame:
-        return first_deliveries(self._transactions(with_clock))
+        return first_deliveries(cleansed(self._spark, self._source_dir, TRANSACTIONS, _fact_columns(with_clock)))
+
+    def for_reuse(self, facts: DataFrame) -> DataFrame:
+        return materialize(facts)
 
     def calendar(self) -> DataFrame:
-        days = self._transactions(with_clock=False).select("transaction_date").distinct()
-        return days.withColumns(calendar_attributes("transaction_date")).drop("transaction_date")
+        return cleansed_calendar(self._spark, self._source_dir).drop("extract_date").distinct()
 
     def versions(self, dimension: Dimension) -> DataFrame:
         silver = cleansed(self._spark, self._source_dir, dimension.entity)
@@ -110,7 +110,7 @@ class StoredStar(Star):
         self._warehouse = warehouse
 
     def facts(self, with_clock: bool = False) -> DataFrame:
-        return self._warehouse.table(REPORTING_FACTS).read().drop(*_unused_columns(with_clock))
+        return self._warehouse.table(REPORTING_FACTS).read().select(*_fact_columns(with_clock))
 
     def calendar(self) -> DataFrame:
         return self._warehouse.table(DIM_DATE).read()

@@ -10,7 +10,7 @@ from cardmart.operators.checks import Check, TableStates, measure_checks, verdic
 from cardmart.operators.small_tables import small_table
 from cardmart.plans.star import is_warehouse
 from cardmart.quality import checklist
-from cardmart.quality.past_states import insertions, past_states
+from cardmart.quality.past_states import PastStates, insertions
 from cardmart.schemas import BIGINT, DATE, LAYER_TABLES, RAW_TABLES, TEXT, TableSpec, layout
 from cardmart.sources.extracts import extract_dates, read_table
 from cardmart.storage.warehouse import Warehouse
@@ -52,11 +52,11 @@ def audit_extracts(
     There is a load for every extract date in any of the raw tables named in `loaded_tables`.
     """
     loads = extract_dates(*(read_table(spark, source_dir, name) for name in loaded_tables))
-    with_links = any(check in checklist.UNMATCHED_KEYS for check in checks)
+    past_states = PastStates(spark, source_dir, checks)
 
     def states_of(table_name: str) -> TableStates:
         if table_name != checklist.INHERITED_HISTORY:
-            return past_states(spark, source_dir, table_name, with_links)
+            return past_states.of(table_name)
         first_load = loads.agg(F.min("extract_date")).scalar()
         return insertions(read_table(spark, source_dir, table_name).withColumn("extract_date", first_load))
 

@@ -4,18 +4,32 @@ Loading extract after extract only to audit in between would read the growing go
 load. Here each table is derived once, with the load at which every row appeared or changed.
 """
 
+from collections import Counter
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardmart.functions.dates import date_key
-from cardmart.operators.checks import TableStates
+from cardmart.operators.checks import Check, TableStates
 from cardmart.operators.joins import lookup
-from cardmart.plans.cleansing import ENTITIES, TRANSACTIONS, calendar_of, without_empty_text
+from cardmart.operators.scd2 import derive_history
+from cardmart.plans.cleansing import ENTITIES, TRANSACTIONS, Entity, calendar_of, first_deliveries, without_empty_text
 from cardmart.plans.dimensions import DIMENSIONS
 from cardmart.plans.silver import cleansed
-from cardmart.plans.star import DerivedStar
 from cardmart.schemas import DIM_DATE, FACT_TRANSACTIONS, SILVER_DATES
+from cardmart.session import run_concurrently
 from cardmart.sources.extracts import read_table
+from cardmart.storage.scratch import materialize
+
+_BRONZE = {entity.bronze.full_name: entity for entity in ENTITIES}
+_SILVER = {entity.silver.full_name: entity for entity in ENTITIES}
+_VERSIONED = {dimension.table.full_name: dimension for dimension in DIMENSIONS}
+_CLEANSED_FROM = {
+    **_SILVER,
+    **{name: dimension.entity for name, dimension in _VERSIONED.items()},
+    **{table.full_name: TRANSACTIONS for table in (SILVER_DATES, DIM_DATE, FACT_TRANSACTIONS)},
+}
 
 
 def insertions(rows: DataFrame) -> TableStates:
@@ -36,33 +50,49 @@ def version_changes(versions: DataFrame, natural_id: str) -> TableStates:
     return TableStates(changes.where("extract_date IS NOT NULL"), is_change_log=True)
 
 
-def past_states(spark: SparkSession, source_dir: str, table_name: str, with_links: bool) -> TableStates:
-    """The states of one of the 14 layer tables.
+class PastStates:
+    """The states of the layer tables, with the columns that `checks` look at.
 
-    Only `with_links` do the facts get their key columns. The day since which the member is known
-    then stands in for the surrogate key, being null in exactly the same cases.
+    Silver rows that several of the checked tables come from are cleansed once and stored.
     """
-    star = DerivedStar(spark, source_dir)
-    for entity in ENTITIES:
-        if table_name == entity.bronze.full_name:
-            return TableStates(without_empty_text(read_table(spark, source_dir, entity.raw_table)))
-        if table_name == entity.silver.full_name:
-            return TableStates(cleansed(spark, source_dir, entity))
-    for dimension in DIMENSIONS:
-        if table_name == dimension.table.full_name:
-            return version_changes(star.versions(dimension), dimension.natural_id)
-
-    if table_name == FACT_TRANSACTIONS.full_name:
-        # With the clock, the facts share their first shuffle with the silver transactions.
-        facts = star.facts(with_clock=True).withColumn(DIM_DATE.key, date_key("transaction_date"))
-        for dimension in DIMENSIONS if with_links else ():
-            known = star.known_ids(dimension).withColumnRenamed("known_since", dimension.key)
+
+    def __init__(self, spark: SparkSession, source_dir: str, checks: Sequence[Check]):
+        self._spark = spark
+        self._source_dir = source_dir
+        tables = {check.table_name for check in checks}
+        mentioned = {name for check in checks for name in check.mentioned_names()}
+        self._linked = [dimension for dimension in DIMENSIONS if dimension.key in mentioned]
+
+        uses = Counter([*map(_CLEANSED_FROM.get, tables), *(dimension.entity for dimension in self._linked)])
+        tracked = (name for table in tables & _VERSIONED.keys() for name in _VERSIONED[table].policy.tracked)
+        needed = {*mentioned, *tracked, *(dimension.natural_id for dimension in self._linked), "transaction_date"}
+
+        def silver(entity: Entity) -> DataFrame:
+            rows = cleansed(spark, source_dir, entity, needed)
+            return materialize(rows) if uses[entity] > 1 else rows
+
+        used = [entity for entity in ENTITIES if uses[entity]]
+        self._silver = dict(zip(used, run_concurrently(spark, silver, used)))
+
+    def of(self, table_name: str) -> TableStates:
+        """The states of one of the 14 layer tables."""
+        if entity := _BRONZE.get(table_name):
+            return TableStates(without_empty_text(read_table(self._spark, self._source_dir, entity.raw_table)))
+        silver = self._silver[_CLEANSED_FROM[table_name]]
+        if table_name in _SILVER:
+            return TableStates(silver)
+        if dimension := _VERSIONED.get(table_name):
+            return version_changes(derive_history(silver, dimension.policy), dimension.natural_id)
+        if table_name == SILVER_DATES.full_name:
+            return TableStates(calendar_of(silver))
+        if table_name == DIM_DATE.full_name:
+            return insertions(silver.groupBy("transaction_date").agg(F.min("extract_date").alias("extract_date")))
+        return insertions(self._with_keys(first_deliveries(silver)))
+
+    def _with_keys(self, facts: DataFrame) -> DataFrame:
+        """The day since which a member is known stands in for its key, being null in exactly the same cases."""
+        for dimension in self._linked:
+            members = self._silver[dimension.entity].groupBy(dimension.natural_id)
+            known = members.agg(F.min("extract_date").alias(dimension.key))
             facts = lookup(facts, known, [dimension.natural_id], where=F.col(dimension.key) <= F.col("extract_date"))
-        return insertions(facts)
-
-    calendar = calendar_of(cleansed(spark, source_dir, TRANSACTIONS))
-    if table_name == SILVER_DATES.full_name:
-        return TableStates(calendar)
-    if table_name == DIM_DATE.full_name:
-        return insertions(calendar.groupBy(DIM_DATE.key).agg(F.min("extract_date").alias("extract_date")))
-    raise ValueError(f"{table_name} is not a table of the bronze, silver or gold layer")
+        return facts.withColumn(DIM_DATE.key, date_key("transaction_date"))

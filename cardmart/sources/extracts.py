@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardmart.operators.joins import union_all
+from cardmart.operators.small_tables import small_table
 from cardmart.schemas import RAW_TABLES, SOURCE_TABLES
 from cardmart.storage.files import Files, TemporaryFolder
 from cardmart.storage.scratch import scratch_folder
@@ -77,7 +78,8 @@ class StagedExtracts:
         self.path = f"{self._scratch.path}/data"
         rows.write.partitionBy("extract_date").parquet(self.path)
         self.days = extracts_in(spark, self.path)
-        self._rows = spark.read.schema(rows.schema).parquet(self.path)
+        self._spark = spark
+        self._schema = rows.schema
 
     def __enter__(self) -> Self:
         return self
@@ -90,4 +92,8 @@ class StagedExtracts:
 
     def read(self, day: date) -> DataFrame:
         """One extract's rows; none for a day that is not among `days`."""
-        return self._rows.where(f"extract_date = DATE '{day}'")
+        if day not in self.days:
+            return small_table(self._spark, [], self._schema)
+        # Reading the folder, rather than filtering the table, lets the optimizer see how small the extract is.
+        reader = self._spark.read.schema(self._schema).option("basePath", self.path)
+        return reader.parquet(extract_folder(self.path, day))

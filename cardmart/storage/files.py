@@ -24,7 +24,7 @@ class Files:
             return []
         return [status.getPath().getName() for status in self._fs.listStatus(self._path(folder))]
 
-    def numbered_folders(self, folder: str) -> list[int]:
+    def numbered_entries(self, folder: str) -> list[int]:
         return [int(name) for name in self.names_in(folder) if name.isdigit()]
 
     def make_folder(self, folder: str) -> None:

@@ -88,7 +88,7 @@ class Table:
         self.spec = spec
         self.catalog_name = catalog_name
         self._files = Files(spark, path)
-        self._highest_seen = max(self._files.numbered_folders(path), default=0)
+        self._highest_seen = max(self._files.numbered_entries(path), default=0)
 
     def create(self) -> "Table":
         """Create the table, typed and empty, if it is absent. An existing table keeps its rows."""

@@ -96,15 +96,11 @@ class DailyFraudStream(ExtractStreamJob):
     in the `late_` columns and listed in a side table instead.
     """
 
+    columns = _COUNTED.names
+
     def __init__(self, warehouse: Warehouse, inbox: str | None = None):
         super().__init__(warehouse, DAILY_FRAUD.name, inbox)
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.drop("source_file_name", "authorized_at")
-
-    def needed(self, silver: DataFrame) -> DataFrame:
-        return silver.select(*_COUNTED.names)
-
     def load(self, extract: DataFrame, day: date) -> None:
         """Record an extract's new facts, then update the other two tables from that record.
 

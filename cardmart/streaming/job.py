@@ -6,6 +6,7 @@ write safe to repeat. With the stream's checkpoint, that takes each file into ac
 """
 
 from abc import ABC, abstractmethod
+from collections.abc import Collection
 from datetime import date
 from itertools import batched
 from math import ceil
@@ -14,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from cardmart.errors import LoadOrderError
 from cardmart.plans.cleansing import TRANSACTIONS, Entity, cleanse
 from cardmart.schemas import RAW_TABLES
 from cardmart.sources.extracts import StagedExtracts, extract_folder, extracts_in, read_table
@@ -82,16 +84,31 @@ class StreamJob(ABC):
 
 
 class ExtractStreamJob(StreamJob):
-    """A job that needs whole extracts in date order. Several that arrive at once are loaded one by one."""
+    """A job that needs whole extracts in date order. Several that arrive at once are loaded one by one.
+
+    Write an extract of many files elsewhere and move its folder into the inbox, so that it is seen whole.
+    """
+
+    # The silver columns that `load` uses, if not all.
+    columns: Collection[str] | None = None
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        with StagedExtracts(self.needed(cleanse(batch, self.entity))) as extracts:
+        with StagedExtracts(cleanse(batch, self.entity, self.columns)) as extracts:
+            if extracts.days:
+                self._claim(extracts.days, batch_id)
             for day, extract in extracts:
                 self.load(extract, day)
 
-    def needed(self, silver: DataFrame) -> DataFrame:
-        """The silver columns that `load` uses."""
-        return silver
+    def _claim(self, days: list[date], batch_id: int) -> None:
+        """Note how far this batch reaches, and refuse rows for an extract that an earlier batch has passed."""
+        files, folder = Files(self.spark, self.home), f"{self.home}/reached"
+        noted = files.numbered_entries(folder)
+        if earlier := [number for number in noted if number < batch_id]:
+            reached = date.fromisoformat(files.read_text(f"{folder}/{max(earlier)}"))
+            if days[0] <= reached:
+                raise LoadOrderError(f"rows of the extract of {days[0]} arrived after that of {reached} was loaded")
+        if batch_id not in noted:
+            files.publish_text(f"{folder}/{batch_id}", days[-1].isoformat())
 
     @abstractmethod
     def load(self, extract: DataFrame, day: date) -> None:

@@ -98,7 +98,7 @@ def read_rows(source_dir: str, table: str) -> list[dict]:
     return pq.read_table(f"{source_dir}/{table}.parquet").to_pylist()
 
 
-_ODD_TEXT = (None, "", " ", " padded ", "tab\t", 'say "so", then', "back\\slash\\", "two\r\nlines", "#7", "élan 東京 🙂")
+_ODD_TEXT = (None, "", " ", " padded ", "tab\t", 'say "so", then', "back\\slash\\", "two\r\nlines", "#7", "é東🙂")
 _ODD_NUMBERS = ("0", "-0.004", "0.005", "+1e3", " 1,2,3.455\t", ".5", "7.", "9" * 16, "9" * 17, "1e400", "NaN", "1.2.3")
 _ODD_DATES = ("2023-02-29", "2024-02-29", "2024-1-5", " 2024-01-05", "2024-01-05 ", "2019-12-31", "2999-01-01", "2024")
 _ODD_VALUES = {

@@ -16,7 +16,8 @@ def cleansed(spark, entity, rows):
 def test_customers_must_be_named_and_aged_18_to_100_in_the_year_of_the_extract(spark):
     rows = [customer(f"C{age}", date_of_birth=f"{JANUARY.year - age}-12-31") for age in (17, 18, 100, 101)]
     rows += [customer("unnamed", full_name=""), customer("blank", full_name="  "), customer(None), customer("")]
-    assert rows_of(cleansed(spark, CUSTOMERS, rows), "customer_id", "age") == [("C100", 100), ("C18", 18), ("blank", 34)]
+    kept = rows_of(cleansed(spark, CUSTOMERS, rows), "customer_id", "age")
+    assert kept == [("C100", 100), ("C18", 18), ("blank", 34)]
 
 
 def test_flags_are_null_where_their_value_is_unknown(spark):

@@ -1,6 +1,7 @@
 """Type 2 history, told as small stories of one or two members."""
 
 from datetime import date
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -79,16 +80,16 @@ def test_a_deleted_member_is_closed_and_reopens_on_return(warehouse):
 
 
 def test_building_at_once_equals_merging_for_every_sequence_of_values(spark, warehouse, source_of):
-    days, choices = (JANUARY, FEBRUARY, MARCH, APRIL), (None, "A", "B")
+    days, states = (JANUARY, FEBRUARY, MARCH, APRIL), product((None, "A", "B"), repeat=2)
     rows = [
-        card(f"K{number}", day, card_type=choices[number // 9**step % 3], card_status=choices[number // 9**step // 3 % 3])
-        for number in range(9 ** len(days))
-        for step, day in enumerate(days)
+        card(f"K{number}", day, card_type=card_type, card_status=card_status)
+        for number, sequence in enumerate(product(states, repeat=len(days)))
+        for day, (card_type, card_status) in zip(days, sequence)
     ]
     source_dir = source_of(raw_cards=rows)
     build_dimension(warehouse, CARD, source_dir)
     merged = catch_up_dimension(Warehouse.temporary(spark), CARD, source_dir)
-    assert_same_table(warehouse.table(CARD.table).read().drop("card_key"), merged.drop("card_key"))
+    assert_same_table(warehouse.table(CARD.table).read(), merged)
 
 
 @pytest.mark.parametrize(("backdate_first", "earliest"), [(False, None), (True, "old")])

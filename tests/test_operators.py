@@ -63,9 +63,9 @@ def test_lookup_matches_nulls_only_on_request(spark):
 
 def test_striped_keys_are_unique_above_the_floor_and_independent_of_the_layout(spark):
     ids = spark.range(20_000).select(F.concat(F.lit("T"), "id").alias("id"))
-    keyed = rows_of(with_striped_keys(ids, "key", "id", above=2**40))
+    keyed = rows_of(with_striped_keys(ids, "key", ["id"], above=2**40))
     assert len({key for _, key in keyed if key > 2**40}) == 20_000
-    assert rows_of(with_striped_keys(ids.repartition(5), "key", "id", above=2**40)) == keyed
+    assert rows_of(with_striped_keys(ids.repartition(5), "key", ["id"], above=2**40)) == keyed
 
 
 def test_dense_keys_follow_byte_order_without_gaps(spark, dice):
@@ -96,7 +96,8 @@ def test_lesser_values_are_counted_exactly_across_slices(spark, keyed_values):
 def test_trailing_sums_include_both_ends_and_cross_periods(spark, events):
     instants = Counter(events)
     rows = frame(spark, "key string, at timestamp_ntz, n bigint", ((*instant, n) for instant, n in instants.items()))
-    wanted = [(key, at, sum(instants[key, at - timedelta(minutes=back)] for back in (0, 5, 10))) for key, at in instants]
+    span = [timedelta(minutes=back) for back in (0, 5, 10)]
+    wanted = [(key, at, sum(instants[key, at - back] for back in span)) for key, at in instants]
     assert rows_of(trailing_sums(rows, "key", "at", 10 * MICROS_PER_MINUTE, ["n"])) == sorted(wanted)
 
 

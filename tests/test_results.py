@@ -78,12 +78,10 @@ def test_fact_keys_are_positive_unique_and_rise_with_each_load(results, source_d
 
 @pytest.mark.parametrize("job", FACT_LOADS)
 @pytest.mark.parametrize("dimension", ["customer", "card", "merchant"])
-def test_each_dimension_key_of_the_facts_stands_for_one_version(results, source_dir, job, dimension):
-    member = {fact["transaction_id"]: fact[f"{dimension}_id"] for fact in expected_rows(source_dir, "facts")}
-    links = {
-        (fact[f"{dimension}_key"], (member[fact["transaction_id"]], fact[f"{dimension}_start"]))
-        for fact in results[job].result().to_pylist()
-        if fact[f"{dimension}_key"] or fact[f"{dimension}_start"]
-    }
-    assert all(key and start for key, (_, start) in links)
-    assert len(links) == len({key for key, _ in links}) == len({version for _, version in links})
+def test_facts_hold_the_keys_that_the_dimension_load_hands_out(results, source_dir, job, dimension):
+    natural_id, key = f"{dimension}_id", f"{dimension}_key"
+    member = {fact["transaction_id"]: fact[natural_id] for fact in expected_rows(source_dir, "facts")}
+    versions = results[f"gold_dim_{dimension}"].result().to_pylist()
+    keys = {(version[natural_id], version["start_date"]): version[key] for version in versions}
+    for fact in results[job].result().to_pylist():
+        assert fact[key] == keys.get((member[fact["transaction_id"]], fact[f"{dimension}_start"]))

@@ -28,7 +28,7 @@ def test_landing_gives_back_every_combination_of_awkward_characters(spark, tmp_p
 
 
 def test_landing_keeps_clocks_to_the_microsecond(spark, tmp_path):
-    clocks = [datetime(1, 1, 1), datetime(1969, 12, 31, 23, 59, 59, 999_999), datetime(2024, 3, 10, 2, 30), datetime.max]
+    clocks = [datetime.min, datetime(1969, 12, 31, 23, 59, 59, 999_999), datetime(2024, 3, 10, 2, 30), datetime.max]
     rows = frame(spark, "at timestamp_ntz, day date", [*((at, at.date()) for at in clocks), (None, JANUARY)])
     land(rows, str(tmp_path))
     assert rows_of(read_landed(spark, str(tmp_path), rows.schema)) == rows_of(rows)
@@ -48,7 +48,7 @@ def test_bronze_is_replaced_and_stamped_with_the_time_of_the_run(spark, warehous
 
 
 def test_ingest_gives_each_entry_a_folder_inside_the_landing_area(spark, source_of, tmp_path):
-    entries = [("raw_cards", "../out", True), ("raw_cards", "../out", True), ("raw_cards", "x", False), ("y", "y", True)]
+    entries = [("raw_cards", "../out", True)] * 2 + [("raw_cards", "cards", False), ("raw_loans", "loans", True)]
     configuration = [
         {"source_id": number, "source_table": table, "target_table": target, "is_enabled": is_enabled}
         for number, (table, target, is_enabled) in enumerate(entries)
@@ -84,7 +84,8 @@ def test_partner_files_with_a_wrong_header_are_quarantined_whole(spark, warehous
 
 
 def test_export_columns_are_found_in_any_order_and_spelling(spark, tmp_path):
-    (tmp_path / "cards.csv").write_text('CreditLimit,CardID,customer_id,CARDTYPE,CardStatus,ExpiryDate\n"1,000",K1,C1,""\n')
+    header = "CreditLimit,CardID,customer_id,CARDTYPE,CardStatus,ExpiryDate"
+    (tmp_path / "cards.csv").write_text(f'{header}\n"1,000",K1,C1,""\n')
     (tmp_path / "merchants.csv").write_text("MerchantID,City\nM1,Northport\n")
     source = CsvExportSource(spark, str(tmp_path), JANUARY)
     assert source.has("raw_cards") and not source.has("raw_customers")
