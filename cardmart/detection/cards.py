@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cardmart.functions.dates import MICROS_PER_MINUTE, MICROS_PER_SECOND, clock_micros
 from cardmart.functions.logic import any_of, contradicts, is_true
-from cardmart.functions.measures import trade
+from cardmart.functions.measures import fraud_amount, money_total, total, trade
 from cardmart.functions.rules import IN_PERSON_CHANNELS
 from cardmart.operators.joins import lookup
 from cardmart.operators.ordering import with_previous_row
@@ -107,3 +107,30 @@ def use_after_silence(facts: DataFrame, idle_days: int) -> DataFrame:
 def dormant_card_wakeups(spark: SparkSession, location: str, idle_days: int = 180) -> DataFrame:
     """List cards that came back into use after half a year of silence, as lost or forgotten cards do."""
     return use_after_silence(open_star(spark, location).facts(), idle_days)
+
+
+def use_after_flags(facts: DataFrame, hours: int) -> DataFrame:
+    """Per month, the facts made at most `hours` after a flagged fact of their card, which a hold would have stopped."""
+    instants = (
+        facts.where("authorized_at IS NOT NULL")
+        .groupBy("card_id", "authorized_at")
+        .agg(*trade(), fraud_amount())
+        .withColumn("recent_flags", F.col("fraud_count"))
+    )
+    is_held = F.col("recent_flags") > F.col("fraud_count")
+    return (
+        trailing_sums(instants, "card_id", "authorized_at", hours * 60 * MICROS_PER_MINUTE, ["recent_flags"])
+        .groupBy(F.trunc(F.to_date("authorized_at"), "month").alias("month_start"))
+        .agg(
+            total("fraud_count").alias("flagged"),
+            total("transactions", is_held).alias("held"),
+            total("fraud_count", is_held).alias("held_flagged"),
+            money_total("revenue", is_held).alias("held_amount"),
+            money_total("fraud_amount", is_held).alias("held_flagged_amount"),
+        )
+    )
+
+
+def card_hold_backtest(spark: SparkSession, location: str, hours: int = 24) -> DataFrame:
+    """Show what holding a card for a day after each flag would have stopped, flagged and ordinary trade alike."""
+    return use_after_flags(open_star(spark, location).facts(with_clock=True), hours)

@@ -65,6 +65,7 @@ JOB_GROUPS = {
         profile.audit_landing_files,
         reconciliation.rejected_rows,
         reconciliation.source_file_audit_trail,
+        reconciliation.correction_impact,
         drift.dimension_change_history,
         drift.card_extract_changes,
         drift.stale_dimension_values,
@@ -84,6 +85,7 @@ JOB_GROUPS = {
         customers.customer_audit_trail,
         customers.customer_relocations,
         cards.card_tier_moves,
+        cards.card_holder_timeline,
         cards.card_portfolio_snapshots,
         cards.card_limit_usage,
         fraud.fraud_summary,
@@ -93,10 +95,12 @@ JOB_GROUPS = {
         fraud.fraud_by_hour,
         fraud.fraud_threshold_sweep,
         fraud.review_outcomes,
+        fraud.fraud_score_power,
         merchants.merchant_performance,
         merchants.spend_category_mix,
         merchants.weekend_trend,
         merchants.merchant_reclassification_effect,
+        merchants.misrated_merchants,
         estimates.approx_active_customers,
         estimates.approx_amount_percentiles,
         estimates.approx_heavy_merchants,
@@ -106,6 +110,7 @@ JOB_GROUPS = {
         card_signals.card_city_hops,
         card_signals.unusable_card_transactions,
         card_signals.dormant_card_wakeups,
+        card_signals.card_hold_backtest,
         spending.amount_outliers,
         spending.common_purchase_points,
         spending.refund_matching,

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cardmart.functions.logic import any_of, contradicts, differs
 from cardmart.functions.reuse import built_once
-from cardmart.operators.joins import lookup, union_all
+from cardmart.operators.joins import lookup, union_all, without_keys
 from cardmart.operators.keys import with_striped_keys
 
 
@@ -24,6 +24,7 @@ class HistoryPolicy:
         null_safe: whether a tracked value that appears or disappears is a change.
         overwritten: untracked columns that are updated in place instead of going stale.
         close_absent: whether members missing from an extract are closed as deleted.
+        repeated_ids: whether an id may have very many current rows, as in a damaged history.
     """
 
     key: str
@@ -32,6 +33,7 @@ class HistoryPolicy:
     null_safe: bool = False
     overwritten: tuple[str, ...] = ()
     close_absent: bool = False
+    repeated_ids: bool = False
 
     def is_change(self, stored: Column, offered: Column) -> Column:
         """Whether two structs disagree in a tracked column."""
@@ -51,7 +53,11 @@ def merge_extract(current: DataFrame, extract: DataFrame, policy: HistoryPolicy,
     judged = lookup(current.withColumn("_today", today), extract.select(*on, compared), on)
     kept_or_closed = judged.select(*_after_merge(policy, tuple(current.columns)))
 
-    unmatched = lookup(extract, current.select(*on, compared), on, "left_anti", ~_is_changed(policy))
+    if policy.repeated_ids:
+        # Spark cannot split the right side of an anti join, so it is first reduced to one row per id.
+        unmatched = without_keys(extract, kept_or_closed.where("is_current").select(*on).distinct(), on)
+    else:
+        unmatched = lookup(extract, current.select(*on, compared), on, "left_anti", ~_is_changed(policy))
     opened = with_striped_keys(unmatched, policy.key, on, max_key).withColumns(
         {"start_date": today, "last_seen": today, "is_current": F.lit(True)}
     )
@@ -167,6 +173,23 @@ def as_of(
     return lookup(rows, spans, [natural_id], how, begun & not_ended).drop("_from", "_until")
 
 
+def during(rows: DataFrame, versions: DataFrame, natural_id: str, columns: Sequence[str]) -> DataFrame:
+    """Cut the time from each row's `start_date` to its `end_date` wherever the member it names got a version.
+
+    Each piece has that version's `columns`, or nulls while there was none. `versions` must be free of gaps.
+    """
+    spans = versions.withColumn("_is_first", F.row_number().over(timeline(natural_id)) == 1).selectExpr(
+        natural_id,
+        f"""stack(2,
+            true,      start_date, end_date,   struct({", ".join(columns)}),
+            _is_first, NULL,       start_date, NULL
+        ) AS (_exists, _from, _until, _values)""",
+    )
+    start, end = F.greatest("start_date", "_from"), F.least("end_date", "_until")
+    pieces = lookup(rows, spans.where("_exists"), [natural_id], where=end.isNull() | (start < end))
+    return pieces.withColumns({"start_date": start, "end_date": end}).select(*rows.columns, "_values.*")
+
+
 def repair_history(versions: DataFrame, key: str, natural_id: str) -> DataFrame:
     """Rebuild a damaged timeline from its start dates, adding `kept_key` and `action` to every row.
 

@@ -38,24 +38,30 @@ def trailing_sums(instants: DataFrame, key: str, time: str, span: int, values: S
     )
 
 
-def sessions(events: DataFrame, key: str, time: str, gap: int, min_events: int) -> DataFrame:
-    """Runs of at least `min_events` events of a key, each less than `gap` microseconds after the last.
+def session_period(time: str, gap: int) -> Column:
+    """The period within which `candidate_runs` looks at an event; a week for a gap of half an hour."""
+    return period_start(clock_micros(time), gap * _GAPS_PER_PERIOD)
 
-    Returns the key, `first_at`, `last_at` and `event_count`. Events within one slot of `gap`
-    always belong together, so they are combined before the shuffle. Slots are then chained within
-    a period, and only runs that are long enough or may go on across a cut are chained per key.
+
+def candidate_runs(events: DataFrame, key: str, time: str, gap: int, min_events: int) -> DataFrame:
+    """Within each `period`, the runs of a key's events that follow each other by less than `gap` microseconds.
+
+    Only runs that have `min_events` or may go on across a cut are returned, with `first_at`, `last_at` and
+    `event_count`. Events within one slot of `gap` always belong together, so they are combined before the shuffle.
     """
-    length = gap * _GAPS_PER_PERIOD
     slots = (
         events.groupBy(period_start(clock_micros(time), gap).alias("_slot"), key)
         .agg(F.min(time).alias("first_at"), F.max(time).alias("last_at"), F.count("*").alias("event_count"))
-        .withColumn("_period", period_start(F.col("_slot"), length))
+        .withColumn("period", session_period("first_at", gap))
     )
-    long_enough = F.col("event_count") >= min_events
-    near_start = clock_micros("first_at") < F.col("_period") + gap
-    near_end = clock_micros("last_at") >= F.col("_period") + (length - gap)
-    candidates = _chain(slots, ["_period", key], gap).where(long_enough | near_start | near_end)
-    return _chain(candidates, [key], gap).where(long_enough)
+    near_start = clock_micros("first_at") < F.col("period") + gap
+    near_end = clock_micros("last_at") >= F.col("period") + gap * (_GAPS_PER_PERIOD - 1)
+    return _chain(slots, ["period", key], gap).where((F.col("event_count") >= min_events) | near_start | near_end)
+
+
+def sessions(candidates: DataFrame, key: str, gap: int, min_events: int) -> DataFrame:
+    """Join up `candidate_runs` across periods into the whole runs of at least `min_events` events."""
+    return _chain(candidates, [key], gap).where(F.col("event_count") >= min_events)
 
 
 def _chain(runs: DataFrame, group: Sequence[str], gap: int) -> DataFrame:

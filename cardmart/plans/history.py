@@ -30,7 +30,7 @@ def _variant(base: Dimension, table_name: str, schema: StructType, **policy) ->
 
 
 NULL_SAFE_CUSTOMER = _variant(CUSTOMER, "dim_customer_null_safe", CUSTOMER.table.schema, null_safe=True)
-INHERITED_CUSTOMER = _variant(CUSTOMER, "dim_customer_inherited", LEGACY_CUSTOMERS)
+INHERITED_CUSTOMER = _variant(CUSTOMER, "dim_customer_inherited", LEGACY_CUSTOMERS, repeated_ids=True)
 REFRESHED_CARD = _variant(
     CARD,
     "dim_card_refreshed",

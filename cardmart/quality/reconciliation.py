@@ -1,4 +1,4 @@
-"""Accounting for every raw row: which ones cleansing dropped, why, and what became of each file."""
+"""Accounting for every raw row: which ones cleansing dropped, what became of each file, and of corrections."""
 
 from collections.abc import Mapping
 
@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardmart.errors import reconcile
-from cardmart.functions.measures import money_total, total
+from cardmart.functions.measures import money_total, ratio, total
 from cardmart.operators.dedup import mark_first_per_key
 from cardmart.operators.joins import union_all
 from cardmart.plans.cleansing import ENTITIES, TRANSACTIONS, Entity, chosen_rows, without_empty_text
+from cardmart.plans.silver import cleansed
 from cardmart.schemas import DATE, TEXT, TableSpec, layout
 from cardmart.sources.extracts import read_table
 from cardmart.storage.table import LoadReport
@@ -109,3 +110,31 @@ def trace_source_files(raw: DataFrame) -> DataFrame:
 def source_file_audit_trail(spark: SparkSession, source_dir: str) -> DataFrame:
     """Reconcile every gateway file from arrival to the fact table."""
     return trace_source_files(read_table(spark, source_dir, TRANSACTIONS.raw_table))
+
+
+def restatement(silver: DataFrame) -> DataFrame:
+    """Per month, the trade `published` from first deliveries next to that `corrected` to the latest ones.
+
+    A correction that changes the date moves its transaction to another month.
+    """
+    deliveries = Window.partitionBy("transaction_id").orderBy("extract_date")
+    views = {
+        "published": F.lag("extract_date").over(deliveries).isNull(),
+        "corrected": F.lead("extract_date").over(deliveries).isNull(),
+    }
+    return (
+        silver.withColumns(views)
+        .where("published OR corrected")
+        .groupBy(F.trunc("transaction_date", "month").alias("month_start"))
+        .agg(
+            *(F.count_if(view).alias(f"{view}_transactions") for view in views),
+            *(money_total("amount", F.col(view)).alias(f"{view}_revenue") for view in views),
+            *(F.count_if(F.col(view) & F.col("is_fraud")).alias(f"{view}_fraud_count") for view in views),
+        )
+        .withColumn("revenue_error", ratio(F.expr("published_revenue - corrected_revenue"), "corrected_revenue"))
+    )
+
+
+def correction_impact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Show by how much each month's figures are off because the fact table ignores later corrections."""
+    return restatement(cleansed(spark, source_dir, TRANSACTIONS, ["transaction_date", "amount", "is_fraud"]))

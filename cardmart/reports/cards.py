@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from cardmart.functions.dates import month_number, month_start
 from cardmart.functions.measures import money_total
 from cardmart.functions.rules import tier_level
-from cardmart.operators.scd2 import as_of, successions
-from cardmart.plans.dimensions import CARD
+from cardmart.operators.scd2 import as_of, during, successions
+from cardmart.plans.dimensions import CARD, CUSTOMER
 from cardmart.plans.star import open_star
 from cardmart.schemas import DATE, MONEY_TOTAL
 
@@ -42,6 +42,15 @@ def card_tier_moves(spark: SparkSession, location: str) -> DataFrame:
     return tier_transitions(open_star(spark, location).versions(CARD))
 
 
+def card_holder_timeline(spark: SparkSession, location: str) -> DataFrame:
+    """Show who held each card when, and on what terms: one row per period in which neither card nor holder changed."""
+    star = open_star(spark, location)
+    cards = star.versions(CARD).select(
+        "card_id", "start_date", "end_date", "card_tier", "card_status", "credit_limit", "customer_id"
+    )
+    return during(cards, star.versions(CUSTOMER), "customer_id", ["full_name", "city", "age_group"])
+
+
 def _portfolio_movements(versions: DataFrame) -> DataFrame:
     """What a version adds or removes in the months in which it enters, expires and leaves."""
     enters, leaves = month_number("start_date"), month_number("end_date")

@@ -88,6 +88,7 @@ def heavy_merchants(facts: DataFrame, percent: int) -> DataFrame:
     )
     years = counts.groupBy("year").agg(F.sum("est_transactions").alias("year_transactions"))
     is_heavy = F.col("est_transactions") * 100 >= F.col("year_transactions") * percent
+    # With one row per year, the totals are always small enough to broadcast.
     return lookup(counts, F.broadcast(years), ["year"], "inner", is_heavy)
 
 

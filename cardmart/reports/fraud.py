@@ -215,3 +215,34 @@ def review_funnel(facts: DataFrame, reviews: DataFrame) -> DataFrame:
 def review_outcomes(spark: SparkSession, location: str, reviews_dir: str | None = None) -> DataFrame:
     """Show how many flags the analysts get to, how soon, and how often each kind of flag proves right."""
     return review_funnel(open_star(spark, location).facts(), read_reviews(spark, reviews_dir or location))
+
+
+def score_separation(facts: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Per year and channel, how well the score tells confirmed from cleared cases.
+
+    `auc` is the chance that a confirmed case outscores a cleared one, ties counting half. It is exact,
+    since a histogram of the scores tells how many cases lie below each. Unusable scores are left out.
+    """
+    group, score = ("year", "channel"), F.col("fraud_score")
+    confirmed, cleared = F.col("confirmed"), F.col("cleared")
+    outscored = F.sum(cleared).over(Window.partitionBy(*group).orderBy(score)) - cleared / 2
+    return (
+        lookup(facts.where(rules.is_score_in_range(score)), verdicts(reviews), ["transaction_id"], "inner")
+        .withColumn("year", F.year("transaction_date"))
+        .groupBy(*group, score)
+        .agg(F.count_if("label").alias("confirmed"), F.count_if(~F.col("label")).alias("cleared"))
+        .withColumn("outscored", outscored)
+        .groupBy(*group)
+        .agg(
+            total(confirmed).alias("confirmed"),
+            total(cleared).alias("cleared"),
+            ratio(F.sum(score * confirmed), total(confirmed)).alias("avg_confirmed_score"),
+            ratio(F.sum(score * cleared), total(cleared)).alias("avg_cleared_score"),
+            ratio(ratio(F.sum(confirmed * F.col("outscored")), total(confirmed)), total(cleared)).alias("auc"),
+        )
+    )
+
+
+def fraud_score_power(spark: SparkSession, location: str, reviews_dir: str | None = None) -> DataFrame:
+    """Measure per year and channel whether the gateway's score still separates fraud, whatever limit is set."""
+    return score_separation(open_star(spark, location).facts(), read_reviews(spark, reviews_dir or location))

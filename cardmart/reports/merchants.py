@@ -1,6 +1,6 @@
 """The merchant page: performance, spending patterns, and the effect of reclassification."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardmart.functions import measures
@@ -14,6 +14,9 @@ from cardmart.plans.dimensions import MERCHANT
 from cardmart.plans.star import Star, linked_only, open_star
 from cardmart.storage.scratch import materialize
 
+# A rightly rated merchant reaches this log-likelihood ratio by chance less than once in fifty.
+MISRATING_EVIDENCE = 4
+
 
 def rank_merchants(star: Star) -> DataFrame:
     """Trade of every known merchant, with its rank and revenue share within its current category.
@@ -128,3 +131,28 @@ def merchant_reclassification_effect(spark: SparkSession, location: str, days: i
     """Compare a merchant's trade and fraud in the 90 days before and after it was reclassified."""
     star = open_star(spark, location)
     return trade_around_reclassification(star.facts(), star.versions(MERCHANT), days)
+
+
+def fraud_beyond_rating(star: Star) -> DataFrame:
+    """Merchants with far more flagged facts than the rate of their current risk level leads one to expect.
+
+    Only facts loaded under that level count. `evidence` is the Poisson log-likelihood ratio of the
+    merchant's own rate against that of the level.
+    """
+    rating = ["merchant_id", "risk_level"]
+    facts = star.link(star.facts(), MERCHANT, "risk_level")
+    trade = facts.groupBy(*rating).agg(measures.transactions(), measures.fraud_count())
+    merchants = materialize(star.current(MERCHANT).select(*rating, "merchant_name").join(trade, rating))
+    levels = merchants.groupBy("risk_level").agg(ratio(total("fraud_count"), total("transactions")).alias("level_rate"))
+    found, expected = F.col("fraud_count"), F.col("transactions") * F.col("level_rate")
+    return (
+        lookup(merchants, levels, ["risk_level"])
+        .select("*", measures.fraud_rate())
+        .withColumn("evidence", found * F.log(ratio(found, expected)) - found + expected)
+        .where((found > expected) & (F.col("evidence") >= MISRATING_EVIDENCE))
+    )
+
+
+def misrated_merchants(spark: SparkSession, location: str) -> DataFrame:
+    """List merchants whose risk level is due for review, because it does not explain their fraud."""
+    return fraud_beyond_rating(open_star(spark, location))

@@ -10,8 +10,8 @@ from cardmart.functions.dates import MICROS_PER_MINUTE
 from cardmart.functions.logic import is_true
 from cardmart.functions.measures import money_total
 from cardmart.operators.increments import add_to_totals, not_yet_stored
-from cardmart.operators.joins import lookup, with_keys, without_keys
-from cardmart.operators.time_windows import sessions
+from cardmart.operators.joins import lookup, with_keys
+from cardmart.operators.time_windows import candidate_runs, session_period, sessions
 from cardmart.plans.cleansing import TRANSACTIONS, cleanse_each_row
 from cardmart.plans.dimensions import MERCHANT
 from cardmart.plans.star import DerivedStar
@@ -35,13 +35,14 @@ DAYS_OPEN = 7
 
 # A burst is at least this many transactions on a card, each less than the gap after the one before.
 BURST_MIN_EVENTS = 3
-BURST_GAP_MINUTES = 30
+BURST_GAP = 30 * MICROS_PER_MINUTE
 
 _SILVER = SILVER_TRANSACTIONS.schema
 _ALERT = pick(_SILVER, "transaction_id", "card_id", "merchant_id", "transaction_date", "amount")
 _DAY = pick(_SILVER, "transaction_date", "channel")
 _COUNTED = layout(pick(_SILVER, "extract_date", "transaction_id", "amount", "is_fraud"), _DAY)
 _EVENT = pick(_SILVER, "transaction_id", "card_id", "authorized_at")
+_RUN = layout(card_id=TEXT, first_at=WALL_CLOCK, last_at=WALL_CLOCK, event_count=BIGINT)
 
 ALERTS = TableSpec("live", "fraud_alerts", layout(_ALERT, merchant_category=TEXT, risk_level=TEXT, priority=TEXT))
 COUNTED_FACTS = TableSpec("live", "counted_transactions", layout(_COUNTED, is_late=FLAG))
@@ -58,10 +59,9 @@ DAILY_FRAUD = TableSpec(
         late_amount=MONEY_TOTAL,
     ),
 )
-CARD_EVENTS = TableSpec("live", "card_events", layout(_EVENT, batch_id=BIGINT))
-CARD_SESSIONS = TableSpec(
-    "live", "card_sessions", layout(card_id=TEXT, first_at=WALL_CLOCK, last_at=WALL_CLOCK, event_count=BIGINT)
-)
+CARD_EVENTS = TableSpec("live", "card_events", layout(_EVENT, period=BIGINT, batch_id=BIGINT))
+CARD_RUNS = TableSpec("live", "card_runs", layout(_RUN, period=BIGINT))
+CARD_SESSIONS = TableSpec("live", "card_sessions", _RUN)
 
 
 class AlertStream(StreamJob):
@@ -133,8 +133,8 @@ class DailyFraudStream(ExtractStreamJob):
 class SessionStream(StreamJob):
     """Finds bursts of activity on cards, from transactions in any order.
 
-    A late transaction may extend or join old sessions, so those of every card with a new event
-    are found anew from its stored events. Other cards keep theirs.
+    A late transaction may extend or join old sessions. Runs are therefore kept per week, and found
+    anew from the stored events for just the cards and weeks that a batch touches.
     """
 
     def __init__(self, warehouse: Warehouse, inbox: str | None = None):
@@ -144,15 +144,21 @@ class SessionStream(StreamJob):
         return cleanse_each_row(stream, TRANSACTIONS).where("authorized_at IS NOT NULL").select(*_EVENT.names)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        events, bursts = self.warehouse.table(CARD_EVENTS), self.warehouse.table(CARD_SESSIONS)
+        events, runs, bursts = map(self.warehouse.table, (CARD_EVENTS, CARD_RUNS, CARD_SESSIONS))
         if not events.has_applied(batch_id):
-            arrivals = not_yet_stored(events, batch.distinct(), _EVENT.names)
-            events.append(arrivals.withColumn("batch_id", F.lit(batch_id)), batch_id)
-        stored = events.read()
-        cards = stored.where(F.col("batch_id") == batch_id).select("card_id").distinct()
-        gap = BURST_GAP_MINUTES * MICROS_PER_MINUTE
-        found = sessions(with_keys(stored, cards, ["card_id"]), "card_id", "authorized_at", gap, BURST_MIN_EVENTS)
-        bursts.replace(without_keys(bursts.read(), cards, ["card_id"]).unionByName(found))
+            arrivals = not_yet_stored(events, batch.distinct(), _EVENT.names).withColumns(
+                {"period": session_period("authorized_at", BURST_GAP), "batch_id": F.lit(batch_id)}
+            )
+            events.append(arrivals.sortWithinPartitions("period"), batch_id)
+
+        arrived = events.read().where(F.col("batch_id") == batch_id)
+        # The calendar bounds the number of weeks. As constants they let the scan skip all others.
+        if weeks := [str(row.period) for row in arrived.select("period").distinct().collect()]:
+            in_weeks, cards = F.expr(f"period IN ({', '.join(weeks)})"), arrived.select("card_id").distinct()
+            touched = with_keys(events.read().where(in_weeks), cards, ["card_id"])
+            found = candidate_runs(touched, "card_id", "authorized_at", BURST_GAP, BURST_MIN_EVENTS)
+            runs.replace(lookup(runs.read(), cards, ["card_id"], "left_anti", in_weeks).unionByName(found))
+            bursts.replace(sessions(runs.read(), "card_id", BURST_GAP, BURST_MIN_EVENTS))
 
     def result(self) -> DataFrame:
         return self.warehouse.table(CARD_SESSIONS).read()

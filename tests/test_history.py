@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cardmart.errors import LoadOrderError
-from cardmart.operators.scd2 import as_of, repair_history
+from cardmart.operators.scd2 import as_of, during, repair_history
 from cardmart.plans.cleansing import cleanse
 from cardmart.plans.dimensions import CARD, CUSTOMER, build_dimension, catch_up_dimension, load_dimension
 from cardmart.plans.history import LISTED_MERCHANT, NULL_SAFE_CUSTOMER, REFRESHED_CARD
@@ -102,6 +102,20 @@ def test_a_version_holds_from_its_start_until_before_its_end(spark, backdate_fir
     assert [then for _, _, then in rows_of(found)] == [earliest, "old", "old", "new", None]
 
 
+def test_a_period_is_cut_at_every_version_and_keeps_the_time_before_the_first(spark):
+    history = [("a", FEBRUARY, MARCH, "old"), ("a", MARCH, None, "new")]
+    versions = frame(spark, "id string, start_date date, end_date date, value string", history)
+    periods = [(1, "a", JANUARY, None), (2, "a", FEBRUARY, MARCH), (3, "b", JANUARY, APRIL)]
+    rows = frame(spark, "row int, id string, start_date date, end_date date", periods)
+    assert rows_of(during(rows, versions, "id", ["value"])) == [
+        (1, "a", JANUARY, FEBRUARY, None),
+        (1, "a", FEBRUARY, MARCH, "old"),
+        (1, "a", MARCH, None, "new"),
+        (2, "a", FEBRUARY, MARCH, "old"),
+        (3, "b", JANUARY, APRIL, None),
+    ]
+
+
 def test_repair_chains_the_kept_versions_and_is_then_at_rest(spark):
     damaged = [
         (1, "a", JANUARY, None, True),

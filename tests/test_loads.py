@@ -5,10 +5,13 @@ from functools import partial
 from inspect import signature
 
 import pytest
+from pyspark import TaskContext
+from pyspark.sql import functions as F
 
 from cardmart.errors import LoadOrderError
 from cardmart.expected import STATEMENTS
 from cardmart.jobs import JOBS
+from cardmart.operators.keys import with_striped_keys
 from cardmart.plans.cleansing import TRANSACTIONS, cleanse
 from cardmart.plans.fact_variants import (
     CORRECTED_FACTS,
@@ -22,7 +25,7 @@ from cardmart.plans.facts import load_facts, read_facts_with_version_starts
 from cardmart.plans.full_load import LOAD_LOG, run_load, run_pending_loads
 from cardmart.plans.gold import gold_create_tables
 from cardmart.plans.marts import DAILY_SUMMARY, star_flat_export
-from cardmart.schemas import DIM_CARD, FACT_TRANSACTIONS, GOLD_TABLES
+from cardmart.schemas import BIGINT, DIM_CARD, FACT_TRANSACTIONS, GOLD_TABLES, TableSpec, layout
 from cardmart.sources.extracts import ParquetSource
 from cardmart.storage.editions import Editions
 from cardmart.storage.table import Table
@@ -100,6 +103,19 @@ def test_a_load_that_fails_again_and_again_ends_like_an_undisturbed_one(spark, w
         assert_same_table(warehouse.table(spec).read(), undisturbed.table(spec).read())
 
 
+def test_tasks_that_die_halfway_change_neither_keys_nor_counts(spark, warehouse):
+    @F.udf("boolean", useArrow=False)
+    def survives(key):
+        if key % 500 == 0 and TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError
+        return True
+
+    keyed = with_striped_keys(spark.range(20_000), "key", ["id"], above=0)
+    table = warehouse.table(TableSpec("gold", "keyed", layout(id=BIGINT, key=BIGINT)))
+    assert table.append(keyed.where(survives("key"))).rows_written == 20_000
+    assert_same_table(table.read(), keyed)
+
+
 def test_creating_the_gold_tables_again_keeps_their_rows(spark, source_of):
     described = gold_create_tables(spark, source_of(raw_transactions=[transaction(), transaction("T2", FEBRUARY)]))
     columns = rows_of(described)

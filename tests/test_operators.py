@@ -16,7 +16,7 @@ from cardmart.operators.joins import lookup
 from cardmart.operators.keys import with_dense_keys, with_striped_keys
 from cardmart.operators.ordering import count_lesser, with_previous_row
 from cardmart.operators.small_tables import MAX_CONFIGURATION_ROWS, collect_configuration
-from cardmart.operators.time_windows import sessions, trailing_sums
+from cardmart.operators.time_windows import candidate_runs, sessions, trailing_sums
 from tests.comparison import rows_of
 from tests.samples import APRIL, FEBRUARY, JANUARY, MARCH, frame
 
@@ -109,8 +109,9 @@ def test_sessions_break_at_the_gap_and_cross_periods(spark, events):
             runs[-1] = (key, runs[-1][1], at, runs[-1][3] + 1)
         else:
             runs.append((key, at, at, 1))
-    found = sessions(frame(spark, "key string, at timestamp_ntz", events), "key", "at", 30 * MICROS_PER_MINUTE, 3)
-    assert rows_of(found) == [run for run in runs if run[3] >= 3]
+    gap = 30 * MICROS_PER_MINUTE
+    candidates = candidate_runs(frame(spark, "key string, at timestamp_ntz", events), "key", "at", gap, 3)
+    assert rows_of(sessions(candidates, "key", gap, 3)) == [run for run in runs if run[3] >= 3]
 
 
 def test_components_of_a_long_chain_a_star_and_a_tangle(spark, dice):
