@@ -9,22 +9,27 @@ from datetime import date
 from functools import partial
 from pathlib import Path
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from cardmart.errors import WarehouseError
 from cardmart.jobs import JOB_GROUPS, JOBS
-from cardmart.plans.bronze import load_partner_files
+from cardmart.plans.bronze import landing_of, load_partner_files
+from cardmart.plans.cleansing import ENTITIES
 from cardmart.plans.dimensions import DIMENSIONS, latest_extract
 from cardmart.plans.full_load import LOAD_LOG, run_load, run_pending_loads
+from cardmart.plans.ingest import ingest
 from cardmart.plans.silver import load_partner_silver
 from cardmart.plans.views import publish_pascal_case_views
 from cardmart.quality.audit import audit_warehouse
 from cardmart.quality.checklist import FULL_AUDIT, FURTHER_CHECKS
+from cardmart.schemas import SOURCE_TABLES
 from cardmart.session import build_session
 from cardmart.sources.csv_export import CsvExportSource
 from cardmart.sources.database import DatabaseSource
 from cardmart.sources.extracts import ParquetSource, Source
 from cardmart.sources.partner_files import read_delivered_lines
+from cardmart.storage.editions import Editions
 from cardmart.storage.scratch import materialize
 from cardmart.storage.warehouse import Warehouse
 from cardmart.streaming.fraud import AlertStream, DailyFraudStream, SessionStream
@@ -53,11 +58,16 @@ def _present(rows: DataFrame, options: Namespace) -> None:
         rows.show(options.rows, truncate=False)
 
 
+def _warehouse(spark: SparkSession, options: Namespace) -> Warehouse:
+    return Warehouse(spark, options.warehouse, options.schema_prefix, options.buckets)
+
+
 def _source(spark: SparkSession, options: Namespace) -> Source:
+    day = options.date or date.today()
     if options.format == "csv":
-        return CsvExportSource(spark, options.source, options.date or date.today(), options.multi_line)
+        return CsvExportSource(spark, options.source, day, options.multi_line)
     if options.format == "jdbc":
-        return DatabaseSource(spark, extract_date=options.date, **json.loads(Path(options.source).read_text()))
+        return DatabaseSource(spark, extract_date=day, **json.loads(Path(options.source).read_text()))
     return ParquetSource(spark, options.source)
 
 
@@ -69,9 +79,16 @@ def jobs() -> None:
             print(f"  {job.__name__:34}{job.__doc__.splitlines()[0]}")
 
 
+def land(spark: SparkSession, options: Namespace) -> None:
+    """Copy the source tables that a list names to the landing area as CSV, and report on each entry."""
+    layout = SOURCE_TABLES["ingest_sources"]
+    entries = spark.read.csv(options.list, layout, header=True, enforceSchema=False, mode="FAILFAST")
+    _present(ingest(entries, _source(spark, options), options.landing), options)
+
+
 def load(spark: SparkSession, options: Namespace) -> None:
     """Load extracts through bronze and silver into gold, and audit each load."""
-    source, warehouse = _source(spark, options), Warehouse(spark, options.warehouse, options.schema_prefix)
+    source, warehouse = _source(spark, options), _warehouse(spark, options)
     if options.date:
         run_load(source, warehouse, options.date)
     else:
@@ -80,7 +97,7 @@ def load(spark: SparkSession, options: Namespace) -> None:
 
 def partner_files(spark: SparkSession, options: Namespace) -> None:
     """Load a folder of gateway CSV files into bronze and silver, quarantining those with a wrong header."""
-    warehouse = Warehouse(spark, options.warehouse, options.schema_prefix)
+    warehouse = _warehouse(spark, options)
     load_partner_files(warehouse, read_delivered_lines(spark, options.folder))
     load_partner_silver(warehouse, options.date or date.today())
 
@@ -92,7 +109,7 @@ def run(spark: SparkSession, options: Namespace) -> None:
     if refused := settings.keys() - inspect.signature(job).parameters.keys():
         raise UsageError(f"{options.job} takes no --{min(refused).replace('_', '-')}")
     if options.warehouse:
-        settings["warehouse"] = Warehouse(spark, options.warehouse, options.schema_prefix)
+        settings["warehouse"] = _warehouse(spark, options)
     _present(job(spark, options.location, **settings), options)
 
 
@@ -116,7 +133,7 @@ def sql(spark: SparkSession, options: Namespace) -> None:
 
 def follow(spark: SparkSession, options: Namespace) -> None:
     """Keep tables current from the Parquet files that arrive in a folder."""
-    job = STREAMS[options.stream](Warehouse(spark, options.warehouse, options.schema_prefix), options.inbox)
+    job = STREAMS[options.stream](_warehouse(spark, options), options.inbox)
     if options.every:
         job.start(processingTime=options.every).awaitTermination()
     else:
@@ -125,9 +142,12 @@ def follow(spark: SparkSession, options: Namespace) -> None:
 
 def compact(spark: SparkSession, options: Namespace) -> None:
     """Merge the small files of many loads, and print the folders that no current table needs any more."""
-    for table in Warehouse.existing(spark, options.warehouse, options.schema_prefix).stored_tables():
+    warehouse = Warehouse.existing(spark, options.warehouse, options.schema_prefix)
+    tables = warehouse.stored_tables()
+    for table in tables:
         table.compact()
-        for folder in table.superseded_folders():
+    for owner in (*tables, *(Editions(spark, landing_of(warehouse, entity)) for entity in ENTITIES)):
+        for folder in owner.superseded_folders():
             print(folder)
 
 
@@ -135,6 +155,7 @@ def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="cardmart", description=__doc__)
     parser.add_argument("--master", help="the Spark master, if spark-submit does not set it")
     parser.add_argument("--schema-prefix", default="", help="put before bronze, silver and gold in the catalog")
+    parser.add_argument("--buckets", type=int, default=0, help="bucket the fact tables of a new warehouse by id")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def command(action: Callable, shows_rows: bool = False) -> ArgumentParser:
@@ -145,14 +166,20 @@ def _parser() -> ArgumentParser:
             added.add_argument("--output", help="write all rows to this new Parquet folder instead")
         return added
 
+    def with_source(added: ArgumentParser, date_help: str) -> ArgumentParser:
+        added.add_argument("source", help="a folder, or for jdbc a JSON file with the fields of DatabaseSource")
+        added.add_argument("--format", choices=("parquet", "csv", "jdbc"), default="parquet")
+        added.add_argument("--date", type=date.fromisoformat, help=date_help)
+        added.add_argument("--multi-line", action="store_true", help="CSV values may hold line breaks")
+        return added
+
     command(jobs)
 
-    added = command(load)
-    added.add_argument("source", help="a folder, or for jdbc a JSON file with the fields of DatabaseSource")
-    added.add_argument("warehouse")
-    added.add_argument("--format", choices=("parquet", "csv", "jdbc"), default="parquet")
-    added.add_argument("--date", type=date.fromisoformat, help="load this extract instead of all pending ones")
-    added.add_argument("--multi-line", action="store_true", help="CSV values may hold line breaks")
+    added = with_source(command(land, shows_rows=True), "the day of the extract, if the source does not say")
+    added.add_argument("list", help="a CSV file with source_id, source_table, target_table and is_enabled")
+    added.add_argument("landing")
+
+    with_source(command(load), "load this extract instead of all pending ones").add_argument("warehouse")
 
     added = command(partner_files)
     added.add_argument("folder")
@@ -197,5 +224,5 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("cardmart").setLevel(logging.INFO)
     try:
         return options.action(build_session(options.master), options) or 0
-    except WarehouseError as error:
+    except (WarehouseError, AnalysisException) as error:
         parser.exit(1, f"{parser.prog}: {error}\n")

@@ -8,7 +8,6 @@ from cardmart.functions.reuse import built_once
 DAY_NAMES = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
 MICROS_PER_SECOND = 1_000_000
 MICROS_PER_MINUTE = 60 * MICROS_PER_SECOND
-MICROS_PER_DAY = 24 * 60 * MICROS_PER_MINUTE
 
 
 @built_once

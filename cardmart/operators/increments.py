@@ -5,7 +5,6 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardmart.operators.joins import with_keys, without_keys
 from cardmart.storage.table import Label, Table
 
 # Beyond this many rows a table's keys are too many to be worth a broadcast.
@@ -15,16 +14,16 @@ LARGE_TABLE_ROWS = 500_000
 def not_yet_stored(
     table: Table, rows: DataFrame, keys: Sequence[str], large_above: int = LARGE_TABLE_ROWS
 ) -> DataFrame:
-    """The rows whose key the table lacks. Only its key columns are read.
+    """The rows whose key the table lacks. Neither side may repeat a key. Only the table's keys are read.
 
     An anti join can only broadcast the stored side, so against a large table it would shuffle the
-    whole history for every small increment. The history is then first narrowed to the keys on
-    offer, which needs no shuffle as long as Spark measures the increment as small.
+    whole history for every increment. The history is then first narrowed to the keys on offer, which
+    leaves it in place if Spark measures the increment as small, or if the table is bucketed by the key.
     """
-    stored = table.read()
+    stored = table.read().select(*keys)
     if table.version().rows > large_above:
-        stored = with_keys(stored, rows, keys)
-    return without_keys(rows, stored, keys)
+        stored = stored.join(rows.select(*keys), list(keys), "left_semi")
+    return rows.join(stored, list(keys), "left_anti")
 
 
 def add_to_totals(

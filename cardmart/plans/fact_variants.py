@@ -53,6 +53,8 @@ CORRECTED_FACTS = TableSpec(
 RELINKED_FACTS = replace(
     FACT_TRANSACTIONS,
     name="fact_transactions_relinked",
+    sorted_by=None,
+    bucketed_by=None,
     schema=layout(
         FACT_TRANSACTIONS.schema,
         loaded_on=DATE,

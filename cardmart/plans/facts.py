@@ -33,7 +33,7 @@ def load_facts(warehouse: Warehouse, extract: DataFrame, day: date, dense_keys:
 
     The dimensions must be loaded up to `day`. A transaction whose customer, card or merchant has
     no version by then is kept with a null key, for the audit to count. `dense_keys` numbers the new
-    facts without gaps by transaction id. Each file is in date order, so a query for some days skips the rest.
+    facts without gaps by transaction id.
     """
     table = warehouse.table(FACT_TRANSACTIONS)
     facts = not_yet_stored(table, extract, ["transaction_id"]).withColumn("date_key", date_key("transaction_date"))
@@ -41,8 +41,7 @@ def load_facts(warehouse: Warehouse, extract: DataFrame, day: date, dense_keys:
         facts = lookup(facts, keys_valid_on(warehouse, dimension, day), [dimension.natural_id])
     key, *others = FACT_TRANSACTIONS.schema.names
     with_keys = with_dense_keys if dense_keys else with_striped_keys
-    keyed = with_keys(facts.select(*others), key, ["transaction_id"], table.version().max_key)
-    return table.append(keyed.sortWithinPartitions("date_key"))
+    return table.append(with_keys(facts.select(*others), key, ["transaction_id"], table.version().max_key))
 
 
 def read_facts_with_version_starts(warehouse: Warehouse) -> DataFrame:

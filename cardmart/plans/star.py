@@ -19,7 +19,9 @@ from cardmart.storage.warehouse import Warehouse
 
 # The gold fact holds only surrogate keys, which say nothing about ids that found no version.
 # Reports need those ids, so they read this copy of the facts in their silver shape.
-REPORTING_FACTS = TableSpec("mart", "transactions", SILVER_TRANSACTIONS.schema)
+REPORTING_FACTS = TableSpec(
+    "mart", "transactions", SILVER_TRANSACTIONS.schema, sorted_by="transaction_date", bucketed_by="transaction_id"
+)
 
 
 class Star(ABC):

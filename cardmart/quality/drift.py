@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardmart.functions import text
-from cardmart.functions.logic import differs
 from cardmart.functions.measures import total
 from cardmart.operators.changes import attribute_differences, snapshot_changes
 from cardmart.operators.dedup import one_per_key

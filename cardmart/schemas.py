@@ -53,12 +53,20 @@ def text_columns(schema: StructType) -> list[str]:
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A warehouse table. `key` names its surrogate key, whose greatest value is recorded at each write."""
+    """A warehouse table.
+
+    Attributes:
+        key: the surrogate key, whose greatest value is recorded at each write.
+        sorted_by: the column by which each file is ordered, so that a filter on it skips most of the file.
+        bucketed_by: the id by which the table is bucketed in a warehouse that uses buckets.
+    """
 
     layer: str
     name: str
     schema: StructType
     key: str | None = None
+    sorted_by: str | None = None
+    bucketed_by: str | None = None
 
     @property
     def full_name(self) -> str:
@@ -225,6 +233,8 @@ FACT_TRANSACTIONS = TableSpec(
         source_file_name=TEXT,
     ),
     key="transaction_key",
+    sorted_by="date_key",
+    bucketed_by="transaction_id",
 )
 
 BRONZE_TABLES = (BRONZE_CUSTOMERS, BRONZE_CARDS, BRONZE_MERCHANTS, BRONZE_TRANSACTIONS)

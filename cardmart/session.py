@@ -8,6 +8,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 MAX_CONCURRENT_JOBS = 8
+_PATH_PATTERN_LOGGER = "org.apache.spark.sql.execution.streaming.sinks.FileStreamSink"
 
 # Results do not depend on these settings; speed and the handling of hot keys do.
 RECOMMENDED_SETTINGS = {
@@ -29,7 +30,11 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     builder = SparkSession.builder.appName("cardmart")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+    # Spark warns with a stack trace whenever a table's location is a path pattern, as those of gold are.
+    log4j = spark._jvm.org.apache.logging.log4j
+    log4j.core.config.Configurator.setLevel(_PATH_PATTERN_LOGGER, log4j.Level.ERROR)
+    return spark
 
 
 def run_together[Result](spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:

@@ -6,7 +6,6 @@ from datetime import date
 from typing import Protocol, Self
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cardmart.operators.joins import union_all
 from cardmart.operators.small_tables import small_table

@@ -1,8 +1,9 @@
 """Catalog entries that let SQL users and reporting tools query the warehouse by table name."""
 
 from collections.abc import Mapping
+from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from cardmart.errors import TableConflictError
 
@@ -22,7 +23,7 @@ def create_schema(spark: SparkSession, name: str, location: str) -> None:
     spark.sql(f"CREATE SCHEMA IF NOT EXISTS {name} LOCATION {_text(location)}")
 
 
-def create_table(spark: SparkSession, name: str, columns: str, home: str, location: str) -> None:
+def create_table(spark: SparkSession, name: str, definition: str, home: str, location: str) -> None:
     """Declare an external table if absent, refusing a name that belongs to data outside `home`."""
     if spark.catalog.tableExists(name):
         owner = spark.sql(f"SHOW TBLPROPERTIES {name} ({_text(_HOME_PROPERTY)})").first()["value"]
@@ -30,11 +31,22 @@ def create_table(spark: SparkSession, name: str, columns: str, home: str, locati
             raise TableConflictError(f"{name} exists and is not the table at {home}; use a schema prefix")
         return
     spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet LOCATION {_text(location)} "
+        f"CREATE TABLE IF NOT EXISTS {name} {definition} LOCATION {_text(location)} "
         f"TBLPROPERTIES ({_text(_HOME_PROPERTY)} = {_text(home)})"
     )
 
 
+def save_in_buckets(spark: SparkSession, writer: DataFrameWriter, beside: str, folder: str) -> None:
+    """Write bucketed files to `folder`. Spark does so only for a table, so one is declared `beside` the real one.
+
+    That table is external: dropping it again leaves the files.
+    """
+    schema, _, _ = beside.rpartition(".")
+    name = f"{schema}.writing_{uuid4().hex}"
+    writer.saveAsTable(name, format="parquet", path=folder)
+    spark.sql(f"DROP TABLE {name}")
+
+
 def set_location(spark: SparkSession, name: str, location: str) -> None:
     spark.sql(f"ALTER TABLE {name} SET LOCATION {_text(location)}")
 

@@ -35,10 +35,13 @@ _OPEN = "open"
 
 @dataclass(frozen=True)
 class Version:
-    """The state of a table after one write."""
+    """The state of a table after one write. Its columns and their arrangement stay as they were created."""
 
     number: int
     columns: str
+    sorted_by: str | None = None
+    bucketed_by: str | None = None
+    buckets: int = 0
     settled_folders: list[int] = field(default_factory=list)
     open_folder: int | None = None
     settled_rows: int = 0
@@ -50,6 +53,11 @@ class Version:
     def rows(self) -> int:
         return self.settled_rows + self.open_rows
 
+    @property
+    def definition(self) -> str:
+        clustering = f" CLUSTERED BY ({self.bucketed_by}) INTO {self.buckets} BUCKETS" if self.buckets else ""
+        return f"({self.columns}) USING parquet{clustering}"
+
 
 @dataclass(frozen=True)
 class LoadReport:
@@ -90,16 +98,18 @@ class Table:
         self._files = Files(spark, path)
         self._highest_seen = max(self._files.numbered_entries(path), default=0)
 
-    def create(self) -> "Table":
-        """Create the table, typed and empty, if it is absent. An existing table keeps its rows."""
-        columns = ", ".join(f"`{each.name}` {each.dataType.simpleString()}" for each in self.spec.schema)
+    def create(self, buckets: int = 0) -> "Table":
+        """Create the table, typed and empty, if it is absent. An existing table keeps its rows and its buckets."""
+        spec = self.spec
+        columns = ", ".join(f"`{each.name}` {each.dataType.simpleString()}" for each in spec.schema)
         if not self._files.exists(self._record(0)):
-            self._files.publish_text(self._record(0), json.dumps(asdict(Version(0, columns))))
+            empty = Version(0, columns, spec.sorted_by, spec.bucketed_by, buckets if spec.bucketed_by else 0)
+            self._files.publish_text(self._record(0), json.dumps(asdict(empty)))
         version = self.version()
         if version.columns != columns:
             raise TableConflictError(f"{self.path} holds ({version.columns}), not ({columns})")
         if self.catalog_name:
-            catalog.create_table(self.spark, self.catalog_name, columns, self.path, f"{self.path}/0")
+            catalog.create_table(self.spark, self.catalog_name, version.definition, self.path, f"{self.path}/0")
             self._publish(version)
         return self
 
@@ -118,6 +128,10 @@ class Table:
     def read(self, number: int | None = None) -> DataFrame:
         """All rows of the given or the latest version. Later writes do not change the result."""
         version = self.version(number)
+        if version.buckets and version.rows and self.catalog_name and number is None:
+            # Only through the catalog does Spark learn of the buckets.
+            self._publish(version)
+            return self.spark.table(self.catalog_name)
         return self._scan(version, version.settled_folders, version.open_folder)
 
     def read_open(self) -> DataFrame:
@@ -181,8 +195,14 @@ class Table:
         number = self._highest_folder() + 1
         seen = Observation()
         typed = rows.selectExpr(*self.spec.schema.names).to(self.spec.schema)
+        if base.buckets:
+            typed = typed.repartition(base.buckets, base.bucketed_by)
+        elif base.sorted_by:
+            typed = typed.sortWithinPartitions(base.sorted_by)
         observed = typed.withColumn("part", F.lit(part)).observe(seen, *_tallies(self.spec.key))
-        if isinstance(part, Column):
+        if base.buckets:
+            self._write_buckets(base, observed, number)
+        elif isinstance(part, Column):
             observed.write.partitionBy("part").parquet(f"{self.path}/{number}")
         else:
             observed.drop("part").write.parquet(self._folder(number, part))
@@ -200,6 +220,13 @@ class Table:
             return replace(version, open_folder=number if written[_OPEN] else None, open_rows=written[_OPEN])
         return version
 
+    def _write_buckets(self, base: Version, rows: DataFrame, number: int) -> None:
+        if not self.catalog_name:
+            raise TableConflictError(f"{self.path} has buckets, which can only be written through the catalog")
+        writer = rows.write.partitionBy("part").bucketBy(base.buckets, base.bucketed_by)
+        writer = writer.sortBy(base.sorted_by or base.bucketed_by)
+        catalog.save_in_buckets(self.spark, writer, self.catalog_name, f"{self.path}/{number}")
+
     def _scan(self, version: Version, settled_folders: list[int], open_folder: int | None) -> DataFrame:
         reader = self.spark.read.schema(version.columns)
         if folders := self._folders(settled_folders, open_folder):
@@ -208,11 +235,12 @@ class Table:
         return reader.parquet(f"{self.path}/0").limit(0)
 
     def _publish(self, version: Version) -> None:
-        """Point the catalog entry at exactly the folders of `version`, as one path pattern."""
+        """Point the catalog entry at exactly the folders of `version`; several are given as one path pattern."""
         if self.catalog_name and version.number > 0:
-            folders = self._folders(version.settled_folders, version.open_folder)
+            folders = self._folders(version.settled_folders, version.open_folder) or [f"{self.path}/0"]
             choices = ",".join(folder.removeprefix(f"{self.path}/") for folder in folders)
-            catalog.set_location(self.spark, self.catalog_name, f"{self.path}/{{{choices or 0}}}")
+            location = folders[0] if len(folders) == 1 else f"{self.path}/{{{choices}}}"
+            catalog.set_location(self.spark, self.catalog_name, location)
 
     def _report(self, version: Version, written: int, expired: int = 0) -> LoadReport:
         return LoadReport(self.spec.full_name, written, expired, version.rows)

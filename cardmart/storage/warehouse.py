@@ -18,22 +18,26 @@ class Warehouse:
 
     Tables appear in the catalog as `<schema_prefix><layer>.<name>`, such as `gold.dim_card`.
     A `schema_prefix` of None leaves the catalog alone.
+
+    With `buckets`, fact tables that do not exist yet are bucketed by transaction id. Loads and audits then
+    leave the stored history where it is instead of shuffling it, at the price of that many files per load.
     """
 
-    def __init__(self, spark: SparkSession, root: str, schema_prefix: str | None = ""):
+    def __init__(self, spark: SparkSession, root: str, schema_prefix: str | None = "", buckets: int = 0):
         self.spark = spark
         self.root = Files(spark, root).absolute(root)
         self.schema_prefix = schema_prefix
+        self.buckets = buckets
         self._layers: set[str] = set()
         self._tables: dict[TableSpec, Table] = {}
         self._creating = Lock()
 
     @classmethod
-    def temporary(cls, spark: SparkSession) -> "Warehouse":
+    def temporary(cls, spark: SparkSession, buckets: int = 0) -> "Warehouse":
         """An empty warehouse that lasts as long as the application and leaves nothing in a metastore."""
         in_memory = spark.conf.get("spark.sql.catalogImplementation") == "in-memory"
         prefix = f"trial_{uuid4().hex[:12]}_" if in_memory else None
-        return cls(spark, scratch_folder(spark, "warehouse").path, prefix)
+        return cls(spark, scratch_folder(spark, "warehouse").path, prefix, buckets)
 
     @classmethod
     def existing(cls, spark: SparkSession, root: str, schema_prefix: str | None = "") -> "Warehouse":
@@ -45,14 +49,14 @@ class Warehouse:
 
     def reopened(self) -> "Warehouse":
         """The same warehouse as a new process would find it, knowing only what is stored."""
-        return Warehouse(self.spark, self.root, self.schema_prefix)
+        return Warehouse(self.spark, self.root, self.schema_prefix, self.buckets)
 
     def table(self, spec: TableSpec) -> Table:
         """The stored table, created along with its layer's schema if either is absent."""
         with self._creating:
             if spec not in self._tables:
                 path = f"{self.root}/{spec.layer}/{spec.name}"
-                self._tables[spec] = Table(self.spark, path, spec, self._catalog_name(spec)).create()
+                self._tables[spec] = Table(self.spark, path, spec, self._catalog_name(spec)).create(self.buckets)
             return self._tables[spec]
 
     def stored_tables(self) -> list[Table]:

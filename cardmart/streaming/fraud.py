@@ -59,7 +59,7 @@ DAILY_FRAUD = TableSpec(
         late_amount=MONEY_TOTAL,
     ),
 )
-CARD_EVENTS = TableSpec("live", "card_events", layout(_EVENT, period=BIGINT, batch_id=BIGINT))
+CARD_EVENTS = TableSpec("live", "card_events", layout(_EVENT, period=BIGINT, batch_id=BIGINT), sorted_by="period")
 CARD_RUNS = TableSpec("live", "card_runs", layout(_RUN, period=BIGINT))
 CARD_SESSIONS = TableSpec("live", "card_sessions", _RUN)
 
@@ -149,7 +149,7 @@ class SessionStream(StreamJob):
             arrivals = not_yet_stored(events, batch.distinct(), _EVENT.names).withColumns(
                 {"period": session_period("authorized_at", BURST_GAP), "batch_id": F.lit(batch_id)}
             )
-            events.append(arrivals.sortWithinPartitions("period"), batch_id)
+            events.append(arrivals, batch_id)
 
         arrived = events.read().where(F.col("batch_id") == batch_id)
         # The calendar bounds the number of weeks. As constants they let the scan skip all others.

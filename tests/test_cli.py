@@ -70,7 +70,15 @@ def test_only_a_strict_audit_fails_on_unmatched_keys(cardmart, loaded, capsys):
 
 def test_compaction_lists_the_folders_that_can_go(cardmart, loaded, capsys):
     assert cardmart("compact", loaded) == 0
-    assert "gold/fact_transactions/1/part=settled" in capsys.readouterr().out
+    listed = {line.partition(f"{loaded}/")[2] for line in capsys.readouterr().out.splitlines()}
+    assert {"gold/fact_transactions/1/part=settled", "landing/cards/1"} <= listed and "landing/cards/2" not in listed
+
+
+def test_listed_tables_are_landed(cardmart, source_of, tmp_path):
+    (tmp_path / "list.csv").write_text("source_id,source_table,target_table,is_enabled\n1,raw_cards,cards,true")
+    source_dir = source_of(raw_cards=[samples.card()])
+    assert cardmart("land", source_dir, tmp_path / "list.csv", tmp_path / "landing") == 0
+    assert any("K1,C1,Classic" in file.read_text() for file in (tmp_path / "landing").rglob("*.csv"))
 
 
 def test_partner_files_and_followed_files_reach_their_tables(cardmart, tmp_path, capsys):
@@ -89,8 +97,9 @@ def test_partner_files_and_followed_files_reach_their_tables(cardmart, tmp_path,
 
 
 def test_mistakes_end_with_a_message_instead_of_a_traceback(cardmart, tmp_path, capsys):
-    for arguments in (["audit", tmp_path], ["run", "fraud_summary", tmp_path, "--export-dir", tmp_path]):
+    report = ["run", "fraud_summary", tmp_path]
+    for arguments in (["audit", tmp_path], report, [*report, "--export-dir", tmp_path]):
         with pytest.raises(SystemExit, match="1"):
             cardmart(*arguments)
     messages = capsys.readouterr().err
-    assert "there is no warehouse" in messages and "takes no --export-dir" in messages
+    assert all(each in messages for each in ("there is no warehouse", "does not exist", "takes no --export-dir"))

@@ -38,7 +38,7 @@ READ_A_WAREHOUSE = [name for name in JOBS if name in STATEMENTS and "location" i
 
 @pytest.fixture(scope="module")
 def loaded(spark, rough_source):
-    warehouse = Warehouse.temporary(spark)
+    warehouse = Warehouse.temporary(spark, buckets=3)
     run_pending_loads(ParquetSource(spark, rough_source), warehouse)
     return warehouse
 

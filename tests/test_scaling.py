@@ -3,13 +3,17 @@
 import pytest
 from pyspark.sql import functions as F
 
+from cardmart.operators.increments import not_yet_stored
 from cardmart.operators.joins import lookup
 from cardmart.plans.cleansing import TRANSACTIONS
 from cardmart.plans.dimensions import CARD, build_dimension
-from cardmart.plans.facts import keys_valid_on
+from cardmart.plans.facts import gold_fact_transactions, keys_valid_on
 from cardmart.plans.silver import cleansed
 from cardmart.reports.fraud import fraud_summary
-from tests.samples import JANUARY
+from cardmart.schemas import FACT_TRANSACTIONS
+from cardmart.storage.warehouse import Warehouse
+from tests.comparison import assert_same_table, expected_table, rows_of
+from tests.samples import JANUARY, frame
 
 NO_BROADCAST_AND_TINY_PARTITIONS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -46,6 +50,22 @@ def test_key_lookups_push_the_day_into_the_scan(warehouse, small_source, plan_of
     assert f"GreaterThan(end_date,{JANUARY})" in plan and "credit_limit" not in plan
 
 
+def test_a_bucketed_history_is_joined_and_grouped_without_a_shuffle(spark, small_source, configure, plan_of):
+    warehouse = Warehouse.temporary(spark, buckets=4)
+    wanted = expected_table(small_source, "gold_fact_transactions")
+    assert_same_table(gold_fact_transactions(spark, small_source, warehouse).select(*wanted.column_names), wanted)
+
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    table = Warehouse(spark, warehouse.root, f"{warehouse.schema_prefix}again_").table(FACT_TRANSACTIONS)
+    table.compact()
+    assert (table.version().rows, len(table.read().inputFiles())) == (wanted.num_rows, 4)
+
+    offered = frame(spark, "transaction_id string", zip([*wanted["transaction_id"].to_pylist(), "new"]))
+    unseen = not_yet_stored(table, offered, ["transaction_id"])
+    assert plan_of(unseen).count("Exchange") == 1 and rows_of(unseen) == [("new",)]
+    assert "Exchange" not in plan_of(table.read().groupBy("transaction_id").count())
+
+
 def test_a_lookup_splits_a_hot_key_where_a_plain_join_cannot(spark, configure, plan_of):
     configure(NO_BROADCAST_AND_TINY_PARTITIONS)
     numbers = spark.range(120_000, numPartitions=12)
