@@ -55,13 +55,17 @@ def merchant_performance(spark: SparkSession, location: str) -> DataFrame:
 def spend_bands_by_category(star: Star) -> DataFrame:
     """The count and revenue of each spend band, side by side, per linked merchant category."""
     in_band = {band: F.col("spend_category") == label for band, label in SPEND_BANDS.items()}
+    counts = {f"{band}_count": F.count_if(condition) for band, condition in in_band.items()}
+    revenues = {f"{band}_revenue": money_total("amount", condition) for band, condition in in_band.items()}
+    sums = {**counts, **revenues, "high_value": F.count_if("high_value_indicator"), "transactions": F.count("*")}
+    per_load = star.facts().groupBy("merchant_id", "extract_date").agg(*(sums[name].alias(name) for name in sums))
     return (
-        star.link(star.facts(), MERCHANT, "merchant_category")
+        star.link(per_load, MERCHANT, "merchant_category")
         .groupBy("merchant_category")
         .agg(
-            *(F.count_if(condition).alias(f"{band}_count") for band, condition in in_band.items()),
-            *(money_total("amount", condition).alias(f"{band}_revenue") for band, condition in in_band.items()),
-            ratio(F.count_if("high_value_indicator"), F.count("*")).alias("high_value_share"),
+            *(total(name).alias(name) for name in counts),
+            *(money_total(name).alias(name) for name in revenues),
+            ratio(total("high_value"), total("transactions")).alias("high_value_share"),
         )
     )
 
@@ -140,8 +144,8 @@ def fraud_beyond_rating(star: Star) -> DataFrame:
     merchant's own rate against that of the level.
     """
     rating = ["merchant_id", "risk_level"]
-    facts = star.link(star.facts(), MERCHANT, "risk_level")
-    trade = facts.groupBy(*rating).agg(measures.transactions(), measures.fraud_count())
+    per_load = star.facts().groupBy("merchant_id", "extract_date").agg(*measures.trade())
+    trade = star.link(per_load, MERCHANT, "risk_level").groupBy(*rating).agg(*measures.combined_trade()).drop("revenue")
     merchants = materialize(star.current(MERCHANT).select(*rating, "merchant_name").join(trade, rating))
     levels = merchants.groupBy("risk_level").agg(ratio(total("fraud_count"), total("transactions")).alias("level_rate"))
     found, expected = F.col("fraud_count"), F.col("transactions") * F.col("level_rate")

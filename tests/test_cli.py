@@ -1,5 +1,6 @@
 """The command line, from a CSV export to SQL over the warehouse. All people and payments are made up."""
 
+from pathlib import Path
 from uuid import uuid4
 
 import pyarrow.parquet as pq
@@ -46,6 +47,11 @@ def test_every_job_is_listed(capsys):
     assert set(JOBS) <= set(capsys.readouterr().out.split())
 
 
+def test_the_readme_describes_every_job():
+    readme = (Path(__file__).parent.parent / "README.md").read_text(encoding="utf-8")
+    assert [name for name in JOBS if f"- `{name}`: " not in readme] == []
+
+
 def test_a_report_reads_the_loaded_warehouse(cardmart, loaded, tmp_path):
     assert cardmart("run", "customer_history_sample", loaded, "--output", tmp_path / "out") == 0
     sample = pq.read_table(tmp_path / "out", columns=["city", "record_status"])

@@ -91,6 +91,18 @@ def test_the_score_estimate_keeps_up_with_the_mean_per_risk_level(results, facts
     assert squared_error(held_out.estimated_score, held_out.score) <= 1.02 * squared_error(baseline, held_out.score)
 
 
+def test_habits_equal_a_plain_count_of_each_customers_facts(results, facts):
+    grouped = facts.assign(
+        amount=facts.amount.astype(float),
+        remote=facts.channel.isin(["ONLINE", "MOBILE"]),
+        weekend=facts.day_name.isin(["Saturday", "Sunday"]),
+    ).groupby("customer_id")
+    wanted = np.log(grouped.size()), np.log(grouped.amount.mean()), grouped.remote.mean(), grouped.weekend.mean()
+    customers = results["customer_clusters"].result().to_pandas().set_index("customer_id")
+    for habit, values in zip(HABITS, wanted):
+        assert customers[habit].to_dict() == pytest.approx(values.to_dict())
+
+
 def test_clusters_are_tighter_than_bands_of_activity(results):
     customers = results["customer_clusters"].result().to_pandas().sort_values(["log_count", "customer_id"])
     habits = customers[list(HABITS)]
