@@ -70,7 +70,7 @@ def card_city_hops(spark: SparkSession, location: str, minutes: int = 60) -> Dat
     return impossible_journeys(open_star(spark, location), minutes)
 
 
-def unusable_card_use(facts: DataFrame, versions: DataFrame) -> DataFrame:
+def unusable_card_use(star: Star) -> DataFrame:
     """Facts whose card, as it stood on the day, should have been refused. Unknown values raise no flag."""
     wanted = {"card_status": "card_status", "expiry_date": "expiry_date", "holder_id": "customer_id"}
     flags = {
@@ -78,8 +78,9 @@ def unusable_card_use(facts: DataFrame, versions: DataFrame) -> DataFrame:
         "was_inactive": contradicts(F.col("card_status"), F.lit("ACTIVE")),
         "wrong_holder": contradicts(F.col("holder_id"), F.col("customer_id")),
     }
+    facts, versions = star.facts(), star.versions(CARD)
     return (
-        as_of(facts, versions, "card_id", F.col("transaction_date"), wanted, how="inner")
+        as_of(facts, versions, "card_id", F.col("transaction_date"), wanted, how="inner", skew=star.skew)
         .withColumns(flags)
         .where(any_of(map(F.col, flags)))
         .select("transaction_id", "card_id", "transaction_date", "amount", "card_status", *flags)
@@ -88,8 +89,7 @@ def unusable_card_use(facts: DataFrame, versions: DataFrame) -> DataFrame:
 
 def unusable_card_transactions(spark: SparkSession, location: str) -> DataFrame:
     """List transactions on a card that was expired, not active or held by another customer at the time."""
-    star = open_star(spark, location)
-    return unusable_card_use(star.facts(), star.versions(CARD))
+    return unusable_card_use(open_star(spark, location))
 
 
 def use_after_silence(facts: DataFrame, idle_days: int) -> DataFrame:

@@ -7,6 +7,7 @@ from cardmart.functions import measures
 from cardmart.functions.text import empty_as_null
 from cardmart.operators.graph import connected_components
 from cardmart.operators.joins import lookup, union_all
+from cardmart.operators.skew import Skew
 from cardmart.plans.dimensions import CUSTOMER
 from cardmart.plans.star import open_star
 from cardmart.sources.reviews import read_reviews, verdicts
@@ -60,7 +61,7 @@ def find_rings(facts: DataFrame) -> DataFrame:
         F.count_if(~is_card).alias("ring_merchants"),
         measures.money_total("amount").alias("ring_fraud_amount"),
     )
-    return lookup(placed, rings, ["component"]).drop("node", "amount", "component")
+    return lookup(placed, rings, ["component"], skew=Skew(placed, "node")).drop("node", "amount", "component")
 
 
 def fraud_rings(spark: SparkSession, location: str) -> DataFrame:
@@ -89,10 +90,11 @@ def group_identities(customers: DataFrame) -> DataFrame:
         .where("holders > 1")
         .where((F.col("kind") != "email") | (F.col("holders") <= EMAIL_MAX_HOLDERS))
     )
-    matches = lookup(held, shared, ["trait", "kind"], "inner").withColumnRenamed("customer_id", "node")
-    components = connected_components(matches).withColumnRenamed("node", "customer_id")
-    groups = components.groupBy("component").agg(F.min("customer_id").alias("least"), F.count("*").alias("size"))
-    return lookup(traits, lookup(components, groups, ["component"]), ["customer_id"]).select(
+    matches = lookup(held, shared, ["trait", "kind"], "inner", skew=Skew(held, "customer_id"))
+    components = materialize(connected_components(matches.withColumnRenamed("customer_id", "node")))
+    groups = components.groupBy("component").agg(F.min("node").alias("least"), F.count("*").alias("size"))
+    grouped = lookup(components, groups, ["component"], skew=Skew(components, "node"))
+    return lookup(traits, grouped.withColumnRenamed("node", "customer_id"), ["customer_id"]).select(
         "customer_id",
         F.coalesce("least", "customer_id").alias("group_id"),
         F.coalesce("size", F.lit(1)).alias("group_size"),
@@ -120,13 +122,14 @@ def spread_risk(facts: DataFrame, reviews: DataFrame, steps: int = RISK_STEPS) -
     )
     neighbours = F.count("*").alias("neighbours")
     blend = RISK_SEED_WEIGHT * F.max("seed") + RISK_NEIGHBOUR_WEIGHT * F.avg("risk")
+    busy_cards, busy_merchants = Skew(pairs, "merchant_id"), Skew(pairs, "card_id")
 
     def merchants_from(cards: DataFrame) -> DataFrame:
-        reached = lookup(pairs, cards.select("card_id", "risk"), ["card_id"])
+        reached = lookup(pairs, cards.select("card_id", "risk"), ["card_id"], skew=busy_cards)
         return reached.groupBy("merchant_id").agg(neighbours, F.avg("risk").alias("risk"))
 
     def cards_from(merchants: DataFrame) -> DataFrame:
-        reached = lookup(pairs, merchants.select("merchant_id", "risk"), ["merchant_id"])
+        reached = lookup(pairs, merchants.select("merchant_id", "risk"), ["merchant_id"], skew=busy_merchants)
         return reached.groupBy("card_id").agg(neighbours, blend.alias("risk"))
 
     cards = pairs.groupBy("card_id").agg(F.max("seed").alias("risk"))

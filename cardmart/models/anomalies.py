@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from cardmart.functions.rules import IN_PERSON_CHANNELS, REMOTE_CHANNELS
 from cardmart.operators.joins import lookup
 from cardmart.operators.ordering import number_rows
+from cardmart.operators.skew import Skew
 from cardmart.plans.dimensions import CARD, CUSTOMER, MERCHANT
 from cardmart.plans.star import Star, open_star
 from cardmart.storage.scratch import materialize_counted
@@ -111,7 +112,8 @@ def score_anomalies(star: Star) -> DataFrame:
 
     share_of_limit = F.coalesce(F.col("amount").cast("double") / F.col("credit_limit"), F.lit(0.0))
     of_the_card = {"pace_surprise": _pace_surprise(portfolio), "credit_surprise": F.log1p(share_of_limit)}
-    scored = lookup(observed, _busy_hours(observed), _CARD_HOUR)
+    skew = Skew(observed, "transaction_id")
+    scored = lookup(observed, _busy_hours(observed), _CARD_HOUR, skew=skew)
     for habit in _HABITS:
         party_id, sums = f"{habit.party}_id", {**_size_sums(), **habit.tallies()}
         profiles = observed.groupBy(party_id).agg(*(value.alias(name) for name, value in sums.items()))
@@ -120,7 +122,7 @@ def score_anomalies(star: Star) -> DataFrame:
             f"{habit.name}_surprise": _habit_surprise(habit, portfolio),
             **(of_the_card if habit.party == "card" else {}),
         }
-        scored = lookup(scored, profiles, [party_id]).withColumns(surprises).drop(*sums)
+        scored = lookup(scored, profiles, [party_id], skew=skew).withColumns(surprises).drop(*sums)
 
     parts = {reason: F.col(f"{reason}_surprise") for reason in _SURPRISES}
     greatest = F.greatest(*(F.struct(part.alias("nats"), F.lit(name).alias("reason")) for name, part in parts.items()))

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardmart.operators.joins import lookup
+from cardmart.operators.skew import Skew
 from cardmart.storage.scratch import materialize, materialize_counted
 
 
@@ -26,7 +27,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     components = renamings.pop().withColumnRenamed("leader", "component")
     for renaming in reversed(renamings):
-        components = lookup(renaming, components.withColumnRenamed("node", "leader"), ["leader"]).select(
+        of_leaders = components.withColumnRenamed("node", "leader")
+        components = lookup(renaming, of_leaders, ["leader"], skew=Skew(renaming, "node")).select(
             "node", F.coalesce("component", "leader").alias("component")
         )
     return components
@@ -47,11 +49,13 @@ def _nearby_leaders(arcs: DataFrame, seed: int) -> DataFrame:
         return F.struct(F.xxhash64(F.lit(seed), name).alias("draw"), F.col(name).alias("leader"))
 
     one_hop = arcs.groupBy("other").agg(F.min(F.least(ticket("node"), ticket("other"))).alias("ticket"))
-    return lookup(arcs, one_hop, ["other"]).groupBy("node").agg(F.min("ticket")["leader"].alias("leader"))
+    two_hops = lookup(arcs, one_hop, ["other"], skew=Skew(arcs, "node"))
+    return two_hops.groupBy("node").agg(F.min("ticket")["leader"].alias("leader"))
 
 
 def _renamed(edges: DataFrame, renaming: DataFrame) -> DataFrame:
+    renamed, skew = edges.withColumn("edge", F.xxhash64("node", "other")), Skew(edges, "edge")
     for end in ("node", "other"):
-        edges = lookup(edges, renaming.withColumnRenamed("node", end), [end])
-        edges = edges.drop(end).withColumnRenamed("leader", end)
-    return edges
+        renamed = lookup(renamed, renaming.withColumnRenamed("node", end), [end], skew=skew)
+        renamed = renamed.drop(end).withColumnRenamed("leader", end)
+    return renamed

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from cardmart.functions.logic import all_of
 from cardmart.functions.reuse import built_once
+from cardmart.operators.skew import SALT, Skew
 
 
 def lookup(
@@ -17,15 +18,18 @@ def lookup(
     how: str = "left",
     where: Column | None = None,
     match_nulls: bool = False,
+    skew: Skew | None = None,
 ) -> DataFrame:
     """Join `rows` to `table` by the columns `on` and an optional further condition `where`.
 
-    Nothing is forced into a broadcast: Spark broadcasts `table` if it measures it as small, and
-    otherwise shuffles and splits the partitions of hot keys over many tasks. It only splits a
-    join whose inputs both come straight from a shuffle and whose partitioning nothing after it
-    relies on, which an aggregate by the same key on either side would spoil. Also joining on
-    the hash of the key gives the join a partitioning of its own, and a number to sort by.
+    Nothing is forced into a broadcast: Spark broadcasts `table` if it measures it as small. Otherwise the
+    hottest keys are salted as `skew` says, and adaptive execution splits what skew remains. It only splits
+    a join whose inputs both come straight from a shuffle and whose partitioning nothing after it relies on,
+    which an aggregate by the same key on either side would spoil. Also joining on the hash of the key
+    gives the join a partitioning of its own, and a number to sort by.
     """
+    if skew and skew.needs_salt(table, on):
+        return lookup(*skew.salted(rows, table, on), [*on, SALT], how, where, match_nulls).drop(SALT)
     theirs = {name: f"_their_{name}" for name in on}
     matches = _same_key(tuple(theirs), tuple(theirs.values()), match_nulls)
     joined = rows.join(table.withColumnsRenamed(theirs), matches if where is None else matches & where, how)

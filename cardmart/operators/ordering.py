@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from cardmart.functions.logic import all_of
 from cardmart.operators.joins import lookup
+from cardmart.operators.skew import Skew, shuffle_partitions
 from cardmart.storage.scratch import materialize
 
 # monotonically_increasing_id keeps a row's position within its partition in its low 33 bits.
@@ -31,6 +32,11 @@ def _sliced(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     )
 
 
+def _regrouped(sliced: DataFrame) -> DataFrame:
+    """Each slice in a task of its own again. Hashing so few numbers would put several in one."""
+    return sliced.repartitionById(shuffle_partitions(sliced), "_slice")
+
+
 def _slice_sizes(sliced: DataFrame) -> list[int]:
     """The rows in each slice. There are no more slices than shuffle partitions."""
     sizes = dict(sliced.groupBy("_slice").count().collect())
@@ -61,13 +67,13 @@ def with_previous_row(rows: DataFrame, group: Sequence[str], order: Sequence[str
     following = dict(zip(filled, filled[1:]))
     lent = (
         sliced.where(F.col("_position") == _for_slice(sizes) - 1)
-        .withColumn("_slice", _for_slice([following.get(number) for number in range(len(sizes))]))
+        .withColumn("_slice", _for_slice([following.get(number) for number in range(len(sizes))]).cast("int"))
         .withColumn("_position", F.lit(-1))
     )
     same_group = all_of(F.col(name)[column].eqNullSafe(F.col(column)) for column in group)
     within_slice = Window.partitionBy("_slice").orderBy("_position")
     return (
-        sliced.unionByName(lent)
+        _regrouped(sliced.unionByName(lent))
         .withColumn(name, F.lag(F.struct(*rows.columns)).over(within_slice))
         .where("_position >= 0")
         .select(*rows.columns, F.when(same_group, F.col(name)).alias(name))
@@ -93,7 +99,8 @@ def count_lesser(rows: DataFrame, group: str, value: str) -> DataFrame:
         )
     )
     so_far = F.sum("equal").over(Window.partitionBy("_slice", group).orderBy("_position"))
-    return lookup(sliced.withColumn("_so_far", so_far), carried, ["_slice", group], match_nulls=True).select(
+    counted = _regrouped(sliced).withColumn("_so_far", so_far)
+    return lookup(counted, carried, ["_slice", group], match_nulls=True, skew=Skew(sliced, value)).select(
         group, value, F.expr("_carried + _so_far - equal").alias("lesser"), "equal", "group_rows"
     )
 

@@ -11,6 +11,7 @@ from cardmart.functions.logic import any_of, contradicts, differs
 from cardmart.functions.reuse import built_once
 from cardmart.operators.joins import lookup, union_all, without_keys
 from cardmart.operators.keys import with_striped_keys
+from cardmart.operators.skew import Skew
 
 
 @dataclass(frozen=True)
@@ -50,7 +51,8 @@ def merge_extract(current: DataFrame, extract: DataFrame, policy: HistoryPolicy,
     """
     on, today = [policy.natural_id], F.lit(day)
     compared = _compared_values(policy)
-    judged = lookup(current.withColumn("_today", today), extract.select(*on, compared), on)
+    skew = Skew(current, policy.key) if policy.repeated_ids else None
+    judged = lookup(current.withColumn("_today", today), extract.select(*on, compared), on, skew=skew)
     kept_or_closed = judged.select(*_after_merge(policy, tuple(current.columns)))
 
     if policy.repeated_ids:
@@ -154,6 +156,7 @@ def as_of(
     columns: Mapping[str, str],
     backdate_first: bool = False,
     how: str = "left",
+    skew: Skew | None = None,
 ) -> DataFrame:
     """Add columns of the version valid on `day`; `columns` maps new names to the version's names.
 
@@ -170,10 +173,12 @@ def as_of(
     )
     begun = F.col("_from").isNull() | (F.col("_from") <= day)
     not_ended = F.col("_until").isNull() | (day < F.col("_until"))
-    return lookup(rows, spans, [natural_id], how, begun & not_ended).drop("_from", "_until")
+    return lookup(rows, spans, [natural_id], how, begun & not_ended, skew=skew).drop("_from", "_until")
 
 
-def during(rows: DataFrame, versions: DataFrame, natural_id: str, columns: Sequence[str]) -> DataFrame:
+def during(
+    rows: DataFrame, versions: DataFrame, natural_id: str, columns: Sequence[str], skew: Skew | None = None
+) -> DataFrame:
     """Cut the time from each row's `start_date` to its `end_date` wherever the member it names got a version.
 
     Each piece has that version's `columns`, or nulls while there was none. `versions` must be free of gaps.
@@ -186,7 +191,7 @@ def during(rows: DataFrame, versions: DataFrame, natural_id: str, columns: Seque
         ) AS (_exists, _from, _until, _values)""",
     )
     start, end = F.greatest("start_date", "_from"), F.least("end_date", "_until")
-    pieces = lookup(rows, spans.where("_exists"), [natural_id], where=end.isNull() | (start < end))
+    pieces = lookup(rows, spans.where("_exists"), [natural_id], where=end.isNull() | (start < end), skew=skew)
     return pieces.withColumns({"start_date": start, "end_date": end}).select(*rows.columns, "_values.*")
 
 
@@ -201,7 +206,7 @@ def repair_history(versions: DataFrame, key: str, natural_id: str) -> DataFrame:
     kept = F.col(key) == F.col("kept_key")
     fixed = differs(F.col("_stored"), F.struct("end_date", "is_current"))
     return (
-        lookup(stored, with_end_dates(starts, natural_id), [natural_id, "start_date"])
+        lookup(stored, with_end_dates(starts, natural_id), [natural_id, "start_date"], skew=Skew(versions, key))
         .withColumn("action", F.when(~kept, "DROPPED").when(fixed, "FIXED").otherwise("UNCHANGED"))
         .withColumns({name: F.when(kept, F.col(name)) for name in ("end_date", "is_current")})
         .drop("_stored")

@@ -14,6 +14,7 @@ from cardmart.operators.increments import not_yet_stored
 from cardmart.operators.joins import lookup, union_all, with_keys
 from cardmart.operators.keys import with_dense_keys, with_striped_keys
 from cardmart.operators.scd2 import as_of
+from cardmart.operators.skew import Skew
 from cardmart.plans.cleansing import TRANSACTIONS
 from cardmart.plans.dimensions import CARD, CUSTOMER, DIMENSIONS, MERCHANT
 from cardmart.plans.facts import keys_valid_on, prepare_fact_loads
@@ -86,8 +87,8 @@ def fact_point_in_time(spark: SparkSession, location: str) -> DataFrame:
     }
     facts = star.facts().select(*TRANSACTIONS.required_ids, "transaction_date", "amount")
     for dimension, columns in described_by.items():
-        versions, natural_id = star.versions(dimension), dimension.natural_id
-        facts = as_of(facts, versions, natural_id, F.col("transaction_date"), columns, backdate_first=True)
+        versions, day = star.versions(dimension), F.col("transaction_date")
+        facts = as_of(facts, versions, dimension.natural_id, day, columns, backdate_first=True, skew=star.skew)
     return facts.drop(*(dimension.natural_id for dimension in described_by))
 
 
@@ -166,6 +167,7 @@ def load_and_relink_facts(warehouse: Warehouse, extract: DataFrame, day: date) -
         {"date_key": date_key("transaction_date"), "loaded_on": F.lit(day)}
     )
     facts = union_all([table.read_open(), arrivals])
+    skew = Skew(union_all([table.read_open(), extract]), "transaction_id")
     for dimension in DIMENSIONS:
         offered = keys_valid_on(warehouse, dimension, day).withColumnRenamed(dimension.key, "offered_key")
         linked_on = f"{dimension.name}_linked_on"
@@ -173,7 +175,7 @@ def load_and_relink_facts(warehouse: Warehouse, extract: DataFrame, day: date) -
             dimension.key: F.coalesce(dimension.key, "offered_key"),
             linked_on: F.coalesce(linked_on, F.when(F.col("offered_key").isNotNull(), day)),
         }
-        facts = lookup(facts, offered, [dimension.natural_id]).withColumns(filled).drop("offered_key")
+        facts = lookup(facts, offered, [dimension.natural_id], skew=skew).withColumns(filled).drop("offered_key")
     fully_linked = all_of(F.col(dimension.key).isNotNull() for dimension in DIMENSIONS)
     return replace(table.revise(facts, settled=fully_linked, label=day.isoformat()), rows_expired=0)
 

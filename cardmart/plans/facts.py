@@ -9,6 +9,7 @@ from cardmart.functions.dates import date_key
 from cardmart.operators.increments import not_yet_stored
 from cardmart.operators.joins import lookup
 from cardmart.operators.keys import with_dense_keys, with_striped_keys
+from cardmart.operators.skew import Skew
 from cardmart.plans.cleansing import TRANSACTIONS
 from cardmart.plans.dimensions import DIMENSIONS, Dimension, prepare_dimensions
 from cardmart.plans.silver import cleansed
@@ -37,8 +38,9 @@ def load_facts(warehouse: Warehouse, extract: DataFrame, day: date, dense_keys:
     """
     table = warehouse.table(FACT_TRANSACTIONS)
     facts = not_yet_stored(table, extract, ["transaction_id"]).withColumn("date_key", date_key("transaction_date"))
+    skew = Skew(extract, "transaction_id")
     for dimension in DIMENSIONS:
-        facts = lookup(facts, keys_valid_on(warehouse, dimension, day), [dimension.natural_id])
+        facts = lookup(facts, keys_valid_on(warehouse, dimension, day), [dimension.natural_id], skew=skew)
     key, *others = FACT_TRANSACTIONS.schema.names
     with_keys = with_dense_keys if dense_keys else with_striped_keys
     return table.append(with_keys(facts.select(*others), key, ["transaction_id"], table.version().max_key))
@@ -47,10 +49,11 @@ def load_facts(warehouse: Warehouse, extract: DataFrame, day: date, dense_keys:
 def read_facts_with_version_starts(warehouse: Warehouse) -> DataFrame:
     """The stored facts with the start date of each version their keys point to."""
     facts = warehouse.table(FACT_TRANSACTIONS).read()
+    skew = Skew(facts, "transaction_key")
     for dimension in DIMENSIONS:
         versions = warehouse.table(dimension.table).read()
         starts = versions.select(dimension.key, F.col("start_date").alias(f"{dimension.name}_start"))
-        facts = lookup(facts, starts, [dimension.key])
+        facts = lookup(facts, starts, [dimension.key], skew=skew)
     return facts
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cardmart.functions.logic import any_of
 from cardmart.operators.joins import lookup, union_all
+from cardmart.operators.skew import Skew
 from cardmart.plans.cleansing import ENTITIES, TRANSACTIONS, Entity, calendar_of
 from cardmart.plans.dimensions import (
     CARD,
@@ -86,8 +87,10 @@ def gold_integrity(warehouse: Warehouse) -> DataFrame:
 
     stored = {spec: warehouse.table(spec).read() for spec in GOLD_TABLES}
     facts = stored.pop(FACT_TRANSACTIONS)
+    skew = Skew(facts, "transaction_key")
     for spec, rows in stored.items():
-        facts = lookup(facts, rows.select(spec.key, F.lit(True).alias(f"has_{spec.key}")).distinct(), [spec.key])
+        held = rows.select(spec.key, F.lit(True).alias(f"has_{spec.key}")).distinct()
+        facts = lookup(facts, held, [spec.key], skew=skew)
     unlinked = any_of(F.col(spec.key).isNull() for spec in stored)
     dangling = any_of(F.col(spec.key).isNotNull() & F.col(f"has_{spec.key}").isNull() for spec in stored)
     links = F.count_if(unlinked).alias("unlinked_rows"), F.count_if(dangling).alias("dangling_rows")

@@ -2,12 +2,14 @@
 
 from abc import ABC, abstractmethod
 from datetime import date
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardmart.operators.joins import lookup
 from cardmart.operators.scd2 import as_of, derive_history
+from cardmart.operators.skew import Skew
 from cardmart.plans.cleansing import TRANSACTIONS, first_deliveries
 from cardmart.plans.dimensions import Dimension, latest_extract
 from cardmart.plans.silver import cleansed, cleansed_calendar
@@ -25,7 +27,9 @@ REPORTING_FACTS = TableSpec(
 
 
 class Star(ABC):
-    """What every report, detection rule and model reads."""
+    """What every report, detection rule and model reads. `skew` spreads the facts of hot ids in a join."""
+
+    skew: Skew
 
     @abstractmethod
     def facts(self, with_clock: bool = False) -> DataFrame:
@@ -47,9 +51,9 @@ class Star(ABC):
     def known_ids(self, dimension: Dimension) -> DataFrame:
         """Each member's id and `known_since`, the start of its first version."""
 
-    def for_reuse(self, facts: DataFrame) -> DataFrame:
-        """Rows or columns of the facts, in a form that is cheap to read several times."""
-        return facts
+    def for_reuse(self, rows: DataFrame) -> DataFrame:
+        """A selection of the facts or versions, in a form that is cheap to read several times."""
+        return rows
 
     def current(self, dimension: Dimension) -> DataFrame:
         """Each member's current version."""
@@ -64,12 +68,17 @@ class Star(ABC):
     def link(self, facts: DataFrame, dimension: Dimension, *columns: str, **renamed: str) -> DataFrame:
         """Add columns of the version that was valid when each fact was loaded; null if there was none."""
         wanted = {**{name: name for name in columns}, **renamed}
-        return as_of(facts, self.versions(dimension), dimension.natural_id, F.col("extract_date"), wanted)
+        versions, loaded_on = self.versions(dimension), F.col("extract_date")
+        return as_of(facts, versions, dimension.natural_id, loaded_on, wanted, skew=self._skew_of(facts))
 
+    def linked_only(self, facts: DataFrame, members: DataFrame, dimension: Dimension) -> DataFrame:
+        """Join facts to `members` or `known_ids`, keeping those loaded when their member had a version."""
+        was_known = F.col("extract_date") >= F.col("known_since")
+        return lookup(facts, members, [dimension.natural_id], "inner", was_known, skew=self._skew_of(facts))
 
-def linked_only(facts: DataFrame, members: DataFrame, dimension: Dimension) -> DataFrame:
-    """Join facts to `members` or `known_ids`, keeping those loaded when their member had a version."""
-    return lookup(facts, members, [dimension.natural_id], "inner", F.col("extract_date") >= F.col("known_since"))
+    def _skew_of(self, facts: DataFrame) -> Skew | None:
+        """Facts that are already summed per id have no hot keys left."""
+        return self.skew if self.skew.spread_by in facts.columns else None
 
 
 def _fact_columns(with_clock: bool) -> list[str]:
@@ -83,11 +92,15 @@ class DerivedStar(Star):
         self._spark = spark
         self._source_dir = source_dir
 
+    @cached_property
+    def skew(self) -> Skew:
+        return Skew(read_table(self._spark, self._source_dir, TRANSACTIONS.raw_table), TRANSACTIONS.natural_id)
+
     def facts(self, with_clock: bool = False) -> DataFrame:
         return first_deliveries(cleansed(self._spark, self._source_dir, TRANSACTIONS, _fact_columns(with_clock)))
 
-    def for_reuse(self, facts: DataFrame) -> DataFrame:
-        return materialize(facts)
+    def for_reuse(self, rows: DataFrame) -> DataFrame:
+        return materialize(rows)
 
     def calendar(self) -> DataFrame:
         return cleansed_calendar(self._spark, self._source_dir).drop("extract_date").distinct()
@@ -111,6 +124,10 @@ class StoredStar(Star):
     def __init__(self, warehouse: Warehouse):
         self._warehouse = warehouse
 
+    @cached_property
+    def skew(self) -> Skew:
+        return Skew(self.facts(), TRANSACTIONS.natural_id)
+
     def facts(self, with_clock: bool = False) -> DataFrame:
         return self._warehouse.table(REPORTING_FACTS).read().select(*_fact_columns(with_clock))
 

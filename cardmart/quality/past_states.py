@@ -17,6 +17,7 @@ from cardmart.operators.scd2 import derive_history
 from cardmart.plans.cleansing import ENTITIES, TRANSACTIONS, Entity, calendar_of, first_deliveries, without_empty_text
 from cardmart.plans.dimensions import DIMENSIONS
 from cardmart.plans.silver import cleansed
+from cardmart.plans.star import DerivedStar
 from cardmart.schemas import DIM_DATE, FACT_TRANSACTIONS, SILVER_DATES
 from cardmart.session import run_concurrently
 from cardmart.sources.extracts import read_table
@@ -91,8 +92,10 @@ class PastStates:
 
     def _with_keys(self, facts: DataFrame) -> DataFrame:
         """The day since which a member is known stands in for its key, being null in exactly the same cases."""
+        skew = DerivedStar(self._spark, self._source_dir).skew
         for dimension in self._linked:
             members = self._silver[dimension.entity].groupBy(dimension.natural_id)
             known = members.agg(F.min("extract_date").alias(dimension.key))
-            facts = lookup(facts, known, [dimension.natural_id], where=F.col(dimension.key) <= F.col("extract_date"))
+            was_known = F.col(dimension.key) <= F.col("extract_date")
+            facts = lookup(facts, known, [dimension.natural_id], where=was_known, skew=skew)
         return facts.withColumn(DIM_DATE.key, date_key("transaction_date"))

@@ -9,6 +9,7 @@ from cardmart.functions.dates import month_number, month_start
 from cardmart.functions.measures import money_total
 from cardmart.functions.rules import tier_level
 from cardmart.operators.scd2 import as_of, during, successions
+from cardmart.operators.skew import Skew
 from cardmart.plans.dimensions import CARD, CUSTOMER
 from cardmart.plans.star import open_star
 from cardmart.schemas import DATE, MONEY_TOTAL
@@ -45,10 +46,10 @@ def card_tier_moves(spark: SparkSession, location: str) -> DataFrame:
 def card_holder_timeline(spark: SparkSession, location: str) -> DataFrame:
     """Show who held each card when, and on what terms: one row per period in which neither card nor holder changed."""
     star = open_star(spark, location)
-    cards = star.versions(CARD).select(
-        "card_id", "start_date", "end_date", "card_tier", "card_status", "credit_limit", "customer_id"
-    )
-    return during(cards, star.versions(CUSTOMER), "customer_id", ["full_name", "city", "age_group"])
+    terms = ("card_tier", "card_status", "credit_limit", "customer_id")
+    cards = star.for_reuse(star.versions(CARD).select("card_id", "start_date", "end_date", *terms))
+    holder = ["full_name", "city", "age_group"]
+    return during(cards, star.versions(CUSTOMER), "customer_id", holder, Skew(cards, "card_id"))
 
 
 def _portfolio_movements(versions: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from cardmart.operators.changes import attribute_differences
 from cardmart.operators.ordering import count_lesser, top_rows
 from cardmart.operators.scd2 import successions
 from cardmart.plans.dimensions import CUSTOMER
-from cardmart.plans.star import Star, linked_only, open_star
+from cardmart.plans.star import Star, open_star
 from cardmart.storage.scratch import materialize_counted
 
 AUDITED_ATTRIBUTES = ("full_name", "gender", "city", "country", "email", "date_of_birth", "age")
@@ -43,7 +43,7 @@ def biggest_spenders(star: Star, size: int) -> DataFrame:
     )
     described_by = ("full_name", "city", "age_group")
     spenders = (
-        linked_only(per_card, star.members(CUSTOMER, *described_by), CUSTOMER)
+        star.linked_only(per_card, star.members(CUSTOMER, *described_by), CUSTOMER)
         .groupBy("customer_id", *described_by)
         .agg(
             *measures.combined_trade(),

@@ -10,8 +10,9 @@ from cardmart.functions.rules import SPEND_BANDS
 from cardmart.operators.joins import lookup
 from cardmart.operators.ordering import count_lesser
 from cardmart.operators.scd2 import successions
+from cardmart.operators.skew import Skew
 from cardmart.plans.dimensions import MERCHANT
-from cardmart.plans.star import Star, linked_only, open_star
+from cardmart.plans.star import Star, open_star
 from cardmart.storage.scratch import materialize
 
 # A rightly rated merchant reaches this log-likelihood ratio by chance less than once in fifty.
@@ -26,7 +27,7 @@ def rank_merchants(star: Star) -> DataFrame:
     described_by = ("merchant_name", "merchant_category", "risk_level")
     members = star.current(MERCHANT).select("merchant_id", *described_by)
     trade = (
-        linked_only(star.facts(), star.known_ids(MERCHANT), MERCHANT)
+        star.linked_only(star.facts(), star.known_ids(MERCHANT), MERCHANT)
         .groupBy("merchant_id")
         .agg(*measures.trade(), F.count_distinct("customer_id").alias("customers"))
     )
@@ -36,8 +37,9 @@ def rank_merchants(star: Star) -> DataFrame:
     )
     ranks = count_lesser(merchants, "merchant_category", "negated")
     categories = merchants.groupBy("merchant_category").agg(F.sum("revenue").alias("category_revenue"))
-    ranked = lookup(merchants, ranks, ["merchant_category", "negated"], match_nulls=True)
-    return lookup(ranked, categories, ["merchant_category"], match_nulls=True).select(
+    skew = Skew(merchants, "merchant_id")
+    ranked = lookup(merchants, ranks, ["merchant_category", "negated"], match_nulls=True, skew=skew)
+    return lookup(ranked, categories, ["merchant_category"], match_nulls=True, skew=skew).select(
         "merchant_id",
         *described_by,
         *counted,

@@ -15,6 +15,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Keeps a hot key visible to adaptive execution in shuffles of more than 2000 partitions.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     "spark.sql.session.timeZone": "UTC",
     # One load compiles several hundred classes, and the next load or micro-batch needs the same ones.
     "spark.sql.codegen.cache.maxEntries": "2000",

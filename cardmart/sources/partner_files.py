@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from cardmart.functions.csv_lines import field_value, split_fields
 from cardmart.operators.joins import lookup
+from cardmart.operators.skew import Skew
 from cardmart.schemas import GATEWAY_FIELDS
 from cardmart.storage.scratch import materialize
 
@@ -61,7 +62,7 @@ def header_status() -> Column:
 def with_header_status(lines: DataFrame) -> DataFrame:
     """Add the `header_status` of each line's file. A file without a first line is INVALID."""
     headers = lines.where("line_no = 1").select("file_name", header_status().alias("header_status"))
-    return lookup(lines, headers, ["file_name"]).fillna({"header_status": "INVALID"})
+    return lookup(lines, headers, ["file_name"], skew=Skew(lines, "line_no")).fillna({"header_status": "INVALID"})
 
 
 def parse_records(lines: DataFrame) -> DataFrame:

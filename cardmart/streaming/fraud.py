@@ -10,7 +10,8 @@ from cardmart.functions.dates import MICROS_PER_MINUTE
 from cardmart.functions.logic import is_true
 from cardmart.functions.measures import money_total
 from cardmart.operators.increments import add_to_totals, not_yet_stored
-from cardmart.operators.joins import lookup, with_keys
+from cardmart.operators.joins import lookup
+from cardmart.operators.skew import Skew
 from cardmart.operators.time_windows import candidate_runs, session_period, sessions
 from cardmart.plans.cleansing import TRANSACTIONS, cleanse_each_row
 from cardmart.plans.dimensions import MERCHANT
@@ -155,7 +156,8 @@ class SessionStream(StreamJob):
         # The calendar bounds the number of weeks. As constants they let the scan skip all others.
         if weeks := [str(row.period) for row in arrived.select("period").distinct().collect()]:
             in_weeks, cards = F.expr(f"period IN ({', '.join(weeks)})"), arrived.select("card_id").distinct()
-            touched = with_keys(events.read().where(in_weeks), cards, ["card_id"])
+            of_weeks = events.read().where(in_weeks)
+            touched = lookup(of_weeks, cards, ["card_id"], "left_semi", skew=Skew(of_weeks, "authorized_at"))
             found = candidate_runs(touched, "card_id", "authorized_at", BURST_GAP, BURST_MIN_EVENTS)
             runs.replace(lookup(runs.read(), cards, ["card_id"], "left_anti", in_weeks).unionByName(found))
             bursts.replace(sessions(runs.read(), "card_id", BURST_GAP, BURST_MIN_EVENTS))

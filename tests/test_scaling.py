@@ -1,10 +1,13 @@
 """Properties of the query plans that matter only on large or skewed data."""
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
 from cardmart.operators.increments import not_yet_stored
 from cardmart.operators.joins import lookup
+from cardmart.operators.skew import Skew
 from cardmart.plans.cleansing import TRANSACTIONS
 from cardmart.plans.dimensions import CARD, build_dimension
 from cardmart.plans.facts import gold_fact_transactions, keys_valid_on
@@ -79,3 +82,22 @@ def test_a_lookup_splits_a_hot_key_where_a_plain_join_cannot(spark, configure, p
 
     assert "skew=true" in final_plan(lookup(rows, totals, ["key"]))
     assert "skew=true" not in final_plan(rows.join(totals, "key", "left"))
+
+
+@pytest.mark.parametrize("how", ["left", "inner", "left_anti"])
+@pytest.mark.parametrize("hot_key", ["2", "3", "NULL"])
+def test_salting_spreads_a_hot_key_without_adaptive_execution_and_changes_no_row(spark, configure, how, hot_key):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    rows = spark.range(30_000).selectExpr(f"if(id % 3 = 0, {hot_key}, id % 1000) AS key", "id")
+    table = spark.range(0, 2000, 2).selectExpr("id % 1000 AS key", "id AS value")
+    joined = lookup(rows, table, ["key"], how, skew=Skew(rows, "id"))
+    found = joined.withColumn("task", F.spark_partition_id()).toArrow()
+    assert_same_table(found.drop_columns("task"), rows.join(table, "key", how))
+    assert max(Counter(found["task"].to_pylist()).values()) < found.num_rows / 4
+
+
+def test_no_hot_keys_are_looked_for_when_the_table_is_broadcast(spark, plan_of):
+    rows = spark.range(10)
+    unreadable = rows.where("assert_true(id < 0) IS NULL")
+    plan = plan_of(lookup(rows, spark.range(5), ["id"], skew=Skew(unreadable, "id")))
+    assert "BroadcastHashJoin" in plan and "_salt" not in plan
