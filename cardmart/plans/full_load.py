@@ -8,6 +8,7 @@ from itertools import chain
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardmart.errors import LoadOrderError
 from cardmart.operators.small_tables import small_table
 from cardmart.plans.bronze import load_bronze
 from cardmart.plans.cleansing import TRANSACTIONS, Entity
@@ -82,10 +83,18 @@ def _record(log: Table, rows: DataFrame, day: date) -> None:
 
 
 def run_pending_loads(source: Source, warehouse: Warehouse, with_marts: bool = True) -> None:
-    """Run, in date order, the load of every extract in `source` that the warehouse has not finished."""
-    for day in load_days(*map(source.read, RAW_TABLES)):
-        if not warehouse.table(LOAD_LOG).has_applied(day.isoformat()):
-            run_load(source, warehouse, day, with_marts=with_marts)
+    """Run, in date order, the load of every extract in `source` that the warehouse has not finished.
+
+    An extract that turns up after a later one cannot be merged any more. It is reported once the others are loaded.
+    """
+    log = warehouse.table(LOAD_LOG)
+    finished = set(load_days(log.read()))
+    pending = [day for day in load_days(*map(source.read, RAW_TABLES)) if day not in finished]
+    passed_over = [day.isoformat() for day in pending if log.has_applied(day.isoformat())]
+    for day in pending[len(passed_over) :]:
+        run_load(source, warehouse, day, with_marts=with_marts)
+    if passed_over:
+        raise LoadOrderError(f"the extracts of {', '.join(passed_over)} came after later ones and are not loaded")
 
 
 def warehouse_full_run(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:

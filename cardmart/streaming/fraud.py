@@ -1,6 +1,7 @@
 """Watching transactions for fraud while they arrive."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +28,7 @@ from cardmart.schemas import (
     layout,
     pick,
 )
+from cardmart.session import run_together
 from cardmart.storage.scratch import materialize
 from cardmart.storage.warehouse import Warehouse
 from cardmart.streaming.job import ExtractStreamJob, StreamJob
@@ -116,8 +118,6 @@ class DailyFraudStream(ExtractStreamJob):
             counted.append(arrivals.withColumn("is_late", day_is_closed), label)
 
         facts, is_late = counted.read().where(F.col("extract_date") == day), F.col("is_late")
-        if not late.has_applied(label):
-            late.append(facts.where(is_late), label)
         increment = facts.groupBy(*_DAY.names).agg(
             F.count_if(~is_late).alias("transactions"),
             money_total("amount", ~is_late).alias("revenue"),
@@ -125,7 +125,10 @@ class DailyFraudStream(ExtractStreamJob):
             F.count_if(is_late).alias("late_transactions"),
             money_total("amount", is_late).alias("late_amount"),
         )
-        add_to_totals(totals, increment, _DAY.names, label)
+        updates = [partial(add_to_totals, totals, increment, _DAY.names, label)]
+        if not late.has_applied(label):
+            updates.append(partial(late.append, facts.where(is_late), label))
+        run_together(self.spark, *updates)
 
     def result(self) -> DataFrame:
         return self.warehouse.table(DAILY_FRAUD).read()

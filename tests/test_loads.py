@@ -68,12 +68,14 @@ def test_the_stored_facts_and_summary_are_as_stated(loaded, rough_source):
     assert_same_table(loaded.table(DAILY_SUMMARY).read(), expected_table(rough_source, "daily_summary_refresh"))
 
 
-def test_finished_loads_are_skipped_and_older_ones_refused(spark, loaded, rough_source):
+def test_finished_loads_are_skipped_and_older_ones_refused(spark, loaded, rough_source, source_of):
     source = ParquetSource(spark, rough_source)
     before = [table.version() for table in loaded.stored_tables()]
     run_pending_loads(source, loaded.reopened())
     with pytest.raises(LoadOrderError):
         run_load(source, loaded, date(2020, 1, 1))
+    with pytest.raises(LoadOrderError, match=str(JANUARY)):
+        run_pending_loads(ParquetSource(spark, source_of(raw_cards=[card()])), loaded)
     assert [table.version() for table in loaded.stored_tables()] == before
 
 

@@ -1,21 +1,24 @@
 """Properties of the query plans that matter only on large or skewed data."""
 
 from collections import Counter
+from functools import partial
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from cardmart.jobs import JOBS
 from cardmart.operators.increments import not_yet_stored
 from cardmart.operators.joins import lookup
 from cardmart.operators.skew import Skew
-from cardmart.plans.cleansing import TRANSACTIONS
+from cardmart.plans.cleansing import TRANSACTIONS, first_deliveries
 from cardmart.plans.dimensions import CARD, build_dimension
-from cardmart.plans.facts import gold_fact_transactions, keys_valid_on
+from cardmart.plans.facts import gold_fact_transactions, keys_valid_on, load_facts
 from cardmart.plans.silver import cleansed
 from cardmart.reports.fraud import fraud_summary
 from cardmart.schemas import FACT_TRANSACTIONS
 from cardmart.storage.warehouse import Warehouse
-from tests.comparison import assert_same_table, expected_table, rows_of
+from tests.comparison import assert_same_table, expected_table, rows_of, running
 from tests.samples import JANUARY, frame
 
 NO_BROADCAST_AND_TINY_PARTITIONS = {
@@ -25,6 +28,22 @@ NO_BROADCAST_AND_TINY_PARTITIONS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
 }
+SALT_THEIR_JOINS = (
+    "gold_fact_transactions",
+    "fact_late_key_repair",
+    "fraud_rings",
+    "fraud_risk_spread",
+    "customer_identity_groups",
+    "scd2_merge_existing",
+    "scd2_repair_history",
+    "fact_point_in_time",
+    "merchant_performance",
+    "high_risk_transactions",
+    "card_holder_timeline",
+    "audit_unmatched_keys",
+    "bronze_csv_files",
+    "stream_card_sessions",
+)
 
 
 @pytest.fixture
@@ -53,6 +72,13 @@ def test_key_lookups_push_the_day_into_the_scan(warehouse, small_source, plan_of
     assert f"GreaterThan(end_date,{JANUARY})" in plan and "credit_limit" not in plan
 
 
+def test_each_file_of_facts_is_in_date_order(spark, warehouse, small_source):
+    load_facts(warehouse, first_deliveries(cleansed(spark, small_source, TRANSACTIONS)), JANUARY)
+    files = warehouse.table(FACT_TRANSACTIONS).read().inputFiles()
+    days = [pq.read_table(file)["date_key"].to_pylist() for file in files]
+    assert days and all(each == sorted(each) for each in days)
+
+
 def test_a_bucketed_history_is_joined_and_grouped_without_a_shuffle(spark, small_source, configure, plan_of):
     warehouse = Warehouse.temporary(spark, buckets=4)
     wanted = expected_table(small_source, "gold_fact_transactions")
@@ -101,3 +127,11 @@ def test_no_hot_keys_are_looked_for_when_the_table_is_broadcast(spark, plan_of):
     unreadable = rows.where("assert_true(id < 0) IS NULL")
     plan = plan_of(lookup(rows, spark.range(5), ["id"], skew=Skew(unreadable, "id")))
     assert "BroadcastHashJoin" in plan and "_salt" not in plan
+
+
+def test_jobs_return_the_same_when_nothing_can_be_broadcast(spark, configure, rough_source):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    with running({name: partial(JOBS[name], spark, rough_source) for name in SALT_THEIR_JOINS}) as results:
+        for name, result in results.items():
+            wanted = expected_table(rough_source, name)
+            assert_same_table(result.result().select(wanted.column_names), wanted)
