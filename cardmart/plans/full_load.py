@@ -18,7 +18,7 @@ from cardmart.plans.gold import create_gold_tables
 from cardmart.plans.marts import refresh_marts
 from cardmart.plans.silver import load_silver, load_silver_dates
 from cardmart.quality.audit import QUALITY_RESULTS, audit_warehouse
-from cardmart.schemas import BIGINT, DATE, RAW_TABLES, SILVER_DATES, TEXT, TableSpec, layout
+from cardmart.schemas import BIGINT, DATE, LAYER_TABLES, RAW_TABLES, SILVER_DATES, TEXT, TableSpec, layout
 from cardmart.session import run_together
 from cardmart.sources.extracts import ParquetSource, Source, load_days
 from cardmart.storage.table import LoadReport, Table
@@ -87,6 +87,9 @@ def run_pending_loads(source: Source, warehouse: Warehouse, with_marts: bool = T
 
     An extract that turns up after a later one cannot be merged any more. It is reported once the others are loaded.
     """
+    # Opening a table enters it in the catalog, so that it can be queried even if nothing is pending.
+    for spec in LAYER_TABLES:
+        warehouse.table(spec)
     log = warehouse.table(LOAD_LOG)
     finished = set(load_days(log.read()))
     pending = [day for day in load_days(*map(source.read, RAW_TABLES)) if day not in finished]

@@ -71,7 +71,8 @@ def test_the_stored_facts_and_summary_are_as_stated(loaded, rough_source):
 def test_finished_loads_are_skipped_and_older_ones_refused(spark, loaded, rough_source, source_of):
     source = ParquetSource(spark, rough_source)
     before = [table.version() for table in loaded.stored_tables()]
-    run_pending_loads(source, loaded.reopened())
+    run_pending_loads(source, Warehouse(spark, loaded.root, "up_to_date_"))
+    assert not spark.table("up_to_date_gold.dim_customer").isEmpty()
     with pytest.raises(LoadOrderError):
         run_load(source, loaded, date(2020, 1, 1))
     with pytest.raises(LoadOrderError, match=str(JANUARY)):
