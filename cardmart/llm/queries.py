@@ -1,18 +1,23 @@
 """Each corpus operator applied, with production settings, to its table in a folder of Parquet tables."""
 
+import math
 import os
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardmart.llm import bpe, packing, quality_ledger, sharding
+from cardmart.llm import bpe, chat, context_mixing, packing, quality_ledger, sharding, simhash, toxicity
+from cardmart.llm.embedding_dedup import near_duplicate_vectors
+from cardmart.llm.unigram import unigram_scores
 from cardmart.storage.scratch import scratch_folder
 
 VOCABULARY_FILE = "byte_bpe_50k.json"
 SEQUENCE_TOKENS = 1024
 END_TOKEN = 2
 SHARDS = 8
+FOLDS, HELD_OUT_FOLD = 5, 1
+TOXIC_GRADES = 3
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -46,6 +51,43 @@ def quality_rule_ablations(spark: SparkSession, folder: str) -> DataFrame:
     return quality_ledger.ablations(_stored_ledger(spark, folder))
 
 
+def chat_perspectives(spark: SparkSession, folder: str) -> DataFrame:
+    """Render every conversation once per speaker, with that speaker as the assistant, and mask the others' words."""
+    examples = chat.rotate_perspectives(read_table(spark, folder, "conversations"))
+    return chat.with_token_masks(examples, production_vocabulary())
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score all documents by context mixing and by word frequencies, both learned without one fifth of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % FOLDS == HELD_OUT_FOLD
+    documents = read_table(spark, folder, "documents").select(
+        "doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "text"
+    )
+    model = context_mixing.train(documents.where("NOT held_out"))
+    return unigram_scores(context_mixing.score(documents, model), ~F.col("held_out")).select(
+        "doc_id",
+        "held_out",
+        "n_tokens",
+        "n_known",
+        "train_tokens",
+        "base_score",
+        (-math.log10(2) * F.col("bits")).alias("score"),
+        "n_bytes",
+        "bits_per_byte",
+    )
+
+
+def embedding_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Group the embeddings of each label that are linked by a cosine of at least 0.98."""
+    return near_duplicate_vectors(read_table(spark, folder, "embeddings"))
+
+
+def simhash_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Group the documents whose fingerprints are linked by differences of at most two bits."""
+    groups = simhash.near_duplicate_groups(read_table(spark, folder, "documents"))
+    return groups.withColumn("fingerprint", F.format_string("%016x", "fingerprint"))
+
+
 def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Encode and decode every document, and return the number of tokens and digests of the ids and the text."""
     vocabulary = production_vocabulary()
@@ -79,6 +121,18 @@ def packing_manifest(documents: DataFrame) -> DataFrame:
     return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 
+def toxicity_grades(spark: SparkSession, folder: str) -> DataFrame:
+    """Give every document an expected severity, from 0 for harmless to 3, and a verdict."""
+    documents = read_table(spark, folder, "documents").select("doc_id", "text")
+    return toxicity.score(documents, severity_model(spark, folder)).drop("text")
+
+
+def severity_model(spark: SparkSession, folder: str) -> toxicity.SeverityModel:
+    """Learn mild, marked and severe toxicity from the folder's labelled documents."""
+    documents, labels = (read_table(spark, folder, name) for name in ("documents", "labels"))
+    return toxicity.train(documents, labels, "toxic", split_into=TOXIC_GRADES)
+
+
 def _stored_ledger(spark: SparkSession, folder: str) -> DataFrame:
     path = f"{scratch_folder(spark, 'quality').path}/ledger"
     return quality_ledger.write_ledger(read_table(spark, folder, "documents"), path)
