@@ -7,8 +7,7 @@ from pyspark.sql.types import DecimalType
 from cardmart.functions.reuse import built_once
 from cardmart.schemas import DATE, MONEY, SCORE
 
-# Exponents are limited to four digits: even try_cast stalls or throws on a value like 1e-999999999.
-_SCIENTIFIC = r"\A\s*+[+-]?(?:\d++(?:\.\d*+)?|\.\d++)[eE][+-]?0*\d{1,4}\s*+\z"
+_SCIENTIFIC = r"\A\s*+[+-]?(?:\d++(?:\.\d*+)?|\.\d++)[eE][+-]?\d++\s*+\z"
 _ISO_DATE = r"\A\d\d\d\d-\d\d-\d\d\z"
 
 
@@ -51,4 +50,7 @@ def _number(digits: Column, written: Column, kind: DecimalType) -> Column:
     """Cast `digits`, taken from the text `written`. The slow pattern is only tried where the cast is unsafe."""
     is_ascii = F.octet_length(written) == F.length(written)
     is_plain = is_ascii & ~written.contains("e") & ~written.contains("E")
-    return F.when(is_plain | digits.rlike(_SCIENTIFIC), digits.try_cast(kind))
+    # Even try_cast stalls or throws on an exponent like -999999999, so a double first tells the order of magnitude.
+    size = F.abs(digits.try_cast("double"))
+    scientific = F.when(size < 10.0 ** -(kind.scale + 1), F.lit("0")).when(size < 10.0**kind.precision, digits)
+    return F.when(is_plain, digits).when(digits.rlike(_SCIENTIFIC), scientific).try_cast(kind)

@@ -38,8 +38,14 @@ def test_money_allows_commas_signs_exponents_and_outer_white_space(assert_maps):
 
 
 def test_unreadable_or_overflowing_money_is_null(assert_maps):
-    unreadable = [None, "", " ", ",", "N/A", "VDR 5", "1 000", "5d", "NaN", "0x1F", "1e", "١٢", "1e-999999999"]
-    assert_maps(text.money("value"), dict.fromkeys([*unreadable, "9999999999999999.995", "1e400"]))
+    unreadable = [None, "", " ", ",", "N/A", "VDR 5", "1 000", "5d", "NaN", "0x1F", "1e", "١٢"]
+    assert_maps(text.money("value"), dict.fromkeys([*unreadable, "9999999999999999.995", "1e400", "1e999999999"]))
+
+
+def test_any_exponent_is_read_as_long_as_the_value_fits(assert_maps):
+    vanishing = dict.fromkeys(["1e-9999", "1e-10000", "-1e-999999999", "0e50", "0.0E+99999999999", "4.9e-3"], 0)
+    at_the_limits = {"5e-3": Decimal("0.01"), "9.99994e2": Decimal("999.99"), "1e3": None}
+    assert_maps(text.score("value"), vanishing | at_the_limits)
 
 
 def test_score_rounds_to_hundredths_and_refuses_commas(assert_maps):
