@@ -10,6 +10,7 @@ from cardmart.functions.rules import IN_PERSON_CHANNELS
 from cardmart.operators.joins import lookup
 from cardmart.operators.ordering import with_previous_row
 from cardmart.operators.scd2 import as_of
+from cardmart.operators.skew import Skew
 from cardmart.operators.time_windows import trailing_sums
 from cardmart.plans.dimensions import CARD, MERCHANT
 from cardmart.plans.star import Star, open_star
@@ -34,7 +35,9 @@ def rapid_use(facts: DataFrame, minutes: int, min_count: int) -> DataFrame:
         .where(F.col("span_count") >= min_count)
         .withColumn("span_amount", F.col("span_amount").cast(MONEY_TOTAL))
     )
-    return lookup(timed.select("transaction_id", *instant), alerts, instant, "inner")
+    # A terminal whose clock was reset puts all its transactions at one instant.
+    skew = Skew(timed, "transaction_id")
+    return lookup(timed.select("transaction_id", *instant), alerts, instant, "inner", skew=skew)
 
 
 def card_velocity_alerts(spark: SparkSession, location: str, minutes: int = 10, min_count: int = 3) -> DataFrame:

@@ -11,6 +11,7 @@ from cardmart.functions import measures, text
 from cardmart.functions.logic import is_true
 from cardmart.functions.measures import ratio
 from cardmart.operators.joins import lookup
+from cardmart.operators.skew import Skew
 from cardmart.plans.star import open_star
 from cardmart.schemas import MONEY_TOTAL
 from cardmart.storage.scratch import materialize
@@ -54,7 +55,8 @@ def unusually_large(facts: DataFrame) -> DataFrame:
         .where((F.col("history_count") >= OUTLIER_MIN_HISTORY) & is_outlier("largest"))
     )
     mean = ratio("history_sum", "history_count")
-    return lookup(spending, days_with_outliers, day, "inner", is_outlier("amount")).select(
+    skew = Skew(spending, "transaction_id")
+    return lookup(spending, days_with_outliers, day, "inner", is_outlier("amount"), skew=skew).select(
         *spending.columns,
         "history_count",
         mean.alias("history_mean"),

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardmart.functions import rules, text
-from cardmart.models.scorecard import WEIGHTS, Feature, fit_least_squares, fit_log_odds, score_with
+from cardmart.models.scorecard import WEIGHTS, Feature, fit_least_squares, fit_log_odds, with_score
 from cardmart.operators.joins import lookup
 from cardmart.operators.small_tables import small_table
 from cardmart.plans.dimensions import MERCHANT
@@ -57,7 +57,7 @@ def _circumstances(prior_rows: float) -> list[Feature]:
 def _classifier_features() -> list[Feature]:
     score = F.when(rules.is_score_in_range(F.col("fraud_score")), F.col("fraud_score"))
     return [
-        Feature("score", value=score, prior_rows=0.1),
+        Feature("score_above_half", value=score - 0.5, prior_rows=0.1),
         Feature("score_tenth", F.round(score, 1), prior_rows=2),
         Feature("risk_level", F.col("risk_level"), prior_rows=50),
         *_circumstances(prior_rows=50),
@@ -65,13 +65,14 @@ def _classifier_features() -> list[Feature]:
 
 
 def _estimator_features() -> list[Feature]:
-    return [Feature("risk_level", F.col("risk_level"), prior_rows=0.5), *_circumstances(prior_rows=200)]
+    """Each risk level starts from its own mean score. The circumstances move that only on good evidence."""
+    return [Feature("risk_level", F.col("risk_level"), prior_rows=0), *_circumstances(prior_rows=200)]
 
 
-def _store_and_score(warehouse: Warehouse, spec: TableSpec, weights: DataFrame, features: list[Feature]) -> Column:
+def _stored(warehouse: Warehouse, spec: TableSpec, weights: DataFrame) -> DataFrame:
     table = warehouse.table(spec)
-    table.replace(weights.coalesce(1))
-    return score_with(table.read(), features)
+    table.replace(weights)
+    return table.read()
 
 
 def _report_error(warehouse: Warehouse, model: TableSpec, cutoff: date, held_out: DataFrame, error: Column) -> None:
@@ -91,10 +92,11 @@ def classify(star: Star, reviews: DataFrame, warehouse: Warehouse, cutoff: date)
     is_earlier = F.col("transaction_date") < cutoff
     known_then = verdicts(reviews.where(F.col("reviewed_on") < cutoff))
     examples = lookup(facts.where(is_earlier), known_then, ["transaction_id"], "inner")
-    log_odds = _store_and_score(warehouse, CLASSIFIER, fit_log_odds(examples, features, F.col("label")), features)
+    weights = _stored(warehouse, CLASSIFIER, fit_log_odds(examples, features, F.col("label")))
 
-    scored = lookup(facts.where(~is_earlier), verdicts(reviews), ["transaction_id"]).select(
-        "transaction_id", "label", (1 / (1 + F.exp(-log_odds))).alias("probability")
+    newer = with_score(facts.where(~is_earlier), weights, features, "transaction_id")
+    scored = lookup(newer, verdicts(reviews), ["transaction_id"]).select(
+        "transaction_id", "label", (1 / (1 + F.exp(-F.col("score")))).alias("probability")
     )
     _report_error(warehouse, CLASSIFIER, cutoff, scored, F.col("probability") - F.col("label").cast("double"))
     return scored
@@ -123,8 +125,8 @@ def estimate_scores(star: Star, warehouse: Warehouse, cutoff: date) -> DataFrame
     )
     features = _estimator_features()
     weights = fit_least_squares(facts.where("is_training"), features, F.col("given_score"))
-    estimate = F.col("estimate")
-    estimated = facts.withColumn("estimate", _store_and_score(warehouse, SCORE_ESTIMATOR, weights, features)).select(
+    estimate = F.col("score")
+    estimated = with_score(facts, _stored(warehouse, SCORE_ESTIMATOR, weights), features, "transaction_id").select(
         "transaction_id",
         "given_score",
         "is_training",

@@ -1,31 +1,30 @@
-"""Scorecards: linear models stored as a small table of weights that an analyst can read.
+"""Scorecards: additive models stored as a table of weights that an analyst can read.
 
 A feature gives each row a level, such as a channel, and a value, which is 1 for plain categories.
-A row's score is the sum over its features of the value times the level's weight. Spark ML fits the
-weights; scoring is a column expression, so it needs neither a model object nor Python.
+A row's score is the sum over its features of the value times the level's weight. Every level seen in
+training has a weight, however many there are: fitting and scoring are aggregations and joins.
 """
 
-import json
-from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from math import inf, log
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardmart.functions.measures import ratio
-from cardmart.operators.small_tables import collect_configuration, small_table
+from cardmart.operators.joins import lookup
+from cardmart.operators.skew import Skew
+from cardmart.operators.small_tables import small_table
 from cardmart.schemas import DOUBLE, TEXT, layout
-from cardmart.storage.scratch import materialize_counted
+from cardmart.storage.scratch import materialize, materialize_counted
 
 WEIGHTS = layout(feature=TEXT, level=TEXT, weight=DOUBLE)
 
-# Only a feature's commonest levels get a weight of their own; all others score as average.
-MAX_LEVELS = 32
-# Sums over many tasks differ in their last bits from run to run. Stored weights leave those out.
+# Sums over many tasks differ in their last bits from run to run. Weights leave those out.
 WEIGHT_PLACES = 6
+# A full Newton step overshoots for a level whose odds are far from the average.
+_LONGEST_LOG_ODDS_STEP = 2.0
 
 _INTERCEPT = "intercept"
 _ANY = "(any)"
@@ -47,10 +46,6 @@ class Feature:
     value: Column | None = None
     prior_rows: float = 1.0
 
-    @property
-    def scale(self) -> float:
-        return self.prior_rows**-0.5
-
     def level_text(self) -> Column:
         return F.lit(_ANY) if self.level is None else F.coalesce(self.level.cast("string"), F.lit(_MISSING))
 
@@ -58,88 +53,79 @@ class Feature:
         return F.lit(1.0) if self.value is None else F.coalesce(self.value.cast("double"), F.lit(0.0))
 
 
-def fit_least_squares(examples: DataFrame, features: Sequence[Feature], target: Column) -> DataFrame:
+def fit_least_squares(examples: DataFrame, features: Sequence[Feature], target: Column, sweeps: int = 2) -> DataFrame:
     """Weights whose score estimates the number `target`. Without examples there are none."""
-    cells, seen = _cells(examples, features, target)
-    if seen["lowest"] == seen["highest"]:
-        return _weights(cells.sparkSession, [(_INTERCEPT, _ANY, seen["mean"])] if seen["rows"] else [])
-    # This learner divides its penalty by the deviation of the labels.
-    deviation = abs(seen["mean_square"] - seen["mean"] ** 2) ** 0.5
-    learner = LinearRegression(solver="normal", standardization=False, regParam=deviation / seen["examples"])
-    return _fit(cells, features, learner)
+    cells, mean = _cells(examples, features, target)
+    if mean is None:
+        return small_table(cells.sparkSession, [], WEIGHTS)
+    return _backfit(cells, features, mean, lambda score: (score, F.lit(1.0)), sweeps, inf)
 
 
-def fit_log_odds(examples: DataFrame, features: Sequence[Feature], target: Column) -> DataFrame:
+def fit_log_odds(examples: DataFrame, features: Sequence[Feature], target: Column, sweeps: int = 3) -> DataFrame:
     """Weights whose score is the log-odds that `target` is true. Without both outcomes there are none."""
-    cells, seen = _cells(examples, features, target.cast("int"))
-    if seen["mean"] in (None, 0, 1):
-        return _weights(cells.sparkSession, [])
-    learner = GeneralizedLinearRegression(family="binomial", maxIter=15, tol=1e-2, regParam=1 / seen["examples"])
-    return _fit(cells, features, learner)
 
+    def chance_and_slope(score: Column) -> tuple[Column, Column]:
+        chance = 1 / (1 + F.exp(-score))
+        return chance, chance * (1 - chance)
+
+    cells, mean = _cells(examples, features, target.cast("int"))
+    if mean in (None, 0, 1):
+        return small_table(cells.sparkSession, [], WEIGHTS)
+    return _backfit(cells, features, log(mean / (1 - mean)), chance_and_slope, sweeps, _LONGEST_LOG_ODDS_STEP)
 
-def _cells(examples: DataFrame, features: Sequence[Feature], target: Column) -> tuple[DataFrame, dict]:
-    """One row per group of examples that look alike, with their number and mean `label`, and overall figures.
+
+def _cells(examples: DataFrame, features: Sequence[Feature], target: Column) -> tuple[DataFrame, float | None]:
+    """One row per group of examples that look alike, with their number and mean `label`; and the overall mean.
 
     Weighted by their size, these cells teach the same as the examples, and are far fewer.
     """
     levels = (each.level_text().alias(f"{each.name}_level") for each in features)
     values = (each.number().alias(f"{each.name}_value") for each in features)
-    size, label = F.col("examples"), F.col("label")
-    return materialize_counted(
-        examples.groupBy(*levels, *values).agg(
-            F.count("*").alias("examples"), ratio(F.sum(target), F.count("*")).alias("label")
-        ),
-        examples=F.sum(size),
-        lowest=F.min(label),
-        highest=F.max(label),
-        mean=ratio(F.sum(size * label), F.sum(size)),
-        mean_square=ratio(F.sum(size * label * label), F.sum(size)),
+    cells, seen = materialize_counted(
+        examples.groupBy(*levels, *values)
+        .agg(F.count("*").alias("examples"), ratio(F.sum(target), F.count("*")).alias("label"))
+        .withColumn("cell", F.monotonically_increasing_id()),
+        mean=ratio(F.expr("sum(examples * label)"), F.sum("examples")),
     )
+    return cells, seen["mean"]
 
 
-def _fit(
-    cells: DataFrame, features: Sequence[Feature], learner: LinearRegression | GeneralizedLinearRegression
+def _backfit(
+    cells: DataFrame,
+    features: Sequence[Feature],
+    intercept: float,
+    response: Callable[[Column], tuple[Column, Column]],
+    sweeps: int,
+    longest_step: float,
 ) -> DataFrame:
-    # Spark ML has one penalty for all weights. Scaling each input gives it a prior of its own.
-    terms = _terms(cells, features)
-    inputs = (
-        F.when(F.col(f"{feature.name}_level") == level, F.col(f"{feature.name}_value") * feature.scale).otherwise(0.0)
-        for feature, level in terms
-    )
-    vectors = cells.select("label", "examples", array_to_vector(F.array(*inputs)).alias("features"))
-    model = learner.setWeightCol("examples").fit(vectors)
-    fitted = ((feature.name, level, each * feature.scale) for (feature, level), each in zip(terms, model.coefficients))
-    return _weights(cells.sparkSession, [(_INTERCEPT, _ANY, model.intercept), *fitted])
-
-
-def _weights(spark: SparkSession, fitted: Iterable[tuple[str, str, float]]) -> DataFrame:
-    rounded = ((name, level, round(float(weight), WEIGHT_PLACES)) for name, level, weight in fitted)
-    return small_table(spark, (dict(zip(WEIGHTS.names, row)) for row in rounded), WEIGHTS)
-
-
-def _terms(cells: DataFrame, features: Sequence[Feature]) -> list[tuple[Feature, str]]:
-    """The levels that get a weight: at most `MAX_LEVELS` per feature."""
-    levels = F.posexplode(F.array(*(f"{each.name}_level" for each in features))).alias("feature", "level")
-    place = F.row_number().over(Window.partitionBy("feature").orderBy(F.desc("examples"), "level"))
-    commonest = (
-        cells.select(levels, "examples")
-        .groupBy("feature", "level")
-        .agg(F.sum("examples").alias("examples"))
-        .withColumn("place", place)
-        .where(F.col("place") <= MAX_LEVELS)
-        .select("feature", "level")
-    )
-    return [(features[number], level) for number, level in sorted(commonest.collect())]
-
+    """Take the features in turn, moving all weights of one by a Newton step on what the others leave unexplained.
 
-def score_with(weights: DataFrame, features: Sequence[Feature]) -> Column:
-    """The score under stored `weights`; null if there are none."""
-    by_feature: dict[str, dict[str, float]] = defaultdict(dict)
-    for feature, level, weight in collect_configuration(weights):
-        by_feature[feature][level] = weight
-    score = F.lit(by_feature[_INTERCEPT].get(_ANY)).cast("double")
+    `response` turns a score into the expected label and its slope. Each cell carries its levels' weights.
+    """
+    intercept = round(intercept, WEIGHT_PLACES)
+    expected, slope = response(intercept + sum(F.expr(f"{each.name}_weight * {each.name}_value") for each in features))
+    cells = cells.withColumns({f"{each.name}_weight": F.lit(0.0) for each in features})
+    for feature in [*features] * sweeps:
+        level, weight, value = f"{feature.name}_level", f"{feature.name}_weight", F.col(f"{feature.name}_value")
+        pull = F.sum(F.col("examples") * value * (F.col("label") - expected)) - feature.prior_rows * F.max(weight)
+        stiffness = F.sum(F.col("examples") * value * value * slope) + feature.prior_rows
+        step = F.greatest(F.least(pull / stiffness, F.lit(longest_step)), F.lit(-longest_step))
+        moved = cells.groupBy(level).agg(F.round(F.max(weight) + step, WEIGHT_PLACES).alias(weight))
+        cells = materialize(lookup(cells.drop(weight), moved, [level], skew=Skew(cells, "cell")))
+
+    fitted = (f"'{each.name}', {each.name}_level, {each.name}_weight" for each in features)
+    rows = f"stack({len(features) + 1}, '{_INTERCEPT}', '{_ANY}', double({intercept}), {', '.join(fitted)})"
+    return cells.selectExpr(f"{rows} AS (feature, level, weight)").distinct()
+
+
+def with_score(rows: DataFrame, weights: DataFrame, features: Sequence[Feature], row_id: str) -> DataFrame:
+    """Add the `score` under stored `weights`; null if there are none. A level without a weight adds nothing."""
+    described = rows.withColumns({f"_{each.name}_level": each.level_text() for each in features})
+    scored, skew = described, Skew(described, row_id)
+    score = weights.where(F.col("feature") == _INTERCEPT).select("weight").scalar()
     for feature in features:
-        levels = F.from_json(F.lit(json.dumps(by_feature[feature.name])), "map<string, double>")
-        score += F.coalesce(F.try_element_at(levels, feature.level_text()), F.lit(0.0)) * feature.number()
-    return score
+        level, weight = f"_{feature.name}_level", f"_{feature.name}_weight"
+        own = weights.where(F.col("feature") == feature.name).selectExpr(f"level AS {level}", f"weight AS {weight}")
+        scored = lookup(scored, own, [level], skew=skew)
+        score += F.coalesce(weight, F.lit(0.0)) * feature.number()
+    return scored.select(*rows.columns, score.alias("score"))

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from cardmart.functions.dates import is_weekend
 from cardmart.functions.measures import ratio
 from cardmart.functions.rules import REMOTE_CHANNELS
-from cardmart.operators.small_tables import collect_configuration, small_table
+from cardmart.operators.skew import shuffle_partitions
+from cardmart.operators.small_tables import small_table
 from cardmart.plans.star import open_star
 from cardmart.schemas import DOUBLE, INT, TEXT, TableSpec, layout
 from cardmart.storage.scratch import materialize
@@ -22,8 +23,6 @@ CLUSTER_MODEL = TableSpec(
 )
 
 _SEED = 7
-_MIN_TASKS = 8
-_CUSTOMERS_PER_TASK = 500_000
 
 
 def customer_habits(facts: DataFrame) -> DataFrame:
@@ -46,11 +45,11 @@ def _standardised(habit: str, mean: float, deviation: float) -> Column:
     return (F.col(habit) - mean) / deviation if deviation else F.lit(0.0)
 
 
-def fit_clusters(habits: DataFrame, clusters: int) -> DataFrame:
+def fit_clusters(habits: DataFrame, clusters: int, tasks: int | None = None) -> DataFrame:
     """Rows of `CLUSTER_MODEL` for up to `clusters` groups of the standardised habits.
 
-    K-means draws its starting points per partition, so customers are first dealt out by id. The
-    model then depends on neither the layout of the input nor the size of the cluster.
+    K-means draws its starting points per partition, so customers are first dealt out by id to `tasks`,
+    by default one per shuffle partition. The model then depends on that number, not on the input's layout.
     """
     spark = habits.sparkSession
     moments = (
@@ -61,7 +60,7 @@ def fit_clusters(habits: DataFrame, clusters: int) -> DataFrame:
         return small_table(spark, [], CLUSTER_MODEL.schema)
     scaling = [(name, _stable(mean), _stable(deviation)) for name, (mean, deviation) in zip(HABITS, measured)]
     points = (
-        habits.repartition(max(_MIN_TASKS, customers // _CUSTOMERS_PER_TASK), "customer_id")
+        habits.repartition(tasks or shuffle_partitions(habits), "customer_id")
         .sortWithinPartitions("customer_id")
         .select(array_to_vector(F.array(*(_standardised(*each) for each in scaling))).alias("features"))
     )
@@ -78,7 +77,8 @@ def fit_clusters(habits: DataFrame, clusters: int) -> DataFrame:
 def nearest_cluster(model: DataFrame) -> Column:
     """The cluster of a stored model whose centre is nearest to a customer's habits."""
     distances: dict[int, Column] = {}
-    for row in sorted(collect_configuration(model)):
+    # The model has one row per cluster and habit.
+    for row in sorted(model.collect()):
         gap = _standardised(row.habit, row.mean, row.deviation) - row.centre
         distances[row.cluster] = distances.get(row.cluster, 0) + gap * gap
     if not distances:
@@ -88,10 +88,10 @@ def nearest_cluster(model: DataFrame) -> Column:
 
 
 def customer_clusters(
-    spark: SparkSession, location: str, warehouse: Warehouse | None = None, clusters: int = 5
+    spark: SparkSession, location: str, warehouse: Warehouse | None = None, clusters: int = 5, tasks: int | None = None
 ) -> DataFrame:
     """Sort customers into five behavioural segments, numbered from the least to the most active."""
     table = (warehouse or Warehouse.temporary(spark)).table(CLUSTER_MODEL)
     habits = materialize(customer_habits(open_star(spark, location).facts()))
-    table.replace(fit_clusters(habits, clusters).coalesce(1))
+    table.replace(fit_clusters(habits, clusters, tasks).coalesce(1))
     return habits.withColumn("cluster", nearest_cluster(table.read()))

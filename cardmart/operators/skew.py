@@ -4,6 +4,7 @@ Adaptive execution splits a hot key only once it fills hundreds of megabytes, an
 partitions it sees only average sizes. Salting the few keys that matter depends on neither.
 """
 
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -11,10 +12,9 @@ from pyspark.sql import functions as F
 
 SALT = "_salt"
 
-# Any key beyond the commonest hundred holds under one percent of the rows.
-HOT_KEYS = 100
 _SAMPLED_SHARE = 0.01
-_MIN_SALTS = 64
+# A hot key is cut into parts of which at least this many fit into an average partition.
+_PARTS_PER_PARTITION = 16
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
@@ -37,7 +37,7 @@ class Skew:
     def __init__(self, source: DataFrame, spread_by: str):
         self.spread_by = spread_by
         self._source = source
-        self._found: dict[tuple[str, ...], list[int]] = {}
+        self._found: dict[tuple[str, ...], dict[int, list[int]]] = {}
 
     def needs_salt(self, table: DataFrame, on: Sequence[str]) -> bool:
         """Whether a join with `table` has to shuffle a hot key."""
@@ -45,17 +45,24 @@ class Skew:
 
     def salted(self, rows: DataFrame, table: DataFrame, on: Sequence[str]) -> tuple[DataFrame, DataFrame]:
         """Both sides with a `SALT` to join on too. Only the table's rows for hot keys are repeated per salt."""
-        salts = max(shuffle_partitions(rows), _MIN_SALTS)
-        is_hot = F.xxhash64(*on).isin(self._hot_hashes(tuple(on)))
-        salt = F.when(is_hot, F.pmod(F.hash(self.spread_by), F.lit(salts))).otherwise(0)
-        all_salts = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
-        return rows.withColumn(SALT, salt), table.withColumn(SALT, F.explode(all_salts))
-
-    def _hot_hashes(self, on: tuple[str, ...]) -> list[int]:
-        """The hashes of the commonest keys, as far as each would fill half a partition by itself."""
+        key = f"xxhash64({', '.join(f'`{name}`' for name in on)})"
+        tiers = self._hot_hashes(tuple(on)).items()
+        cases = (f"WHEN {key} IN ({', '.join(map(str, hashes))}) THEN {count}" for count, hashes in tiers)
+        salts = F.expr(f"CASE {' '.join(cases)} ELSE 1 END")
+        all_salts = F.explode(F.sequence(F.lit(0), salts - 1))
+        return rows.withColumn(SALT, F.pmod(F.hash(self.spread_by), salts)), table.withColumn(SALT, all_salts)
+
+    def _hot_hashes(self, on: tuple[str, ...]) -> dict[int, list[int]]:
+        """The hashes of all keys that would fill half a partition each, by the number of salts that they get.
+
+        There can be at most twice as many such keys as partitions.
+        """
         if on not in self._found:
             sample = self._source.select(F.xxhash64(*on).alias("key")).sample(_SAMPLED_SHARE, seed=0)
-            counts = dict(sample.rollup("key").count().orderBy(F.desc("count")).limit(HOT_KEYS + 1).collect())
-            half_a_partition = counts.pop(None, 0) / shuffle_partitions(sample) / 2
-            self._found[on] = [key for key, count in counts.items() if count >= half_a_partition]
+            counts = sample.groupBy("key").count()
+            partitions_filled = F.col("count") * shuffle_partitions(sample) / counts.agg(F.sum("count")).scalar()
+            tiers = defaultdict(list)
+            for key, filled in counts.select("key", partitions_filled.alias("filled")).where("filled >= 0.5").collect():
+                tiers[1 << int(filled * _PARTS_PER_PARTITION).bit_length()].append(key)
+            self._found[on] = tiers
         return self._found[on]

@@ -152,7 +152,7 @@ def fraud_beyond_rating(star: Star) -> DataFrame:
     levels = merchants.groupBy("risk_level").agg(ratio(total("fraud_count"), total("transactions")).alias("level_rate"))
     found, expected = F.col("fraud_count"), F.col("transactions") * F.col("level_rate")
     return (
-        lookup(merchants, levels, ["risk_level"])
+        lookup(merchants, levels, ["risk_level"], skew=Skew(merchants, "merchant_id"))
         .select("*", measures.fraud_rate())
         .withColumn("evidence", found * F.log(ratio(found, expected)) - found + expected)
         .where((found > expected) & (F.col("evidence") >= MISRATING_EVIDENCE))

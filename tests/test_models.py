@@ -1,6 +1,6 @@
 """Models are judged on held-out facts against simple baselines, and must not learn from the future."""
 
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 from functools import partial
 
 import numpy as np
@@ -91,6 +91,21 @@ def test_the_score_estimate_keeps_up_with_the_mean_per_risk_level(results, facts
     assert squared_error(held_out.estimated_score, held_out.score) <= 1.02 * squared_error(baseline, held_out.score)
 
 
+def test_each_of_sixty_risk_levels_gets_its_own_estimate(spark, source_of):
+    levels = np.arange(6000) % 60
+    scores = np.round(0.1 + levels / 75 + np.random.default_rng(1).normal(0, 0.02, 6000), 2)
+    days, today = ["2024-06-01"] * 3000 + ["2025-06-01"] * 3000, date(2025, 12, 31)
+    payments = (
+        transaction(f"T{number:04}", today, merchant_id=f"M{level}", fraud_score=f"{score}", transaction_date=day)
+        for number, (level, score, day) in enumerate(zip(levels, scores, days))
+    )
+    merchants = [merchant(f"M{level}", risk_level=f"L{level}") for level in range(60)]
+    found = fraud_score_estimate(spark, source_of(raw_transactions=payments, raw_merchants=merchants))
+    estimates = np.array([estimate for _, estimate in rows_of(found, "transaction_id", "estimated_score")])
+    baseline = scores[:3000].reshape(-1, 60).mean(axis=0)[levels[3000:]]
+    assert squared_error(estimates[3000:], scores[3000:]) <= 1.02 * squared_error(baseline, scores[3000:])
+
+
 def test_habits_equal_a_plain_count_of_each_customers_facts(results, facts):
     grouped = facts.assign(
         amount=facts.amount.astype(float),
