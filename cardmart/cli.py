@@ -19,6 +19,8 @@ from cardmart.plans.cleansing import ENTITIES
 from cardmart.plans.dimensions import DIMENSIONS, latest_extract
 from cardmart.plans.full_load import LOAD_LOG, run_load, run_pending_loads
 from cardmart.plans.ingest import ingest
+from cardmart.plans.marts import refresh_marts
+from cardmart.plans.restatement import restate_gold
 from cardmart.plans.silver import load_partner_silver
 from cardmart.plans.views import publish_pascal_case_views
 from cardmart.quality.audit import audit_warehouse
@@ -45,6 +47,12 @@ STREAMS = {
     "quality": QualityStream,
 }
 CHECKS_FAILED = 3
+_JOB_FOLDERS = {
+    "reviews_dir": "the folder with fraud_reviews.parquet, if it is not the location",
+    "rates_dir": "the folder with exchange_rates.parquet, if it is not the location",
+    "inherited_dir": "the folder with legacy_customer_history.parquet, if it is not the location",
+    "export_dir": "where star_flat_export publishes",
+}
 
 
 class UsageError(WarehouseError):
@@ -95,6 +103,16 @@ def load(spark: SparkSession, options: Namespace) -> None:
         run_pending_loads(source, warehouse)
 
 
+def restate(spark: SparkSession, options: Namespace) -> None:
+    """Take an extract that came after later ones into gold, and list the rows that this changes."""
+    if not options.date:
+        raise UsageError("restate needs the --date of the late extract")
+    warehouse = Warehouse.existing(spark, options.warehouse, options.schema_prefix)
+    changes = restate_gold(_source(spark, options), warehouse, options.date)
+    refresh_marts(warehouse, options.date)
+    _present(changes, options)
+
+
 def partner_files(spark: SparkSession, options: Namespace) -> None:
     """Load a folder of gateway CSV files into bronze and silver, quarantining those with a wrong header."""
     warehouse = _warehouse(spark, options)
@@ -105,7 +123,7 @@ def partner_files(spark: SparkSession, options: Namespace) -> None:
 def run(spark: SparkSession, options: Namespace) -> None:
     """Run one job and show or write its result."""
     job = JOBS[options.job]
-    settings = {name: value for name in ("warehouse", "reviews_dir", "export_dir") if (value := getattr(options, name))}
+    settings = {name: value for name in ("warehouse", *_JOB_FOLDERS) if (value := getattr(options, name))}
     if refused := settings.keys() - inspect.signature(job).parameters.keys():
         raise UsageError(f"{options.job} takes no --{min(refused).replace('_', '-')}")
     if options.warehouse:
@@ -155,7 +173,7 @@ def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="cardmart", description=__doc__)
     parser.add_argument("--master", help="the Spark master, if spark-submit does not set it")
     parser.add_argument("--schema-prefix", default="", help="put before bronze, silver and gold in the catalog")
-    parser.add_argument("--buckets", type=int, default=0, help="bucket the fact tables of a new warehouse by id")
+    parser.add_argument("--buckets", type=int, default=0, help="buckets of a new warehouse's index of fact ids")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def command(action: Callable, shows_rows: bool = False) -> ArgumentParser:
@@ -181,6 +199,8 @@ def _parser() -> ArgumentParser:
 
     with_source(command(load), "load this extract instead of all pending ones").add_argument("warehouse")
 
+    with_source(command(restate, shows_rows=True), "the day of the late extract").add_argument("warehouse")
+
     added = command(partner_files)
     added.add_argument("folder")
     added.add_argument("warehouse")
@@ -190,12 +210,12 @@ def _parser() -> ArgumentParser:
     added.add_argument("job", choices=JOBS, metavar="job")
     added.add_argument("location", help="a folder of extracts or, for reports, detection and models, a warehouse")
     added.add_argument("--warehouse", help="keep the tables that the job stores here, not in scratch space")
-    added.add_argument("--reviews-dir", help="the folder with fraud_reviews.parquet, if it is not the location")
-    added.add_argument("--export-dir", help="where star_flat_export publishes")
+    for name, meaning in _JOB_FOLDERS.items():
+        added.add_argument(f"--{name.replace('_', '-')}", help=meaning)
 
     added = command(audit, shows_rows=True)
     added.add_argument("warehouse")
-    added.add_argument("--thorough", action="store_true", help="also check surrogate keys and all end dates")
+    added.add_argument("--thorough", action="store_true", help="also check all keys and all end dates")
     added.add_argument("--strict", action="store_true", help=f"exit with status {CHECKS_FAILED} if a check fails")
 
     added = command(sql, shows_rows=True)

@@ -1,12 +1,12 @@
 """Every job that can be run by name. Each takes a Spark session and a folder, and returns a DataFrame."""
 
 from cardmart.detection import cards as card_signals
-from cardmart.detection import networks, spending
+from cardmart.detection import networks, repeats, spending
 from cardmart.models import anomalies, segments
 from cardmart.models import fraud as fraud_models
 from cardmart.plans import bronze, dimensions, fact_variants, facts, full_load, gold, history, ingest, marts, silver
 from cardmart.quality import audit, configured_rules, drift, monitoring, profile, reconciliation
-from cardmart.reports import cards, customers, estimates, executive, fraud, governance, merchants
+from cardmart.reports import cards, currencies, customers, estimates, executive, fraud, governance, hindsight, merchants
 from cardmart.streaming import fraud as fraud_streams
 from cardmart.streaming import loads as load_streams
 from cardmart.streaming import quality as quality_streams
@@ -19,6 +19,7 @@ JOB_GROUPS = {
         bronze.bronze_merchants,
         bronze.bronze_transactions,
         bronze.bronze_csv_files,
+        ingest.bronze_configured_load,
     ),
     "Silver": (
         silver.silver_customers,
@@ -77,6 +78,8 @@ JOB_GROUPS = {
         executive.executive_kpis,
         executive.revenue_trend,
         executive.fraud_rate_trend,
+        currencies.revenue_in_home_currency,
+        hindsight.star_then_and_now,
         customers.customer_segments,
         customers.top_customers,
         customers.customer_value_scores,
@@ -114,6 +117,7 @@ JOB_GROUPS = {
         spending.amount_outliers,
         spending.common_purchase_points,
         spending.refund_matching,
+        repeats.duplicate_charges,
         networks.fraud_rings,
         networks.customer_identity_groups,
         networks.fraud_risk_spread,

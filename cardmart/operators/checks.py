@@ -1,21 +1,19 @@
 """Declared data checks, measured in one pass over each table."""
 
-import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardmart.functions.reuse import built_once
 from cardmart.operators.joins import union_all
 from cardmart.operators.small_tables import small_table
-from cardmart.schemas import FLAG, INT, TEXT, layout
+from cardmart.schemas import INT, TEXT, layout
 
 CHECK_IDENTITY = ("section", "table_name", "check_name")
 
 # Where a check's measure is found: in which pass over a table, and in which of that pass's slots.
-_DIRECTORY = layout(pass_no=INT, slot=INT, is_change_log=FLAG, **dict.fromkeys(CHECK_IDENTITY, TEXT))
+_DIRECTORY = layout(pass_no=INT, slot=INT, **dict.fromkeys(CHECK_IDENTITY, TEXT))
 
 
 @dataclass(frozen=True)
@@ -23,7 +21,8 @@ class Check:
     """Counts the rows of a table for which the SQL `condition` is true.
 
     With a `key`, those rows are first counted per value of that column, and `penalty` turns
-    the value and its count into what it adds to the measure.
+    the value and its count into what it adds to the measure. With `missing_from`, only
+    rows whose key that other table lacks are looked at.
     """
 
     section: str
@@ -32,10 +31,7 @@ class Check:
     condition: str = "true"
     key: str | None = None
     penalty: Callable[[Column, Column], Column] | None = None
-
-    def mentioned_names(self) -> list[str]:
-        """All words of the condition and the key, among them the columns that the check reads."""
-        return re.findall(r"\w+", f"{self.condition} {self.key or ''}")
+    missing_from: str | None = None
 
 
 def surplus_rows(key: Column, rows: Column) -> Column:
@@ -53,47 +49,27 @@ def verdict(violations: Column) -> Column:
     return F.when(violations == 0, "PASS").when(violations != 0, "FAIL")
 
 
-@dataclass(frozen=True)
-class TableStates:
-    """What a table held after each load, as rows with the load's `extract_date`.
-
-    Either the rows are the table's whole content after that load, or, if `is_change_log`, they are
-    what the load changed, with a `sign` of 1 for a row added and -1 for a row taken away. A change
-    log lets a growing table be audited for every past load while reading each row only once.
-    """
-
-    rows: DataFrame
-    is_change_log: bool = False
-
-
-def measure_checks(checks: Sequence[Check], states_of: Callable[[str], TableStates], loads: DataFrame) -> DataFrame:
-    """The value `measured` for every check and every `extract_date` in `loads`; 0 without rows.
+def measure_checks(spark: SparkSession, checks: Sequence[Check], rows_of: Callable[[str], DataFrame]) -> DataFrame:
+    """The value `measured` for every check on the tables that `rows_of` gives by name; 0 without rows.
 
     Checks of one table share a scan, only checks with a key need a shuffle of their own, and one
     aggregation sums up all tables.
     """
     passes = _passes(checks)
     slots = [_slot(number) for number in range(max(map(len, passes)))]
-    parts = [loads.selectExpr("extract_date", f"explode(sequence(0, {len(passes) - 1})) AS pass_no")]
+    parts = [spark.range(len(passes), numPartitions=1).selectExpr("int(id) AS pass_no")]
     directory = []
     for pass_no, together in enumerate(passes):
-        states = states_of(together[0].table_name)
-        parts.append(_contributions(states, together).withColumn("pass_no", F.lit(pass_no)))
-        directory += [
-            {**vars(check), "pass_no": pass_no, "slot": slot, "is_change_log": states.is_change_log}
-            for slot, check in enumerate(together)
-        ]
-
-    of_load = F.coalesce(F.col("sums")[F.col("slot")], F.lit(0))
-    so_far = F.sum(of_load).over(Window.partitionBy(*CHECK_IDENTITY).orderBy("extract_date"))
-    measured = F.when(F.col("is_change_log"), so_far).otherwise(of_load)
+        parts.append(_contributions(together, rows_of).withColumn("pass_no", F.lit(pass_no)))
+        directory += [{**vars(check), "pass_no": pass_no, "slot": slot} for slot, check in enumerate(together)]
+
     # The directory has one row per declared check, so it is always small enough to broadcast.
     return (
         union_all(parts)
-        .groupBy("pass_no", "extract_date")
+        .groupBy("pass_no")
         .agg(F.array(*map(F.sum, slots)).alias("sums"))
-        .join(F.broadcast(small_table(loads.sparkSession, directory, _DIRECTORY)), "pass_no")
-        .select("extract_date", *CHECK_IDENTITY, measured.alias("measured"))
+        .join(F.broadcast(small_table(spark, directory, _DIRECTORY)), "pass_no")
+        .selectExpr(*CHECK_IDENTITY, "coalesce(sums[slot], 0) AS measured")
     )
 
 
@@ -102,35 +78,25 @@ def _slot(number: int) -> str:
 
 
 def _passes(checks: Sequence[Check]) -> list[list[Check]]:
-    """Group checks by table and key. Row checks ride along with a keyed check of their table."""
-    table_keys = {check.table_name: check.key for check in checks if check.key}
-    passes: dict[tuple[str, str | None], list[Check]] = {}
+    """Group checks by table and key. Row checks ride along with a keyed check that sees all rows of their table."""
+    table_keys = {check.table_name: check.key for check in checks if check.key and not check.missing_from}
+    passes: dict[tuple, list[Check]] = {}
     for check in checks:
-        passes.setdefault((check.table_name, check.key or table_keys.get(check.table_name)), []).append(check)
+        key = check.key or table_keys.get(check.table_name)
+        passes.setdefault((check.table_name, key, check.missing_from), []).append(check)
     return list(passes.values())
 
 
-def _contributions(states: TableStates, checks: Sequence[Check]) -> DataFrame:
-    """What each row, or each key if a check has one, adds to the measures of its load."""
+def _contributions(checks: Sequence[Check], rows_of: Callable[[str], DataFrame]) -> DataFrame:
+    """What each row, or each key if a check has one, adds to the measures."""
+    rows = rows_of(checks[0].table_name)
     slots = {_slot(number): check for number, check in enumerate(checks)}
-    weight = "sign" if states.is_change_log else "1"
-    counted = {slot: f"if({check.condition}, bigint({weight}), 0)" for slot, check in slots.items()}
+    counted = {slot: f"if({check.condition}, 1L, 0L)" for slot, check in slots.items()}
     key = next((check.key for check in checks if check.key), None)
     if key is None:
-        return states.rows.selectExpr("extract_date", *(f"{count} AS {slot}" for slot, count in counted.items()))
-    return (
-        states.rows.groupBy("extract_date", key)
-        .agg(*(F.expr(f"sum({count}) AS {slot}") for slot, count in counted.items()))
-        .withColumns({slot: _penalty(check, slot, states.is_change_log) for slot, check in slots.items() if check.key})
-        .drop(key)
-    )
-
-
-@built_once
-def _penalty(check: Check, count: str, is_change_log: bool) -> Column:
-    """A key's penalty in one load or, from a change log, how far the load moved it."""
-    key = F.col(check.key)
-    if not is_change_log:
-        return check.penalty(key, F.col(count))
-    after = F.sum(count).over(Window.partitionBy(key).orderBy("extract_date"))
-    return check.penalty(key, after) - check.penalty(key, after - F.col(count))
+        return rows.selectExpr(*(f"{count} AS {slot}" for slot, count in counted.items()))
+    per_key = rows.groupBy(key).agg(*(F.expr(f"sum({count}) AS {slot}") for slot, count in counted.items()))
+    if checks[0].missing_from:
+        per_key = per_key.join(rows_of(checks[0].missing_from).select(key).distinct(), key, "left_anti")
+    penalties = {slot: check.penalty(F.col(key), F.col(slot)) for slot, check in slots.items() if check.penalty}
+    return per_key.withColumns(penalties).drop(key)

@@ -1,36 +1,49 @@
 """Adding to stored tables so that a repeated or retried increment counts once."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardmart.storage.table import Label, Table
+from cardmart.errors import LoadOrderError
+from cardmart.storage.table import Table
 
-# Beyond this many rows a table's keys are too many to be worth a broadcast.
-LARGE_TABLE_ROWS = 500_000
 
+def applied_extracts(table: Table) -> list[date]:
+    """The dates of the extracts that a table has taken in, oldest first."""
+    return [date.fromisoformat(label) for label in table.version().extracts]
 
-def not_yet_stored(
-    table: Table, rows: DataFrame, keys: Sequence[str], large_above: int = LARGE_TABLE_ROWS
-) -> DataFrame:
+
+def pending_in_order(offered: Iterable[date], applied: Sequence[date], target: str) -> Iterator[date]:
+    """The offered days that are not applied yet, for a `target` whose content depends on their order.
+
+    A day before the latest applied one cannot simply be added. Once the others are done, it raises `LoadOrderError`.
+    """
+    pending = sorted(set(offered) - set(applied))
+    latest = max(applied, default=date.min)
+    yield from (day for day in pending if day >= latest)
+    if late := ", ".join(day.isoformat() for day in pending if day < latest):
+        raise LoadOrderError(f"the extracts of {late} came after that of {latest} and are not in {target}")
+
+
+def not_yet_stored(table: Table, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key the table lacks. Neither side may repeat a key. Only the table's keys are read.
 
-    An anti join can only broadcast the stored side, so against a large table it would shuffle the
-    whole history for every increment. The history is then first narrowed to the keys on offer, which
-    leaves it in place if Spark measures the increment as small, or if the table is bucketed by the key.
+    An anti join can only broadcast the stored side, so it would shuffle the whole history for every
+    increment. The history is therefore first narrowed to the keys on offer, which leaves it in place if
+    the table is bucketed by the key, or if Spark measures the increment as small. That reads the keys
+    of `rows` a second time, so they should come from files.
     """
-    stored = table.read().select(*keys)
-    if table.version().rows > large_above:
-        stored = stored.join(rows.select(*keys), list(keys), "left_semi")
-    return rows.join(stored, list(keys), "left_anti")
+    on_offer = table.read().select(*keys).join(rows.select(*keys), list(keys), "left_semi")
+    return rows.join(on_offer, list(keys), "left_anti")
 
 
 def add_to_totals(
     totals: Table,
     increment: DataFrame,
     keys: Sequence[str],
-    label: Label,
+    label: str | int,
     combine: Mapping[str, Callable[[str], Column]] | None = None,
 ) -> None:
     """Merge an aggregated increment into stored totals, unless `label` has been merged before.

@@ -11,15 +11,19 @@ from cardmart.operators.small_tables import small_table
 from cardmart.schemas import BIGINT, DATE, layout
 from cardmart.storage.scratch import materialize
 
-# Enough stripes that even a load of a trillion rows leaves about a million in each.
-STRIPES = 2**20
+# Enough stripes that even a load of a trillion rows leaves at most a few million in each.
+STRIPES = 2**22
+_STRIPES_PER_PERIOD = 2**14
 
 
-def _striped_number(identity: Sequence[str], *apart_by: str) -> Column:
-    names = ", ".join(identity)
-    stripe = f"pmod(xxhash64({names}), {STRIPES})"
-    place = f"bigint(row_number() OVER (PARTITION BY {', '.join([stripe, *apart_by])} ORDER BY {names}))"
-    return F.expr(f"1 + ({place} - 1) * {STRIPES} + {stripe}")
+def stripe_of(identity: Sequence[str]) -> Column:
+    return F.expr(f"pmod(xxhash64({', '.join(identity)}), {STRIPES})")
+
+
+def striped_number(identity: Sequence[str], *apart_by: str) -> Column:
+    """A positive number, unique among the rows alike in `apart_by`, for rows that have a `_stripe`."""
+    place = f"row_number() OVER (PARTITION BY {', '.join(['_stripe', *apart_by])} ORDER BY {', '.join(identity)})"
+    return F.expr(f"1 + (bigint({place}) - 1) * {STRIPES} + _stripe")
 
 
 def with_striped_keys(rows: DataFrame, key: str, identity: Sequence[str], above: int) -> DataFrame:
@@ -28,12 +32,24 @@ def with_striped_keys(rows: DataFrame, key: str, identity: Sequence[str], above:
     Rows are hashed into stripes, each stripe numbers its own rows, and the stripes are interleaved.
     No stripe needs to know another's size, at the price of gaps between the keys.
     """
-    return rows.withColumn(key, _striped_number(identity) + above)
+    striped = rows.withColumn("_stripe", stripe_of(identity))
+    return striped.withColumn(key, striped_number(identity) + above).drop("_stripe")
+
+
+def with_keys_by_period(rows: DataFrame, key: str, identity: Sequence[str], period: Column, above: int) -> DataFrame:
+    """Like `with_striped_keys`, but the same shuffle also leaves each task with rows of few, adjacent periods.
+
+    `period` counts, say, months. Each has a range of stripes of its own, so a busy one still fills many tasks.
+    """
+    stripe = F.pmod(period * _STRIPES_PER_PERIOD + stripe_of(identity) % _STRIPES_PER_PERIOD, F.lit(STRIPES))
+    clustered = rows.withColumn("_stripe", stripe).repartitionByRange("_stripe")
+    return clustered.withColumn(key, striped_number(identity) + above).drop("_stripe")
 
 
 def with_keys_of_all_loads(rows: DataFrame, key: str, identity: Sequence[str], day: str) -> DataFrame:
     """Add the keys that `with_striped_keys` would hand out if the rows came one `day` after another."""
-    numbered = materialize(rows.withColumn(key, _striped_number(identity, day)))
+    striped = rows.withColumn("_stripe", stripe_of(identity))
+    numbered = materialize(striped.withColumn(key, striped_number(identity, day)).drop("_stripe"))
     # There is one row per day, so these are few enough to collect and to broadcast.
     highest = dict(sorted(numbered.groupBy(day).agg(F.max(key)).collect()))
     loads = ({day: each, "_above": above} for each, above in zip(highest, accumulate(highest.values(), initial=0)))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cardmart.functions.logic import any_of, contradicts, differs
 from cardmart.functions.reuse import built_once
 from cardmart.operators.joins import lookup, union_all, without_keys
-from cardmart.operators.keys import with_striped_keys
+from cardmart.operators.keys import stripe_of, striped_number, with_striped_keys
 from cardmart.operators.skew import Skew
 
 
@@ -45,27 +45,62 @@ class HistoryPolicy:
 def merge_extract(current: DataFrame, extract: DataFrame, policy: HistoryPolicy, day: date, max_key: int) -> DataFrame:
     """Apply one extract to the current versions: return them, kept or closed, with the new ones.
 
-    `extract` has one row per id, typed like `current`. Each current row is judged on its own,
-    so an id with several current rows or none is handled too. Closed history is not needed.
-    The columns `last_seen` and `end_reason` are maintained if `current` has them.
+    `extract` has one row per id, typed like `current`. Closed history is not needed. The columns
+    `last_seen` and `end_reason` are maintained if `current` has them.
+
+    Both sides are read once and share one shuffle, by the stripes in which new keys are numbered.
+    Sorted there, a version and the extract's row for its id are neighbours.
     """
+    if policy.repeated_ids:
+        return _merge_into_damaged(current, extract, policy, day, max_key)
+    on = [policy.natural_id]
+    return (
+        union_all([current.withColumn("_is_offered", F.lit(False)), extract.withColumn("_is_offered", F.lit(True))])
+        .withColumns({"_stripe": stripe_of(on), "_today": F.lit(day)})
+        .withColumn("_other", _counterpart(policy))
+        .where(F.expr("NOT _is_offered OR _other IS NULL") | _is_changed(policy))
+        .withColumn(policy.key, F.coalesce(policy.key, striped_number(on, "_is_offered") + max_key))
+        .select(*_opened_or_merged(policy, tuple(current.columns)))
+    )
+
+
+def _merge_into_damaged(
+    current: DataFrame, extract: DataFrame, policy: HistoryPolicy, day: date, max_key: int
+) -> DataFrame:
+    """Judge each current row on its own, in a join that can spread an id with very many of them."""
     on, today = [policy.natural_id], F.lit(day)
-    compared = _compared_values(policy)
-    skew = Skew(current, policy.key) if policy.repeated_ids else None
-    judged = lookup(current.withColumn("_today", today), extract.select(*on, compared), on, skew=skew)
+    offered = extract.select(*on, _compared_values(policy))
+    judged = lookup(current.withColumn("_today", today), offered, on, skew=Skew(current, policy.key))
     kept_or_closed = judged.select(*_after_merge(policy, tuple(current.columns)))
 
-    if policy.repeated_ids:
-        # Spark cannot split the right side of an anti join, so it is first reduced to one row per id.
-        unmatched = without_keys(extract, kept_or_closed.where("is_current").select(*on).distinct(), on)
-    else:
-        unmatched = lookup(extract, current.select(*on, compared), on, "left_anti", ~_is_changed(policy))
-    opened = with_striped_keys(unmatched, policy.key, on, max_key).withColumns(
-        {"start_date": today, "last_seen": today, "is_current": F.lit(True)}
-    )
+    # Spark cannot split the right side of an anti join, so it is first reduced to one row per id.
+    unmatched = without_keys(extract, kept_or_closed.where("is_current").select(*on).distinct(), on)
+    opened = with_striped_keys(unmatched, policy.key, on, max_key).withColumns(_opening_values(today))
     return union_all([kept_or_closed, opened]).selectExpr(*current.columns)
 
 
+def _opening_values(today: Column) -> dict[str, Column]:
+    return {"start_date": today, "last_seen": today, "is_current": F.lit(True)}
+
+
+@built_once
+def _counterpart(policy: HistoryPolicy) -> Column:
+    """The compared values of the other side's row for the same id, if there is one."""
+    in_stripe = Window.partitionBy("_stripe").orderBy(policy.natural_id, "_is_offered")
+    row = F.struct(policy.natural_id, _compared_values(policy))
+    neighbour = F.when(F.col("_is_offered"), F.lag(row).over(in_stripe)).otherwise(F.lead(row).over(in_stripe))
+    return F.when(neighbour[policy.natural_id] == F.col(policy.natural_id), neighbour["_other"])
+
+
+@built_once
+def _opened_or_merged(policy: HistoryPolicy, columns: tuple[str, ...]) -> list[Column]:
+    opening = _opening_values(F.col("_today"))
+    return [
+        F.when(F.col("_is_offered"), opening.get(name, F.col(name))).otherwise(merged).alias(name)
+        for name, merged in zip(columns, _after_merge(policy, columns))
+    ]
+
+
 @built_once
 def _compared_values(policy: HistoryPolicy) -> Column:
     """All that one side of a merge needs to know of the other, as the struct `_other`."""

@@ -1,21 +1,17 @@
 """Moving configuration and run reports, never business data, between Spark and Python."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from itertools import batched
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-MAX_CONFIGURATION_ROWS = 10_000
 
-
-def collect_configuration(table: DataFrame) -> list[Row]:
-    """All rows of a hand-kept table. One too large to be hand-kept is refused, not cut short."""
-    rows = table.limit(MAX_CONFIGURATION_ROWS + 1).collect()
-    if len(rows) > MAX_CONFIGURATION_ROWS:
-        raise ValueError(f"a configuration table may have at most {MAX_CONFIGURATION_ROWS} rows")
-    return rows
+def configuration_batches(table: DataFrame, size: int = 200) -> Iterator[tuple[Row, ...]]:
+    """All rows of a hand-kept table, `size` at a time, so that the plan made from each batch stays small."""
+    return batched(table.toLocalIterator(), size)
 
 
 def small_table(spark: SparkSession, rows: Iterable[Mapping], schema: StructType) -> DataFrame:

@@ -7,14 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardmart.errors import LoadOrderError, TableConflictError
-from cardmart.operators.increments import not_yet_stored
+from cardmart.operators.increments import applied_extracts, not_yet_stored, pending_in_order
 from cardmart.operators.keys import with_keys_of_all_loads
 from cardmart.operators.scd2 import HistoryPolicy, derive_history, merge_extract
 from cardmart.plans.cleansing import CARDS, CUSTOMERS, MERCHANTS, Entity, cleanse
 from cardmart.plans.silver import cleansed_calendar
 from cardmart.schemas import DATE, DIM_CARD, DIM_CUSTOMER, DIM_DATE, DIM_MERCHANT, TableSpec, layout, pick
 from cardmart.session import run_concurrently
-from cardmart.sources.extracts import StagedExtracts, load_days, read_table
+from cardmart.sources.extracts import StagedExtracts, load_days, of_extracts, read_table
 from cardmart.storage.table import LoadReport, StagedWrite, Table
 from cardmart.storage.warehouse import Warehouse
 
@@ -103,14 +103,17 @@ def load_dates(warehouse: Warehouse, calendar: DataFrame) -> LoadReport:
 
 
 def catch_up_dimension(warehouse: Warehouse, dimension: Dimension, source_dir: str) -> DataFrame:
-    """Merge, in date order, the source's extracts that the dimension has not seen, and return it."""
+    """Merge, in date order, the source's extracts that the dimension has not seen, and return it.
+
+    An unseen extract that is older than the dimension's latest raises `LoadOrderError`.
+    """
     table = warehouse.table(dimension.table)
-    raw = read_table(warehouse.spark, source_dir, dimension.entity.raw_table)
-    if latest := latest_extract(table):
-        raw = raw.where(F.col("extract_date") > latest)
+    applied = applied_extracts(table)
+    raw = read_table(warehouse.spark, source_dir, dimension.entity.raw_table).where(~of_extracts(applied))
     with StagedExtracts(cleanse(raw, dimension.entity)) as extracts:
         # An extract in which no row survives cleansing matters only where absence closes members.
-        for day in load_days(raw) if dimension.policy.close_absent else extracts.days:
+        days = load_days(raw) if dimension.policy.close_absent else extracts.days
+        for day in pending_in_order(days, applied, table.spec.full_name):
             load_dimension(warehouse, dimension, extracts.read(day), day)
     return table.read()
 

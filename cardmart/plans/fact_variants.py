@@ -4,20 +4,19 @@ import logging
 from dataclasses import dataclass, replace
 from datetime import date
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardmart.functions.dates import date_key
 from cardmart.functions.logic import all_of, differs
-from cardmart.operators.dedup import one_per_key
-from cardmart.operators.increments import not_yet_stored
-from cardmart.operators.joins import lookup, union_all, with_keys
-from cardmart.operators.keys import with_dense_keys, with_striped_keys
+from cardmart.operators.increments import applied_extracts, not_yet_stored, pending_in_order
+from cardmart.operators.joins import lookup, union_all, with_keys, without_keys
+from cardmart.operators.keys import with_dense_keys
 from cardmart.operators.scd2 import as_of
 from cardmart.operators.skew import Skew
 from cardmart.plans.cleansing import TRANSACTIONS
-from cardmart.plans.dimensions import CARD, CUSTOMER, DIMENSIONS, MERCHANT
-from cardmart.plans.facts import keys_valid_on, prepare_fact_loads
+from cardmart.plans.dimensions import CARD, CUSTOMER, DIMENSIONS, MERCHANT, require_in_order
+from cardmart.plans.facts import id_index, keys_valid_on, prepare_fact_loads, with_fact_keys
 from cardmart.plans.silver import cleansed
 from cardmart.plans.star import open_star
 from cardmart.schemas import (
@@ -32,7 +31,8 @@ from cardmart.schemas import (
     layout,
     pick,
 )
-from cardmart.sources.extracts import StagedExtracts, load_days, read_table
+from cardmart.sources.extracts import StagedExtracts, load_days, of_extracts, read_table
+from cardmart.storage.scratch import materialize_counted
 from cardmart.storage.table import LoadReport
 from cardmart.storage.warehouse import Warehouse
 
@@ -42,7 +42,7 @@ CORRECTABLE = ("customer_id", "card_id", "merchant_id", "amount", "fraud_score",
 
 CORRECTED_FACTS = TableSpec(
     "gold",
-    "fact_transaction_revisions",
+    "fact_transactions_corrected",
     layout(
         pick(SILVER_TRANSACTIONS.schema, "transaction_id", *CORRECTABLE),
         first_extract=DATE,
@@ -54,8 +54,7 @@ CORRECTED_FACTS = TableSpec(
 RELINKED_FACTS = replace(
     FACT_TRANSACTIONS,
     name="fact_transactions_relinked",
-    sorted_by=None,
-    bucketed_by=None,
+    lineage=None,
     schema=layout(
         FACT_TRANSACTIONS.schema,
         loaded_on=DATE,
@@ -101,33 +100,24 @@ class UpsertReport:
     corrected: int = 0
 
 
-def latest_revisions(revisions: DataFrame) -> DataFrame:
-    """The upserted table: the newest stored revision of each transaction."""
-    return one_per_key(revisions, "transaction_id", F.desc("last_extract"))
-
-
 def upsert_facts(warehouse: Warehouse, extract: DataFrame, day: date) -> UpsertReport:
     """Insert an extract's new transactions and overwrite the known ones. A repeated load does nothing.
 
-    Corrections are scattered over the whole history, so updating in place would rewrite every
-    file at every load. Instead a load appends a revision that supersedes the stored one, and
-    readers apply `latest_revisions`.
+    The table holds one row per id, in a slice per extract of first delivery. New transactions form
+    a new slice, and only the slices in which some transaction came again are rewritten.
     """
-    table = warehouse.table(CORRECTED_FACTS)
+    table, on = warehouse.table(CORRECTED_FACTS), ["transaction_id"]
     if table.has_applied(day.isoformat()):
         return UpsertReport()
+    require_in_order(table, day)
     values = F.struct(*CORRECTABLE)
-    stored = latest_revisions(with_keys(table.read(), extract, ["transaction_id"])).select(
-        "transaction_id", values.alias("stored"), "first_extract", "first_amount", "corrections"
+    stored = with_keys(table.read(), extract, on).select(
+        *on, values.alias("stored"), "first_extract", "first_amount", "corrections"
     )
-    known = F.col("stored").isNotNull()
-    corrected = known & differs(F.col("stored"), values)
-    outcomes = {"inserted": ~known, "updated": known, "corrected": corrected}
-    seen = Observation()
-    revisions = (
-        lookup(extract, stored, ["transaction_id"])
-        .select("transaction_id", *CORRECTABLE, "stored", "first_extract", "first_amount", "corrections")
-        .observe(seen, *(F.count_if(condition).alias(name) for name, condition in outcomes.items()))
+    known, corrected = F.col("stored").isNotNull(), F.col("is_corrected")
+    delivered, seen = materialize_counted(
+        lookup(extract, stored, on)
+        .withColumn("is_corrected", known & differs(F.col("stored"), values))
         .withColumns(
             {
                 "first_extract": F.coalesce("first_extract", F.lit(day)),
@@ -135,10 +125,14 @@ def upsert_facts(warehouse: Warehouse, extract: DataFrame, day: date) -> UpsertR
                 "first_amount": F.coalesce("first_amount", "amount"),
                 "corrections": F.coalesce("corrections", F.lit(0)) + corrected.cast("bigint"),
             }
-        )
+        ),
+        updated=F.count_if(known),
+        corrected=F.count_if(corrected),
+        slices=F.collect_set(F.col("first_extract").cast("string")),
     )
-    table.append(revisions, day.isoformat())
-    report = UpsertReport(**seen.get)
+    untouched = without_keys(table.read_slices(seen["slices"]), delivered.where(known), on)
+    table.replace_slices(seen["slices"], union_all([untouched, delivered]), F.col("first_extract"), day.isoformat())
+    report = UpsertReport(seen["rows"] - seen["updated"], seen["updated"], seen["corrected"])
     log.info("%s on %s: %s", CORRECTED_FACTS.full_name, day, report)
     return report
 
@@ -147,13 +141,15 @@ def fact_upsert_corrections(spark: SparkSession, source_dir: str, warehouse: War
     """Upsert the extracts in date order, so that the latest accepted delivery of a transaction wins.
 
     Each row also tells when it was first and last delivered, its first amount, and how often a
-    delivery changed it.
+    delivery changed it. An unseen extract that is older than the table's latest raises `LoadOrderError`.
     """
     warehouse = warehouse or Warehouse.temporary(spark)
-    with StagedExtracts(cleansed(spark, source_dir, TRANSACTIONS, CORRECTABLE)) as extracts:
-        for day, extract in extracts:
-            upsert_facts(warehouse, extract, day)
-    return latest_revisions(warehouse.table(CORRECTED_FACTS).read())
+    table = warehouse.table(CORRECTED_FACTS)
+    applied = applied_extracts(table)
+    with StagedExtracts(cleansed(spark, source_dir, TRANSACTIONS, CORRECTABLE).where(~of_extracts(applied))) as unseen:
+        for day in pending_in_order(unseen.days, applied, CORRECTED_FACTS.full_name):
+            upsert_facts(warehouse, unseen.read(day), day)
+    return table.read()
 
 
 def load_and_relink_facts(warehouse: Warehouse, extract: DataFrame, day: date) -> LoadReport:
@@ -162,8 +158,8 @@ def load_and_relink_facts(warehouse: Warehouse, extract: DataFrame, day: date) -
     Only facts that still lack a key are rewritten. Fully linked ones are settled and never touched.
     """
     table = warehouse.table(RELINKED_FACTS)
-    unseen = not_yet_stored(table, extract, ["transaction_id"])
-    arrivals = with_striped_keys(unseen, "transaction_key", ["transaction_id"], table.version().max_key).withColumns(
+    unseen = not_yet_stored(id_index(warehouse, table), extract, ["transaction_id"])
+    arrivals = with_fact_keys(unseen, table.version().max_key).withColumns(
         {"date_key": date_key("transaction_date"), "loaded_on": F.lit(day)}
     )
     facts = union_all([table.read_open(), arrivals])
@@ -205,8 +201,9 @@ def fact_late_key_repair(spark: SparkSession, source_dir: str, warehouse: Wareho
     """
     warehouse = warehouse or Warehouse.temporary(spark)
     table = warehouse.table(RELINKED_FACTS)
-    with prepare_fact_loads(warehouse, source_dir) as extracts:
-        for day in load_days(*(read_table(spark, source_dir, name) for name in RAW_TABLES)):
-            if not table.has_applied(day.isoformat()):
-                load_and_relink_facts(warehouse, extracts.read(day), day)
+    applied = applied_extracts(table)
+    days = load_days(*(read_table(spark, source_dir, name) for name in RAW_TABLES))
+    with prepare_fact_loads(warehouse, source_dir, applied) as extracts:
+        for day in pending_in_order(days, applied, RELINKED_FACTS.full_name):
+            load_and_relink_facts(warehouse, extracts.read(day), day)
     return late_links(table.read())

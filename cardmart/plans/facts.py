@@ -1,26 +1,44 @@
 """The gold fact table: one row per transaction, keyed to the dimension versions of its load."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardmart.functions.dates import date_key
-from cardmart.operators.increments import not_yet_stored
+from cardmart.functions.dates import date_key, month_number
+from cardmart.operators.increments import applied_extracts, not_yet_stored, pending_in_order
 from cardmart.operators.joins import lookup
-from cardmart.operators.keys import with_dense_keys, with_striped_keys
+from cardmart.operators.keys import with_dense_keys, with_keys_by_period
 from cardmart.operators.skew import Skew
-from cardmart.plans.cleansing import TRANSACTIONS
-from cardmart.plans.dimensions import DIMENSIONS, Dimension, prepare_dimensions
+from cardmart.plans.cleansing import TRANSACTIONS, calendar_of
+from cardmart.plans.dimensions import DIMENSIONS, Dimension, load_dates, prepare_dimensions, require_in_order
 from cardmart.plans.silver import cleansed
-from cardmart.schemas import FACT_TRANSACTIONS, without
+from cardmart.schemas import FACT_TRANSACTIONS, TableSpec, pick
 from cardmart.session import run_together
-from cardmart.sources.extracts import StagedExtracts
-from cardmart.storage.table import LoadReport
+from cardmart.sources.extracts import StagedExtracts, of_extracts
+from cardmart.storage.table import LoadReport, Table
 from cardmart.storage.warehouse import Warehouse
 
-# The silver columns that a fact is made from.
-FACT_INPUTS = without(TRANSACTIONS.silver.schema, "authorized_at").names
+_KEY, _ID = FACT_TRANSACTIONS.key, TRANSACTIONS.natural_id
+
+
+def id_index(warehouse: Warehouse, facts: Table) -> Table:
+    """The ids that a fact table holds, as a narrow table bucketed by id, brought up to date.
+
+    The facts themselves are arranged by date, for queries. Keys only grow, so what the index
+    lacks is whatever lies above its greatest key, however the last load ended.
+    """
+    columns = pick(facts.spec.schema, _KEY, _ID)
+    index = warehouse.table(TableSpec("indexes", facts.spec.name, columns, key=_KEY, bucketed_by=_ID))
+    if (indexed := index.version().max_key) < facts.version().max_key:
+        index.append(facts.read().where(F.col(_KEY) > indexed))
+    return index
+
+
+def with_fact_keys(facts: DataFrame, above: int) -> DataFrame:
+    """Key new facts, and in the same shuffle arrange them by month, so that a date filter skips most files."""
+    return with_keys_by_period(facts, _KEY, [_ID], month_number("transaction_date"), above)
 
 
 def keys_valid_on(warehouse: Warehouse, dimension: Dimension, day: date) -> DataFrame:
@@ -37,18 +55,22 @@ def load_facts(warehouse: Warehouse, extract: DataFrame, day: date, dense_keys:
     facts without gaps by transaction id.
     """
     table = warehouse.table(FACT_TRANSACTIONS)
-    facts = not_yet_stored(table, extract, ["transaction_id"]).withColumn("date_key", date_key("transaction_date"))
+    if not table.has_applied(day.isoformat()):
+        require_in_order(table, day)
+    facts = not_yet_stored(id_index(warehouse, table), extract, [_ID])
     skew = Skew(extract, "transaction_id")
     for dimension in DIMENSIONS:
         facts = lookup(facts, keys_valid_on(warehouse, dimension, day), [dimension.natural_id], skew=skew)
-    key, *others = FACT_TRANSACTIONS.schema.names
-    with_keys = with_dense_keys if dense_keys else with_striped_keys
-    return table.append(with_keys(facts.select(*others), key, ["transaction_id"], table.version().max_key))
+    above = table.version().max_key
+    keyed = with_dense_keys(facts, _KEY, [_ID], above) if dense_keys else with_fact_keys(facts, above)
+    return table.append(keyed.withColumn("date_key", date_key("transaction_date")), day.isoformat())
 
 
-def read_facts_with_version_starts(warehouse: Warehouse) -> DataFrame:
-    """The stored facts with the start date of each version their keys point to."""
-    facts = warehouse.table(FACT_TRANSACTIONS).read()
+def read_facts_with_version_starts(warehouse: Warehouse, loaded_from: date | None = None) -> DataFrame:
+    """The stored facts, or those loaded from some day on, with the start date of each version their keys point to."""
+    stored = warehouse.table(FACT_TRANSACTIONS).read(with_lineage=True)
+    wanted = stored.where(F.col("extract_date") >= loaded_from) if loaded_from else stored
+    facts = wanted.drop(*FACT_TRANSACTIONS.lineage.names)
     skew = Skew(facts, "transaction_key")
     for dimension in DIMENSIONS:
         versions = warehouse.table(dimension.table).read()
@@ -57,23 +79,27 @@ def read_facts_with_version_starts(warehouse: Warehouse) -> DataFrame:
     return facts
 
 
-def prepare_fact_loads(warehouse: Warehouse, source_dir: str) -> StagedExtracts:
-    """Bring the dimensions up to date, and meanwhile stage the silver transactions of every extract."""
-    extracts, _ = run_together(
-        warehouse.spark,
-        lambda: StagedExtracts(cleansed(warehouse.spark, source_dir, TRANSACTIONS, FACT_INPUTS)),
-        lambda: prepare_dimensions(warehouse, source_dir),
-    )
+def prepare_fact_loads(warehouse: Warehouse, source_dir: str, finished: Sequence[date]) -> StagedExtracts:
+    """Stage the silver transactions of every extract but the `finished`, and bring all four dimensions up to date."""
+
+    def stage() -> StagedExtracts:
+        staged = StagedExtracts(cleansed(warehouse.spark, source_dir, TRANSACTIONS).where(~of_extracts(finished)))
+        load_dates(warehouse, calendar_of(staged.read_all()).drop("extract_date").distinct())
+        return staged
+
+    extracts, _ = run_together(warehouse.spark, stage, lambda: prepare_dimensions(warehouse, source_dir))
     return extracts
 
 
 def gold_fact_transactions(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Load the dimensions and then the facts, extract by extract, and return the fact table.
 
-    A transaction is stored as it first arrived; resends and corrections add nothing.
+    A transaction is stored as it first arrived; resends and corrections add nothing. The latest stored
+    extract is offered again, in case it has grown. An unseen one before it raises `LoadOrderError`.
     """
     warehouse = warehouse or Warehouse.temporary(spark)
-    with prepare_fact_loads(warehouse, source_dir) as extracts:
-        for day, extract in extracts:
-            load_facts(warehouse, extract, day)
+    finished = applied_extracts(warehouse.table(FACT_TRANSACTIONS))[:-1]
+    with prepare_fact_loads(warehouse, source_dir, finished) as extracts:
+        for day in pending_in_order(extracts.days, finished, FACT_TRANSACTIONS.full_name):
+            load_facts(warehouse, extracts.read(day), day)
     return read_facts_with_version_starts(warehouse)

@@ -1,24 +1,33 @@
 """The whole warehouse from one entry point: source, landing, bronze, silver, gold and audit."""
 
-from dataclasses import asdict
+from collections.abc import Iterable, Iterator
+from dataclasses import asdict, replace
 from datetime import UTC, date, datetime
-from functools import partial
-from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardmart.errors import LoadOrderError
+from cardmart.operators.increments import applied_extracts, pending_in_order
 from cardmart.operators.small_tables import small_table
 from cardmart.plans.bronze import load_bronze
-from cardmart.plans.cleansing import TRANSACTIONS, Entity
-from cardmart.plans.dimensions import DIMENSIONS, Dimension, load_dates, load_dimension, require_in_order
-from cardmart.plans.facts import load_facts
+from cardmart.plans.cleansing import Entity
+from cardmart.plans.dimensions import DIMENSIONS, require_in_order
 from cardmart.plans.gold import create_gold_tables
+from cardmart.plans.layers import load_layers
 from cardmart.plans.marts import refresh_marts
-from cardmart.plans.silver import load_silver, load_silver_dates
 from cardmart.quality.audit import QUALITY_RESULTS, audit_warehouse
-from cardmart.schemas import BIGINT, DATE, LAYER_TABLES, RAW_TABLES, SILVER_DATES, TEXT, TableSpec, layout
+from cardmart.quality.checklist import RECORDED_CHECKS
+from cardmart.schemas import (
+    BIGINT,
+    DATE,
+    FACT_TRANSACTIONS,
+    GOLD_TABLES,
+    LAYER_TABLES,
+    RAW_TABLES,
+    TEXT,
+    TableSpec,
+    layout,
+)
 from cardmart.session import run_together
 from cardmart.sources.extracts import ParquetSource, Source, load_days
 from cardmart.storage.table import LoadReport, Table
@@ -38,44 +47,45 @@ def run_load(
 
     Bronze and silver are replaced and gold accumulates. The audit is stored in
     `audit.quality_results`; failed checks never stop the load. `with_marts` also refreshes the
-    tables that reports read. If a run stops, run it again. The entry in `audit.load_log` is
+    daily summary. If a run stops, run it again. The entry in `audit.load_log` is
     written last and marks the load as finished.
     """
     spark = warehouse.spark
     load_time = load_time or datetime.now(UTC)
-    create_gold_tables(warehouse)
-    for dimension in DIMENSIONS:
-        require_in_order(warehouse.table(dimension.table), run_date)
+    for table in create_gold_tables(warehouse):
+        require_in_order(table, run_date)
 
-    def up_to_silver(entity: Entity) -> list[LoadReport]:
+    def fill_bronze(entity: Entity) -> LoadReport:
         extract = source.read(entity.raw_table).where(F.col("extract_date") == run_date)
-        return [load_bronze(warehouse, entity, extract, load_time), load_silver(warehouse, entity)]
-
-    def stored(spec: TableSpec) -> DataFrame:
-        return warehouse.table(spec).read()
-
-    def members(dimension: Dimension) -> list[LoadReport]:
-        earlier = up_to_silver(dimension.entity)
-        return [*earlier, load_dimension(warehouse, dimension, stored(dimension.entity.silver), run_date)]
-
-    def facts() -> list[LoadReport]:
-        return [load_facts(warehouse, stored(TRANSACTIONS.silver), run_date)]
+        return load_bronze(warehouse, entity, extract, load_time)
 
-    def dates() -> list[LoadReport]:
-        return [load_silver_dates(warehouse), load_dates(warehouse, stored(SILVER_DATES))]
+    def audit() -> None:
+        _record(warehouse.table(QUALITY_RESULTS), audit_warehouse(warehouse, run_date, RECORDED_CHECKS), run_date)
 
-    # The far smaller dimensions reach gold while the transactions are still on their way to silver.
-    branches = [partial(up_to_silver, TRANSACTIONS), *(partial(members, each) for each in DIMENSIONS)]
-    reports = chain(*run_together(spark, *branches), *run_together(spark, facts, dates))
+    attempt = load_layers(warehouse, run_date, fill_bronze)
     if with_marts:
         refresh_marts(warehouse, run_date)
-
-    _record(warehouse.table(QUALITY_RESULTS), audit_warehouse(warehouse, run_date), run_date)
+    _, reports = run_together(spark, audit, lambda: list(_of_all_attempts(attempt, warehouse, run_date)))
     load_report = small_table(spark, ({"extract_date": run_date, **asdict(each)} for each in reports), LOAD_LOG.schema)
     _record(warehouse.table(LOAD_LOG), load_report, run_date)
     return load_report
 
 
+def _of_all_attempts(reports: Iterable[LoadReport], warehouse: Warehouse, day: date) -> Iterator[LoadReport]:
+    """Count gold's rows since the load before `day`, as an attempt that was stopped may have written some."""
+    earlier = warehouse.table(LOAD_LOG).read().where(F.col("extract_date") < day)
+    totals = earlier.groupBy("table_name").sum("rows_written", "rows_expired")
+    logged = {name: counts for name, *counts in totals.collect()}
+    closed = {each.table.full_name: warehouse.table(each.table).version().settled_rows for each in DIMENSIONS}
+    gold = {spec.full_name for spec in GOLD_TABLES}
+    for report in reports:
+        if report.table_name in gold:
+            written, expired = logged.get(report.table_name, (0, 0))
+            now_expired = closed.get(report.table_name, 0) - expired
+            report = replace(report, rows_written=report.rows_after - written, rows_expired=now_expired)
+        yield report
+
+
 def _record(log: Table, rows: DataFrame, day: date) -> None:
     """Add a load's few dozen rows to a log, in place of those of an earlier attempt on the same day."""
     other_days = log.read().where(F.col("extract_date") != day)
@@ -85,19 +95,16 @@ def _record(log: Table, rows: DataFrame, day: date) -> None:
 def run_pending_loads(source: Source, warehouse: Warehouse, with_marts: bool = True) -> None:
     """Run, in date order, the load of every extract in `source` that the warehouse has not finished.
 
-    An extract that turns up after a later one cannot be merged any more. It is reported once the others are loaded.
+    An extract that turns up after a later one raises `LoadOrderError` once the others are loaded,
+    until `restate_gold` has taken it in.
     """
     # Opening a table enters it in the catalog, so that it can be queried even if nothing is pending.
     for spec in LAYER_TABLES:
         warehouse.table(spec)
-    log = warehouse.table(LOAD_LOG)
-    finished = set(load_days(log.read()))
-    pending = [day for day in load_days(*map(source.read, RAW_TABLES)) if day not in finished]
-    passed_over = [day.isoformat() for day in pending if log.has_applied(day.isoformat())]
-    for day in pending[len(passed_over) :]:
+    logged = applied_extracts(warehouse.table(LOAD_LOG))
+    restated = [day for day in applied_extracts(warehouse.table(FACT_TRANSACTIONS)) if logged and day < logged[-1]]
+    for day in pending_in_order(load_days(*map(source.read, RAW_TABLES)), logged + restated, "the warehouse"):
         run_load(source, warehouse, day, with_marts=with_marts)
-    if passed_over:
-        raise LoadOrderError(f"the extracts of {', '.join(passed_over)} came after later ones and are not loaded")
 
 
 def warehouse_full_run(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:

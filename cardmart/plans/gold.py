@@ -1,6 +1,7 @@
 """The gold layer as a whole: creating it, loading it, and proving that a stopped load can be resumed."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from contextlib import ExitStack
 from datetime import date
 from functools import partial
 
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from cardmart.functions.logic import any_of
 from cardmart.operators.joins import lookup, union_all
 from cardmart.operators.skew import Skew
-from cardmart.plans.cleansing import ENTITIES, TRANSACTIONS, Entity, calendar_of
+from cardmart.plans.cleansing import ENTITIES, TRANSACTIONS, Entity, calendar_of, cleanse
 from cardmart.plans.dimensions import (
     CARD,
     CUSTOMER,
@@ -24,7 +25,7 @@ from cardmart.plans.facts import load_facts
 from cardmart.plans.silver import cleansed
 from cardmart.schemas import DIM_DATE, FACT_TRANSACTIONS, GOLD_TABLES, RAW_TABLES, TableSpec
 from cardmart.session import run_concurrently, run_together
-from cardmart.sources.extracts import StagedExtracts, load_days, read_table
+from cardmart.sources.extracts import Source, StagedExtracts, load_days, of_extracts, read_table
 from cardmart.storage.table import LoadReport, Table
 from cardmart.storage.warehouse import Warehouse
 
@@ -47,6 +48,19 @@ def load_gold(
     return [*run_together(warehouse.spark, *steps), load_facts(warehouse, silver[TRANSACTIONS], day)]
 
 
+def load_gold_extracts(source: Source, warehouse: Warehouse, days: Sequence[date]) -> None:
+    """Load the source's extracts of `days` into gold one by one, without storing bronze and silver."""
+
+    def stage(entity: Entity) -> StagedExtracts:
+        return StagedExtracts(cleanse(source.read(entity.raw_table).where(of_extracts(days)), entity))
+
+    with ExitStack() as scratch:
+        staged = [scratch.enter_context(each) for each in run_concurrently(warehouse.spark, stage, ENTITIES)]
+        for day in sorted(days):
+            silver = {entity: extracts.read(day) for entity, extracts in zip(ENTITIES, staged)}
+            load_gold(warehouse, silver, calendar_of(silver[TRANSACTIONS]), day)
+
+
 def describe_columns(table: Table) -> DataFrame:
     """One row per column of a table as it is stored, with the table's row count."""
     stored = table.read()

@@ -1,5 +1,6 @@
 """Tables and exports kept for dashboards and reporting tools."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,11 +9,11 @@ from pyspark.sql import functions as F
 from cardmart.errors import reconcile
 from cardmart.functions.dates import calendar_attributes
 from cardmart.functions.measures import combined_trade, trade
-from cardmart.operators.increments import add_to_totals, not_yet_stored
+from cardmart.operators.increments import add_to_totals, applied_extracts
 from cardmart.plans.cleansing import TRANSACTIONS
 from cardmart.plans.dimensions import CARD, CUSTOMER, MERCHANT
-from cardmart.plans.star import REPORTING_FACTS, Star, open_star
-from cardmart.schemas import BIGINT, DATE, MONEY_TOTAL, SILVER_TRANSACTIONS, TEXT, TableSpec, layout
+from cardmart.plans.star import Star, StoredStar, open_star
+from cardmart.schemas import BIGINT, DATE, FACT_TRANSACTIONS, MONEY_TOTAL, TEXT, TableSpec, layout
 from cardmart.sources.extracts import StagedExtracts
 from cardmart.storage.editions import Editions
 from cardmart.storage.scratch import scratch_folder
@@ -53,34 +54,42 @@ def add_to_daily_summary(warehouse: Warehouse, increment: DataFrame, day: date)
     )
 
 
-def whole_daily_summary(facts: DataFrame) -> DataFrame:
-    """The daily summary made from all facts at once."""
+def rebuild_daily_summary(warehouse: Warehouse, increments: DataFrame, days: Sequence[date]) -> None:
+    """Replace the stored summary with the sum of the increments of all loads, which are those of `days`."""
     lineage = F.min("extract_date").alias("first_load"), F.max("extract_date").alias("last_load")
-    per_day = daily_increments(facts).groupBy(*_SUMMARY_GRAIN)
-    return per_day.agg(*combined_trade(), *lineage, F.count("*").alias("loads"))
+    summary = increments.groupBy(*_SUMMARY_GRAIN).agg(*combined_trade(), *lineage, F.count("*").alias("loads"))
+    warehouse.table(DAILY_SUMMARY).replace(summary, [day.isoformat() for day in days])
+
+
+def _came_late(days: Sequence[date], applied: Sequence[date]) -> bool:
+    """Whether one of `days` is new but not the newest. It may then have taken facts over from later loads."""
+    return bool(applied) and any(day < applied[-1] for day in set(days) - set(applied))
 
 
 def refresh_marts(warehouse: Warehouse, day: date) -> None:
-    """After the load of `day`, add its new transactions to the reporting facts and the daily summary.
+    """After the load of `day`, bring the daily summary in line with the stored facts, however they were loaded.
 
-    A second load on one day may have brought further transactions, so the summary is then rebuilt.
+    A second load on one day, or a late extract, changes what was added before, so the summary is then rebuilt.
     """
-    facts = warehouse.table(REPORTING_FACTS)
-    facts.append(not_yet_stored(facts, warehouse.table(SILVER_TRANSACTIONS).read(), ["transaction_id"]))
-    summary = warehouse.table(DAILY_SUMMARY)
-    if summary.has_applied(day.isoformat()):
-        summary.replace(whole_daily_summary(facts.read()))
+    increments = daily_increments(StoredStar(warehouse).facts())
+    loaded, applied = (applied_extracts(warehouse.table(spec)) for spec in (FACT_TRANSACTIONS, DAILY_SUMMARY))
+    if day in applied or _came_late(loaded, applied):
+        rebuild_daily_summary(warehouse, increments, loaded)
     else:
-        add_to_daily_summary(warehouse, daily_increments(facts.read().where(F.col("extract_date") == day)), day)
+        for each in sorted(set(loaded) - set(applied)):
+            add_to_daily_summary(warehouse, increments.where(F.col("extract_date") == each), each)
 
 
 def daily_summary_refresh(spark: SparkSession, location: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Build the stored summary per day and channel from each load's new facts, and return it.
 
-    The latest load is offered twice, as a retried run would offer it, and counts once.
+    The latest load is offered twice, as a retried run would offer it, and counts once. If an extract
+    turns up after later ones, the summary is rebuilt.
     """
     warehouse = warehouse or Warehouse.temporary(spark)
     with StagedExtracts(daily_increments(open_star(spark, location).facts())) as increments:
+        if _came_late(increments.days, applied_extracts(warehouse.table(DAILY_SUMMARY))):
+            rebuild_daily_summary(warehouse, increments.read_all(), increments.days)
         for day in increments.days + increments.days[-1:]:
             add_to_daily_summary(warehouse, increments.read(day), day)
     return warehouse.table(DAILY_SUMMARY).read()
@@ -108,8 +117,8 @@ def star_flat_export(spark: SparkSession, location: str, export_dir: str | None
     star = open_star(spark, location)
     facts = star.for_reuse(star.facts().select("extract_date", *TRANSACTIONS.required_ids, *_EXPORTED_VALUES))
     wide = flatten_star(star, facts)
-    with Editions(spark, export_dir or scratch_folder(spark, "export").path).publishing() as folder:
-        wide.hint("rebalance", "year", "month").write.partitionBy("year", "month").parquet(folder)
-        exported = spark.read.schema(wide.schema).parquet(folder).select(*wide.columns)
-        reconcile(f"export {folder}", facts.count(), exported.count())
-    return exported
+    editions = Editions(spark, export_dir or f"{scratch_folder(spark, 'export').path}/star")
+    with editions.publishing() as draft:
+        wide.hint("rebalance", "year", "month").write.partitionBy("year", "month").parquet(draft)
+        reconcile(f"export {draft}", facts.count(), spark.read.schema(wide.schema).parquet(draft).count())
+    return spark.read.schema(wide.schema).parquet(editions.current()).select(*wide.columns)

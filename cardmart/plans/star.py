@@ -13,18 +13,12 @@ from cardmart.operators.skew import Skew
 from cardmart.plans.cleansing import TRANSACTIONS, first_deliveries
 from cardmart.plans.dimensions import Dimension, latest_extract
 from cardmart.plans.silver import cleansed, cleansed_calendar
-from cardmart.schemas import DIM_DATE, SILVER_TRANSACTIONS, TableSpec
+from cardmart.schemas import DIM_DATE, FACT_TRANSACTIONS, SILVER_TRANSACTIONS
 from cardmart.sources.extracts import load_days, read_table
 from cardmart.storage.files import Files
 from cardmart.storage.scratch import materialize
 from cardmart.storage.warehouse import Warehouse
 
-# The gold fact holds only surrogate keys, which say nothing about ids that found no version.
-# Reports need those ids, so they read this copy of the facts in their silver shape.
-REPORTING_FACTS = TableSpec(
-    "mart", "transactions", SILVER_TRANSACTIONS.schema, sorted_by="transaction_date", bucketed_by="transaction_id"
-)
-
 
 class Star(ABC):
     """What every report, detection rule and model reads. `skew` spreads the facts of hot ids in a join."""
@@ -82,7 +76,7 @@ class Star(ABC):
 
 
 def _fact_columns(with_clock: bool) -> list[str]:
-    return [name for name in REPORTING_FACTS.schema.names if with_clock or name not in TRANSACTIONS.trailing]
+    return [name for name in SILVER_TRANSACTIONS.schema.names if with_clock or name not in TRANSACTIONS.trailing]
 
 
 class DerivedStar(Star):
@@ -129,7 +123,7 @@ class StoredStar(Star):
         return Skew(self.facts(), TRANSACTIONS.natural_id)
 
     def facts(self, with_clock: bool = False) -> DataFrame:
-        return self._warehouse.table(REPORTING_FACTS).read().select(*_fact_columns(with_clock))
+        return self._warehouse.table(FACT_TRANSACTIONS).read(with_lineage=True).select(*_fact_columns(with_clock))
 
     def calendar(self) -> DataFrame:
         return self._warehouse.table(DIM_DATE).read()
@@ -145,8 +139,8 @@ class StoredStar(Star):
 
 
 def is_warehouse(spark: SparkSession, location: str) -> bool:
-    """Whether `location` is a warehouse that is ready for reports, rather than a folder of extracts."""
-    return Files(spark, location).exists(f"{location}/{REPORTING_FACTS.layer}/{REPORTING_FACTS.name}")
+    """Whether `location` is a warehouse with a fact table, rather than a folder of extracts."""
+    return Files(spark, location).exists(f"{location}/{FACT_TRANSACTIONS.layer}/{FACT_TRANSACTIONS.name}")
 
 
 def open_star(spark: SparkSession, location: str) -> Star:

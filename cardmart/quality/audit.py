@@ -1,18 +1,25 @@
 """The data-quality audit. It reports and never raises; what to do about a failed check is the caller's choice."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
+from functools import partial
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardmart.operators.checks import Check, TableStates, measure_checks, verdict
+from cardmart.operators.checks import CHECK_IDENTITY, Check, measure_checks, verdict
 from cardmart.operators.small_tables import small_table
+from cardmart.plans.bronze import DEFAULT_LOAD_TIME
+from cardmart.plans.cleansing import CARDS, CUSTOMERS, ENTITIES, MERCHANTS, TRANSACTIONS, Entity, without_empty_text
+from cardmart.plans.dimensions import latest_extract
+from cardmart.plans.layers import load_layers
 from cardmart.plans.star import is_warehouse
 from cardmart.quality import checklist
-from cardmart.quality.past_states import PastStates, insertions
-from cardmart.schemas import BIGINT, DATE, LAYER_TABLES, RAW_TABLES, TEXT, TableSpec, layout
-from cardmart.sources.extracts import extract_dates, read_table
+from cardmart.schemas import BIGINT, DATE, GOLD_TABLES, LAYER_TABLES, TEXT, TableSpec, layout
+from cardmart.sources.extracts import load_days, read_table
+from cardmart.storage.table import LoadReport
 from cardmart.storage.warehouse import Warehouse
 
 QUALITY_RESULTS = TableSpec(
@@ -37,37 +44,65 @@ def audit_warehouse(warehouse: Warehouse, day: date, checks: Sequence[Check] = c
     """Run `checks` on the stored tables as they are now, with `day` as today."""
     specs = {spec.full_name: spec for spec in LAYER_TABLES}
 
-    def stored_state(table_name: str) -> TableStates:
-        return TableStates(warehouse.table(specs[table_name]).read().withColumn("extract_date", F.lit(day)))
+    def stored(table_name: str) -> DataFrame:
+        return warehouse.table(specs[table_name]).read().withColumn("extract_date", F.lit(day))
 
-    loads = small_table(warehouse.spark, [{"extract_date": day}], layout(extract_date=DATE))
-    return _with_verdicts(measure_checks(checks, stored_state, loads))
+    measured = measure_checks(warehouse.spark, checks, stored)
+    return _with_verdicts(measured.select(F.lit(day).alias("extract_date"), "*"))
 
 
-def audit_extracts(
-    spark: SparkSession, source_dir: str, checks: Sequence[Check], loaded_tables: Iterable[str] = RAW_TABLES
+def audit_stored(spark: SparkSession, location: str, today: date, section: str | None = None) -> DataFrame:
+    """Audit what the warehouse at `location` holds now, dangling keys included: all sections, or just one."""
+    checks = [each for each in checklist.FULL_AUDIT + checklist.DANGLING_KEYS if section in (None, each.section)]
+    if not checks:
+        raise ValueError(f"the audit has no section {section}")
+    return audit_warehouse(Warehouse.existing(spark, location, schema_prefix=None), today, checks)
+
+
+def audit_history(
+    spark: SparkSession, location: str, checks: Sequence[Check], entities: Collection[Entity] = ENTITIES
 ) -> DataFrame:
-    """What `checks` find after each load, without building a warehouse.
+    """What `checks` find in the stored tables after every load that brought rows of one of `entities`.
 
-    There is a load for every extract date in any of the raw tables named in `loaded_tables`.
+    A warehouse has the results of its earlier loads on record, and is measured anew for its latest.
+    A folder of extracts is loaded into a trial warehouse, as far as the checks need, and measured after each load.
     """
-    loads = extract_dates(*(read_table(spark, source_dir, name) for name in loaded_tables))
-    past_states = PastStates(spark, source_dir, checks)
+    if is_warehouse(spark, location):
+        return _recorded_and_present(Warehouse(spark, location, schema_prefix=None), checks, entities)
+    return _audit_trial_loads(spark, location, checks, entities)
 
-    def states_of(table_name: str) -> TableStates:
-        if table_name != checklist.INHERITED_HISTORY:
-            return past_states.of(table_name)
-        first_load = loads.agg(F.min("extract_date")).scalar()
-        return insertions(read_table(spark, source_dir, table_name).withColumn("extract_date", first_load))
 
-    return _with_verdicts(measure_checks(checks, states_of, loads).where("extract_date IS NOT NULL"))
+def _recorded_and_present(warehouse: Warehouse, checks: Sequence[Check], entities: Collection[Entity]) -> DataFrame:
+    recorded = warehouse.table(QUALITY_RESULTS).read()
+    wanted = [".".join(getattr(check, part) for part in CHECK_IDENTITY) for check in checks]
+    results = recorded.where(F.concat_ws(".", *CHECK_IDENTITY).isin(wanted))
+    if today := max(filter(None, (latest_extract(warehouse.table(spec)) for spec in GOLD_TABLES)), default=None):
+        results = results.where(F.col("extract_date") < today).unionByName(audit_warehouse(warehouse, today, checks))
 
+    arrivals = recorded.where(F.col("table_name").isin([entity.bronze.full_name for entity in entities]))
+    other_loads = arrivals.groupBy("extract_date").agg(F.max("measured").alias("rows")).where("rows = 0")
+    return results.join(other_loads, "extract_date", "left_anti")
 
-def audit_history(spark: SparkSession, location: str, checks: Sequence[Check]) -> DataFrame:
-    """The results after every load: those stored in a warehouse, or those of `checks` on a folder of extracts."""
-    if is_warehouse(spark, location):
-        return Warehouse(spark, location, schema_prefix=None).table(QUALITY_RESULTS).read()
-    return audit_extracts(spark, location, checks)
+
+def _audit_trial_loads(
+    spark: SparkSession, source_dir: str, checks: Sequence[Check], entities: Collection[Entity]
+) -> DataFrame:
+    warehouse = Warehouse.temporary(spark)
+    raw = {entity: read_table(spark, source_dir, entity.raw_table) for entity in entities}
+    with_gold = any(check.table_name == spec.full_name for check in checks for spec in GOLD_TABLES)
+
+    def fill_bronze(day: date, entity: Entity) -> LoadReport:
+        extract = without_empty_text(raw[entity].where(F.col("extract_date") == day))
+        return warehouse.table(entity.bronze).replace(extract.withColumn("load_date", F.lit(DEFAULT_LOAD_TIME)))
+
+    # An audit reads the versions stored when it was planned, so it can run while the next load writes.
+    with ThreadPoolExecutor(1) as auditor:
+        audits = []
+        for day in load_days(*raw.values()):
+            load_layers(warehouse, day, partial(fill_bronze, day), entities, with_gold)
+            planned = audit_warehouse(warehouse, day, checks)
+            audits.append(auditor.submit(inheritable_thread_target(spark)(planned.collect)))
+    return small_table(spark, (row.asDict() for audit in audits for row in audit.result()), QUALITY_RESULTS.schema)
 
 
 def quality_report(spark: SparkSession, location: str) -> DataFrame:
@@ -79,9 +114,9 @@ def _violations(results: DataFrame) -> DataFrame:
     return results.select("extract_date", "table_name", "check_name", F.col("measured").alias("violations"), "status")
 
 
-def audit_layer_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+def audit_layer_row_counts(spark: SparkSession, location: str) -> DataFrame:
     """Count the rows of the 14 bronze, silver and gold tables after each load."""
-    return audit_extracts(spark, source_dir, checklist.ROW_COUNTS).select(
+    return audit_history(spark, location, checklist.ROW_COUNTS).select(
         "extract_date",
         F.substring_index("table_name", "_", 1).alias("layer"),
         "table_name",
@@ -89,31 +124,38 @@ def audit_layer_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def audit_null_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+def audit_null_keys(spark: SparkSession, location: str) -> DataFrame:
     """Count, after each load, the bronze and silver rows that lack their own id."""
-    return _violations(audit_extracts(spark, source_dir, checklist.NULL_KEYS))
+    return _violations(audit_history(spark, location, checklist.NULL_KEYS))
 
 
-def audit_duplicate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+def audit_duplicate_keys(spark: SparkSession, location: str) -> DataFrame:
     """Count, after each load, the rows beyond one per id in bronze, silver and the fact table.
 
     Every row without an id counts too.
     """
-    return _violations(audit_extracts(spark, source_dir, checklist.BRONZE_DUPLICATE_KEYS + checklist.DUPLICATE_KEYS))
+    return _violations(audit_history(spark, location, checklist.BRONZE_DUPLICATE_KEYS + checklist.DUPLICATE_KEYS))
 
 
-def audit_invalid_values(spark: SparkSession, source_dir: str) -> DataFrame:
+def audit_invalid_values(spark: SparkSession, location: str) -> DataFrame:
     """Count, after each load, silver rows with an impossible age, email, limit, amount, score or date."""
-    checked = ("raw_customers", "raw_cards", "raw_transactions")
-    return _violations(audit_extracts(spark, source_dir, checklist.INVALID_VALUES, checked))
+    return _violations(audit_history(spark, location, checklist.INVALID_VALUES, (CUSTOMERS, CARDS, TRANSACTIONS)))
 
 
-def audit_unmatched_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+def audit_unmatched_keys(spark: SparkSession, location: str) -> DataFrame:
     """Count, after each load, all facts so far that found no customer, card, merchant or date key."""
-    return _violations(audit_extracts(spark, source_dir, checklist.UNMATCHED_KEYS))
+    return _violations(audit_history(spark, location, checklist.UNMATCHED_KEYS))
 
 
-def audit_scd2_integrity(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Check the built and the inherited histories for several current rows and contradictory end dates."""
-    checks = checklist.SCD2_INTEGRITY + checklist.INHERITED_SCD2_INTEGRITY
-    return _violations(audit_extracts(spark, source_dir, checks, ("raw_customers", "raw_cards", "raw_merchants")))
+def audit_scd2_integrity(spark: SparkSession, location: str, inherited_dir: str | None = None) -> DataFrame:
+    """Check the built and the inherited histories for several current rows and contradictory end dates.
+
+    The inherited history lies with the extracts. For a warehouse it is checked only if `inherited_dir` is given.
+    """
+    results = audit_history(spark, location, checklist.SCD2_INTEGRITY, (CUSTOMERS, CARDS, MERCHANTS))
+    if inherited_dir or not is_warehouse(spark, location):
+        read_inherited = partial(read_table, spark, inherited_dir or location)
+        inherited = _with_verdicts(measure_checks(spark, checklist.INHERITED_SCD2_INTEGRITY, read_inherited))
+        every_load = F.explode(F.lit(load_days(results)).cast("array<date>"))
+        results = results.unionByName(inherited.withColumn("extract_date", every_load))
+    return _violations(results)

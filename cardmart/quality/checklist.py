@@ -16,6 +16,7 @@ FINDINGS = {
     "invalid_values": "invalid records",
     "unmatched_keys": "unmatched keys",
     "scd2_integrity": "violations",
+    "dangling_keys": "dangling keys",
 }
 
 
@@ -31,6 +32,11 @@ def _invalid(table: TableSpec, name: str, condition: str) -> Check:
     return Check("invalid_values", table.full_name, name, condition)
 
 
+def _dangling_key(dimension: TableSpec) -> Check:
+    facts, key = FACT_TRANSACTIONS.full_name, dimension.key
+    return Check("dangling_keys", facts, key, f"{key} IS NOT NULL", key=key, missing_from=dimension.full_name)
+
+
 def _one_active(table_name: str, natural_id: str) -> Check:
     return Check("scd2_integrity", table_name, "one_active", "is_current", key=natural_id, penalty=repeated_key)
 
@@ -73,10 +79,14 @@ STANDARD_CHECKS = NULL_KEYS + DUPLICATE_KEYS + INVALID_VALUES + UNMATCHED_KEYS +
 FULL_AUDIT = ROW_COUNTS + STANDARD_CHECKS
 
 BRONZE_DUPLICATE_KEYS = tuple(_duplicate_key(entity.bronze, entity.natural_id) for entity in ENTITIES)
+RECORDED_CHECKS = FULL_AUDIT + BRONZE_DUPLICATE_KEYS
 INHERITED_SCD2_INTEGRITY = (_one_active(INHERITED_HISTORY, CUSTOMER.natural_id), *_end_dates(INHERITED_HISTORY))
 
+DANGLING_KEYS = tuple(map(_dangling_key, (*(dimension.table for dimension in DIMENSIONS), DIM_DATE)))
+
 # What the standard checks leave out; for a thorough audit of a stored warehouse.
 FURTHER_CHECKS = (
+    *DANGLING_KEYS,
     _null_key(MERCHANTS.silver, MERCHANTS.natural_id),
     *(_duplicate_key(table, table.key) for table in GOLD_TABLES),
     *_end_dates(CARD.table.full_name),

@@ -10,10 +10,11 @@ from cardmart.functions.logic import is_true
 from cardmart.functions.measures import total
 from cardmart.operators.checks import surplus_rows, verdict
 from cardmart.operators.joins import union_all
-from cardmart.operators.small_tables import collect_configuration, small_table
+from cardmart.operators.small_tables import configuration_batches, small_table
 from cardmart.plans.cleansing import without_empty_text
 from cardmart.schemas import BIGINT, RAW_TABLES, layout, text_columns
 from cardmart.sources.extracts import read_table
+from cardmart.storage.scratch import materialize
 
 _COUNTS = layout(rule_id=BIGINT, rows_checked=BIGINT, violations=BIGINT)
 
@@ -70,22 +71,28 @@ def _count_repeats(table: DataFrame, rule: Row) -> DataFrame:
     )
 
 
-def run_rules(rule_table: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Count each rule's violations. All row rules of a table share one scan.
-
-    The kinds are `not_null`, `unique` within an extract, `contains` a text, `range` of a number and
-    `past_date`. A missing value breaks only the first two. A rule that names an unknown table,
-    column or kind, or lacks its text, is reported as INVALID and does not hold up the others.
-    """
-    rules = collect_configuration(rule_table)
+def _count_batch(spark: SparkSession, rules: Sequence[Row], tables: Mapping[str, DataFrame]) -> DataFrame:
     unusable = ({"rule_id": rule.rule_id} for rule in rules if not _is_usable(rule, tables))
-    parts = [small_table(rule_table.sparkSession, unusable, _COUNTS)]
+    parts = [small_table(spark, unusable, _COUNTS)]
     for name, raw in tables.items():
         table = without_empty_text(raw)
         own = [rule for rule in rules if rule.table_name == name and _is_usable(rule, tables)]
         parts += [_count_repeats(table, rule) for rule in own if rule.rule_kind == _UNIQUE]
         if row_rules := [rule for rule in own if rule.rule_kind != _UNIQUE]:
             parts.append(_count_row_rules(table, row_rules))
+    return union_all(parts)
+
+
+def run_rules(rule_table: DataFrame, tables: Mapping[str, DataFrame], rules_at_once: int = 200) -> DataFrame:
+    """Count each rule's violations. Of `rules_at_once` rules, all row rules of a table share one scan.
+
+    The kinds are `not_null`, `unique` within an extract, `contains` a text, `range` of a number and
+    `past_date`. A missing value breaks only the first two. A rule that names an unknown table,
+    column or kind, or lacks its text, is reported as INVALID and does not hold up the others.
+    """
+    spark = rule_table.sparkSession
+    batches = configuration_batches(rule_table, rules_at_once)
+    parts = [small_table(spark, [], _COUNTS), *(materialize(_count_batch(spark, each, tables)) for each in batches)]
     return union_all(parts).withColumn("status", F.coalesce(verdict(F.col("violations")), F.lit("INVALID")))
 
 

@@ -58,7 +58,8 @@ class TableSpec:
     Attributes:
         key: the surrogate key, whose greatest value is recorded at each write.
         sorted_by: the column by which each file is ordered, so that a filter on it skips most of the file.
-        bucketed_by: the id by which the table is bucketed in a warehouse that uses buckets.
+        bucketed_by: the id by which the table is bucketed, so that joins on it leave the table in place.
+        lineage: further columns that the files hold for loads and reports, but SQL on the table does not show.
     """
 
     layer: str
@@ -67,6 +68,7 @@ class TableSpec:
     key: str | None = None
     sorted_by: str | None = None
     bucketed_by: str | None = None
+    lineage: StructType | None = None
 
     @property
     def full_name(self) -> str:
@@ -135,6 +137,8 @@ LEGACY_CUSTOMERS = layout(
 
 SOURCE_TABLES = {
     **RAW_TABLES,
+    "daily_transactions": RAW_TRANSACTIONS,
+    "exchange_rates": layout(rate_id=BIGINT, rate_date=DATE, currency=TEXT, rate=DecimalType(18, 6)),
     "landing_lines": FILE_LINES,
     "legacy_customer_history": LEGACY_CUSTOMERS,
     "fraud_reviews": layout(review_id=BIGINT, transaction_id=TEXT, reviewed_on=DATE, is_confirmed=FLAG),
@@ -151,14 +155,15 @@ SOURCE_TABLES = {
 }
 
 
-def _bronze(name: str, raw: StructType) -> TableSpec:
+def bronze_table(name: str, raw: StructType) -> TableSpec:
+    """The source's columns, followed by the time of the load in place of any `load_date` of its own."""
     return TableSpec("bronze", name, layout(without(raw, "load_date"), load_date=INSTANT))
 
 
-BRONZE_CUSTOMERS = _bronze("customers", RAW_CUSTOMERS)
-BRONZE_CARDS = _bronze("cards", RAW_CARDS)
-BRONZE_MERCHANTS = _bronze("merchants", RAW_MERCHANTS)
-BRONZE_TRANSACTIONS = _bronze("transactions", RAW_TRANSACTIONS)
+BRONZE_CUSTOMERS = bronze_table("customers", RAW_CUSTOMERS)
+BRONZE_CARDS = bronze_table("cards", RAW_CARDS)
+BRONZE_MERCHANTS = bronze_table("merchants", RAW_MERCHANTS)
+BRONZE_TRANSACTIONS = bronze_table("transactions", RAW_TRANSACTIONS)
 
 _EXTRACT = layout(extract_date=DATE)
 _CUSTOMER = layout(
@@ -234,7 +239,11 @@ FACT_TRANSACTIONS = TableSpec(
     ),
     key="transaction_key",
     sorted_by="date_key",
-    bucketed_by="transaction_id",
+    # A null key says nothing about the id that found no version, and reports need those ids too.
+    lineage=pick(
+        SILVER_TRANSACTIONS.schema,
+        *("extract_date", "customer_id", "card_id", "merchant_id", "transaction_date", "authorized_at"),
+    ),
 )
 
 BRONZE_TABLES = (BRONZE_CUSTOMERS, BRONZE_CARDS, BRONZE_MERCHANTS, BRONZE_TRANSACTIONS)

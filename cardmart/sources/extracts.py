@@ -1,11 +1,12 @@
 """The source system's extracts: successive copies of its tables, told apart by `extract_date`."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from datetime import date
 from typing import Protocol, Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cardmart.operators.joins import union_all
 from cardmart.operators.small_tables import small_table
@@ -53,6 +54,12 @@ def load_days(*tables: DataFrame) -> list[date]:
     return sorted(row.extract_date for row in extract_dates(*tables).collect())
 
 
+def of_extracts(days: Iterable[date]) -> Column:
+    """Whether a row belongs to the extract of one of `days`."""
+    listed = ", ".join(f"DATE '{day}'" for day in days)
+    return F.expr(f"extract_date IN ({listed})" if listed else "false")
+
+
 def extract_folder(parent: str, day: date) -> str:
     """Where a table that is partitioned by `extract_date` keeps one extract."""
     return f"{parent}/{_PARTITION}{day}"
@@ -89,6 +96,10 @@ class StagedExtracts:
     def __iter__(self) -> Iterator[tuple[date, DataFrame]]:
         return ((day, self.read(day)) for day in self.days)
 
+    def read_all(self) -> DataFrame:
+        """The rows of all extracts."""
+        return self._spark.read.schema(self._schema).parquet(self.path)
+
     def read(self, day: date) -> DataFrame:
         """One extract's rows; none for a day that is not among `days`."""
         if day not in self.days:

@@ -1,6 +1,8 @@
 """Intermediate results, kept in the cluster's shared checkpoint folder so that they outlive executors."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -30,10 +32,23 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts lineage, freezes values that could differ on recomputation, and gives the
     optimizer true sizes and column pruning for every later use.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark, 'rows').path}/data"
+    return _copy_into(scratch_folder(rows.sparkSession, "rows"), rows)
+
+
+@contextmanager
+def scratch_copy(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like `materialize`, but the copy is freed on leaving the block, as a job that runs for months needs."""
+    folder = scratch_folder(rows.sparkSession, "rows")
+    try:
+        yield _copy_into(folder, rows)
+    finally:
+        folder.discard()
+
+
+def _copy_into(folder: TemporaryFolder, rows: DataFrame) -> DataFrame:
+    path = f"{folder.path}/data"
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def materialize_counted(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:

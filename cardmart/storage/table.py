@@ -7,11 +7,13 @@ goes to a new numbered folder, and counts only once a small `_version.json` is p
     dim_card/3/part=open/      rows that the next write supersedes
     dim_card/3/_version.json   the folders that make up the table, row counts and the greatest key
 
+A table may instead consist of named slices, such as weeks, of which a write replaces only some.
 Nothing is overwritten or deleted. A table has one writer at a time.
 """
 
 import json
 import logging
+from collections.abc import Collection
 from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -19,14 +21,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cardmart.errors import TableConflictError
+from cardmart.functions.logic import is_true
 from cardmart.schemas import TableSpec
 from cardmart.storage import catalog
 from cardmart.storage.files import Files
 
 log = logging.getLogger(__name__)
 
-# Says how far a table has got: an ISO extract date or a stream's batch number.
-Label = str | int
+# Says what a write applied: the ISO dates of one or several extracts, or a stream's batch number.
+Label = str | list[str] | int
 
 _RECORD = "_version.json"
 _SETTLED = "settled"
@@ -47,11 +50,26 @@ class Version:
     settled_rows: int = 0
     open_rows: int = 0
     max_key: int = 0
-    label: Label | None = None
+    label: str | int | None = None
+    extracts: list[str] = field(default_factory=list)
+    lineage: str = ""
+    slice_folders: dict[str, int] = field(default_factory=dict)
+    slice_rows: dict[str, int] = field(default_factory=dict)
 
     @property
     def rows(self) -> int:
-        return self.settled_rows + self.open_rows
+        return self.settled_rows + self.open_rows + sum(self.slice_rows.values())
+
+    @property
+    def file_columns(self) -> str:
+        return f"{self.columns}, {self.lineage}" if self.lineage else self.columns
+
+    def labelled(self, label: Label | None) -> "Version":
+        """With `label` noted. Every extract is remembered, so that one which comes late is known to be new."""
+        if label is None or isinstance(label, int):
+            return self if label is None else replace(self, label=label)
+        extracts = sorted({*self.extracts, *([label] if isinstance(label, str) else label)})
+        return replace(self, extracts=extracts, label=max(extracts, default=None))
 
     @property
     def definition(self) -> str:
@@ -81,6 +99,10 @@ class StagedWrite:
     report: LoadReport
 
 
+def _declared(schema: StructType) -> str:
+    return ", ".join(f"`{each.name}` {each.dataType.simpleString()}" for each in schema)
+
+
 def stored_schema(files: Files, path: str) -> StructType | None:
     """The columns of the table at `path`, or None if there is no table."""
     record = f"{path}/0/{_RECORD}"
@@ -101,13 +123,14 @@ class Table:
     def create(self, buckets: int = 0) -> "Table":
         """Create the table, typed and empty, if it is absent. An existing table keeps its rows and its buckets."""
         spec = self.spec
-        columns = ", ".join(f"`{each.name}` {each.dataType.simpleString()}" for each in spec.schema)
+        columns, lineage = _declared(spec.schema), _declared(spec.lineage or StructType())
         if not self._files.exists(self._record(0)):
-            empty = Version(0, columns, spec.sorted_by, spec.bucketed_by, buckets if spec.bucketed_by else 0)
+            buckets = buckets if spec.bucketed_by and self.catalog_name else 0
+            empty = Version(0, columns, spec.sorted_by, spec.bucketed_by, buckets, lineage=lineage)
             self._files.publish_text(self._record(0), json.dumps(asdict(empty)))
         version = self.version()
-        if version.columns != columns:
-            raise TableConflictError(f"{self.path} holds ({version.columns}), not ({columns})")
+        if version.columns != columns or lineage not in ("", version.lineage):
+            raise TableConflictError(f"{self.path} holds ({version.file_columns}), not ({columns}) and ({lineage})")
         if self.catalog_name:
             catalog.create_table(self.spark, self.catalog_name, version.definition, self.path, f"{self.path}/0")
             self._publish(version)
@@ -120,31 +143,74 @@ class Table:
             number = next((each for each in newest_first if self._files.exists(self._record(each))), 0)
         return Version(**json.loads(self._files.read_text(self._record(number))))
 
-    def has_applied(self, label: Label) -> bool:
-        """Whether a write with this label, or a later one, is already stored."""
-        latest = self.version().label
-        return latest is not None and label <= latest
+    def has_applied(self, label: str | int) -> bool:
+        """Whether this very extract is stored or, since a stream's batches come in order, this batch or a later."""
+        version = self.version()
+        if isinstance(label, str):
+            return label in version.extracts
+        return version.label is not None and label <= version.label
 
-    def read(self, number: int | None = None) -> DataFrame:
+    def read(self, number: int | None = None, with_lineage: bool = False) -> DataFrame:
         """All rows of the given or the latest version. Later writes do not change the result."""
         version = self.version(number)
-        if version.buckets and version.rows and self.catalog_name and number is None:
+        if version.buckets and version.rows and self.catalog_name and number is None and not with_lineage:
             # Only through the catalog does Spark learn of the buckets.
             self._publish(version)
             return self.spark.table(self.catalog_name)
-        return self._scan(version, version.settled_folders, version.open_folder)
+        return self._scan(version.file_columns if with_lineage else version.columns, self._folders(version))
 
     def read_open(self) -> DataFrame:
         """The rows that the next `revise` supersedes."""
         version = self.version()
-        return self._scan(version, [], version.open_folder)
+        return self._scan(version.file_columns, self._folders(replace(version, settled_folders=[], slice_folders={})))
 
-    def replace(self, rows: DataFrame, label: Label | None = None) -> LoadReport:
-        """Make `rows` the whole table."""
+    def read_slices(self, names: Collection[str]) -> DataFrame:
+        """The rows of the named slices, as far as the table has them."""
+        version = self.version()
+        folders = [self._folder(number, name) for name, number in version.slice_folders.items() if name in names]
+        return self._scan(version.file_columns, folders)
+
+    def replace(self, rows: DataFrame, label: Label | None = None, settled: Column | None = None) -> LoadReport:
+        """Make `rows` the whole table. Those that do not meet `settled` are open to `revise`."""
         base = self.version()
-        version = self._write(replace(base, settled_folders=[], settled_rows=0), rows, _OPEN, label)
+        emptied = replace(base, settled_folders=[], settled_rows=0, slice_folders={}, slice_rows={})
+        version = self._write(emptied, rows, _OPEN if settled is None else _part_by(settled), label)
         return self.commit(StagedWrite(base, version, self._report(version, version.rows)))
 
+    def replace_where(self, outdated: Column, rows: DataFrame, label: Label | None = None) -> LoadReport:
+        """Put `rows` in place of the settled rows that are `outdated`. Folders without such rows stay as they are."""
+        base = self.version()
+        folder = F.split_part("_metadata.file_path", F.lit("/"), F.lit(-3)).cast("int")
+        found = self._settled(base, base.settled_folders).where(outdated).select(folder).distinct()
+        touched = [number for (number,) in found.collect()]
+        rewritten = self._settled(base, touched)
+        others = replace(
+            base,
+            settled_folders=[number for number in base.settled_folders if number not in touched],
+            settled_rows=base.settled_rows - rewritten.count(),
+        )
+        rows = rewritten.where(~is_true(outdated)).unionByName(rows.select(*rewritten.columns))
+        version = self._write(others, rows, _SETTLED, label)
+        return self.commit(StagedWrite(base, version, self._report(version, version.rows - base.rows)))
+
+    def replace_slices(
+        self, names: Collection[str], rows: DataFrame, sliced_by: Column, label: Label | None = None
+    ) -> LoadReport:
+        """Make `rows` the content of the named slices and of any others they fall in. The rest keep their files."""
+        base, number = self.version(), self._highest_folder() + 1
+        written = f"{self.path}/{number}"
+        sliced = _typed(rows, base).withColumn("part", sliced_by.cast("string"))
+        sliced.hint("rebalance", "part").write.partitionBy("part").parquet(written)
+        counts = dict(self.spark.read.schema(sliced.schema).parquet(written).groupBy("part").count().collect())
+        kept = base.slice_folders.keys() - set(names)
+        version = replace(
+            base.labelled(label),
+            number=number,
+            slice_folders={name: base.slice_folders[name] for name in kept} | dict.fromkeys(counts, number),
+            slice_rows={name: base.slice_rows[name] for name in kept} | counts,
+        )
+        return self.commit(StagedWrite(base, version, self._report(version, sum(counts.values()))))
+
     def append(self, rows: DataFrame, label: Label | None = None) -> LoadReport:
         """Add `rows` for good."""
         base = self.version()
@@ -158,7 +224,7 @@ class Table:
     def stage_revision(self, rows: DataFrame, settled: Column, label: Label | None = None) -> StagedWrite:
         """The first half of `revise`: write the files, unseen by readers until `commit`."""
         base = self.version()
-        version = self._write(base, rows, F.when(settled, _SETTLED).otherwise(_OPEN), label)
+        version = self._write(base, rows, _part_by(settled), label)
         expired = version.settled_rows - base.settled_rows
         return StagedWrite(base, version, self._report(version, version.rows - base.rows, expired))
 
@@ -166,16 +232,25 @@ class Table:
         """Gather the settled rows of many loads into one folder of evenly sized files."""
         base = self.version()
         if len(base.settled_folders) > 1:
-            rows = self._scan(base, base.settled_folders, None).hint("rebalance")
+            rows = self._settled(base, base.settled_folders)
+            if base.sorted_by:
+                rows = rows.repartitionByRange(base.sorted_by, F.hash(*rows.columns))
+            elif not base.buckets:
+                rows = rows.hint("rebalance")
             version = self._write(replace(base, settled_folders=[], settled_rows=0), rows, _SETTLED, None)
             self.commit(StagedWrite(base, version, self._report(version, 0)))
 
     def superseded_folders(self) -> list[str]:
         """Folders of rows that only earlier versions hold. They can go once nothing reads those any more."""
         version = self.version()
-        in_use = set(self._folders(version.settled_folders, version.open_folder))
-        earlier = (self._folder(number, part) for number in range(1, version.number) for part in (_SETTLED, _OPEN))
-        return [folder for folder in earlier if folder not in in_use and self._files.exists(folder)]
+        in_use = set(self._folders(version))
+        earlier = (
+            f"{self.path}/{number}/{name}"
+            for number in range(1, version.number)
+            for name in sorted(self._files.names_in(f"{self.path}/{number}"))
+            if name.startswith("part=")
+        )
+        return [folder for folder in earlier if folder not in in_use]
 
     def commit(self, staged: StagedWrite) -> LoadReport:
         """Make staged files the table's latest version."""
@@ -194,7 +269,7 @@ class Table:
         """
         number = self._highest_folder() + 1
         seen = Observation()
-        typed = rows.selectExpr(*self.spec.schema.names).to(self.spec.schema)
+        typed = _typed(rows, base)
         if base.buckets:
             typed = typed.repartition(base.buckets, base.bucketed_by)
         elif base.sorted_by:
@@ -209,12 +284,11 @@ class Table:
 
         written = seen.get
         version = replace(
-            base,
+            base.labelled(label),
             number=number,
             settled_folders=base.settled_folders + ([number] if written[_SETTLED] else []),
             settled_rows=base.settled_rows + written[_SETTLED],
             max_key=max(base.max_key, written["max_key"] or 0),
-            label=base.label if label is None else label,
         )
         if isinstance(part, Column) or part == _OPEN:
             return replace(version, open_folder=number if written[_OPEN] else None, open_rows=written[_OPEN])
@@ -227,9 +301,12 @@ class Table:
         writer = writer.sortBy(base.sorted_by or base.bucketed_by)
         catalog.save_in_buckets(self.spark, writer, self.catalog_name, f"{self.path}/{number}")
 
-    def _scan(self, version: Version, settled_folders: list[int], open_folder: int | None) -> DataFrame:
-        reader = self.spark.read.schema(version.columns)
-        if folders := self._folders(settled_folders, open_folder):
+    def _settled(self, version: Version, numbers: list[int]) -> DataFrame:
+        return self._scan(version.file_columns, [self._folder(number, _SETTLED) for number in numbers])
+
+    def _scan(self, columns: str, folders: list[str]) -> DataFrame:
+        reader = self.spark.read.schema(columns)
+        if folders:
             return reader.parquet(*folders)
         # The limit tells the optimizer that there are no rows, so it drops joins with an empty table.
         return reader.parquet(f"{self.path}/0").limit(0)
@@ -237,7 +314,7 @@ class Table:
     def _publish(self, version: Version) -> None:
         """Point the catalog entry at exactly the folders of `version`; several are given as one path pattern."""
         if self.catalog_name and version.number > 0:
-            folders = self._folders(version.settled_folders, version.open_folder) or [f"{self.path}/0"]
+            folders = self._folders(version) or [f"{self.path}/0"]
             choices = ",".join(folder.removeprefix(f"{self.path}/") for folder in folders)
             location = folders[0] if len(folders) == 1 else f"{self.path}/{{{choices}}}"
             catalog.set_location(self.spark, self.catalog_name, location)
@@ -253,9 +330,10 @@ class Table:
         self._highest_seen = number
         return number
 
-    def _folders(self, settled_folders: list[int], open_folder: int | None) -> list[str]:
-        folders = [self._folder(number, _SETTLED) for number in settled_folders]
-        return folders if open_folder is None else [*folders, self._folder(open_folder, _OPEN)]
+    def _folders(self, version: Version) -> list[str]:
+        folders = [self._folder(number, _SETTLED) for number in version.settled_folders]
+        folders += [self._folder(number, name) for name, number in version.slice_folders.items()]
+        return folders if version.open_folder is None else [*folders, self._folder(version.open_folder, _OPEN)]
 
     def _folder(self, number: int, part: str) -> str:
         return f"{self.path}/{number}/part={part}"
@@ -264,6 +342,15 @@ class Table:
         return f"{self.path}/{number}/{_RECORD}"
 
 
+def _typed(rows: DataFrame, version: Version) -> DataFrame:
+    schema = StructType.fromDDL(version.file_columns)
+    return rows.selectExpr(*schema.names).to(schema)
+
+
+def _part_by(settled: Column) -> Column:
+    return F.when(settled, _SETTLED).otherwise(_OPEN)
+
+
 def _tallies(key: str | None) -> list[Column]:
     counts = [F.expr(f"count_if(part = '{part}') AS `{part}`") for part in (_SETTLED, _OPEN)]
     return [*counts, F.expr(f"max({key or 0}) AS max_key")]

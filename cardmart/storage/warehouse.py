@@ -19,15 +19,15 @@ class Warehouse:
     Tables appear in the catalog as `<schema_prefix><layer>.<name>`, such as `gold.dim_card`.
     A `schema_prefix` of None leaves the catalog alone.
 
-    With `buckets`, fact tables that do not exist yet are bucketed by transaction id. Loads and audits then
-    leave the stored history where it is instead of shuffling it, at the price of that many files per load.
+    The index of stored transaction ids is created with `buckets` buckets, by default one per shuffle
+    partition. Loads then leave that history where it is instead of shuffling it. Buckets need the catalog.
     """
 
     def __init__(self, spark: SparkSession, root: str, schema_prefix: str | None = "", buckets: int = 0):
         self.spark = spark
         self.root = Files(spark, root).absolute(root)
         self.schema_prefix = schema_prefix
-        self.buckets = buckets
+        self.buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
         self._layers: set[str] = set()
         self._tables: dict[TableSpec, Table] = {}
         self._creating = Lock()

@@ -3,7 +3,7 @@
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardmart.functions import rules
@@ -29,7 +29,8 @@ from cardmart.schemas import (
     pick,
 )
 from cardmart.session import run_together
-from cardmart.storage.scratch import materialize
+from cardmart.storage.scratch import materialize, scratch_copy
+from cardmart.storage.table import Table
 from cardmart.storage.warehouse import Warehouse
 from cardmart.streaming.job import ExtractStreamJob, StreamJob
 
@@ -39,6 +40,7 @@ DAYS_OPEN = 7
 # A burst is at least this many transactions on a card, each less than the gap after the one before.
 BURST_MIN_EVENTS = 3
 BURST_GAP = 30 * MICROS_PER_MINUTE
+_WEEKS_PER_SLICE = 4
 
 _SILVER = SILVER_TRANSACTIONS.schema
 _ALERT = pick(_SILVER, "transaction_id", "card_id", "merchant_id", "transaction_date", "amount")
@@ -84,7 +86,8 @@ class AlertStream(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         alerts = self.warehouse.table(ALERTS)
         merchants = self.warehouse.table(MERCHANT.table).read_open() if self._merchants is None else self._merchants
-        fresh = lookup(not_yet_stored(alerts, batch.distinct(), _ALERT.names), merchants, ["merchant_id"])
+        unseen = not_yet_stored(alerts, batch.distinct(), _ALERT.names)
+        fresh = lookup(unseen, merchants, ["merchant_id"], skew=Skew(batch, "transaction_id"))
         urgent = F.col("is_high_risk") & rules.is_high_value(F.col("amount"))
         alerts.append(fresh.withColumn("priority", F.when(urgent, "URGENT").otherwise("NORMAL")))
 
@@ -138,7 +141,8 @@ class SessionStream(StreamJob):
     """Finds bursts of activity on cards, from transactions in any order.
 
     A late transaction may extend or join old sessions. Runs are therefore kept per week, and found
-    anew from the stored events for just the cards and weeks that a batch touches.
+    anew from the stored events for just the cards and weeks that a batch touches. Runs and sessions
+    are stored in slices of four weeks, and a batch rewrites only the slices in which something changes.
     """
 
     def __init__(self, warehouse: Warehouse, inbox: str | None = None):
@@ -162,13 +166,28 @@ class SessionStream(StreamJob):
             of_weeks = events.read().where(in_weeks)
             touched = lookup(of_weeks, cards, ["card_id"], "left_semi", skew=Skew(of_weeks, "authorized_at"))
             found = candidate_runs(touched, "card_id", "authorized_at", BURST_GAP, BURST_MIN_EVENTS)
-            runs.replace(lookup(runs.read(), cards, ["card_id"], "left_anti", in_weeks).unionByName(found))
-            bursts.replace(sessions(runs.read(), "card_id", BURST_GAP, BURST_MIN_EVENTS))
+            _replace_runs(runs, cards, found, in_weeks)
+            of_cards = lookup(runs.read(), cards, ["card_id"], "left_semi")
+            _replace_runs(bursts, cards, sessions(of_cards, "card_id", BURST_GAP, BURST_MIN_EVENTS), F.lit(True))
 
     def result(self) -> DataFrame:
         return self.warehouse.table(CARD_SESSIONS).read()
 
 
+def _replace_runs(table: Table, cards: DataFrame, found: DataFrame, within: Column) -> None:
+    """Put `found` in place of the stored runs of `cards` that lie `within` some time.
+
+    No card is hot here: its runs lie at least a gap apart, so the calendar bounds their number.
+    """
+    slice_name = session_period("first_at", BURST_GAP * _WEEKS_PER_SLICE).cast("string")
+    stored = lookup(table.read().where(within), cards, ["card_id"], "left_semi")
+    with scratch_copy(found.select(*stored.columns)) as fresh:
+        differences = stored.union(fresh).groupBy(*stored.columns).count().where("count = 1")
+        if changed := [name for (name,) in differences.select(slice_name).distinct().collect()]:
+            others = lookup(table.read_slices(changed), cards, ["card_id"], "left_anti", within)
+            table.replace_slices(changed, others.union(fresh.where(slice_name.isin(changed))), slice_name)
+
+
 def stream_fraud_alerts(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Stream the transactions and return the alerts, URGENT for a high value at a high-risk merchant."""
     current = DerivedStar(spark, source_dir).current(MERCHANT)

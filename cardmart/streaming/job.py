@@ -6,19 +6,18 @@ write safe to repeat. With the stream's checkpoint, that takes each file into ac
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Collection
+from collections.abc import Collection, Iterable, Sequence
 from datetime import date
-from itertools import batched
 from math import ceil
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cardmart.errors import LoadOrderError
+from cardmart.operators.increments import pending_in_order
 from cardmart.plans.cleansing import TRANSACTIONS, Entity, cleanse
 from cardmart.schemas import RAW_TABLES
-from cardmart.sources.extracts import StagedExtracts, extract_folder, extracts_in, read_table
+from cardmart.sources.extracts import StagedExtracts, extract_folder, extracts_in, of_extracts, read_table
 from cardmart.storage.files import Files, TemporaryFolder
 from cardmart.storage.warehouse import Warehouse
 
@@ -30,6 +29,9 @@ class StreamJob(ABC):
     given, the job has its own in the warehouse, next to its checkpoint.
     """
 
+    # A backlog is worked off in micro-batches of at most this size.
+    source_options = {"maxBytesPerTrigger": str(256 << 30)}
+
     def __init__(self, warehouse: Warehouse, name: str, inbox: str | None, entity: Entity = TRANSACTIONS):
         self.warehouse = warehouse
         self.spark = warehouse.spark
@@ -54,7 +56,8 @@ class StreamJob(ABC):
         Files(self.spark, self.inbox).make_folder(self.inbox)
         # By default Spark would skip files last modified over a week before the newest it has seen.
         reader = self.spark.readStream.schema(RAW_TABLES[self.entity.raw_table]).option("maxFileAge", "36500d")
-        writer = self.prepare(reader.parquet(self.inbox)).writeStream.foreachBatch(self.apply)
+        arrivals = reader.options(**self.source_options).parquet(self.inbox)
+        writer = self.prepare(arrivals).writeStream.foreachBatch(self.apply)
         if trigger:
             writer = writer.trigger(**trigger)
         return writer.start(checkpointLocation=f"{self.home}/checkpoint")
@@ -69,19 +72,23 @@ class StreamJob(ABC):
         The job stops after each `extracts_per_run`, by default half of them, and resumes from its
         checkpoint. Each extract appears in the inbox at once and whole.
         """
-        archive = read_table(self.spark, source_dir, self.entity.raw_table)
         if delivered := extracts_in(self.spark, self.inbox):
             self.catch_up()
-            archive = archive.where(F.col("extract_date") > delivered[-1])
+        archive = read_table(self.spark, source_dir, self.entity.raw_table).where(~of_extracts(delivered))
         files = Files(self.spark, self.inbox)
         files.make_folder(self.inbox)
         with StagedExtracts(archive, TemporaryFolder(self.spark, self.home, "delivery")) as extracts:
-            for days in batched(extracts.days, extracts_per_run or ceil(len(extracts.days) / 2) or 1):
-                for day in days:
-                    files.move(extract_folder(extracts.path, day), extract_folder(self.inbox, day))
-                self.catch_up()
+            per_run = extracts_per_run or ceil(len(extracts.days) / 2)
+            for number, day in enumerate(self.deliverable(extracts.days, delivered), start=1):
+                files.move(extract_folder(extracts.path, day), extract_folder(self.inbox, day))
+                if number % per_run == 0 or day == extracts.days[-1]:
+                    self.catch_up()
         return self.result()
 
+    def deliverable(self, days: Sequence[date], delivered: Sequence[date]) -> Iterable[date]:
+        """Those of the new `days` that the job can take after the `delivered`. It raises for any others."""
+        return days
+
 
 class ExtractStreamJob(StreamJob):
     """A job that needs whole extracts in date order. Several that arrive at once are loaded one by one.
@@ -91,6 +98,11 @@ class ExtractStreamJob(StreamJob):
 
     # The silver columns that `load` uses, if not all.
     columns: Collection[str] | None = None
+    # A bound on the size of a micro-batch could cut an extract in two.
+    source_options = {}
+
+    def deliverable(self, days: Sequence[date], delivered: Sequence[date]) -> Iterable[date]:
+        return pending_in_order(days, delivered, self.home)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         with StagedExtracts(cleanse(batch, self.entity, self.columns)) as extracts:

@@ -4,22 +4,22 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardmart.plans.dimensions import CARD, Dimension, load_dimension, prepare_dimensions
-from cardmart.plans.facts import FACT_INPUTS, load_facts, read_facts_with_version_starts
+from cardmart.plans.cleansing import calendar_of
+from cardmart.plans.dimensions import CARD, Dimension, load_dates, load_dimension, prepare_dimensions
+from cardmart.plans.facts import load_facts, read_facts_with_version_starts
 from cardmart.schemas import FACT_TRANSACTIONS
 from cardmart.storage.warehouse import Warehouse
 from cardmart.streaming.job import ExtractStreamJob
 
 
 class FactStream(ExtractStreamJob):
-    """Appends unseen transactions to the fact table. The dimensions must be loaded up to each extract."""
-
-    columns = FACT_INPUTS
+    """Appends unseen transactions and their dates. The versioned dimensions must be loaded up to each extract."""
 
     def __init__(self, warehouse: Warehouse, inbox: str | None = None):
         super().__init__(warehouse, FACT_TRANSACTIONS.name, inbox)
 
     def load(self, extract: DataFrame, day: date) -> None:
+        load_dates(self.warehouse, calendar_of(extract))
         load_facts(self.warehouse, extract, day)
 
     def result(self) -> DataFrame:

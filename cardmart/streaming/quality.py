@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardmart.functions import rules, text
-from cardmart.operators.increments import add_to_totals
 from cardmart.plans.cleansing import TRANSACTIONS, without_empty_text
 from cardmart.schemas import BIGINT, DATE, TEXT, TableSpec, layout
+from cardmart.sources.extracts import StagedExtracts
 from cardmart.storage.warehouse import Warehouse
 from cardmart.streaming.job import StreamJob
 
@@ -52,9 +52,17 @@ class QualityStream(StreamJob):
         return parsed.select(*_PER_FILE.names, *(each.alias(name) for name, each in _counted_conditions().items()))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        counters = (F.count_if(name).alias(name) for name in batch.columns if name not in _PER_FILE.names)
-        increment = batch.groupBy(*_PER_FILE.names).agg(*counters)
-        add_to_totals(self.warehouse.table(FILE_QUALITY), increment, _PER_FILE.names, batch_id)
+        """Add the batch's counts to those of the extracts that it touches, each of which is a slice of the table."""
+        table = self.warehouse.table(FILE_QUALITY)
+        if table.has_applied(batch_id):
+            return
+        counters = [name for name in batch.columns if name not in _PER_FILE.names]
+        increment = batch.groupBy(*_PER_FILE.names).agg(*(F.count_if(name).alias(name) for name in counters))
+        with StagedExtracts(increment) as counted:
+            touched = [day.isoformat() for day in counted.days]
+            both = table.read_slices(touched).unionByName(counted.read_all())
+            totals = both.groupBy(*_PER_FILE.names).agg(*(F.sum(name).alias(name) for name in counters))
+            table.replace_slices(touched, totals, F.col("extract_date"), batch_id)
 
     def result(self) -> DataFrame:
         return self.warehouse.table(FILE_QUALITY).read()

@@ -1,16 +1,16 @@
 """Each check finds the faults planted for it. The damaged rows are made up; no load would store them."""
 
-from datetime import date
 from decimal import Decimal
 
 from cardmart import schemas
-from cardmart.operators.checks import Check, TableStates, measure_checks, repeated_key, surplus_rows
 from cardmart.operators.small_tables import small_table
-from cardmart.quality.audit import audit_warehouse
+from cardmart.plans.full_load import run_pending_loads
+from cardmart.quality.audit import audit_duplicate_keys, audit_stored, audit_warehouse, quality_report
 from cardmart.quality.configured_rules import run_rules
 from cardmart.session import run_concurrently
+from cardmart.sources.extracts import ParquetSource
 from tests.comparison import rows_of
-from tests.samples import FEBRUARY, JANUARY, MARCH, frame, raw, transaction
+from tests.samples import FEBRUARY, JANUARY, card, raw, transaction
 
 PLANTED = {
     **{spec: [{}, {spec.schema.names[0]: " "}] for spec in schemas.BRONZE_TABLES},
@@ -73,7 +73,8 @@ def test_empty_tables_pass_every_check(warehouse):
 
 def test_every_check_counts_its_planted_faults(spark, warehouse):
     def plant(spec):
-        warehouse.table(spec).replace(small_table(spark, PLANTED[spec], spec.schema))
+        table = warehouse.table(spec)
+        table.replace(small_table(spark, PLANTED[spec], table.read(with_lineage=True).schema))
 
     run_concurrently(spark, plant, PLANTED)
     results = audit_warehouse(warehouse, JANUARY).collect()
@@ -82,24 +83,18 @@ def test_every_check_counts_its_planted_faults(spark, warehouse):
     assert counted == {spec.full_name: len(PLANTED.get(spec, [])) for spec in schemas.LAYER_TABLES}
 
 
-def test_a_change_log_gives_the_same_findings_as_the_states_it_leads_to(spark):
-    days = (JANUARY, FEBRUARY, MARCH, date(2025, 1, 1))
-    held = (["a"], ["a", "a", "a", None], ["a", None], ["a", None])
-    states = [(day, each) for day, ids in zip(days, held) for each in ids]
-    changes = [(JANUARY, "a", 1), (FEBRUARY, None, 1), *[(FEBRUARY, "a", 1), (MARCH, "a", -1)] * 2]
-    tables = {
-        "whole": TableStates(frame(spark, "extract_date date, id string", states)),
-        "logged": TableStates(frame(spark, "extract_date date, id string, sign int", changes), is_change_log=True),
-    }
-    kinds = {
-        "repeated": {"key": "id", "penalty": repeated_key},
-        "rows": {},
-        "surplus": {"key": "id", "penalty": surplus_rows},
-    }
-    checks = [Check("any", table, name, **how) for table in tables for name, how in kinds.items()]
-    results = measure_checks(checks, tables.get, frame(spark, "extract_date date", zip(days)))
-    measured = [row[-1] for row in rows_of(results, "table_name", "check_name", "extract_date", "measured")]
-    assert measured == [*(0, 1, 0, 0), *(1, 4, 2, 2), *(0, 3, 1, 1)] * 2
+def test_faults_planted_in_stored_gold_show_in_the_reports(spark, warehouse, source_of):
+    source_dir = source_of(raw_transactions=[transaction(), transaction("T2", FEBRUARY)], raw_cards=[card()])
+    run_pending_loads(ParquetSource(spark, source_dir), warehouse, with_marts=False)
+    facts, cards = warehouse.table(schemas.FACT_TRANSACTIONS), warehouse.table(schemas.DIM_CARD)
+    facts.append(facts.read(with_lineage=True).where("transaction_id = 'T2'"))
+    cards.replace(cards.read().limit(0))
+
+    for report in (quality_report, audit_duplicate_keys):
+        found = report(spark, warehouse.root).where("table_name LIKE 'gold%' AND check_name = 'transaction_id'")
+        assert rows_of(found, "extract_date", "status") == [(JANUARY, "PASS"), (FEBRUARY, "FAIL")]
+    dangling = dict(rows_of(audit_stored(spark, warehouse.root, FEBRUARY, "dangling_keys"), "check_name", "measured"))
+    assert dangling == {"customer_key": 0, "card_key": 3, "merchant_key": 0, "date_key": 0}
 
 
 def test_declared_rules_are_counted_and_unusable_ones_reported(spark):
@@ -127,5 +122,6 @@ def test_declared_rules_are_counted_and_unusable_ones_reported(spark):
         {"rule_id": number, "table_name": "raw_transactions", "column_name": column, "rule_kind": kind, **arguments}
         for number, (column, kind, arguments, _, _) in enumerate(outcomes)
     ]
-    results = run_rules(raw(spark, "quality_rules", rules), {"raw_transactions": raw(spark, "raw_transactions", rows)})
+    tables = {"raw_transactions": raw(spark, "raw_transactions", rows)}
+    results = run_rules(raw(spark, "quality_rules", rules), tables, rules_at_once=5)
     assert [row[2:] for row in rows_of(results)] == [outcome[3:] for outcome in outcomes]

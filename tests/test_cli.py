@@ -77,7 +77,9 @@ def test_only_a_strict_audit_fails_on_unmatched_keys(cardmart, loaded, capsys):
 def test_compaction_lists_the_folders_that_can_go(cardmart, loaded, capsys):
     assert cardmart("compact", loaded) == 0
     listed = {line.partition(f"{loaded}/")[2] for line in capsys.readouterr().out.splitlines()}
-    assert {"gold/fact_transactions/1/part=settled", "landing/cards/1"} <= listed and "landing/cards/2" not in listed
+    assert {"gold/fact_transactions/1/part=settled", "landing/_cards.editions/1"} <= listed
+    assert not any(folder.startswith("landing/cards") for folder in listed)
+    assert cardmart("run", "top_customers", loaded) == 0 and "24000.00" in capsys.readouterr().out
 
 
 def test_listed_tables_are_landed(cardmart, source_of, tmp_path):

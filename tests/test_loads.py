@@ -18,16 +18,15 @@ from cardmart.plans.fact_variants import (
     RELINKED_FACTS,
     UpsertReport,
     fact_late_key_repair,
-    latest_revisions,
     upsert_facts,
 )
 from cardmart.plans.facts import load_facts, read_facts_with_version_starts
 from cardmart.plans.full_load import LOAD_LOG, run_load, run_pending_loads
 from cardmart.plans.gold import gold_create_tables
 from cardmart.plans.marts import DAILY_SUMMARY, star_flat_export
+from cardmart.quality.audit import QUALITY_RESULTS
 from cardmart.schemas import BIGINT, DIM_CARD, FACT_TRANSACTIONS, GOLD_TABLES, TableSpec, layout
 from cardmart.sources.extracts import ParquetSource
-from cardmart.storage.editions import Editions
 from cardmart.storage.table import Table
 from cardmart.storage.warehouse import Warehouse
 from tests.comparison import assert_same_table, expected_table, rows_of, running
@@ -46,8 +45,8 @@ def loaded(spark, rough_source):
 @pytest.fixture(scope="module")
 def reports(spark, loaded, rough_source):
     def on_the_warehouse(job):
-        settings = {"reviews_dir": rough_source} if "reviews_dir" in signature(job).parameters else {}
-        return partial(job, spark, loaded.root, **settings)
+        other_inputs = signature(job).parameters.keys() & {"reviews_dir", "rates_dir", "inherited_dir"}
+        return partial(job, spark, loaded.root, **dict.fromkeys(other_inputs, rough_source))
 
     with running({name: on_the_warehouse(JOBS[name]) for name in READ_A_WAREHOUSE}) as futures:
         yield futures
@@ -102,7 +101,7 @@ def test_a_load_that_fails_again_and_again_ends_like_an_undisturbed_one(spark, w
             with pytest.raises(InterruptedError):
                 run_pending_loads(source, warehouse.reopened())
     run_pending_loads(source, warehouse.reopened())
-    for spec in (*GOLD_TABLES, DAILY_SUMMARY):
+    for spec in (*GOLD_TABLES, DAILY_SUMMARY, LOAD_LOG, QUALITY_RESULTS):
         assert_same_table(warehouse.table(spec).read(), undisturbed.table(spec).read())
 
 
@@ -142,7 +141,7 @@ def test_an_upsert_tells_corrections_from_resends(spark, warehouse):
     ]
     assert reports[:3] == [UpsertReport(inserted=1), UpsertReport(updated=1), UpsertReport(updated=1, corrected=1)]
     assert reports[3:] == [UpsertReport()] * 2
-    facts = latest_revisions(warehouse.table(CORRECTED_FACTS).read())
+    facts = spark.table(warehouse.table(CORRECTED_FACTS).catalog_name)
     assert rows_of(facts, "first_amount", "amount", "last_extract", "corrections") == [(5, 7, MARCH, 1)]
 
 
@@ -158,5 +157,5 @@ def test_a_late_member_fills_the_stored_key_with_its_first_version(spark, wareho
 def test_a_second_export_replaces_the_first(spark, source_of, tmp_path):
     for day in ("2023-12-24", "2024-01-02"):
         star_flat_export(spark, source_of(raw_transactions=[transaction(transaction_date=day)]), str(tmp_path))
-    (exported_file,) = spark.read.parquet(Editions(spark, str(tmp_path)).current()).inputFiles()
-    assert "/year=2024/month=1/" in exported_file
+    (exported_file,) = tmp_path.rglob("*.parquet")
+    assert exported_file.parent == tmp_path / "year=2024" / "month=1"

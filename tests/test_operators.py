@@ -15,7 +15,7 @@ from cardmart.operators.graph import connected_components
 from cardmart.operators.joins import lookup
 from cardmart.operators.keys import with_dense_keys, with_striped_keys
 from cardmart.operators.ordering import count_lesser, with_previous_row
-from cardmart.operators.small_tables import MAX_CONFIGURATION_ROWS, collect_configuration
+from cardmart.operators.small_tables import configuration_batches
 from cardmart.operators.time_windows import candidate_runs, sessions, trailing_sums
 from tests.comparison import rows_of
 from tests.samples import APRIL, FEBRUARY, JANUARY, MARCH, frame
@@ -144,6 +144,5 @@ def test_snapshot_changes_notice_an_empty_snapshot(spark):
     ]
 
 
-def test_an_oversized_configuration_is_refused_rather_than_cut(spark):
-    with pytest.raises(ValueError, match="at most"):
-        collect_configuration(spark.range(MAX_CONFIGURATION_ROWS + 1))
+def test_a_configuration_of_any_size_comes_whole_in_batches(spark):
+    assert [len(batch) for batch in configuration_batches(spark.range(12_001), 6000)] == [6000, 6000, 1]

@@ -2,6 +2,7 @@
 
 from collections import Counter
 from functools import partial
+from itertools import pairwise
 
 import pyarrow.parquet as pq
 import pytest
@@ -10,16 +11,18 @@ from pyspark.sql import functions as F
 from cardmart.jobs import JOBS
 from cardmart.operators.increments import not_yet_stored
 from cardmart.operators.joins import lookup
+from cardmart.operators.scd2 import merge_extract
 from cardmart.operators.skew import Skew
 from cardmart.plans.cleansing import TRANSACTIONS, first_deliveries
 from cardmart.plans.dimensions import CARD, build_dimension
-from cardmart.plans.facts import gold_fact_transactions, keys_valid_on, load_facts
+from cardmart.plans.facts import gold_fact_transactions, id_index, keys_valid_on, load_facts
 from cardmart.plans.silver import cleansed
 from cardmart.reports.fraud import fraud_summary
 from cardmart.schemas import FACT_TRANSACTIONS
+from cardmart.storage.scratch import materialize
 from cardmart.storage.warehouse import Warehouse
 from tests.comparison import assert_same_table, expected_table, rows_of, running
-from tests.samples import JANUARY, frame
+from tests.samples import JANUARY, frame, merchant, transaction
 
 NO_BROADCAST_AND_TINY_PARTITIONS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -43,6 +46,9 @@ SALT_THEIR_JOINS = (
     "audit_unmatched_keys",
     "bronze_csv_files",
     "stream_card_sessions",
+    "misrated_merchants",
+    "amount_outliers",
+    "revenue_in_home_currency",
 )
 
 
@@ -72,27 +78,51 @@ def test_key_lookups_push_the_day_into_the_scan(warehouse, small_source, plan_of
     assert f"GreaterThan(end_date,{JANUARY})" in plan and "credit_limit" not in plan
 
 
-def test_each_file_of_facts_is_in_date_order(spark, warehouse, small_source):
+def test_a_query_for_one_month_can_skip_most_files_of_facts(spark, warehouse, small_source, configure, plan_of):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     load_facts(warehouse, first_deliveries(cleansed(spark, small_source, TRANSACTIONS)), JANUARY)
-    files = warehouse.table(FACT_TRANSACTIONS).read().inputFiles()
-    days = [pq.read_table(file)["date_key"].to_pylist() for file in files]
-    assert days and all(each == sorted(each) for each in days)
+    facts = warehouse.table(FACT_TRANSACTIONS).read()
+    days = [pq.read_table(file)["date_key"].to_pylist() for file in facts.inputFiles()]
+    assert len(days) == 8 and all(each == sorted(each) for each in days)
+    assert sum(each[0] <= 20230331 and each[-1] >= 20230301 for each in days) <= 2
+    assert "GreaterThanOrEqual(date_key,20230301)" in plan_of(facts.where("date_key >= 20230301"), "formatted")
 
 
-def test_a_bucketed_history_is_joined_and_grouped_without_a_shuffle(spark, small_source, configure, plan_of):
-    warehouse = Warehouse.temporary(spark, buckets=4)
+def test_stored_ids_are_not_shuffled_to_find_resends(spark, warehouse, small_source, configure, plan_of):
     wanted = expected_table(small_source, "gold_fact_transactions")
     assert_same_table(gold_fact_transactions(spark, small_source, warehouse).select(*wanted.column_names), wanted)
 
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
-    table = Warehouse(spark, warehouse.root, f"{warehouse.schema_prefix}again_").table(FACT_TRANSACTIONS)
-    table.compact()
-    assert (table.version().rows, len(table.read().inputFiles())) == (wanted.num_rows, 4)
+    reopened = Warehouse(spark, warehouse.root, f"{warehouse.schema_prefix}again_")
+    index = id_index(reopened, reopened.table(FACT_TRANSACTIONS))
+    index.compact()
+    assert (index.version().rows, len(index.read().inputFiles())) == (wanted.num_rows, 8)
 
     offered = frame(spark, "transaction_id string", zip([*wanted["transaction_id"].to_pylist(), "new"]))
-    unseen = not_yet_stored(table, offered, ["transaction_id"])
-    assert plan_of(unseen).count("Exchange") == 1 and rows_of(unseen) == [("new",)]
-    assert "Exchange" not in plan_of(table.read().groupBy("transaction_id").count())
+    unseen = not_yet_stored(index, offered, ["transaction_id"])
+    shuffled = [child for step, child in pairwise(plan_of(unseen).splitlines()) if "Exchange" in step]
+    assert shuffled and all("LocalTableScan" in child for child in shuffled) and rows_of(unseen) == [("new",)]
+
+
+def test_a_merge_reads_each_side_once_and_shuffles_once(spark, warehouse, small_source, plan_of):
+    build_dimension(warehouse, CARD, small_source)
+    extract = materialize(CARD.attributes(cleansed(spark, small_source, CARD.entity)))
+    plan = plan_of(merge_extract(warehouse.table(CARD.table).read_open(), extract, CARD.policy, JANUARY, 0))
+    assert (plan.count("FileScan"), plan.count("Exchange")) == (2, 1)
+
+
+def test_no_task_gets_the_third_of_all_rows_that_share_a_merchant_or_an_instant(spark, configure, source_of):
+    def payment(number):
+        busy = number % 3 == 0
+        return transaction(f"T{number}", amount="20000", **({} if busy else dict.fromkeys(ids, f"X{number // 6}")))
+
+    ids = ("card_id", "merchant_id")
+    source_dir = source_of(raw_transactions=map(payment, range(9000)), raw_merchants=[merchant()])
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    rapid = JOBS["card_velocity_alerts"](spark, source_dir).select(F.spark_partition_id())
+    flagged = JOBS["stream_fraud_alerts"](spark, source_dir).select(F.input_file_name())
+    for tasks in (Counter(rapid.collect()), Counter(flagged.collect())):
+        assert tasks.total() == 9000 and max(tasks.values()) < 9000 / 4
 
 
 def test_a_lookup_splits_a_hot_key_where_a_plain_join_cannot(spark, configure, plan_of):

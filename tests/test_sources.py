@@ -8,7 +8,7 @@ from py4j.protocol import Py4JJavaError
 
 from cardmart.errors import SourceLayoutError
 from cardmart.plans.bronze import PARTNER_TRANSACTIONS, REFUSED_FILES, bronze_merchants, load_partner_files
-from cardmart.plans.ingest import ingest_configured_sources
+from cardmart.plans.ingest import bronze_configured_load, ingest_configured_sources
 from cardmart.schemas import TEXT, layout
 from cardmart.sources.csv_export import CsvExportSource
 from cardmart.sources.landing import land, read_landed
@@ -57,7 +57,22 @@ def test_ingest_gives_each_entry_a_folder_inside_the_landing_area(spark, source_
     for _ in range(2):
         report = rows_of(ingest_configured_sources(spark, source_dir, str(tmp_path)), "status", "rows_landed")
         assert report == [("COPIED", 2), ("COPIED", 2), ("MISSING", None), ("SKIPPED", None)]
-    assert sorted(folder.name for folder in tmp_path.iterdir()) == ["0-___out", "1-___out"]
+    assert sorted(folder.name for folder in tmp_path.glob("[!_]*")) == ["0-___out", "1-___out"]
+    assert spark.read.csv(str(tmp_path / "0-___out"), header=True, recursiveFileLookup=True).count() == 2
+
+
+def test_the_configuration_decides_which_bronze_tables_are_loaded(spark, warehouse, source_of):
+    entries = [("raw_cards", "Shops", True), ("raw_merchants", "SHOPS", True), ("raw_cards", "shops", False)]
+    entries += [("raw_loans", "shops", True), ("raw_cards", "../cards", True), ("raw_cards", "cards\n", True)]
+    names = ("source_id", "source_table", "target_table", "is_enabled")
+    configuration = [dict(zip(names, (number, *entry))) for number, entry in enumerate(entries)]
+    source_dir = source_of(raw_merchants=[merchant(city="", load_date="old")] * 2, ingest_sources=configuration)
+    columns = "merchant_id,merchant_name,merchant_category,city,country,risk_level,extract_date,load_date"
+    for _ in range(2):
+        report = rows_of(bronze_configured_load(spark, source_dir, warehouse))
+        assert [row[3] for row in report] == ["SUPERSEDED", "LOADED", "SKIPPED", "MISSING", "INVALID", "INVALID"]
+        assert report[1][4:] == (2, 2, 2 * len("M1Corner ShopRetailVardiaLow"), columns)
+    assert [(each.spec.full_name, each.version().rows) for each in warehouse.stored_tables()] == [("bronze_shops", 2)]
 
 
 def test_lines_are_numbered_across_the_blocks_of_a_large_file(spark, tmp_path, configure):

@@ -52,6 +52,16 @@ def test_a_revision_rewrites_only_the_open_rows(spark, warehouse):
     assert settled_files < set(table.read().inputFiles())
 
 
+def test_replacing_some_slices_leaves_the_files_of_the_others(spark, warehouse):
+    table, tens = warehouse.table(ITEMS), F.expr("id DIV 10")
+    table.replace_slices([], spark.range(5, 40, 5), tens)
+    untouched = set(table.read_slices(["0", "3"]).inputFiles())
+    table.replace_slices(["1", "2"], spark.range(11, 12), tens)
+    assert ids(spark.table(table.catalog_name)) == [5, 11, 30, 35] and table.version().rows == 4
+    assert untouched < set(table.read().inputFiles())
+    assert [folder.removeprefix(table.path) for folder in table.superseded_folders()] == ["/1/part=1", "/1/part=2"]
+
+
 def test_failed_and_uncommitted_writes_are_never_seen(spark, warehouse):
     table = warehouse.table(ITEMS)
     table.append(spark.range(1))
@@ -92,11 +102,10 @@ def test_compaction_keeps_the_rows_and_names_the_folders_it_freed(spark, warehou
     assert freed == ["/1/part=settled", "/2/part=settled"]
 
 
-@pytest.mark.parametrize("large_above", [0, 100])
-def test_only_unseen_keys_are_offered_for_storing(spark, warehouse, large_above):
+def test_only_unseen_keys_are_offered_for_storing(spark, warehouse):
     table = warehouse.table(ITEMS)
     table.append(spark.range(5))
-    assert ids(not_yet_stored(table, spark.range(3, 7), ["id"], large_above)) == [5, 6]
+    assert ids(not_yet_stored(table, spark.range(3, 7), ["id"])) == [5, 6]
 
 
 def test_an_increment_is_added_once_per_label(spark, warehouse):
@@ -111,11 +120,17 @@ def test_an_edition_counts_only_once_it_is_finished(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         editions.current()
     with editions.publishing() as finished:
-        Path(finished).mkdir()
+        Path(finished.removeprefix("file:"), "finished").mkdir(parents=True)
     with pytest.raises(InterruptedError), editions.publishing() as unfinished:
-        Path(unfinished).mkdir()
+        Path(unfinished.removeprefix("file:"), "unfinished").mkdir(parents=True)
         raise InterruptedError
-    assert editions.current() == finished
+    assert [entry.name for entry in tmp_path.glob("[!_.]*")] == ["finished"]
+
+
+def test_a_folder_of_other_files_is_not_replaced_by_an_edition(spark, tmp_path):
+    (tmp_path / "notes.txt").touch()
+    with pytest.raises(TableConflictError), Editions(spark, str(tmp_path)).publishing():
+        pass
 
 
 def test_intermediate_results_go_to_the_shared_checkpoint_folder(spark):

@@ -1,5 +1,6 @@
 """Streams end with the same tables however their input is cut, and whenever they are stopped."""
 
+from datetime import datetime
 from functools import partial
 
 import pytest
@@ -7,12 +8,12 @@ from pyspark.errors import StreamingQueryException
 
 from cardmart.plans.dimensions import prepare_dimensions
 from cardmart.storage.warehouse import Warehouse
-from cardmart.streaming.fraud import LATE_FACTS, AlertStream, DailyFraudStream, SessionStream
+from cardmart.streaming.fraud import CARD_RUNS, CARD_SESSIONS, LATE_FACTS, AlertStream, DailyFraudStream, SessionStream
 from cardmart.streaming.loads import DimensionStream, FactStream
-from cardmart.streaming.quality import QualityStream
+from cardmart.streaming.quality import FILE_QUALITY, QualityStream
 from tests import samples
 from tests.comparison import assert_same_table, expected_table, rows_of, running
-from tests.samples import FEBRUARY, JANUARY, card, transaction
+from tests.samples import APRIL, FEBRUARY, JANUARY, card, transaction
 
 STREAMS = {
     "gold_fact_transactions": FactStream,
@@ -23,6 +24,7 @@ STREAMS = {
     "stream_quality_monitor": QualityStream,
 }
 TAKE_ANY_ORDER = ("stream_fraud_alerts", "stream_card_sessions", "stream_quality_monitor")
+SLICED_TABLES = {SessionStream: [CARD_RUNS, CARD_SESSIONS], QualityStream: [FILE_QUALITY]}
 
 
 def warehouse_for(spark, kind, source_dir):
@@ -99,3 +101,18 @@ def test_an_older_extract_or_the_rest_of_a_loaded_one_is_refused_rather_than_ski
     samples.write_table(tmp_path / "second.parquet", "raw_cards", [card("K2", day)])
     with pytest.raises(StreamingQueryException, match="LoadOrderError"):
         job.catch_up()
+
+
+@pytest.mark.parametrize(("kind", "tables"), SLICED_TABLES.items())
+def test_a_batch_of_one_row_leaves_the_files_of_other_weeks_and_extracts(warehouse, tmp_path, kind, tables):
+    def payment(day, minute):
+        return transaction(f"{day} {minute}", day, authorized_at=datetime(2024, day.month, 3, 12, minute))
+
+    def files_after(name, rows):
+        samples.write_table(tmp_path / name, "raw_transactions", rows)
+        kind(warehouse, str(tmp_path)).catch_up()
+        return [set(warehouse.table(spec).read().inputFiles()) for spec in tables]
+
+    before = files_after("first.parquet", [payment(day, minute) for day in (JANUARY, APRIL) for minute in range(3)])
+    after = files_after("second.parquet", [payment(APRIL, 9)])
+    assert all((len(old), len(new), len(old & new)) == (2, 2, 1) for old, new in zip(before, after))
