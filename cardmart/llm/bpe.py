@@ -5,6 +5,7 @@ of its words, so only the distinct ones are split and merged.
 """
 
 import json
+from collections.abc import Callable
 from pathlib import Path
 from typing import NamedTuple
 
@@ -14,6 +15,8 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Regex
+from tokenizers.pre_tokenizers import Split
 
 from cardmart.llm.arrays import bounded_slices, from_bytes, join_lists, offsets_of, to_bytes
 from cardmart.llm.frames import column
@@ -66,7 +69,7 @@ class Vocabulary(NamedTuple):
         return np.flatnonzero(cuts)
 
     def _encode_chunks(self, chunks: pa.Array) -> pa.ListArray:
-        find_words = regex.compile(WORD_PATTERN).findall
+        find_words = _word_finder()
         split_special = regex.compile(r"(\L<special>)", special=self.special_tokens).split
         has_special = np.zeros(len(chunks), bool)
         for token in self.special_tokens:
@@ -141,6 +144,16 @@ def _decoded(ids: Column, vocabulary: Vocabulary) -> Column:
     return spelled(ids)
 
 
+def _word_finder() -> Callable[[str], list[str]]:
+    """Splits a text by `WORD_PATTERN`.
+
+    Regex engines disagree on whether the newest Unicode characters are letters. Python counts those as
+    not printable, and for the few texts that hold one, the slower engine of `tokenizers` decides.
+    """
+    usual, exact = regex.compile(WORD_PATTERN).findall, Split(Regex(WORD_PATTERN), "isolated").pre_tokenize_str
+    return lambda text: usual(text) if text.lstrip().isprintable() else [word for word, _ in exact(text)]
+
+
 def _list_lengths(lists: pa.Array) -> np.ndarray:
     return pc.fill_null(pc.list_value_length(lists), 0).to_numpy()
 

@@ -32,6 +32,12 @@ def test_tied_ranks_merge_leftmost_first_both_alone_and_in_step(vocabulary, toke
     assert [vocabulary.encode(pa.array([text]))[0].as_py() for text in texts[::40]] == expected[::40]
 
 
+def test_characters_from_all_of_unicode_split_as_in_the_library(vocabulary, tokenizer):
+    characters = [chr(point) for point in range(0, 0x40000, 53) if not 0xD800 <= point < 0xE000]
+    texts = [f"{character}'s a{character}1 {character}." for character in characters]
+    assert vocabulary.encode(pa.array(texts)).to_pylist() == library_ids(tokenizer, texts)
+
+
 def test_decoding_broken_and_unknown_ids_equals_the_library(vocabulary, tokenizer):
     draw = random.Random(2)
     lists = [draw.choices([*range(90, 260), 50256, 60000], k=12) for _ in range(300)]
