@@ -15,7 +15,7 @@ from cardmart.llm.arrays import expand_ranges, from_bytes, from_lists, offsets_o
 from cardmart.llm.bpe import ENCODING_SLICE_BYTES, Vocabulary
 from cardmart.llm.frames import column, columns_except, constant_table
 from cardmart.llm.packing_plan import plan_packing
-from cardmart.llm.quotas import STRIPE_ROWS, fill_quotas, group_sizes
+from cardmart.llm.quotas import fill_quotas, group_sizes
 from cardmart.llm.texts import text_slices
 from cardmart.storage.scratch import materialize
 
@@ -71,7 +71,6 @@ def pack_pieces(
     identity: Sequence[str] = ("doc_id", "piece"),
     groups: int = LENGTH_GROUPS,
     small_share: float = SMALL_SHARE,
-    stripe_rows: int = STRIPE_ROWS,
 ) -> DataFrame:
     """Add each piece's `sequence_id`, from 0, and its `offset` there, which leaves no gaps.
 
@@ -100,7 +99,7 @@ def pack_pieces(
         (quota._asdict() for quota in plan_packing(counts, capacity, groups, int(capacity * small_share))),
         "group: int, first: bigint, size: bigint, first_sequence: bigint, per_sequence: int, offset: bigint",
     )
-    return fill_quotas(stored, counts, quotas, stripe_rows).select(
+    return fill_quotas(stored, counts, quotas).select(
         "row.*",
         F.expr("first_sequence + place DIV per_sequence").alias("sequence_id"),
         (F.col("offset") + F.col("place") % F.col("per_sequence") * F.col("group")).alias("offset"),

@@ -5,34 +5,31 @@ module takes the sizes, and then carries such a decision out on the rows with a
 """
 
 from collections.abc import Mapping
+from math import isqrt
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardmart.llm.frames import constant_table
 
-STRIPE_ROWS = 100_000
-
 
 def group_sizes(rows: DataFrame) -> dict[int, int]:
     """The number of rows per value of `group`. The caller's parameters must bound the number of values."""
     return dict(rows.groupBy("group").count().collect())
 
 
-def fill_quotas(
-    rows: DataFrame, sizes: Mapping[int, int], quotas: DataFrame, stripe_rows: int = STRIPE_ROWS
-) -> DataFrame:
+def fill_quotas(rows: DataFrame, sizes: Mapping[int, int], quotas: DataFrame) -> DataFrame:
     """Join each row to its quota, and add its `place` in that quota, counted from 0.
 
     The rows of a `group` queue in the order of `draw`, a 64-bit hash. A quota names a `group` and takes
     `size` rows from position `first` of its queue. There may be only a few quotas for each group.
 
-    A queue is numbered in stripes of about `stripe_rows` rows, each a range of draws, so no task gets
-    a whole group and the result does not depend on `stripe_rows`.
+    A queue of n rows is numbered in √n stripes, each a range of draws. So even for ten billion rows in one
+    group, neither the rows of a stripe nor the counts of all stripes exceed some hundred thousand.
     """
     stripe_counts = constant_table(
         rows.sparkSession,
-        ({"group": group, "stripes": -(-size // stripe_rows)} for group, size in sizes.items()),
+        ({"group": group, "stripes": isqrt(size)} for group, size in sizes.items()),
         "group: int, stripes: bigint",
     )
     striped = rows.join(F.broadcast(stripe_counts), "group", "left").withColumn(

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardmart.llm.frames import column, columns_except, constant, constant_table
-from cardmart.llm.quotas import STRIPE_ROWS, fill_quotas, group_sizes
+from cardmart.llm.quotas import fill_quotas, group_sizes
 
 VIRTUAL_NODES = 256
 
@@ -27,7 +27,6 @@ def assign_shards(
     row_id: str | None = None,
     slack: float = 0.0,
     virtual_nodes: int = VIRTUAL_NODES,
-    stripe_rows: int = STRIPE_ROWS,
 ) -> DataFrame:
     """Add each row's `shard`, from 0, and its `slot` in that shard, from 0 without gaps.
 
@@ -54,7 +53,7 @@ def assign_shards(
         _walk_ring(sizes, owners, shard_capacities(sum(sizes.values()), shards, slack)),
         "group: int, first: bigint, size: bigint, shard: int, first_slot: bigint",
     )
-    placed = fill_quotas(on_ring, sizes, quotas, stripe_rows)
+    placed = fill_quotas(on_ring, sizes, quotas)
     return placed.select("row.*", "shard", (F.col("first_slot") + F.col("place")).alias("slot"))
 
 

@@ -59,7 +59,7 @@ def test_usual_lengths_leave_under_a_percent_of_padding():
 def test_sequences_hold_exactly_the_tokens_of_the_documents(spark, vocabulary, tokenizer):
     exact_fits = [" a" * size for size in (30, 31, 32, 63)]
     texts = [*ODD_TEXTS, *exact_fits, prose(0, 5000), *(prose(seed, seed) for seed in range(40))]
-    packed = pack_pieces(cut_into_pieces(documents(spark, enumerate(texts)), vocabulary, 32, 2), 32, stripe_rows=9)
+    packed = pack_pieces(cut_into_pieces(documents(spark, enumerate(texts)), vocabulary, 32, 2), 32)
     pieces = sorted(packed.collect())
     assert_gapless([(row.sequence_id, row.offset, row.length) for row in pieces], 32)
     assert all(row.length == 32 for row in pieces if row.piece)

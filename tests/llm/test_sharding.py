@@ -32,7 +32,7 @@ def test_equals_placing_one_key_at_a_time(spark, slack):
         shard = next(owner for owner in owners[arc:] + owners if loads[owner] < capacities[owner])
         expected[key] = (shard, loads[shard])
         loads[shard] += 1
-    assert places(assign_shards(ids(spark, 1003), 5, slack=slack, virtual_nodes=4, stripe_rows=7)) == expected
+    assert places(assign_shards(ids(spark, 1003), 5, slack=slack, virtual_nodes=4)) == expected
 
 
 def test_one_more_shard_moves_little_more_than_its_share(spark):
@@ -46,7 +46,7 @@ def test_one_more_shard_moves_little_more_than_its_share(spark):
 def test_hot_null_and_repeated_keys_and_clashing_columns(spark):
     rows = documents(spark, [*((n, "hot") for n in range(300)), (None, None), (None, None), (7, "hot"), (8, "")])
     rows = rows.withColumns({name: F.lit("mine") for name in ("Shard", "group", "row", "size", "place", "a.b")})
-    found = assign_shards(rows, 7, key="text", row_id="doc_id", stripe_rows=20).collect()
+    found = assign_shards(rows, 7, key="text", row_id="doc_id").collect()
     assert_even_and_gapless(found, 7)
     assert Counter(row[:-2] for row in found) == Counter(map(tuple, rows.drop("Shard").collect()))
 
