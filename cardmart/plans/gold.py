@@ -1,6 +1,6 @@
 """The gold layer as a whole: creating it, loading it, and proving that a stopped load can be resumed."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import ExitStack
 from datetime import date
 from functools import partial
@@ -22,10 +22,9 @@ from cardmart.plans.dimensions import (
     stage_dimension,
 )
 from cardmart.plans.facts import load_facts
-from cardmart.plans.silver import cleansed
 from cardmart.schemas import DIM_DATE, FACT_TRANSACTIONS, GOLD_TABLES, RAW_TABLES, TableSpec
 from cardmart.session import run_concurrently, run_together
-from cardmart.sources.extracts import Source, StagedExtracts, load_days, of_extracts, read_table
+from cardmart.sources.extracts import ParquetSource, Source, StagedExtracts, load_days, of_extracts
 from cardmart.storage.table import LoadReport, Table
 from cardmart.storage.warehouse import Warehouse
 
@@ -48,17 +47,24 @@ def load_gold(
     return [*run_together(warehouse.spark, *steps), load_facts(warehouse, silver[TRANSACTIONS], day)]
 
 
-def load_gold_extracts(source: Source, warehouse: Warehouse, days: Sequence[date]) -> None:
-    """Load the source's extracts of `days` into gold one by one, without storing bronze and silver."""
+def silver_extracts(
+    spark: SparkSession, source: Source, days: Sequence[date]
+) -> Iterator[tuple[date, dict[Entity, DataFrame]]]:
+    """Each of `days` in order, with its silver rows. They are staged once, and freed after the last day."""
 
     def stage(entity: Entity) -> StagedExtracts:
         return StagedExtracts(cleanse(source.read(entity.raw_table).where(of_extracts(days)), entity))
 
     with ExitStack() as scratch:
-        staged = [scratch.enter_context(each) for each in run_concurrently(warehouse.spark, stage, ENTITIES)]
+        staged = [scratch.enter_context(each) for each in run_concurrently(spark, stage, ENTITIES)]
         for day in sorted(days):
-            silver = {entity: extracts.read(day) for entity, extracts in zip(ENTITIES, staged)}
-            load_gold(warehouse, silver, calendar_of(silver[TRANSACTIONS]), day)
+            yield day, {entity: extracts.read(day) for entity, extracts in zip(ENTITIES, staged)}
+
+
+def load_gold_extracts(source: Source, warehouse: Warehouse, days: Sequence[date]) -> None:
+    """Load the source's extracts of `days` into gold one by one, without storing bronze and silver."""
+    for day, silver in silver_extracts(warehouse.spark, source, days):
+        load_gold(warehouse, silver, calendar_of(silver[TRANSACTIONS]), day)
 
 
 def describe_columns(table: Table) -> DataFrame:
@@ -125,10 +131,9 @@ def warehouse_restart(spark: SparkSession, source_dir: str, warehouse: Warehouse
     committed. The resumed load knows only what is in storage. `warehouse` should be empty.
     """
     warehouse = warehouse or Warehouse.temporary(spark)
-    staged = run_concurrently(spark, lambda entity: StagedExtracts(cleansed(spark, source_dir, entity)), ENTITIES)
-    days = load_days(*(read_table(spark, source_dir, name) for name in RAW_TABLES))
-    for day in days:
-        silver = {entity: extracts.read(day) for entity, extracts in zip(ENTITIES, staged)}
+    source = ParquetSource(spark, source_dir)
+    days = load_days(*map(source.read, RAW_TABLES))
+    for day, silver in silver_extracts(spark, source, days):
         calendar = calendar_of(silver[TRANSACTIONS])
         if day == days[-1]:
             load_dates(warehouse, calendar)

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from cardmart.operators.joins import lookup
 from cardmart.operators.scd2 import as_of, derive_history
 from cardmart.operators.skew import Skew
-from cardmart.plans.cleansing import TRANSACTIONS, first_deliveries
+from cardmart.plans.cleansing import TRANSACTIONS, calendar_of, first_deliveries
 from cardmart.plans.dimensions import Dimension, latest_extract
-from cardmart.plans.silver import cleansed, cleansed_calendar
+from cardmart.plans.silver import cleansed
 from cardmart.schemas import DIM_DATE, FACT_TRANSACTIONS, SILVER_TRANSACTIONS
 from cardmart.sources.extracts import load_days, read_table
 from cardmart.storage.files import Files
@@ -30,8 +30,11 @@ class Star(ABC):
         """One silver row per transaction, as first delivered. `authorized_at` comes only `with_clock`."""
 
     @abstractmethod
-    def calendar(self) -> DataFrame:
-        """The date dimension. It also holds days that only a later correction of a transaction named."""
+    def facts_with_calendar(self, *columns: str) -> tuple[DataFrame, DataFrame]:
+        """The facts with at least their dates and `columns`, and the date dimension.
+
+        The dimension also holds days that only a later correction of a transaction named.
+        """
 
     @abstractmethod
     def versions(self, dimension: Dimension) -> DataFrame:
@@ -96,8 +99,9 @@ class DerivedStar(Star):
     def for_reuse(self, rows: DataFrame) -> DataFrame:
         return materialize(rows)
 
-    def calendar(self) -> DataFrame:
-        return cleansed_calendar(self._spark, self._source_dir).drop("extract_date").distinct()
+    def facts_with_calendar(self, *columns: str) -> tuple[DataFrame, DataFrame]:
+        silver = materialize(cleansed(self._spark, self._source_dir, TRANSACTIONS, ["transaction_date", *columns]))
+        return first_deliveries(silver), calendar_of(silver).drop("extract_date").distinct()
 
     def versions(self, dimension: Dimension) -> DataFrame:
         silver = cleansed(self._spark, self._source_dir, dimension.entity)
@@ -125,8 +129,8 @@ class StoredStar(Star):
     def facts(self, with_clock: bool = False) -> DataFrame:
         return self._warehouse.table(FACT_TRANSACTIONS).read(with_lineage=True).select(*_fact_columns(with_clock))
 
-    def calendar(self) -> DataFrame:
-        return self._warehouse.table(DIM_DATE).read()
+    def facts_with_calendar(self, *columns: str) -> tuple[DataFrame, DataFrame]:
+        return self.facts(), self._warehouse.table(DIM_DATE).read()
 
     def versions(self, dimension: Dimension) -> DataFrame:
         return self._warehouse.table(dimension.table).read()

@@ -25,9 +25,9 @@ def rank_merchants(star: Star) -> DataFrame:
     There are few categories, so ranking each in a window would use few tasks; see `count_lesser`.
     """
     described_by = ("merchant_name", "merchant_category", "risk_level")
-    members = star.current(MERCHANT).select("merchant_id", *described_by)
+    members = star.for_reuse(star.members(MERCHANT, *described_by))
     trade = (
-        star.linked_only(star.facts(), star.known_ids(MERCHANT), MERCHANT)
+        star.linked_only(star.facts(), members.select("merchant_id", "known_since"), MERCHANT)
         .groupBy("merchant_id")
         .agg(*measures.trade(), F.count_distinct("customer_id").alias("customers"))
     )
@@ -80,9 +80,10 @@ def spend_category_mix(spark: SparkSession, location: str) -> DataFrame:
 def trade_by_kind_of_day(star: Star) -> DataFrame:
     """Trade per month, weekend flag and merchant segment. `trading_days` are those in the date dimension."""
     period = ["year", "month", "is_weekend"]
-    trading_days = star.calendar().groupBy(*period).agg(F.count("*").alias("trading_days"))
+    facts, calendar = star.facts_with_calendar("merchant_id", "amount", "is_fraud")
+    trading_days = calendar.groupBy(*period).agg(F.count("*").alias("trading_days"))
     return (
-        star.link(star.facts(), MERCHANT, "merchant_segment")
+        star.link(facts, MERCHANT, "merchant_segment")
         .fillna({"merchant_segment": "Unknown"})
         .withColumns(calendar_attributes("transaction_date"))
         .groupBy(*period, "merchant_segment")
