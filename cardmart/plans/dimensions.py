@@ -130,7 +130,7 @@ def build_dimension(warehouse: Warehouse, dimension: Dimension, source_dir: str)
     if days := load_days(raw):
         versions = derive_history(dimension.attributes(cleanse(raw, dimension.entity)), dimension.policy)
         keyed = with_keys_of_all_loads(versions, dimension.key, [dimension.natural_id], "start_date")
-        table.revise(keyed, settled=~F.col("is_current"), label=days[-1].isoformat())
+        table.revise(keyed, settled=~F.col("is_current"), label=[day.isoformat() for day in days])
 
 
 def prepare_dimensions(warehouse: Warehouse, source_dir: str) -> None:

@@ -83,8 +83,8 @@ def refresh_marts(warehouse: Warehouse, day: date) -> None:
 def daily_summary_refresh(spark: SparkSession, location: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Build the stored summary per day and channel from each load's new facts, and return it.
 
-    The latest load is offered twice, as a retried run would offer it, and counts once. If an extract
-    turns up after later ones, the summary is rebuilt.
+    `location` must hold all extracts so far, or resends could not be told from new facts. The latest load
+    is offered twice, as a retried run would offer it, and counts once. A late extract rebuilds the summary.
     """
     warehouse = warehouse or Warehouse.temporary(spark)
     with StagedExtracts(daily_increments(open_star(spark, location).facts())) as increments:

@@ -90,6 +90,7 @@ def test_building_at_once_equals_merging_for_every_sequence_of_values(spark, war
     build_dimension(warehouse, CARD, source_dir)
     merged = catch_up_dimension(Warehouse.temporary(spark), CARD, source_dir)
     assert_same_table(warehouse.table(CARD.table).read(), merged)
+    assert_same_table(catch_up_dimension(warehouse, CARD, source_dir), merged)
 
 
 @pytest.mark.parametrize(("backdate_first", "earliest"), [(False, None), (True, "old")])
