@@ -62,3 +62,26 @@ def join_lists(lists: pa.ListArray, choices: pa.Array, offsets: np.ndarray) -> p
     """Concatenate, for each row that `offsets` marks in `choices`, the lists that it chooses."""
     chosen = lists.take(choices)
     return to_lists(chosen.values, chosen.offsets.to_numpy()[offsets])
+
+
+def pack_numbers(numbers: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """Rows of numbers from 0 to 2**31 as binary values, seven bits to a byte. A set high bit says that more follow."""
+    sizes = 1 + sum((numbers >= 1 << bits).view(np.int8) for bits in (7, 14, 21, 28))
+    starts = offsets_of(sizes)
+    data, places, rest = np.empty(starts[-1], np.uint8), starts[:-1], numbers
+    while len(rest):
+        goes_on = rest > 0x7F
+        data[places] = rest.astype(np.uint8) | goes_on.view(np.uint8) << 7
+        places, rest = places[goes_on] + 1, rest[goes_on] >> 7
+    return from_bytes(data, starts[offsets]).cast(pa.binary())
+
+
+def unpack_numbers(packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers and offsets that `pack_numbers` was given."""
+    data, offsets = to_bytes(packed)
+    ends = np.flatnonzero(data <= 0x7F)
+    numbers, sizes = data[ends].astype(np.int64), np.diff(ends, prepend=-1)
+    for back in range(1, sizes.max(initial=0)):
+        longer = np.flatnonzero(sizes > back)
+        numbers[longer] = numbers[longer] << 7 | data[ends[longer] - back] & 0x7F
+    return numbers, np.searchsorted(ends, offsets)

@@ -31,7 +31,9 @@ _KNOTS = np.arange(-_MAX_LOG_ODDS, _MAX_LOG_ODDS + 2)
 _MAP_PRIOR = 50.0
 
 STEP_BYTES = 128
-_WINDOWS_AT_ONCE, _STEPS_AT_ONCE, _STEPS_PER_LOOKUP = 2048, 48, 24_000
+# These keep the work within the processor's cache, and bound the memory even for text that looks random.
+_WINDOWS_AT_ONCE, _STEPS_AT_ONCE = 2048, 48
+_WINDOWS_PER_LOOKUP, _STEPS_PER_LOOKUP = 400_000, 24_000
 
 
 class Shape(NamedTuple):
@@ -154,13 +156,18 @@ def code_lengths(
     weights[:, :, 0] = 1
     bits = np.zeros(len(texts))
 
-    for part in even_slices(len(text_of), _STEPS_PER_LOOKUP):
-        text, step = text_of[in_reading_order[part]], step_of[in_reading_order[part]]
+    pending = [in_reading_order[part] for part in even_slices(len(text_of), _STEPS_PER_LOOKUP)]
+    while pending:
+        chosen = pending.pop(0)
+        text, step = text_of[chosen], step_of[chosen]
         unread = lengths[text] - step * STEP_BYTES
         is_inside = np.arange(STEP_BYTES) < unread[:, None]
         places = (starts[text] + step * STEP_BYTES)[:, None] + np.arange(STEP_BYTES)
         # What the trained stages say depends on the window alone, so they are asked once per distinct window.
         coded = pc.dictionary_encode(pa.array(shape.masked(windows[places[is_inside]])))
+        if len(coded.dictionary) > _WINDOWS_PER_LOOKUP:
+            pending[:0] = np.array_split(chosen, 2)
+            continue
         evidence = _evidence(shape, counters, mixer, coded.dictionary.to_numpy())
         codes = np.full(is_inside.shape, len(evidence) - 1, np.int32)
         codes[is_inside] = coded.indices.to_numpy()

@@ -61,11 +61,16 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Score all documents by context mixing and by word frequencies, both learned without one fifth of them."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % FOLDS == HELD_OUT_FOLD
     documents = read_table(spark, folder, "documents").select(
-        "doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "text"
+        F.struct("doc_id", F.xxhash64("text").alias("content")).alias("document"),
+        F.coalesce(held_out, F.lit(False)).alias("held_out"),
+        "text",
     )
     model = context_mixing.train(documents.where("NOT held_out"))
-    return unigram_scores(context_mixing.score(documents, model), ~F.col("held_out")).select(
-        "doc_id",
+    # In one pass over the texts, the two models would need two Python workers for every task.
+    mixed = context_mixing.score(documents, model).drop("held_out", "text").dropDuplicates(["document"])
+    counted = unigram_scores(documents, ~F.col("held_out"))
+    return counted.join(mixed, "document", "left").select(
+        "document.doc_id",
         "held_out",
         "n_tokens",
         "n_known",

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cardmart.llm.arrays import from_bytes, to_bytes, to_lists
+from cardmart.llm.arrays import offsets_of, pack_numbers, to_lists, unpack_numbers
 from cardmart.llm.frames import column, columns_except
 from cardmart.llm.texts import split_words, text_slices
 from cardmart.storage.scratch import materialize_counted
@@ -90,7 +90,7 @@ def _code_blocks(block_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterato
                     "row": batch["row"][part],
                     "training": training,
                     "block": np.full(len(training), next(blocks)),
-                    "codes": from_bytes(codes, words.text_offsets).cast(pa.binary()),
+                    "codes": _as_gaps(codes, words.text_offsets),
                     "first_code": entries[:-1].astype(np.int32),
                     "words": to_lists(dictionary.cast(pa.binary()), entries),
                     "uses": to_lists(np.bincount(codes[is_counted], minlength=len(dictionary)), entries),
@@ -98,6 +98,15 @@ def _code_blocks(block_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterato
             )
 
 
+def _as_gaps(codes: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """Word order does not matter here, so each text is stored as the small gaps between its sorted codes."""
+    lengths = np.diff(offsets)
+    ordered = np.sort(np.repeat(np.arange(len(lengths)) << 32, lengths) | codes).astype(np.int32)
+    gaps, firsts = np.diff(ordered, prepend=np.int32(0)), offsets[:-1][lengths > 0]
+    gaps[firsts] = ordered[firsts]
+    return pack_numbers(gaps, offsets)
+
+
 def _corpus_counts(coded: DataFrame) -> DataFrame:
     """For each `block` and `code`, the `times` that training saw its word. One row per word `is_first`.
 
@@ -118,8 +127,9 @@ def _corpus_counts(coded: DataFrame) -> DataFrame:
 
 
 def _sum_counts(texts: pa.Table, counts: pa.Table) -> pa.Table:
-    data, offsets = to_bytes(texts["codes"].combine_chunks())
-    codes, n_words = data.view(np.int32), np.diff(offsets) // 4
+    gaps, offsets = unpack_numbers(texts["codes"].combine_chunks())
+    n_words, sums = np.diff(offsets), offsets_of(gaps)
+    codes = sums[1:] - np.repeat(sums[offsets[:-1]], n_words)
     times = np.zeros(codes.max(initial=0) + 1)
     times[counts["code"].to_numpy()] = counts["times"].to_numpy()
     text_of = np.repeat(np.arange(len(texts)), n_words)

@@ -1,3 +1,4 @@
+import base64
 import math
 import random
 from collections import Counter
@@ -8,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cardmart.llm import context_mixing, mixer
+from cardmart.llm.arrays import pack_numbers, unpack_numbers
 from cardmart.llm.unigram import unigram_scores
 from tests.llm.corpus import ODD_TEXTS, documents, lower_words_of, prose
 
@@ -82,12 +84,24 @@ def test_a_very_long_text_is_scored_to_its_end(model):
     assert bits[1] - bits[0] > 500
 
 
+def test_random_text_is_dear_and_leaves_its_neighbours_scores_alone(model):
+    noise = base64.b64encode(random.Random(1).randbytes(400_000)).decode()
+    alone, together = bits_per_byte(model, [prose(4000)]), bits_per_byte(model, [noise, prose(4000)])
+    assert together[0] > 5 and together[1] == pytest.approx(alone[0])
+
+
 def test_without_training_every_byte_costs_eight_bits(spark):
     empty = context_mixing.train(documents(spark, []), shape=SHAPE)
     assert bits_per_byte(empty, ["anything"]) == pytest.approx(8)
     assert unigram_scores(context_mixing.score(documents(spark, []), empty), F.lit(True)).isEmpty()
 
 
+def test_packed_numbers_come_back_at_every_size():
+    numbers = np.array([0, *(2**bits + step for bits in (7, 8, 14, 21, 28) for step in (-1, 0)), 2**31 - 1], np.int32)
+    offsets = np.array([0, 0, 5, 12, 12])
+    assert all(map(np.array_equal, unpack_numbers(pack_numbers(numbers, offsets)), (numbers, offsets)))
+
+
 @pytest.mark.parametrize("trains_below", [0, 12])
 def test_unigram_scores_equal_brute_force(spark, trains_below):
     rows = [*enumerate([prose(1), *ODD_TEXTS, prose(2, 5000), prose(3)]), (0, prose(1)), (None, "no id")]
