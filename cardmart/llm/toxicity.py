@@ -25,6 +25,8 @@ PENALTY = 1.0
 STEM_LENGTHS = (4, 5, 6, 7, 8)
 # A term is a candidate if it is this many times likelier in a toxic example, and not by chance.
 _LEAST_LIFT, _LEAST_LOG_LIKELIHOOD_RATIO = 4, 4
+# Listing all terms of some texts takes about fifty times their size.
+_COUNTING_SLICE_BYTES = 1 << 20
 _RESULTS = {"expected_severity": "double", "grade": "int", "toxic_probability": "double", "toxic": "boolean"}
 
 
@@ -139,7 +141,7 @@ def _term_weights(texts: pa.Array, terms: pa.Array | None = None) -> tuple[Spars
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for part in text_slices(batch["text"]):
+        for part in text_slices(batch["text"], _COUNTING_SLICE_BYTES):
             uses, terms = _term_weights(batch["text"][part])
             is_toxic = (batch["grade"][part].to_numpy() > 0)[uses.rows]
             toxic, clean = (np.bincount(uses.columns[kind], minlength=len(terms)) for kind in (is_toxic, ~is_toxic))
