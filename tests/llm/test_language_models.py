@@ -14,6 +14,8 @@ from cardmart.llm.unigram import unigram_scores
 from tests.llm.corpus import ODD_TEXTS, documents, lower_words_of, prose
 
 SHAPE = mixer.Shape(table_bits=18)
+# Bits per byte: a word has one to three of twenty syllables, and one in twelve a full stop; 10.64 bits in 5.18 bytes.
+PROSE_ENTROPY = 2.05
 TRAINING = [*ODD_TEXTS, *(prose(seed, 300) for seed in range(60)), prose(0, 300)]
 
 
@@ -62,7 +64,8 @@ def test_held_out_text_is_cheap_and_scrambled_text_dear(model):
     natural, scrambled = bits_per_byte(model, [held_out, "".join(random.Random(1).sample(held_out, len(held_out)))])
     assert natural < 2.2 and scrambled > 2.5 * natural
     untaught = model._replace(mixer=mixer.mixer_from(SHAPE, np.zeros(mixer.lesson_size(SHAPE))))
-    assert bits_per_byte(model, [held_out], 0) < 0.95 * bits_per_byte(untaught, [held_out], 0)
+    learned, averaged = (bits_per_byte(each, [held_out], 0) - PROSE_ENTROPY for each in (model, untaught))
+    assert 0 < learned < averaged / 2
 
 
 def test_the_last_mixer_adapts_to_unfamiliar_text(model):

@@ -4,14 +4,13 @@ from collections import Counter
 
 import numpy as np
 import pytest
-import xxhash
 from pyspark.sql import functions as F
 
 from cardmart.llm import simhash
 from cardmart.llm.binary_codes import Codes, random_rotation
 from cardmart.llm.bk_tree import BkTree, hamming
 from cardmart.llm.embedding_dedup import Search, near_duplicate_vectors
-from tests.llm.corpus import ODD_TEXTS, documents, lower_words_of, prose
+from tests.llm.corpus import ODD_TEXTS, documents, plain_simhash, prose
 
 VECTORS = "vec_id bigint, embedding array<double>, label int"
 
@@ -24,13 +23,6 @@ def least_reachable(nodes, links):
     return least
 
 
-def plain_simhash(text):
-    words = lower_words_of(text)
-    shingles = [" ".join(words[start : start + 3]) for start in range(max(len(words) - 2, bool(words)))]
-    hashes = [xxhash.xxh64_intdigest(shingle.encode(), 42) for shingle in shingles]
-    return sum(1 << bit for bit in range(64) if 2 * sum(value >> bit & 1 for value in hashes) > len(hashes))
-
-
 def clustered_fingerprints():
     """Scattered values, a long chain, and a crowd that agrees in all but twelve bits."""
     draw = random.Random(1)
