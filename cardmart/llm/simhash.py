@@ -83,8 +83,11 @@ def drop_near_duplicates(
     keyed = documents.select(identity.alias("doc_id"), text.alias("text"), F.struct("*").alias("row"))
     groups = near_duplicate_groups(keyed, shingle_words=shingle_words, max_distance=max_distance)
     copy = F.row_number().over(Window.partitionBy("doc_id").orderBy("doc_id"))
+    # With the very type of the stored key, the join needs no cast and shares the window's shuffle of the texts.
+    key = F.col("doc_id").cast(groups.schema["doc_id"].dataType)
     return (
-        keyed.select("doc_id", "row", copy.alias("copy"))
+        keyed.select(key.alias("doc_id"), "row")
+        .withColumn("copy", copy)
         .where("copy = 1")
         .join(groups.where("doc_id = component_id"), "doc_id", "left_semi")
         .select("row.*")
