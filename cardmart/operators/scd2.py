@@ -134,35 +134,48 @@ def derive_history(extracts: DataFrame, policy: HistoryPolicy) -> DataFrame:
 
     It takes one shuffle however many extracts there are. Rows that repeat their predecessor go
     first. Unless the policy is null-safe, whether a remaining row is a change depends on the
-    version stored by then, so they are folded in order; an id has at most one per extract.
+    version stored by then, so each id's rows, at most one per extract, are walked through once.
     """
     if policy.overwritten or policy.close_absent:
         raise ValueError("overwrites and deletions need merge_extract, one extract at a time")
-    versions = _keep(extracts.withColumnRenamed("extract_date", "start_date"), _differs_from_predecessor(policy))
+    versions = (
+        extracts.withColumnRenamed("extract_date", "start_date")
+        .withColumn("_differs", _differs_from_predecessor(policy))
+        .where("_differs")
+        .drop("_differs")
+    )
     if not policy.null_safe:
-        versions = _keep(versions, _opens_version(policy))
+        versions = _contradicting_stored(versions, policy)
     return with_end_dates(versions, policy.natural_id)
 
 
-def _keep(rows: DataFrame, window_condition: Column) -> DataFrame:
-    return rows.withColumn("_keep", window_condition).where("_keep").drop("_keep")
-
-
 @built_once
 def _differs_from_predecessor(policy: HistoryPolicy) -> Column:
     tracked = F.struct(*policy.tracked)
     return differs(F.lag(tracked).over(timeline(policy.natural_id)), tracked)
 
 
+def _contradicting_stored(rows: DataFrame, policy: HistoryPolicy) -> DataFrame:
+    """Each id's first row, and every later one that is a change from the last row kept."""
+    values = [name for name in rows.columns if name not in (policy.natural_id, "start_date")]
+    return (
+        rows.groupBy(policy.natural_id)
+        .agg(F.sort_array(F.collect_list(F.struct("start_date", *values))).alias("_offers"))
+        .select(policy.natural_id, F.inline(_opening_offers(policy)))
+        .select(*rows.columns)
+    )
+
+
 @built_once
-def _opens_version(policy: HistoryPolicy) -> Column:
-    def stored_after(stored: Column, offered: Column) -> Column:
-        return F.when(stored.isNull() | policy.is_change(stored, offered), offered).otherwise(stored)
-
-    row = F.struct("start_date", *policy.tracked)
-    so_far = F.collect_list(row).over(timeline(policy.natural_id).rowsBetween(Window.unboundedPreceding, 0))
-    nothing_stored = F.when(F.lit(False), row)
-    return F.aggregate(so_far, nothing_stored, stored_after)["start_date"] == F.col("start_date")
+def _opening_offers(policy: HistoryPolicy) -> Column:
+    offers = F.col("_offers")
+
+    def opened_after(opened: Column, place: Column) -> Column:
+        is_change = policy.is_change(offers[F.element_at(opened, -1)], offers[place])
+        return F.when(is_change, F.array_append(opened, place)).otherwise(opened)
+
+    places = F.aggregate(F.sequence(F.lit(0), F.size(offers) - 1), F.array(F.lit(0)), opened_after)
+    return F.transform(places, lambda place: offers[place])
 
 
 @built_once

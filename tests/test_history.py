@@ -1,13 +1,13 @@
 """Type 2 history, told as small stories of one or two members."""
 
-from datetime import date
+from datetime import date, timedelta
 from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
 
 from cardmart.errors import LoadOrderError
-from cardmart.operators.scd2 import as_of, during, repair_history
+from cardmart.operators.scd2 import HistoryPolicy, as_of, derive_history, during, repair_history
 from cardmart.plans.cleansing import cleanse
 from cardmart.plans.dimensions import CARD, CUSTOMER, build_dimension, catch_up_dimension, load_dimension
 from cardmart.plans.history import LISTED_MERCHANT, NULL_SAFE_CUSTOMER, REFRESHED_CARD
@@ -93,6 +93,14 @@ def test_building_at_once_equals_merging_for_every_sequence_of_values(spark, war
     assert_same_table(catch_up_dimension(warehouse, CARD, source_dir), merged)
 
 
+def test_a_member_that_changes_daily_for_decades_is_compared_with_its_stored_version(spark):
+    days = [JANUARY + timedelta(days=number) for number in range(12_000)]
+    cities = ["A", None, "A", "B"] * 3000
+    extracts = frame(spark, "extract_date date, city string", zip(days, cities)).withColumn("id", F.lit("a"))
+    versions = derive_history(extracts, HistoryPolicy("key", "id", tracked=("city",)))
+    assert rows_of(versions, "start_date") == sorted(zip(days[::4] + days[3::4]))
+
+
 @pytest.mark.parametrize(("backdate_first", "earliest"), [(False, None), (True, "old")])
 def test_a_version_holds_from_its_start_until_before_its_end(spark, backdate_first, earliest):
     history = [("a", JANUARY, MARCH, "old"), ("a", MARCH, None, "new")]

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from cardmart.jobs import JOBS
 from cardmart.operators.increments import not_yet_stored
 from cardmart.operators.joins import lookup
-from cardmart.operators.scd2 import merge_extract
+from cardmart.operators.scd2 import derive_history, merge_extract
 from cardmart.operators.skew import Skew
 from cardmart.plans.cleansing import TRANSACTIONS, first_deliveries
 from cardmart.plans.dimensions import CARD, build_dimension
@@ -111,6 +111,21 @@ def test_a_merge_reads_each_side_once_and_shuffles_once(spark, warehouse, small_
     assert (plan.count("FileScan"), plan.count("Exchange")) == (2, 1)
 
 
+def test_a_whole_history_is_derived_with_one_shuffle(spark, small_source, plan_of):
+    extracts = materialize(CARD.attributes(cleansed(spark, small_source, CARD.entity)))
+    assert plan_of(derive_history(extracts, CARD.policy)).count("Exchange") == 1
+
+
+def test_no_task_gets_all_merchants_of_a_risk_level(spark, configure, source_of):
+    shops = [f"M{number}" for number in range(6000)]
+    ordinary = [transaction(shop, merchant_id=shop) for shop in shops[200:]]
+    flagged = [transaction(f"{shop}-{n}", merchant_id=shop, amount="20000") for shop in shops[:200] for n in range(5)]
+    source_dir = source_of(raw_transactions=ordinary + flagged, raw_merchants=map(merchant, shops))
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    tasks = Counter(JOBS["misrated_merchants"](spark, source_dir).select(F.spark_partition_id()).collect())
+    assert tasks.total() == 200 and max(tasks.values()) < 200 / 4
+
+
 def test_no_task_gets_the_third_of_all_rows_that_share_a_merchant_or_an_instant(spark, configure, source_of):
     def payment(number):
         busy = number % 3 == 0
