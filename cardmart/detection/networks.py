@@ -11,7 +11,7 @@ from cardmart.operators.skew import Skew
 from cardmart.plans.dimensions import CUSTOMER
 from cardmart.plans.star import open_star
 from cardmart.sources.reviews import read_reviews, verdicts
-from cardmart.storage.scratch import materialize
+from cardmart.storage.scratch import RollingCopy, materialize
 
 # A card and a merchant are tied by at least this many flagged transactions.
 TIE_MIN_FRAUDS = 2
@@ -133,10 +133,11 @@ def spread_risk(facts: DataFrame, reviews: DataFrame, steps: int = RISK_STEPS) -
         return reached.groupBy("card_id").agg(neighbours, blend.alias("risk"))
 
     cards = pairs.groupBy("card_id").agg(F.max("seed").alias("risk"))
+    checkpoint = RollingCopy()
     for remaining in reversed(range(steps)):
         merchants = merchants_from(cards)
         if remaining % _RISK_STEPS_PER_CHECKPOINT == 0:
-            merchants = materialize(merchants)
+            merchants = checkpoint.advance(merchants)
         cards = cards_from(merchants)
     return union_all(
         members.select(F.lit(kind).alias("member_type"), F.col(f"{kind}_id").alias("member_id"), "neighbours", "risk")

@@ -17,7 +17,7 @@ from cardmart.operators.joins import lookup
 from cardmart.operators.skew import Skew
 from cardmart.operators.small_tables import small_table
 from cardmart.schemas import DOUBLE, TEXT, layout
-from cardmart.storage.scratch import materialize, materialize_counted
+from cardmart.storage.scratch import RollingCopy, materialize_counted
 
 WEIGHTS = layout(feature=TEXT, level=TEXT, weight=DOUBLE)
 
@@ -105,13 +105,14 @@ def _backfit(
     intercept = round(intercept, WEIGHT_PLACES)
     expected, slope = response(intercept + sum(F.expr(f"{each.name}_weight * {each.name}_value") for each in features))
     cells = cells.withColumns({f"{each.name}_weight": F.lit(0.0) for each in features})
+    stored = RollingCopy()
     for feature in [*features] * sweeps:
         level, weight, value = f"{feature.name}_level", f"{feature.name}_weight", F.col(f"{feature.name}_value")
         pull = F.sum(F.col("examples") * value * (F.col("label") - expected)) - feature.prior_rows * F.max(weight)
         stiffness = F.sum(F.col("examples") * value * value * slope) + feature.prior_rows
         step = F.greatest(F.least(pull / stiffness, F.lit(longest_step)), F.lit(-longest_step))
         moved = cells.groupBy(level).agg(F.round(F.max(weight) + step, WEIGHT_PLACES).alias(weight))
-        cells = materialize(lookup(cells.drop(weight), moved, [level], skew=Skew(cells, "cell")))
+        cells = stored.advance(lookup(cells.drop(weight), moved, [level], skew=Skew(cells, "cell")))
 
     fitted = (f"'{each.name}', {each.name}_level, {each.name}_weight" for each in features)
     rows = f"stack({len(features) + 1}, '{_INTERCEPT}', '{_ANY}', double({intercept}), {', '.join(fitted)})"

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cardmart.operators.joins import lookup
 from cardmart.operators.skew import Skew
-from cardmart.storage.scratch import materialize, materialize_counted
+from cardmart.storage.scratch import RollingCopy, materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -16,12 +16,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     any size collapses at once and a chain shrinks to about a third, so the steps are logarithmic
     in number and ever cheaper. Neighbours are only ever reduced to a minimum, never gathered.
     """
-    arcs, found = materialize_counted(_both_ways(edges))
+    remaining = RollingCopy()
+    arcs, found = remaining.advance_counted(_both_ways(edges))
     renamings = []
     while found["rows"]:
         renaming = materialize(_nearby_leaders(arcs, seed=len(renamings)))
         renamings.append(renaming)
-        arcs, found = materialize_counted(_both_ways(_renamed(arcs.where("node < other"), renaming)))
+        arcs, found = remaining.advance_counted(_both_ways(_renamed(arcs.where("node < other"), renaming)))
     if not renamings:
         return arcs.select("node", F.col("other").alias("component"))
 

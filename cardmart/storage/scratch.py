@@ -45,6 +45,28 @@ def scratch_copy(rows: DataFrame) -> Iterator[DataFrame]:
         folder.discard()
 
 
+class RollingCopy:
+    """The state of an iteration, which takes the scratch space of two steps however many there are."""
+
+    def __init__(self) -> None:
+        self._folder: TemporaryFolder | None = None
+
+    def advance(self, rows: DataFrame) -> DataFrame:
+        """Like `materialize`, and then free the step before. `rows` may read that step, but nothing later may."""
+        folder = scratch_folder(rows.sparkSession, "rows")
+        copy = _copy_into(folder, rows)
+        if self._folder:
+            self._folder.discard()
+        self._folder = folder
+        return copy
+
+    def advance_counted(self, rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
+        """Like `advance`, with the aggregates that `materialize_counted` returns."""
+        seen = Observation()
+        named = [measure.alias(name) for name, measure in measures.items()]
+        return self.advance(rows.observe(seen, F.count("*").alias("rows"), *named)), seen.get
+
+
 def _copy_into(folder: TemporaryFolder, rows: DataFrame) -> DataFrame:
     path = f"{folder.path}/data"
     rows.write.parquet(path)
@@ -53,6 +75,4 @@ def _copy_into(folder: TemporaryFolder, rows: DataFrame) -> DataFrame:
 
 def materialize_counted(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
     """Like `materialize`, also returning the count `rows` and further aggregates taken during the write."""
-    seen = Observation()
-    named = [measure.alias(name) for name, measure in measures.items()]
-    return materialize(rows.observe(seen, F.count("*").alias("rows"), *named)), seen.get
+    return RollingCopy().advance_counted(rows, **measures)

@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import SparkRuntimeException
@@ -11,7 +12,7 @@ from cardmart.errors import TableConflictError, WarehouseError
 from cardmart.operators.increments import add_to_totals, not_yet_stored
 from cardmart.schemas import BIGINT, TEXT, TableSpec, layout
 from cardmart.storage.editions import Editions
-from cardmart.storage.scratch import materialize
+from cardmart.storage.scratch import RollingCopy, materialize
 from cardmart.storage.warehouse import Warehouse
 from tests.comparison import rows_of
 from tests.samples import frame
@@ -136,3 +137,16 @@ def test_a_folder_of_other_files_is_not_replaced_by_an_edition(spark, tmp_path):
 def test_intermediate_results_go_to_the_shared_checkpoint_folder(spark):
     files = materialize(spark.range(3)).inputFiles()
     assert files and all(spark.conf.get("spark.checkpoint.dir") in path for path in files)
+
+
+def test_a_rolling_copy_frees_a_step_only_once_the_next_is_written(spark):
+    stored = RollingCopy()
+    first = stored.advance(spark.range(3))
+    files = [Path(urlparse(file).path) for file in first.inputFiles()]
+    with pytest.raises(SparkRuntimeException):
+        stored.advance(first.where("assert_true(id < 2) IS NULL"))
+    assert files and all(file.exists() for file in files)
+
+    second, seen = stored.advance_counted(first.selectExpr("id + 1 AS id"), highest=F.max("id"))
+    assert (ids(second), seen) == ([1, 2, 3], {"rows": 3, "highest": 3})
+    assert not any(file.exists() for file in files)
