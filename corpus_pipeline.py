@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardmart.llm import quality_ledger, simhash, toxicity
 from cardmart.llm.queries import packing_manifest, read_table, severity_model
-from cardmart.storage.scratch import materialize
+from cardmart.storage.scratch import RollingCopy
 
 type Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
@@ -47,9 +47,9 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents. No documents give no pieces.
 
     Each result is written as Parquet to the shared checkpoint folder and read back for the next stage,
-    so a lost executor never repeats an earlier stage.
+    so a lost executor never repeats an earlier stage. It is freed once the next result is written.
     """
-    docs = read_table(spark, sf_dir, "documents")
+    docs, stored = read_table(spark, sf_dir, "documents"), RollingCopy()
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs = stored.advance(stage(spark, docs, sf_dir))
     return docs
