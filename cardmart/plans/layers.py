@@ -23,8 +23,12 @@ def load_layers(
     fill_bronze: Callable[[Entity], LoadReport],
     entities: Collection[Entity] = ENTITIES,
     with_gold: bool = True,
+    with_facts: bool = True,
 ) -> list[LoadReport]:
-    """Replace the bronze and silver tables of `entities` with the extract of `day`, and add it to their gold tables."""
+    """Replace the bronze and silver tables of `entities` with the extract of `day`, and add it to their gold tables.
+
+    Unless `with_facts`, the fact table and its index are left to the caller.
+    """
     dimensions = {dimension.entity: dimension for dimension in DIMENSIONS if with_gold}
 
     def stored(spec: TableSpec) -> DataFrame:
@@ -36,14 +40,17 @@ def load_layers(
             reports.append(load_dimension(warehouse, dimensions[entity], stored(entity.silver), day))
         return reports
 
+    def index_earlier_facts() -> None:
+        if with_facts:
+            id_index(warehouse, warehouse.table(FACT_TRANSACTIONS))
+
     def facts() -> list[LoadReport]:
-        return [load_facts(warehouse, stored(TRANSACTIONS.silver), day)]
+        return [load_facts(warehouse, stored(TRANSACTIONS.silver), day)] if with_facts else []
 
     def dates() -> list[LoadReport]:
         return [load_silver_dates(warehouse), load_dates(warehouse, stored(SILVER_DATES))]
 
     # The far smaller dimensions reach gold, and the earlier facts their index, while the transactions are cleansed.
-    index_earlier_facts = partial(id_index, warehouse, warehouse.table(FACT_TRANSACTIONS))
     _, *reports = run_together(warehouse.spark, index_earlier_facts, *(partial(own_tables, each) for each in entities))
     if with_gold and TRANSACTIONS in entities:
         reports += run_together(warehouse.spark, facts, dates)

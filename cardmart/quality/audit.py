@@ -1,12 +1,12 @@
 """The data-quality audit. It reports and never raises; what to do about a failed check is the caller's choice."""
 
-from collections.abc import Collection, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Collection, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import date
 from functools import partial
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from cardmart.operators.checks import CHECK_IDENTITY, Check, measure_checks, verdict
@@ -14,10 +14,11 @@ from cardmart.operators.small_tables import small_table
 from cardmart.plans.bronze import DEFAULT_LOAD_TIME
 from cardmart.plans.cleansing import CARDS, CUSTOMERS, ENTITIES, MERCHANTS, TRANSACTIONS, Entity, without_empty_text
 from cardmart.plans.dimensions import latest_extract
+from cardmart.plans.facts import load_facts
 from cardmart.plans.layers import load_layers
 from cardmart.plans.star import is_warehouse
 from cardmart.quality import checklist
-from cardmart.schemas import BIGINT, DATE, GOLD_TABLES, LAYER_TABLES, TEXT, TableSpec, layout
+from cardmart.schemas import BIGINT, DATE, FACT_TRANSACTIONS, GOLD_TABLES, LAYER_TABLES, TEXT, TableSpec, layout
 from cardmart.sources.extracts import load_days, read_table
 from cardmart.storage.table import LoadReport
 from cardmart.storage.warehouse import Warehouse
@@ -40,12 +41,18 @@ def _with_verdicts(results: DataFrame) -> DataFrame:
     return results.withColumns({"status": status, "detail": detail})
 
 
-def audit_warehouse(warehouse: Warehouse, day: date, checks: Sequence[Check] = checklist.FULL_AUDIT) -> DataFrame:
-    """Run `checks` on the stored tables as they are now, with `day` as today."""
-    specs = {spec.full_name: spec for spec in LAYER_TABLES}
+def audit_warehouse(
+    warehouse: Warehouse,
+    day: date,
+    checks: Sequence[Check] = checklist.FULL_AUDIT,
+    versions: Mapping[TableSpec, int] | None = None,
+) -> DataFrame:
+    """Run `checks` on the stored tables as they are now, or were in the given `versions`, with `day` as today."""
+    specs, versions = {spec.full_name: spec for spec in LAYER_TABLES}, versions or {}
 
     def stored(table_name: str) -> DataFrame:
-        return warehouse.table(specs[table_name]).read().withColumn("extract_date", F.lit(day))
+        spec = specs[table_name]
+        return warehouse.table(spec).read(versions.get(spec)).withColumn("extract_date", F.lit(day))
 
     measured = measure_checks(warehouse.spark, checks, stored)
     return _with_verdicts(measured.select(F.lit(day).alias("extract_date"), "*"))
@@ -89,20 +96,32 @@ def _audit_trial_loads(
 ) -> DataFrame:
     warehouse = Warehouse.temporary(spark)
     raw = {entity: read_table(spark, source_dir, entity.raw_table) for entity in entities}
-    with_gold = any(check.table_name == spec.full_name for check in checks for spec in GOLD_TABLES)
+    audited = {spec for spec in LAYER_TABLES for check in checks if check.table_name == spec.full_name}
+    with_gold = not audited.isdisjoint(GOLD_TABLES)
 
     def fill_bronze(day: date, entity: Entity) -> LoadReport:
         extract = without_empty_text(raw[entity].where(F.col("extract_date") == day))
         return warehouse.table(entity.bronze).replace(extract.withColumn("load_date", F.lit(DEFAULT_LOAD_TIME)))
 
-    # An audit reads the versions stored when it was planned, so it can run while the next load writes.
-    with ThreadPoolExecutor(1) as auditor:
-        audits = []
+    def latest(*specs: TableSpec) -> dict[TableSpec, int]:
+        return {spec: warehouse.table(spec).version().number for spec in specs}
+
+    def add_facts(day: date, versions: dict[TableSpec, int]) -> dict[TableSpec, int]:
+        if FACT_TRANSACTIONS in audited:
+            load_facts(warehouse, warehouse.table(TRANSACTIONS.silver).read(versions[TRANSACTIONS.silver]), day)
+        return versions | latest(FACT_TRANSACTIONS)
+
+    def audit(day: date, loaded: Future) -> list[Row]:
+        return audit_warehouse(warehouse, day, checks, loaded.result()).collect()
+
+    # Stored versions never change, so a day's facts and audit can follow while the next day's other tables are written.
+    inheriting, audits = inheritable_thread_target(spark), []
+    with ThreadPoolExecutor(1) as fact_loader, ThreadPoolExecutor(1) as auditor:
         for day in load_days(*raw.values()):
-            load_layers(warehouse, day, partial(fill_bronze, day), entities, with_gold)
-            planned = audit_warehouse(warehouse, day, checks)
-            audits.append(auditor.submit(inheritable_thread_target(spark)(planned.collect)))
-    return small_table(spark, (row.asDict() for audit in audits for row in audit.result()), QUALITY_RESULTS.schema)
+            load_layers(warehouse, day, partial(fill_bronze, day), entities, with_gold, with_facts=False)
+            loaded = fact_loader.submit(inheriting(add_facts), day, latest(TRANSACTIONS.silver, *audited))
+            audits.append(auditor.submit(inheriting(audit), day, loaded))
+    return small_table(spark, (row.asDict() for each in audits for row in each.result()), QUALITY_RESULTS.schema)
 
 
 def quality_report(spark: SparkSession, location: str) -> DataFrame:
