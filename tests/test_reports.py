@@ -1,17 +1,35 @@
 """Reports on a few made-up rows at the limits of their rules, against figures worked out by hand."""
 
+import math
 import random
 from collections import defaultdict
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 
+import pytest
+
+from cardmart.detection.cards import card_hold_backtest, dormant_card_wakeups
 from cardmart.detection.repeats import duplicate_charges
+from cardmart.plans.silver import silver_partner_transactions
+from cardmart.quality.monitoring import arrival_delays, fraud_score_drift
+from cardmart.quality.reconciliation import correction_impact
+from cardmart.reports.cards import card_holder_timeline
 from cardmart.reports.currencies import revenue_in_home_currency
-from cardmart.reports.fraud import fraud_summary, high_risk_transactions
+from cardmart.reports.customers import customer_cohort_retention
+from cardmart.reports.fraud import fraud_score_power, fraud_summary, high_risk_transactions, review_outcomes
 from cardmart.reports.hindsight import star_then_and_now
 from cardmart.reports.merchants import merchant_performance, misrated_merchants, weekend_trend
+from cardmart.sources.partner_files import EXPECTED_HEADER
 from tests.comparison import rows_of
-from tests.samples import FEBRUARY, customer, merchant, transaction
+from tests.samples import FEBRUARY, JANUARY, MARCH, card, customer, file_lines, merchant, transaction
+
+
+def reviews(*verdicts):
+    """Reviews from (transaction id, day of January, verdict)."""
+    return [
+        {"review_id": n, "transaction_id": name, "reviewed_on": date(2024, 1, day), "is_confirmed": verdict}
+        for n, (name, day, verdict) in enumerate(verdicts)
+    ]
 
 
 def test_a_transaction_is_flagged_only_beyond_the_limits(spark, source_of):
@@ -102,3 +120,100 @@ def test_duplicate_charges_equal_walking_through_alike_purchases(spark, source_o
     source_dir = source_of(raw_transactions=rows[::2] + refunds, daily_transactions=rows[1::2] + resent)
     found = duplicate_charges(spark, source_dir)
     assert rows_of(found, "transaction_id", "original_at", "original_id", "repeat_no") == sorted(expected)
+
+
+def test_a_transaction_missed_every_load_taken_on_or_after_its_day(spark, source_of):
+    arrivals = [(JANUARY, "01-31"), (FEBRUARY, "01-31"), (FEBRUARY, "02-01"), (MARCH, "01-02")]
+    rows = [transaction(f"T{n}", load, transaction_date=f"2024-{day}") for n, (load, day) in enumerate(arrivals)]
+    found = arrival_delays(spark, source_of(raw_transactions=[*rows, transaction("T0", MARCH)]))
+    assert rows_of(found, "extract_date", "loads_missed", "transactions", "share_of_load") == [
+        (JANUARY, 0, 1, 1),
+        (FEBRUARY, 0, 1, 0.5),
+        (FEBRUARY, 1, 1, 0.5),
+        (MARCH, 2, 1, 1),
+    ]
+
+
+def test_scores_are_compared_with_exactly_the_twelve_months_before(spark, source_of):
+    scores = {"2020-12": "0.5", "2022-01": "0.09", "2023-01": "0", "2024-01": "0.1"}
+    rows = [transaction(month, transaction_date=f"{month}-01", fraud_score=score) for month, score in scores.items()]
+    found = fraud_score_drift(spark, source_of(raw_transactions=rows))
+    # Two of the eleven smoothed bins swap their shares of 1.5 and 0.5 in 6.5.
+    moved = pytest.approx(2 / 6.5 * math.log(3))
+    shifts = [row[1:] for row in rows_of(found, "month_start", "psi", "shift")]
+    assert shifts == [(None, None), (None, None), (0, "NONE"), (moved, "LARGE")]
+
+
+def test_one_confirmation_outweighs_a_clearance_and_an_open_case_counts_as_reviewed(spark, source_of):
+    rows = [transaction(name, amount="20000") for name in "ABCD"]
+    verdicts = reviews(("A", 16, False), ("A", 30, True), ("B", 17, False), ("C", 21, None), ("unknown", 16, True))
+    found = review_outcomes(spark, source_of(raw_transactions=rows, fraud_reviews=verdicts))
+    assert rows_of(found) == [(date(2024, 1, 1), "AMOUNT", 4, 3, 1, 1, 20000, 3, 0.75, 0.5)]
+
+
+def test_a_tie_between_a_confirmed_and_a_cleared_score_counts_half(spark, source_of):
+    cases = {"A": ("0.9", True), "B": ("0.5", True), "C": ("0.5", False), "D": ("0.1", False), "E": ("1.01", False)}
+    rows = [transaction(name, fraud_score=score) for name, (score, _) in cases.items()]
+    verdicts = reviews(*((name, 20, verdict) for name, (_, verdict) in cases.items()))
+    found = fraud_score_power(spark, source_of(raw_transactions=rows, fraud_reviews=verdicts))
+    assert rows_of(found, "confirmed", "cleared", "auc") == [(2, 2, 3.5 / 4)]
+
+
+def test_a_customer_stays_in_the_cohort_of_the_first_quarter(spark, source_of):
+    uses = [("A", "03-31"), ("B", "01-01"), ("A", "04-01"), ("A", "06-30"), ("C", "04-01"), ("B", "10-01")]
+    rows = [transaction(who + day, customer_id=who, transaction_date=f"2023-{day}") for who, day in uses]
+    found = customer_cohort_retention(spark, source_of(raw_transactions=rows))
+    assert rows_of(found, "cohort_start", "quarters_later", "revenue", "retention") == [
+        (date(2023, 1, 1), 0, 50, 1),
+        (date(2023, 1, 1), 1, 50, 0.5),
+        (date(2023, 1, 1), 3, 25, 0.5),
+        (date(2023, 4, 1), 0, 25, 1),
+    ]
+
+
+def test_a_card_wakes_up_after_180_idle_days_but_not_after_179(spark, source_of):
+    rows = [
+        transaction(f"{idle}-{ago}", card_id=f"K{idle}", transaction_date=str(JANUARY - timedelta(days=ago)))
+        for idle in (179, 180)
+        for ago in (0, idle)
+    ]
+    assert rows_of(dormant_card_wakeups(spark, source_of(raw_transactions=rows))) == [("K180", JANUARY, 180, 1, 25, 0)]
+
+
+def test_a_hold_starts_after_the_flag_and_includes_its_last_instant(spark, source_of):
+    flagged = transaction("flag", amount="20000")
+    later = {"1": timedelta(0), "2": timedelta(microseconds=1), "4": timedelta(days=1), "8": timedelta(1, 0, 1)}
+    rows = [transaction(paid, amount=paid, authorized_at=flagged["authorized_at"] + by) for paid, by in later.items()]
+    other_card = {**rows[1], "transaction_id": "other", "card_id": "K2"}
+    found = card_hold_backtest(spark, source_of(raw_transactions=[flagged, other_card, *rows]))
+    assert rows_of(found) == [(date(2024, 1, 1), 1, 2, 0, 6, 0)]
+
+
+def test_only_the_last_correction_counts_and_may_move_trade_to_another_month(spark, source_of):
+    corrections = [
+        transaction("T1", FEBRUARY, amount="1"),
+        transaction("T1", MARCH, amount="20000", transaction_date="2024-02-01"),
+    ]
+    found = correction_impact(spark, source_of(raw_transactions=[transaction(), transaction("T2"), *corrections]))
+    assert rows_of(found) == [(date(2024, 1, 1), 2, 1, 50, 25, 0, 0, 1), (date(2024, 2, 1), 0, 1, 0, 20000, 0, 1, -1)]
+
+
+def test_a_holding_period_ends_when_either_the_card_or_its_holder_changes(spark, source_of):
+    customers = [customer(), customer("C1", FEBRUARY, city="Southby")]
+    cards = [card(), card("K1", MARCH, credit_limit="50,000")]
+    found = card_holder_timeline(spark, source_of(raw_customers=customers, raw_cards=cards))
+    assert rows_of(found, "start_date", "end_date", "city", "card_tier") == [
+        (JANUARY, FEBRUARY, "Northport", "Silver"),
+        (FEBRUARY, MARCH, "Southby", "Silver"),
+        (MARCH, None, "Southby", "Gold"),
+    ]
+
+
+def test_only_whole_and_valid_lines_of_accepted_partner_files_reach_silver(spark, source_of):
+    def line(name, amount):
+        return f"{name},C1,K1,M1,{amount},VDR,Purchase,POS,0.1,2024-01-15,gateway.csv"
+
+    accepted = file_lines("a.csv", EXPECTED_HEADER, line("good", '"-1,200.50"'), line("zero", 0), line("ragged", "1,2"))
+    refused = file_lines("b.csv", line("first", 5), line("second", 5))
+    found = silver_partner_transactions(spark, source_of(landing_lines=accepted + refused))
+    assert rows_of(found, "transaction_id", "amount") == [("good", 1200.5)]
