@@ -50,6 +50,17 @@ def test_crowded_buckets_are_split_without_losing_a_link(spark):
     assert least_reachable(values.tolist(), links) == least_reachable(values.tolist(), close)
 
 
+@pytest.mark.parametrize(("limit", "is_broadcast"), [("10m", True), ("1k", False)])
+def test_trees_are_broadcast_only_within_the_limit_and_link_alike(spark, configure, capsys, limit, is_broadcast):
+    configure({"spark.sql.autoBroadcastJoinThreshold": limit})
+    values = clustered_fingerprints()
+    close = values[np.argwhere(hamming(values[:, None], values) <= 2)].tolist()
+    links = simhash.close_links(spark.createDataFrame(zip(values.tolist()), "node bigint"), 2)
+    links.explain()
+    assert ("BroadcastHashJoin [shard" in capsys.readouterr().out) == is_broadcast
+    assert least_reachable(values.tolist(), links.collect()) == least_reachable(values.tolist(), close)
+
+
 def test_groups_of_texts_equal_brute_force(spark):
     edited = [prose(1, 1500) + f" and {number} more" for number in range(12)]
     texts = [*ODD_TEXTS, *edited, *[prose(2), prose(2).upper()] * 20, "a b c d", prose(3, 70_000), "x " * 900]
