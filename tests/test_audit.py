@@ -6,6 +6,7 @@ from cardmart import schemas
 from cardmart.operators.small_tables import small_table
 from cardmart.plans.full_load import run_pending_loads
 from cardmart.quality.audit import audit_duplicate_keys, audit_stored, audit_warehouse, quality_report
+from cardmart.quality.checklist import NULL_KEYS
 from cardmart.quality.configured_rules import run_rules
 from cardmart.session import run_concurrently
 from cardmart.sources.extracts import ParquetSource
@@ -125,3 +126,12 @@ def test_declared_rules_are_counted_and_unusable_ones_reported(spark):
     tables = {"raw_transactions": raw(spark, "raw_transactions", rows)}
     results = run_rules(raw(spark, "quality_rules", rules), tables, rules_at_once=5)
     assert [row[2:] for row in rows_of(results)] == [outcome[3:] for outcome in outcomes]
+
+
+def test_an_earlier_version_is_audited_as_it_was(spark, warehouse):
+    cards = warehouse.table(schemas.SILVER_CARDS)
+    for card_id in (None, "A"):
+        cards.replace(small_table(spark, [{"card_id": card_id}], cards.spec.schema))
+    then, now = (audit_warehouse(warehouse, JANUARY, NULL_KEYS, versions) for versions in ({cards.spec: 1}, None))
+    assert rows_of(then.where("status = 'FAIL'"), "table_name", "detail") == [("silver_cards", "1 nulls found")]
+    assert now.where("status = 'FAIL'").isEmpty()
