@@ -58,6 +58,13 @@ def from_lists(lists: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarra
     return pc.list_flatten(lists).to_numpy(zero_copy_only=False), offsets_of(lengths.to_numpy())
 
 
+def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """Equally long vectors in double precision, and their norms. Scaling by powers of two avoids overflow."""
+    matrix = from_lists(vectors)[0].astype(float).reshape(len(vectors), -1)
+    matrix = np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
+    return matrix, np.linalg.norm(matrix, axis=1)
+
+
 def join_lists(lists: pa.ListArray, choices: pa.Array, offsets: np.ndarray) -> pa.ListArray:
     """Concatenate, for each row that `offsets` marks in `choices`, the lists that it chooses."""
     chosen = lists.take(choices)

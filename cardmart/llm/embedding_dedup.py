@@ -1,9 +1,10 @@
 """Near-duplicate embeddings: binary codes rule most pairs out, and only the rest get an exact cosine.
 
-Identical vectors are collapsed first. The distinct ones of a label are compared in tiles of two bounded
-blocks, so a crowd of near copies spreads over many tasks. A label so large that it pays is first
-hashed into buckets by random hyperplanes, in as many tables as `miss_rate` asks for; its cost then
-grows about in proportion to its size. Tasks report counts and spanning links, never all pairs.
+Identical vectors are collapsed first, and the links within a tight crowd of near copies follow from its size
+(see `vector_cores`). All other pairs of a label meet in tiles of two bounded blocks, so a looser crowd spreads
+over many tasks. A label so large that it pays is first hashed into buckets by random hyperplanes, in as many
+tables as `miss_rate` asks for; its cost then grows about in proportion to its size. Tasks report counts and
+spanning links, never all pairs.
 """
 
 import math
@@ -15,13 +16,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardmart.llm.arrays import even_slices, from_bytes, from_lists, to_bytes, to_lists
+from cardmart.llm.arrays import as_matrix, even_slices, from_bytes, from_lists, to_bytes, to_lists
 from cardmart.llm.binary_codes import Codes, random_rotation
 from cardmart.llm.components import least_in_component, unite
 from cardmart.llm.frames import column
+from cardmart.llm.vector_cores import NO_CORE, crowd_centres, links_within_cores, with_cores
 from cardmart.operators.joins import lookup
 from cardmart.operators.skew import Skew
-from cardmart.storage.scratch import materialize
+from cardmart.storage.scratch import RollingCopy, materialize
 
 _SPACE = ["label", "dimensions"]
 _BUCKET = [*_SPACE, "table", "bucket"]
@@ -83,7 +85,8 @@ def near_duplicate_vectors(
         .agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
         .withColumns({"node": F.monotonically_increasing_id(), "content": content, "dimensions": F.size("vector")})
     )
-    found = materialize(_compare_in_tiles(materialize(_with_codes(distinct, search)), search))
+    cored = _stored_with_cores(distinct, search)
+    found = materialize(_links_in_tiles(cored, search).unionByName(links_within_cores(cored)))
     partners = found.groupBy("node").agg(F.sum("partners").alias("partners"))
     groups = least_in_component(distinct.select("node", "content", "first_id", "copies"), found, "first_id")
     verdicts = lookup(groups, partners, ["node"])
@@ -102,30 +105,32 @@ def _has_direction(vector: Column) -> Column:
     return F.forall(vector, lambda part: F.abs(part) < math.inf) & F.exists(vector, lambda part: part != 0)
 
 
-def _with_crowd(rows: DataFrame, key: list[str], more_than: int) -> DataFrame:
-    """Add `crowd`: how many rows share the `key`, or 1 if they are not `more_than` so many."""
-    crowds = materialize(rows.groupBy(*key).agg(F.count("*").alias("crowd")).where(F.col("crowd") > more_than))
-    return lookup(rows, crowds, key, skew=Skew(rows, "node")).fillna({"crowd": 1})
+def _stored_with_cores(distinct: DataFrame, search: Search) -> DataFrame:
+    """The vectors with their codes, buckets and cores. Even a crowd that fills one block is spread over some cells."""
+    stored = RollingCopy()
+    coded = stored.advance(_with_codes(distinct, search))
+    return stored.advance(with_cores(coded, crowd_centres(coded, search.block_rows // 8), search.threshold))
 
 
 def _with_codes(distinct: DataFrame, search: Search) -> DataFrame:
     """Each vector with its `signs`, its correction `factor`, and its bucket in each hash table."""
 
     @F.arrow_udf("signs binary, factor double, buckets array<int>")
-    def coded(vectors: pa.Array, crowds: pa.Array) -> pa.Array:
-        sizes, size_of = np.unique(crowds.to_numpy(), return_inverse=True)
+    def coded(vectors: pa.Array, label_sizes: pa.Array) -> pa.Array:
+        sizes, size_of = np.unique(label_sizes.to_numpy(), return_inverse=True)
         bucket_bits = np.array([search.bucket_bits(size) for size in sizes])[size_of]
         kinds = np.stack([pc.list_value_length(vectors).to_numpy(), bucket_bits], axis=1)
         alike = [np.flatnonzero((kinds == kind).all(axis=1)) for kind in np.unique(kinds, axis=0)]
         parts = [_encode(vectors.take(chosen), int(bucket_bits[chosen[0]]), search) for chosen in alike]
         return pa.concat_arrays(parts).take(np.argsort(np.concatenate(alike)))
 
-    sized = _with_crowd(distinct, _SPACE, search.block_rows)
-    return sized.withColumn("code", coded("vector", "crowd")).select(*_SPACE, "node", "copies", "vector", "code.*")
+    large = materialize(distinct.groupBy(*_SPACE).count().where(F.col("count") > search.block_rows))
+    sized = lookup(distinct, large, _SPACE, skew=Skew(distinct, "node")).fillna({"count": 1})
+    return sized.withColumn("code", coded("vector", "count")).select(*_SPACE, "node", "copies", "vector", "code.*")
 
 
 def _encode(vectors: pa.Array, bucket_bits: int, search: Search) -> pa.Array:
-    matrix, norms = _as_matrix(vectors)
+    matrix, norms = as_matrix(vectors)
     count, dimensions = matrix.shape
     codes = Codes.of(matrix / norms[:, None] @ random_rotation(dimensions, search.seed))
     shape = (search.tables(bucket_bits), dimensions, bucket_bits)
@@ -136,38 +141,68 @@ def _encode(vectors: pa.Array, bucket_bits: int, search: Search) -> pa.Array:
     return pa.StructArray.from_arrays([signs, codes.factors, bucket_lists], ["signs", "factor", "buckets"])
 
 
-def _compare_in_tiles(coded: DataFrame, search: Search) -> DataFrame:
-    """Per tile and linked `node`: its `partners` there, copies counted, and an `other` node of its group."""
-    bucketed = coded.select("*", F.posexplode("buckets").alias("table", "bucket"))
-    blocks = F.ceil(F.col("crowd") / search.block_rows)
-    tiled = (
-        _with_crowd(bucketed, _BUCKET, search.block_rows)
-        .withColumns({"block": F.pmod(F.xxhash64("node"), blocks), "buckets": F.slice("buckets", 1, F.col("table"))})
-        .withColumn("opposite", F.explode(F.sequence(F.lit(0), blocks - 1)))
+def _in_tiles(cored: DataFrame, block_rows: int) -> DataFrame:
+    """Each vector once per `tile` of each of its buckets, with its own `block` and the `opposite` one.
+
+    The greatest core of a crowded bucket gets the last blocks. These meet the other blocks but not one another.
+    """
+    bucketed = cored.select("*", F.posexplode("buckets").alias("table", "bucket"))
+    greatest = F.max(F.when(F.col("core") != NO_CORE, F.struct("count", "core")))
+    in_core = F.coalesce("greatest.count", F.lit(0))
+    crowded = materialize(
+        bucketed.groupBy(*_BUCKET, "core")
+        .count()
+        .groupBy(*_BUCKET)
+        .agg(F.sum("count").alias("crowd"), greatest.alias("greatest"))
+        .where(F.col("crowd") > block_rows)
+        .select(
+            *_BUCKET,
+            F.col("greatest.core").alias("greatest_core"),
+            F.ceil((F.col("crowd") - in_core) / block_rows).alias("loose_blocks"),
+            F.ceil(in_core / block_rows).alias("core_blocks"),
+        )
+    )
+    loose, blocks = F.col("loose_blocks"), F.col("loose_blocks") + F.col("core_blocks")
+    is_set_apart, draw = F.col("core") == F.col("greatest_core"), F.xxhash64("node")
+    return (
+        lookup(bucketed, crowded, _BUCKET, skew=Skew(bucketed, "node"))
+        .fillna({"loose_blocks": 1, "core_blocks": 0})
+        .where(loose > 0)
+        .withColumn("block", F.when(is_set_apart, loose + F.pmod(draw, "core_blocks")).otherwise(F.pmod(draw, loose)))
+        .withColumn("buckets", F.slice("buckets", 1, F.col("table")))
+        .withColumn("opposite", F.explode(F.sequence(F.lit(0), F.when(is_set_apart, loose).otherwise(blocks) - 1)))
         .withColumn("tile", F.least("block", "opposite") * blocks + F.greatest("block", "opposite"))
+        .drop("greatest_core", "loose_blocks", "core_blocks")
     )
 
+
+def _links_in_tiles(cored: DataFrame, search: Search) -> DataFrame:
+    """Per tile and `node` linked beyond its core: its `partners` there, copies counted, and an `other` of its group."""
+
     def compare(tile: pa.Table) -> pa.Table:
         return _compare(search, tile)
 
-    return tiled.groupBy(*_BUCKET, "tile").applyInArrow(compare, "node bigint, other bigint, partners bigint")
+    tiles = _in_tiles(cored, search.block_rows).groupBy(*_BUCKET, "tile")
+    return tiles.applyInArrow(compare, "node bigint, other bigint, partners bigint")
 
 
 def _compare(search: Search, tile: pa.Table) -> pa.Table:
-    matrix, norms = _as_matrix(tile["vector"])
+    matrix, norms = as_matrix(tile["vector"])
     count, dimensions = matrix.shape
     codes = Codes(to_bytes(tile["signs"].combine_chunks())[0].reshape(count, -1), tile["factor"].to_numpy())
     estimators = codes.estimators(dimensions)
     least_estimates = search.threshold - codes.error_bounds(dimensions, search.threshold, search.miss_rate)
     earlier_buckets = from_lists(tile["buckets"])[0].reshape(count, -1)
 
-    nodes, copies, block, opposite = (tile[name].to_numpy() for name in ("node", "copies", "block", "opposite"))
+    nodes, copies, cores = (tile[name].to_numpy() for name in ("node", "copies", "core"))
+    block, opposite = tile["block"].to_numpy(), tile["opposite"].to_numpy()
     lefts, rights = np.flatnonzero(block <= opposite), np.flatnonzero(block >= opposite)
     turned = (matrix[rights] / norms[rights, None] @ random_rotation(dimensions, search.seed)).astype(np.float32)
     leaders, partners = np.arange(count), np.zeros(count, np.int64)
     for part in even_slices(len(lefts), _ROWS_AT_ONCE):
         strip = lefts[part]
         possible = estimators[strip] @ turned.T >= least_estimates[strip, None]
+        possible &= (cores[strip, None] != cores[rights]) | (cores[rights] == NO_CORE)
         if block[0] == opposite[0]:
             possible &= nodes[strip, None] < nodes[rights]
         open_rows, open_columns = possible.any(axis=1), possible.any(axis=0)
@@ -183,10 +218,3 @@ def _compare(search: Search, tile: pa.Table) -> pa.Table:
         unite(leaders, left[row], right[other])
     has_link = partners > 0
     return pa.table({"node": nodes[has_link], "other": nodes[leaders[has_link]], "partners": partners[has_link]})
-
-
-def _as_matrix(vectors: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-    """Equally long vectors in double precision, and their norms. Scaling by powers of two avoids overflow."""
-    matrix = from_lists(vectors)[0].astype(float).reshape(len(vectors), -1)
-    matrix = np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
-    return matrix, np.linalg.norm(matrix, axis=1)

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cardmart.llm import simhash
+from cardmart.llm import embedding_dedup, simhash
 from cardmart.llm.binary_codes import Codes, random_rotation
 from cardmart.llm.bk_tree import BkTree, hamming
 from cardmart.llm.embedding_dedup import Search, near_duplicate_vectors
@@ -23,6 +23,16 @@ def least_reachable(nodes, links):
     return least
 
 
+def assert_links_equal_brute_force(spark, vectors, labels, search):
+    ids = range(len(vectors))
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    linked = (units @ units.T >= search.threshold) & (labels[:, None] == labels)
+    least = least_reachable(ids, np.argwhere(linked).tolist())
+    rows = spark.createDataFrame(list(zip(ids, vectors.tolist(), labels.tolist())), VECTORS).coalesce(2)
+    found = sorted(map(tuple, near_duplicate_vectors(rows, search).collect()))
+    assert found == [(n, linked[n].sum() - 1, least[n], least[n] == n) for n in ids]
+
+
 def clustered_fingerprints():
     """Scattered values, a long chain, and a crowd that agrees in all but twelve bits."""
     draw = random.Random(1)
@@ -100,13 +110,30 @@ def test_vector_links_equal_brute_force(spark, block_rows, is_hashed):
     labels = np.arange(320) % 10 // 9
     search = Search(block_rows=block_rows)
     assert bool(search.bucket_bits(270)) == is_hashed
-
-    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-    linked = (units @ units.T >= 0.98) & (labels[:, None] == labels)
-    least = least_reachable(range(320), np.argwhere(linked).tolist())
-    rows = spark.createDataFrame(list(zip(range(320), vectors.tolist(), labels.tolist())), VECTORS).coalesce(2)
-    found = sorted(map(tuple, near_duplicate_vectors(rows, search).collect()))
-    assert found == [(n, linked[n].sum() - 1, least[n], least[n] == n) for n in range(320)]
+    assert_links_equal_brute_force(spark, vectors, labels, search)
+
+
+@pytest.mark.parametrize("block_rows", [64, 8])
+def test_links_within_between_and_around_cores_equal_brute_force(spark, block_rows):
+    draw = np.random.default_rng(2)
+    centre = draw.standard_normal(32)
+    neighbour = centre + 0.19 * draw.standard_normal(32)
+    centres = np.repeat([centre, neighbour, centre, centre], [150, 80, 60, 40], axis=0)
+    spread = np.repeat([0.03, 0.03, 0.15, 3], [150, 80, 60, 40])[:, None]
+    vectors = centres + spread * draw.standard_normal(centres.shape)
+    vectors = np.concatenate([vectors, vectors[::11]])
+    assert_links_equal_brute_force(spark, vectors, np.arange(360) % 8 // 7, Search(block_rows=block_rows))
+
+
+@pytest.mark.parametrize("crowd", [400, 1200])
+def test_each_near_copy_of_a_tight_crowd_goes_to_one_tile_however_many_they_are(spark, crowd):
+    draw = np.random.default_rng(3)
+    near_copies = draw.standard_normal(32) + 0.02 * draw.standard_normal((crowd, 32))
+    vectors = np.concatenate([near_copies, draw.standard_normal((40, 32))]).tolist()
+    distinct = spark.createDataFrame(list(enumerate(vectors)), "node bigint, vector array<double>").coalesce(2)
+    distinct = distinct.withColumns({"label": F.lit(0), "dimensions": F.lit(32), "copies": F.lit(1)})
+    tiled = embedding_dedup._in_tiles(embedding_dedup._stored_with_cores(distinct, Search(block_rows=100)), 100)
+    assert tiled.where(F.col("node") < crowd).count() == crowd
 
 
 def test_odd_vectors(spark):
