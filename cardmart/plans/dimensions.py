@@ -15,6 +15,7 @@ from cardmart.plans.silver import cleansed_calendar
 from cardmart.schemas import DATE, DIM_CARD, DIM_CUSTOMER, DIM_DATE, DIM_MERCHANT, TableSpec, layout, pick
 from cardmart.session import run_concurrently
 from cardmart.sources.extracts import StagedExtracts, load_days, of_extracts, read_table
+from cardmart.storage.scratch import scratch_scope
 from cardmart.storage.table import LoadReport, StagedWrite, Table
 from cardmart.storage.warehouse import Warehouse
 
@@ -129,8 +130,9 @@ def build_dimension(warehouse: Warehouse, dimension: Dimension, source_dir: str)
     raw = read_table(warehouse.spark, source_dir, dimension.entity.raw_table)
     if days := load_days(raw):
         versions = derive_history(dimension.attributes(cleanse(raw, dimension.entity)), dimension.policy)
-        keyed = with_keys_of_all_loads(versions, dimension.key, [dimension.natural_id], "start_date")
-        table.revise(keyed, settled=~F.col("is_current"), label=[day.isoformat() for day in days])
+        with scratch_scope(warehouse.spark):
+            keyed = with_keys_of_all_loads(versions, dimension.key, [dimension.natural_id], "start_date")
+            table.revise(keyed, settled=~F.col("is_current"), label=[day.isoformat() for day in days])
 
 
 def prepare_dimensions(warehouse: Warehouse, source_dir: str) -> None:

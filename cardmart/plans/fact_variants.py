@@ -32,7 +32,7 @@ from cardmart.schemas import (
     pick,
 )
 from cardmart.sources.extracts import StagedExtracts, load_days, of_extracts, read_table
-from cardmart.storage.scratch import materialize_counted
+from cardmart.storage.scratch import materialize_counted, scratch_scope
 from cardmart.storage.table import LoadReport
 from cardmart.storage.warehouse import Warehouse
 
@@ -115,23 +115,22 @@ def upsert_facts(warehouse: Warehouse, extract: DataFrame, day: date) -> UpsertR
         *on, values.alias("stored"), "first_extract", "first_amount", "corrections"
     )
     known, corrected = F.col("stored").isNotNull(), F.col("is_corrected")
-    delivered, seen = materialize_counted(
-        lookup(extract, stored, on)
-        .withColumn("is_corrected", known & differs(F.col("stored"), values))
-        .withColumns(
-            {
-                "first_extract": F.coalesce("first_extract", F.lit(day)),
-                "last_extract": F.lit(day),
-                "first_amount": F.coalesce("first_amount", "amount"),
-                "corrections": F.coalesce("corrections", F.lit(0)) + corrected.cast("bigint"),
-            }
-        ),
-        updated=F.count_if(known),
-        corrected=F.count_if(corrected),
-        slices=F.collect_set(F.col("first_extract").cast("string")),
-    )
-    untouched = without_keys(table.read_slices(seen["slices"]), delivered.where(known), on)
-    table.replace_slices(seen["slices"], union_all([untouched, delivered]), F.col("first_extract"), day.isoformat())
+    compared = lookup(extract, stored, on).withColumn("is_corrected", known & differs(F.col("stored"), values))
+    lineage = {
+        "first_extract": F.coalesce("first_extract", F.lit(day)),
+        "last_extract": F.lit(day),
+        "first_amount": F.coalesce("first_amount", "amount"),
+        "corrections": F.coalesce("corrections", F.lit(0)) + corrected.cast("bigint"),
+    }
+    with scratch_scope(warehouse.spark):
+        delivered, seen = materialize_counted(
+            compared.withColumns(lineage),
+            updated=F.count_if(known),
+            corrected=F.count_if(corrected),
+            slices=F.collect_set(F.col("first_extract").cast("string")),
+        )
+        untouched = without_keys(table.read_slices(seen["slices"]), delivered.where(known), on)
+        table.replace_slices(seen["slices"], union_all([untouched, delivered]), F.col("first_extract"), day.isoformat())
     report = UpsertReport(seen["rows"] - seen["updated"], seen["updated"], seen["corrected"])
     log.info("%s on %s: %s", CORRECTED_FACTS.full_name, day, report)
     return report

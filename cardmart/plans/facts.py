@@ -17,6 +17,7 @@ from cardmart.plans.silver import cleansed
 from cardmart.schemas import FACT_TRANSACTIONS, TableSpec, pick
 from cardmart.session import run_together
 from cardmart.sources.extracts import StagedExtracts, of_extracts
+from cardmart.storage.scratch import scratch_scope
 from cardmart.storage.table import LoadReport, Table
 from cardmart.storage.warehouse import Warehouse
 
@@ -62,8 +63,9 @@ def load_facts(warehouse: Warehouse, extract: DataFrame, day: date, dense_keys:
     for dimension in DIMENSIONS:
         facts = lookup(facts, keys_valid_on(warehouse, dimension, day), [dimension.natural_id], skew=skew)
     above = table.version().max_key
-    keyed = with_dense_keys(facts, _KEY, [_ID], above) if dense_keys else with_fact_keys(facts, above)
-    return table.append(keyed.withColumn("date_key", date_key("transaction_date")), day.isoformat())
+    with scratch_scope(warehouse.spark):
+        keyed = with_dense_keys(facts, _KEY, [_ID], above) if dense_keys else with_fact_keys(facts, above)
+        return table.append(keyed.withColumn("date_key", date_key("transaction_date")), day.isoformat())
 
 
 def read_facts_with_version_starts(warehouse: Warehouse, loaded_from: date | None = None) -> DataFrame:

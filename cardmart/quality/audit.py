@@ -20,6 +20,7 @@ from cardmart.plans.star import is_warehouse
 from cardmart.quality import checklist
 from cardmart.schemas import BIGINT, DATE, FACT_TRANSACTIONS, GOLD_TABLES, LAYER_TABLES, TEXT, TableSpec, layout
 from cardmart.sources.extracts import load_days, read_table
+from cardmart.storage.scratch import scratch_scope
 from cardmart.storage.table import LoadReport
 from cardmart.storage.warehouse import Warehouse
 
@@ -76,7 +77,8 @@ def audit_history(
     """
     if is_warehouse(spark, location):
         return _recorded_and_present(Warehouse(spark, location, schema_prefix=None), checks, entities)
-    return _audit_trial_loads(spark, location, checks, entities)
+    with scratch_scope(spark):
+        return _audit_trial_loads(spark, location, checks, entities)
 
 
 def _recorded_and_present(warehouse: Warehouse, checks: Sequence[Check], entities: Collection[Entity]) -> DataFrame:

@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from cardmart.storage.files import TemporaryFolder
 
+# A property of the calling thread, which jobs that it runs side by side inherit.
+_SCOPE = "cardmart.scratch.scope"
+
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -22,8 +25,25 @@ def _shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> TemporaryFolder:
-    """A new, empty folder under `spark.checkpoint.dir` that lasts at most as long as the application."""
-    return TemporaryFolder(spark, _shared_folder(spark), f"cardmart-{purpose}")
+    """A new folder under `spark.checkpoint.dir` that lasts until its `scratch_scope` or the application ends."""
+    parent = spark.sparkContext.getLocalProperty(_SCOPE) or _shared_folder(spark)
+    return TemporaryFolder(spark, parent, f"cardmart-{purpose}")
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free, on leaving the block, all scratch space that was taken in it. Other threads keep theirs.
+
+    A job's result may read scratch space, so write or collect it inside the block. Scopes can be nested.
+    """
+    context, folder = spark.sparkContext, scratch_folder(spark, "scope")
+    outer = context.getLocalProperty(_SCOPE)
+    context.setLocalProperty(_SCOPE, folder.path)
+    try:
+        yield
+    finally:
+        context.setLocalProperty(_SCOPE, outer)
+        folder.discard()
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -34,7 +34,7 @@ class Warehouse:
 
     @classmethod
     def temporary(cls, spark: SparkSession, buckets: int = 0) -> "Warehouse":
-        """An empty warehouse that lasts as long as the application and leaves nothing in a metastore."""
+        """An empty warehouse in scratch space, which leaves nothing in a metastore."""
         in_memory = spark.conf.get("spark.sql.catalogImplementation") == "in-memory"
         prefix = f"trial_{uuid4().hex[:12]}_" if in_memory else None
         return cls(spark, scratch_folder(spark, "warehouse").path, prefix, buckets)

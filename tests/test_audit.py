@@ -1,6 +1,7 @@
 """Each check finds the faults planted for it. The damaged rows are made up; no load would store them."""
 
 from decimal import Decimal
+from pathlib import Path
 
 from cardmart import schemas
 from cardmart.operators.small_tables import small_table
@@ -135,3 +136,10 @@ def test_an_earlier_version_is_audited_as_it_was(spark, warehouse):
     then, now = (audit_warehouse(warehouse, JANUARY, NULL_KEYS, versions) for versions in ({cards.spec: 1}, None))
     assert rows_of(then.where("status = 'FAIL'"), "table_name", "detail") == [("silver_cards", "1 nulls found")]
     assert now.where("status = 'FAIL'").isEmpty()
+
+
+def test_a_trial_warehouse_is_freed_once_it_is_audited(spark, source_of):
+    scratch = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(scratch.iterdir())
+    results = quality_report(spark, source_of(raw_transactions=[transaction()]))
+    assert set(scratch.iterdir()) == before and results.count() == 41

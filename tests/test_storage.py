@@ -1,5 +1,6 @@
 """Stored tables change all at once, survive stopped writes, and can be queried by name."""
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from pathlib import Path
 from urllib.parse import urlparse
@@ -11,8 +12,9 @@ from pyspark.sql import functions as F
 from cardmart.errors import TableConflictError, WarehouseError
 from cardmart.operators.increments import add_to_totals, not_yet_stored
 from cardmart.schemas import BIGINT, TEXT, TableSpec, layout
+from cardmart.session import run_together
 from cardmart.storage.editions import Editions
-from cardmart.storage.scratch import RollingCopy, materialize
+from cardmart.storage.scratch import RollingCopy, materialize, scratch_scope
 from cardmart.storage.warehouse import Warehouse
 from tests.comparison import rows_of
 from tests.samples import frame
@@ -150,3 +152,18 @@ def test_a_rolling_copy_frees_a_step_only_once_the_next_is_written(spark):
     second, seen = stored.advance_counted(first.selectExpr("id + 1 AS id"), highest=F.max("id"))
     assert (ids(second), seen) == ([1, 2, 3], {"rows": 3, "highest": 3})
     assert not any(file.exists() for file in files)
+
+
+def test_a_scope_frees_what_its_own_jobs_took_even_if_it_fails(spark):
+    def scratch_file():
+        return Path(urlparse(materialize(spark.range(1, numPartitions=1)).inputFiles()[0]).path)
+
+    before = scratch_file()
+    with pytest.raises(InterruptedError), scratch_scope(spark), ThreadPoolExecutor(1) as elsewhere:
+        with scratch_scope(spark):
+            inner = scratch_file()
+        own, foreign = [scratch_file(), *run_together(spark, scratch_file)], elsewhere.submit(scratch_file).result()
+        assert not inner.exists() and all(file.exists() for file in own)
+        raise InterruptedError
+    assert not any(file.exists() for file in own)
+    assert before.exists() and foreign.exists() and scratch_file().parents[2] == before.parents[2]
