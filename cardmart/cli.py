@@ -14,8 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardmart.errors import WarehouseError
 from cardmart.jobs import JOB_GROUPS, JOBS
-from cardmart.plans.bronze import landing_of, load_partner_files
-from cardmart.plans.cleansing import ENTITIES
+from cardmart.plans.bronze import load_partner_files
 from cardmart.plans.dimensions import DIMENSIONS, latest_extract
 from cardmart.plans.full_load import LOAD_LOG, run_load, run_pending_loads
 from cardmart.plans.ingest import ingest
@@ -32,6 +31,7 @@ from cardmart.sources.database import DatabaseSource
 from cardmart.sources.extracts import ParquetSource, Source
 from cardmart.sources.partner_files import read_delivered_lines
 from cardmart.storage.editions import Editions
+from cardmart.storage.files import Files
 from cardmart.storage.scratch import materialize
 from cardmart.storage.warehouse import Warehouse
 from cardmart.streaming.fraud import AlertStream, DailyFraudStream, SessionStream
@@ -47,6 +47,7 @@ STREAMS = {
     "quality": QualityStream,
 }
 CHECKS_FAILED = 3
+_LIST_FILE = "a CSV file with source_id, source_table, target_table and is_enabled"
 _JOB_FOLDERS = {
     "reviews_dir": "the folder with fraud_reviews.parquet, if it is not the location",
     "rates_dir": "the folder with exchange_rates.parquet, if it is not the location",
@@ -79,6 +80,10 @@ def _source(spark: SparkSession, options: Namespace) -> Source:
     return ParquetSource(spark, options.source)
 
 
+def _configuration(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.csv(path, SOURCE_TABLES["ingest_sources"], header=True, enforceSchema=False, mode="FAILFAST")
+
+
 def jobs() -> None:
     """List the jobs that `run` accepts."""
     for heading, group in JOB_GROUPS.items():
@@ -89,18 +94,17 @@ def jobs() -> None:
 
 def land(spark: SparkSession, options: Namespace) -> None:
     """Copy the source tables that a list names to the landing area as CSV, and report on each entry."""
-    layout = SOURCE_TABLES["ingest_sources"]
-    entries = spark.read.csv(options.list, layout, header=True, enforceSchema=False, mode="FAILFAST")
-    _present(ingest(entries, _source(spark, options), options.landing), options)
+    _present(ingest(_configuration(spark, options.list), _source(spark, options), options.landing), options)
 
 
 def load(spark: SparkSession, options: Namespace) -> None:
     """Load extracts through bronze and silver into gold, and audit each load."""
     source, warehouse = _source(spark, options), _warehouse(spark, options)
+    configuration = _configuration(spark, options.list) if options.list else None
     if options.date:
-        run_load(source, warehouse, options.date)
+        run_load(source, warehouse, options.date, configuration=configuration)
     else:
-        run_pending_loads(source, warehouse)
+        run_pending_loads(source, warehouse, configuration=configuration)
 
 
 def restate(spark: SparkSession, options: Namespace) -> None:
@@ -164,7 +168,9 @@ def compact(spark: SparkSession, options: Namespace) -> None:
     tables = warehouse.stored_tables()
     for table in tables:
         table.compact()
-    for owner in (*tables, *(Editions(spark, landing_of(warehouse, entity)) for entity in ENTITIES)):
+    landing = f"{warehouse.root}/landing"
+    landed = sorted(name for name in Files(spark, landing).names_in(landing) if not name.startswith("_"))
+    for owner in (*tables, *(Editions(spark, f"{landing}/{name}") for name in landed)):
         for folder in owner.superseded_folders():
             print(folder)
 
@@ -194,10 +200,12 @@ def _parser() -> ArgumentParser:
     command(jobs)
 
     added = with_source(command(land, shows_rows=True), "the day of the extract, if the source does not say")
-    added.add_argument("list", help="a CSV file with source_id, source_table, target_table and is_enabled")
+    added.add_argument("list", help=_LIST_FILE)
     added.add_argument("landing")
 
-    with_source(command(load), "load this extract instead of all pending ones").add_argument("warehouse")
+    added = with_source(command(load), "load this extract instead of all pending ones")
+    added.add_argument("warehouse")
+    added.add_argument("--list", help=f"the tables to land and load into bronze: {_LIST_FILE}")
 
     with_source(command(restate, shows_rows=True), "the day of the late extract").add_argument("warehouse")
 

@@ -18,7 +18,7 @@ class LoadOrderError(WarehouseError):
 
 
 class SourceLayoutError(WarehouseError):
-    """A source table lacks a column that the warehouse needs."""
+    """The source lacks a table or a column that the warehouse needs."""
 
 
 def reconcile(what: str, expected: int, found: int) -> None:

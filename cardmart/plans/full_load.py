@@ -7,12 +7,14 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardmart.errors import SourceLayoutError
 from cardmart.operators.increments import applied_extracts, pending_in_order
 from cardmart.operators.small_tables import small_table
 from cardmart.plans.bronze import load_bronze
-from cardmart.plans.cleansing import Entity
+from cardmart.plans.cleansing import ENTITIES, Entity
 from cardmart.plans.dimensions import DIMENSIONS, require_in_order
 from cardmart.plans.gold import create_gold_tables
+from cardmart.plans.ingest import load_configured
 from cardmart.plans.layers import load_layers
 from cardmart.plans.marts import refresh_marts
 from cardmart.quality.audit import QUALITY_RESULTS, audit_warehouse
@@ -29,7 +31,7 @@ from cardmart.schemas import (
     layout,
 )
 from cardmart.session import run_together
-from cardmart.sources.extracts import ParquetSource, Source, load_days
+from cardmart.sources.extracts import OneExtract, ParquetSource, Source, load_days
 from cardmart.storage.table import LoadReport, Table
 from cardmart.storage.warehouse import Warehouse
 
@@ -41,7 +43,12 @@ LOAD_LOG = TableSpec(
 
 
 def run_load(
-    source: Source, warehouse: Warehouse, run_date: date, load_time: datetime | None = None, with_marts: bool = True
+    source: Source,
+    warehouse: Warehouse,
+    run_date: date,
+    load_time: datetime | None = None,
+    with_marts: bool = True,
+    configuration: DataFrame | None = None,
 ) -> DataFrame:
     """Load the extract of `run_date`, with that date as today, and return what each table received.
 
@@ -49,15 +56,20 @@ def run_load(
     `audit.quality_results`; failed checks never stop the load. `with_marts` also refreshes the
     daily summary. If a run stops, run it again. The entry in `audit.load_log` is
     written last and marks the load as finished.
+
+    With a `configuration`, its entries decide what is landed and which bronze tables are replaced. If they
+    do not fill the four that silver reads, `SourceLayoutError` stops the load before silver.
     """
     spark = warehouse.spark
     load_time = load_time or datetime.now(UTC)
     for table in create_gold_tables(warehouse):
         require_in_order(table, run_date)
 
+    extract = OneExtract(source, run_date)
+    filled = {} if configuration is None else _reports(load_configured(warehouse, configuration, extract, load_time))
+
     def fill_bronze(entity: Entity) -> LoadReport:
-        extract = source.read(entity.raw_table).where(F.col("extract_date") == run_date)
-        return load_bronze(warehouse, entity, extract, load_time)
+        return filled.get(entity) or load_bronze(warehouse, entity, extract.read(entity.raw_table), load_time)
 
     def audit() -> None:
         _record(warehouse.table(QUALITY_RESULTS), audit_warehouse(warehouse, run_date, RECORDED_CHECKS), run_date)
@@ -71,6 +83,17 @@ def run_load(
     return load_report
 
 
+def _reports(entries: DataFrame) -> dict[Entity, LoadReport]:
+    """What a configured load put into the bronze table of each entity. One left out would pass on stale rows."""
+    reports = {}
+    for entity in ENTITIES:
+        route = (F.col("source_table") == entity.raw_table) & (F.lower("target_table") == entity.bronze.name)
+        if not (entry := entries.where(route & (F.col("status") == "LOADED")).first()):
+            raise SourceLayoutError(f"no entry of the configuration loaded {entity.raw_table} as {entity.bronze.name}")
+        reports[entity] = LoadReport(entity.bronze.full_name, entry.rows_loaded, 0, entry.rows_loaded)
+    return reports
+
+
 def _of_all_attempts(reports: Iterable[LoadReport], warehouse: Warehouse, day: date) -> Iterator[LoadReport]:
     """Count gold's rows since the load before `day`, as an attempt that was stopped may have written some."""
     earlier = warehouse.table(LOAD_LOG).read().where(F.col("extract_date") < day)
@@ -92,7 +115,9 @@ def _record(log: Table, rows: DataFrame, day: date) -> None:
     log.replace(other_days.unionByName(rows).coalesce(1), day.isoformat())
 
 
-def run_pending_loads(source: Source, warehouse: Warehouse, with_marts: bool = True) -> None:
+def run_pending_loads(
+    source: Source, warehouse: Warehouse, with_marts: bool = True, configuration: DataFrame | None = None
+) -> None:
     """Run, in date order, the load of every extract in `source` that the warehouse has not finished.
 
     An extract that turns up after a later one raises `LoadOrderError` once the others are loaded,
@@ -104,7 +129,7 @@ def run_pending_loads(source: Source, warehouse: Warehouse, with_marts: bool = T
     logged = applied_extracts(warehouse.table(LOAD_LOG))
     restated = [day for day in applied_extracts(warehouse.table(FACT_TRANSACTIONS)) if logged and day < logged[-1]]
     for day in pending_in_order(load_days(*map(source.read, RAW_TABLES)), logged + restated, "the warehouse"):
-        run_load(source, warehouse, day, with_marts=with_marts)
+        run_load(source, warehouse, day, with_marts=with_marts, configuration=configuration)
 
 
 def warehouse_full_run(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:

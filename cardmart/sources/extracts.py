@@ -44,6 +44,20 @@ class ParquetSource:
         return read_table(self.spark, self.folder, table)
 
 
+@dataclass(frozen=True)
+class OneExtract:
+    """A source narrowed to the extract of one day."""
+
+    source: Source
+    day: date
+
+    def has(self, table: str) -> bool:
+        return self.source.has(table)
+
+    def read(self, table: str) -> DataFrame:
+        return self.source.read(table).where(F.col("extract_date") == self.day)
+
+
 def extract_dates(*tables: DataFrame) -> DataFrame:
     """The distinct `extract_date` values found in any of the tables."""
     return union_all(table.select("extract_date") for table in tables).distinct()

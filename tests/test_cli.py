@@ -89,6 +89,30 @@ def test_listed_tables_are_landed(cardmart, source_of, tmp_path):
     assert any("K1,C1,Classic" in file.read_text() for file in (tmp_path / "landing").rglob("*.csv"))
 
 
+def test_a_list_of_tables_feeds_the_whole_load_and_may_not_leave_one_out(cardmart, source_of, tmp_path, capsys):
+    def load(cards_enabled):
+        entries = ["1,raw_customers,Customers,true", f"2,raw_cards,cards,{cards_enabled}", "3,raw_cards,spare,true"]
+        entries += ["4,raw_merchants,merchants,true", "5,raw_transactions,transactions,true", "6,absent,absent,true"]
+        (tmp_path / "list.csv").write_text("\n".join(["source_id,source_table,target_table,is_enabled", *entries]))
+        return cardmart("load", source_dir, root, "--list", tmp_path / "list.csv", "--date", samples.JANUARY)
+
+    cards = [samples.card(), samples.card("K2", samples.FEBRUARY)]
+    source_dir, root = source_of(raw_cards=cards, raw_transactions=[samples.transaction()]), tmp_path / "warehouse"
+    with pytest.raises(SystemExit, match="1"):
+        load(cards_enabled=False)
+    assert "loaded raw_cards as cards" in capsys.readouterr().err and not (root / "silver").exists()
+
+    assert load(cards_enabled=True) == 0 and not (root / "landing" / "cards").exists()
+    statement = """
+        SELECT s.card_id, l.rows_written
+        FROM listed_gold.fact_transactions JOIN listed_gold.dim_card USING (card_key)
+        JOIN listed_bronze.spare s USING (card_id) JOIN listed_audit.load_log l ON l.table_name = 'bronze_cards'
+    """
+    main(["--schema-prefix", "listed_", "sql", str(root), statement, "--output", str(tmp_path / "out")])
+    assert pq.read_table(tmp_path / "out").to_pylist() == [{"card_id": "K1", "rows_written": 1}]
+    assert cardmart("compact", root) == 0 and "landing/_3-spare.editions/1" in capsys.readouterr().out
+
+
 def test_partner_files_and_followed_files_reach_their_tables(cardmart, tmp_path, capsys):
     for folder in ("partners", "inbox"):
         (tmp_path / folder).mkdir()
