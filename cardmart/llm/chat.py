@@ -6,6 +6,7 @@ learned exactly once, in the context of all that was said before it.
 """
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +17,7 @@ from cardmart.llm.arrays import from_lists, offsets_of, to_lists
 from cardmart.llm.bpe import Vocabulary
 from cardmart.llm.frames import column, columns_except, unused_name
 from cardmart.llm.texts import text_slices
-from cardmart.operators.joins import lookup
+from cardmart.operators.joins import lookup, union_all
 from cardmart.operators.ordering import number_rows
 from cardmart.operators.skew import Skew
 from cardmart.storage.scratch import materialize
@@ -39,7 +40,7 @@ def rotate_perspectives(
 
     A message has a `role`, a `name` if it is a user's, and `content`. A span runs from `start` to before `end`,
     in code points from 0. A conversation of more than `max_turns` is cut into parts of so many, numbered from
-    0, and each part is rendered for those who speak in it.
+    0, and each part is rendered for those who speak in it. A system turn that opens it also opens every later part.
 
     The speaker `system` stays the system in every example. Turns without a speaker are an unknown user's.
     Neither gets an example, so a conversation of only those gives none. A null text is empty. Turns
@@ -99,10 +100,14 @@ def _with_parts(turns: DataFrame, max_turns: int) -> DataFrame:
     )
     numbered = number_rows(long, ["conv_id", "turn"], "place")
     firsts = numbered.groupBy("conv_id").agg(F.min("place").alias("first_place"))
-    cut = lookup(numbered, firsts, ["conv_id"], match_nulls=True, skew=Skew(numbered, "place")).select(
-        "conv_id", "turn", F.floor((F.col("place") - F.col("first_place")) / max_turns).alias("part")
-    )
-    return cut.unionByName(short.withColumn("part", F.lit(0)))
+    by_conversation = partial(lookup, on=["conv_id"], how="inner", match_nulls=True, skew=Skew(numbered, "place"))
+    earlier_turns = F.col("place") - F.col("first_place")
+    cut = by_conversation(numbered, firsts).withColumn("part", F.floor(earlier_turns / max_turns))
+
+    instructions = cut.where((earlier_turns == 0) & (F.col("turn.speaker") == SYSTEM)).select("conv_id", "turn")
+    later_starts = cut.where((earlier_turns % max_turns == 0) & (earlier_turns > 0)).drop("turn")
+    repeated = by_conversation(later_starts, instructions)
+    return union_all([cut, repeated, short.withColumn("part", F.lit(0))]).select("conv_id", "part", "turn")
 
 
 def _defused(text: Column) -> Column:

@@ -54,5 +54,13 @@ def test_a_long_conversation_is_cut_into_parts_that_train_every_turn_once(spark)
     assert sizes == {**{(1, part): 20 for part in range(10)}, (1, 10): 5, (2, 0): 20}
 
 
+def test_only_a_system_turn_that_opens_a_conversation_opens_all_its_parts(spark):
+    speakers = {None: ["system", "a", "a", "system", "a"], 2: ["a", "system", "a"]}
+    rows = [(conv_id, n, speaker, str(n)) for conv_id, said in speakers.items() for n, speaker in enumerate(said)]
+    examples = rotate_perspectives(turns(spark, rows), max_turns=2).collect()
+    contents = {(row.conv_id, row.part): "".join(message.content for message in row.messages) for row in examples}
+    assert contents == {(None, 0): "01", (None, 1): "023", (None, 2): "04", (2, 0): "01", (2, 1): "2"}
+
+
 def test_no_turns_give_no_examples(spark, vocabulary):
     assert with_token_masks(rotate_perspectives(turns(spark, [])), vocabulary).isEmpty()
