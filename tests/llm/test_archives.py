@@ -10,6 +10,7 @@ import pytest
 from cardmart.llm.arc import parse_arc
 from cardmart.llm.arc_conversion import UNKNOWN_DATE, convert_arc_to_warc, to_capture
 from cardmart.llm.archive_files import DamagedArchive
+from cardmart.llm.cli import ARCHIVES_DAMAGED, main
 from cardmart.llm.warc import format_record, parse_warc, read_warc, with_originals
 
 HEAD = b"HTTP/1.0 200 OK\r\n\r\n"
@@ -114,3 +115,10 @@ def test_a_sequence_number_outranks_the_date(spark, tmp_path):
 def test_no_files_give_no_records(spark, tmp_path):
     assert convert_arc_to_warc(spark, str(tmp_path), str(tmp_path / "new")).isEmpty()
     assert read_warc(spark, str(tmp_path / "new")).isEmpty()
+
+
+def test_the_command_line_converts_what_is_sound_and_names_what_is_damaged(spark, tmp_path, capsys):
+    (tmp_path / "arc").mkdir()
+    (tmp_path / "arc" / "cut.arc").write_bytes(VERSION_1 + page(b"a", b"19970102030405", b"sound") + b"cut off")
+    assert main(["convert_archives", str(tmp_path / "arc"), str(tmp_path / "warc")]) == ARCHIVES_DAMAGED
+    assert "cut.arc" in capsys.readouterr().out and read_warc(spark, str(tmp_path / "warc")).count() == 2

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from cardmart.llm import queries
+from cardmart.llm import cli, queries
 from cardmart.storage.scratch import materialize
 from tests.comparison import running
 from tests.llm.corpus import ODD_TEXTS, documents, lower_words_of, plain_simhash, prose
@@ -130,3 +130,8 @@ def test_stages_take_odd_rows_and_pass_all_columns_on(spark, small_source, is_em
         assert docs.columns == columns
         docs = materialize(stage(spark, docs, small_source))
     assert Counter(row.doc_id for row in docs.collect()) == Counter([] if is_empty else [7, None])
+
+
+def test_the_command_line_writes_the_whole_result_of_a_job(spark, small_source, tmp_path):
+    assert cli.main(["balanced_shards", small_source, str(tmp_path / "shards.parquet")]) == 0
+    assert len(read_rows(str(tmp_path), "shards")) == len(read_rows(small_source, "documents"))
