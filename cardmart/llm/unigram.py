@@ -19,6 +19,8 @@ from pyspark.sql.types import StructType
 from cardmart.llm.arrays import offsets_of, pack_numbers, to_lists, unpack_numbers
 from cardmart.llm.frames import column, columns_except
 from cardmart.llm.texts import split_words, text_slices
+from cardmart.operators.joins import lookup
+from cardmart.operators.skew import Skew
 from cardmart.storage.scratch import materialize_counted
 
 SMOOTHING = 0.5
@@ -48,16 +50,20 @@ def unigram_scores(
     coded, seen = materialize_counted(
         texts.mapInArrow(partial(_code_blocks, block_bytes), _row_and(texts, _CODED)), ends=F.count_if("training")
     )
-    counts, totals = materialize_counted(
-        _corpus_counts(coded), words=F.sum(F.when(F.col("is_first"), F.col("times"))), distinct=F.count_if("is_first")
+    entries = _dictionary_entries(coded)
+    vocabulary, totals = materialize_counted(
+        entries.where("uses > 0").groupBy("word").agg(F.sum("uses").alias("times")), words=F.sum("times")
     )
+    # Even a vocabulary whose files are small enough to broadcast would take many times their size as a hash table.
+    counts = lookup(entries, vocabulary.hint("merge"), ["word"], "inner", skew=Skew(entries, "in_block"))
     ends = seen["ends"]
-    tokens, distinct = (totals["words"] or 0) + ends, totals["distinct"] + (ends > 0)
+    tokens, distinct = (totals["words"] or 0) + ends, totals["rows"] + (ends > 0)
 
+    # Both sides come from `coded`, and a cogroup can only tell their columns apart if they are named anew.
     summed = (
-        coded.select("block", "row", "codes")
+        coded.selectExpr("block AS block", "row AS row", "codes AS codes")
         .groupBy("block")
-        .cogroup(counts.drop("is_first").groupBy("block"))
+        .cogroup(counts.select("in_block", "code", "times").groupBy("in_block"))
         .applyInArrow(_sum_counts, _row_and(coded, _SUMMED))
     )
     n_tokens = F.col("n_words") + 1
@@ -107,23 +113,10 @@ def _as_gaps(codes: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pack_numbers(gaps, offsets)
 
 
-def _corpus_counts(coded: DataFrame) -> DataFrame:
-    """For each `block` and `code`, the `times` that training saw its word. One row per word `is_first`.
-
-    The commonest word has one row per block, no more than any other word that every block holds.
-    """
+def _dictionary_entries(coded: DataFrame) -> DataFrame:
+    """Each `word` once per block: `in_block` which, its `code` there, and its `uses` in the block's training texts."""
     entries = coded.select("block", "first_code", F.posexplode(F.arrays_zip("words", "uses")))
-    same_word = Window.partitionBy("words")
-    return (
-        entries.select("block", (F.col("first_code") + F.col("pos")).alias("code"), "col.*")
-        .select(
-            "block",
-            "code",
-            F.sum("uses").over(same_word).alias("times"),
-            (F.min("block").over(same_word) == F.col("block")).alias("is_first"),
-        )
-        .where("times > 0")
-    )
+    return entries.selectExpr("block AS in_block", "first_code + pos AS code", "col.words AS word", "col.uses")
 
 
 def _sum_counts(texts: pa.Table, counts: pa.Table) -> pa.Table:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from cardmart.llm import context_mixing, mixer
 from cardmart.llm.arrays import pack_numbers, unpack_numbers
 from cardmart.llm.unigram import unigram_scores
-from tests.llm.corpus import ODD_TEXTS, documents, lower_words_of, prose
+from tests.llm.corpus import ODD_TEXTS, documents, lower_words_of, plan_of, prose
 
 SHAPE = mixer.Shape(table_bits=18)
 # Bits per byte: a word has one to three of twenty syllables, and one in twelve a full stop; 10.64 bits in 5.18 bytes.
@@ -113,7 +113,9 @@ def test_unigram_scores_equal_brute_force(spark, trains_below):
     whole = counts.total() + 0.5 * (len(counts) + 1)
 
     table = documents(spark, rows).withColumns({"block": F.lit("mine"), "n_known": F.lit("replaced")})
-    found = unigram_scores(table, F.col("doc_id") < trains_below, block_bytes=200).collect()
+    scores = unigram_scores(table, F.col("doc_id") < trains_below, block_bytes=200)
+    found = scores.collect()
+    assert "Broadcast" not in plan_of(scores)
     assert Counter(row.doc_id for row in found) == Counter(doc_id for doc_id, _ in rows)
     for row in found:
         seen = [counts[token] for token in tokens[row.doc_id]]
