@@ -152,8 +152,9 @@ def code_lengths(
     windows, starts, lengths = shape.windows(texts)
     text_of, step_of = expand_ranges(np.zeros_like(lengths), -(-lengths // STEP_BYTES))
     in_reading_order = np.argsort(step_of, kind="stable")
-    weights = np.zeros((len(texts), 8, 1 + len(shape.orders), 1), np.float32)
-    weights[:, :, 0] = 1
+    width = 1 + len(shape.orders)
+    weights = np.zeros((len(texts), 8 * width), np.float32)
+    weights[:, ::width] = 1
     bits = np.zeros(len(texts))
 
     pending = [in_reading_order[part] for part in even_slices(len(text_of), _STEPS_PER_LOOKUP)]
@@ -174,16 +175,32 @@ def code_lengths(
 
         cuts = np.union1d(np.flatnonzero(np.diff(step)) + 1, [*range(0, len(step), _STEPS_AT_ONCE), len(step)])
         for together in map(slice, cuts, cuts[1:]):
-            inputs = evidence.take(codes[together], axis=0).transpose(0, 2, 1, 3)
-            odds_against = np.exp(-np.clip(inputs @ weights[text[together]], -30, 30))
-            inverse_chance = 1 + odds_against
+            inputs = evidence.reshape(-1, 8 * width).take(codes[together], axis=0)
+            cost, slope = _mix(inputs, weights[text[together]])
             # A place past the end has no evidence, and so costs exactly one bit per bit.
             padding = 8 * np.maximum(STEP_BYTES - unread[together], 0)
-            bits[text[together]] += np.log2(inverse_chance).sum(axis=(1, 2, 3)) - padding
-            weights[text[together]] += learning_rate * (inputs.swapaxes(2, 3) @ (odds_against / inverse_chance))
+            bits[text[together]] += cost - padding
+            weights[text[together]] += learning_rate * slope
     return bits, lengths
 
 
+def _mix(inputs: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The bits that each step takes under its weights, and the direction in which these would save most.
+
+    Each bit's weights fill a column of an otherwise empty matrix, as one dense product beats eight strided ones.
+    """
+    rows = np.arange(weights.shape[1])
+    columns = rows * 8 // len(rows)
+    matrix = np.zeros((*weights.shape, 8), np.float32)
+    matrix[:, rows, columns] = -weights
+    odds_against = np.exp(np.clip(inputs @ matrix, -30, 30))
+    inverse_chance = 1 + odds_against
+    slopes = inputs.swapaxes(1, 2) @ (odds_against / inverse_chance)
+    # One logarithm serves sixteen bits, whose product still fits into a double.
+    products = inverse_chance.reshape(len(inputs), 16, -1).prod(axis=1, dtype=float)
+    return np.log2(products).sum(axis=1), slopes[:, rows, columns]
+
+
 def _evidence(shape: Shape, counters: np.ndarray, mixer: Mixer, windows: np.ndarray) -> np.ndarray:
     """Per window and bit, the log odds for the bit that came: refined, and by each order. A row of zeros follows."""
     evidence = np.zeros((len(windows) + 1, 8, 1 + len(shape.orders)), np.float32)
