@@ -17,6 +17,7 @@ from cardmart.functions import dates, rules, text
 from cardmart.functions.logic import is_true
 from cardmart.functions.reuse import built_once
 from cardmart.operators.dedup import first_per_key, one_per_key
+from cardmart.operators.sieve import split_repeated
 from cardmart.schemas import TableSpec
 
 Columns = dict[str, Column]
@@ -211,22 +212,28 @@ def without_empty_text(raw: DataFrame) -> DataFrame:
     return raw.withColumns({name: text.empty_as_null(name) for name in schemas.text_columns(raw.schema)})
 
 
-def chosen_rows(raw: DataFrame, entity: Entity) -> DataFrame:
+def chosen_rows(raw: DataFrame, entity: Entity, from_files: bool = False) -> DataFrame:
     """The one row per extract and id, parsed but not yet judged."""
-    identified = without_empty_text(raw.where(entity.has_ids()))
-    return entity.parse(first_per_key(identified, entity.row_key, entity.tie_breakers(raw)))
+    identified, order = without_empty_text(raw.where(entity.has_ids())), entity.tie_breakers(raw)
+    if not from_files:
+        return entity.parse(first_per_key(identified, entity.row_key, order))
+    repeated, single = split_repeated(identified, entity.row_key)
+    return entity.parse(single.unionByName(first_per_key(repeated, entity.row_key, order)))
 
 
-def cleanse(raw: DataFrame, entity: Entity, columns: Collection[str] | None = None) -> DataFrame:
+def cleanse(
+    raw: DataFrame, entity: Entity, columns: Collection[str] | None = None, from_files: bool = False
+) -> DataFrame:
     """Silver rows from raw or bronze rows of any number of extracts, each with its own date as today.
 
     Choosing among an id's rows compares every column, so Spark can prune none of them. Naming the
     `columns` wanted besides the id and the extract date keeps needless ones out of the shuffle.
+    Rows `from_files` are the same at every reading, so only those of repeated ids are sorted and shuffled.
     """
     if columns is None:
-        return _finish(chosen_rows(raw, entity), entity)
+        return _finish(chosen_rows(raw, entity, from_files), entity)
     needless = takewhile(lambda name: name not in columns, reversed(entity.trailing))
-    silver = cleanse(raw.drop(*needless), entity)
+    silver = cleanse(raw.drop(*needless), entity, from_files=from_files)
     return silver.selectExpr(*(name for name in silver.columns if name in columns or name in entity.row_key))
 
 

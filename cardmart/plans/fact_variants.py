@@ -10,14 +10,14 @@ from pyspark.sql import functions as F
 from cardmart.functions.dates import date_key
 from cardmart.functions.logic import all_of, differs
 from cardmart.operators.increments import applied_extracts, not_yet_stored, pending_in_order
-from cardmart.operators.joins import lookup, union_all, with_keys, without_keys
+from cardmart.operators.joins import lookup, union_all
 from cardmart.operators.keys import with_dense_keys
 from cardmart.operators.scd2 import as_of
+from cardmart.operators.sieve import split_by_keys, with_few_keys, without_few_keys
 from cardmart.operators.skew import Skew
-from cardmart.plans.cleansing import TRANSACTIONS
+from cardmart.plans.cleansing import TRANSACTIONS, cleanse
 from cardmart.plans.dimensions import CARD, CUSTOMER, DIMENSIONS, MERCHANT, require_in_order
 from cardmart.plans.facts import id_index, keys_valid_on, prepare_fact_loads, with_fact_keys
-from cardmart.plans.silver import cleansed
 from cardmart.plans.star import open_star
 from cardmart.schemas import (
     BIGINT,
@@ -32,7 +32,7 @@ from cardmart.schemas import (
     pick,
 )
 from cardmart.sources.extracts import StagedExtracts, load_days, of_extracts, read_table
-from cardmart.storage.scratch import materialize_counted, scratch_scope
+from cardmart.storage.scratch import materialize, materialize_counted, scratch_scope
 from cardmart.storage.table import LoadReport
 from cardmart.storage.warehouse import Warehouse
 
@@ -104,18 +104,15 @@ def upsert_facts(warehouse: Warehouse, extract: DataFrame, day: date) -> UpsertR
     """Insert an extract's new transactions and overwrite the known ones. A repeated load does nothing.
 
     The table holds one row per id, in a slice per extract of first delivery. New transactions form
-    a new slice, and only the slices in which some transaction came again are rewritten.
+    a new slice, and only the slices in which some transaction came again are rewritten. Their
+    other rows, and the new transactions, go from file to file without a shuffle.
     """
     table, on = warehouse.table(CORRECTED_FACTS), ["transaction_id"]
     if table.has_applied(day.isoformat()):
         return UpsertReport()
     require_in_order(table, day)
     values = F.struct(*CORRECTABLE)
-    stored = with_keys(table.read(), extract, on).select(
-        *on, values.alias("stored"), "first_extract", "first_amount", "corrections"
-    )
     known, corrected = F.col("stored").isNotNull(), F.col("is_corrected")
-    compared = lookup(extract, stored, on).withColumn("is_corrected", known & differs(F.col("stored"), values))
     lineage = {
         "first_extract": F.coalesce("first_extract", F.lit(day)),
         "last_extract": F.lit(day),
@@ -123,14 +120,21 @@ def upsert_facts(warehouse: Warehouse, extract: DataFrame, day: date) -> UpsertR
         "corrections": F.coalesce("corrections", F.lit(0)) + corrected.cast("bigint"),
     }
     with scratch_scope(warehouse.spark):
+        resent = materialize(with_few_keys(table.read().select(*on), extract, on))
+        stored = with_few_keys(table.read(), resent, on).select(
+            *on, values.alias("stored"), "first_extract", "first_amount", "corrections"
+        )
+        maybe_resent, new = split_by_keys(extract, resent, on)
+        offered = union_all([lookup(maybe_resent, stored, on), new])
+        compared = offered.withColumn("is_corrected", known & differs(F.col("stored"), values))
         delivered, seen = materialize_counted(
             compared.withColumns(lineage),
             updated=F.count_if(known),
             corrected=F.count_if(corrected),
             slices=F.collect_set(F.col("first_extract").cast("string")),
         )
-        untouched = without_keys(table.read_slices(seen["slices"]), delivered.where(known), on)
-        table.replace_slices(seen["slices"], union_all([untouched, delivered]), F.col("first_extract"), day.isoformat())
+        rows = union_all([without_few_keys(table.read_slices(seen["slices"]), resent, on), delivered])
+        table.replace_slices(seen["slices"], rows, F.col("first_extract"), day.isoformat(), rebalance=False)
     report = UpsertReport(seen["rows"] - seen["updated"], seen["updated"], seen["corrected"])
     log.info("%s on %s: %s", CORRECTED_FACTS.full_name, day, report)
     return report
@@ -145,7 +149,8 @@ def fact_upsert_corrections(spark: SparkSession, source_dir: str, warehouse: War
     warehouse = warehouse or Warehouse.temporary(spark)
     table = warehouse.table(CORRECTED_FACTS)
     applied = applied_extracts(table)
-    with StagedExtracts(cleansed(spark, source_dir, TRANSACTIONS, CORRECTABLE).where(~of_extracts(applied))) as unseen:
+    raw = read_table(spark, source_dir, TRANSACTIONS.raw_table).where(~of_extracts(applied))
+    with StagedExtracts(cleanse(raw, TRANSACTIONS, CORRECTABLE, from_files=True)) as unseen:
         for day in pending_in_order(unseen.days, applied, CORRECTED_FACTS.full_name):
             upsert_facts(warehouse, unseen.read(day), day)
     return table.read()

@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 
 MAX_CONCURRENT_JOBS = 8
 _PATH_PATTERN_LOGGER = "org.apache.spark.sql.execution.streaming.sinks.FileStreamSink"
+_OPEN_FILES, _OPEN_FILES_PER_TASK = "spark.sql.maxConcurrentOutputFileWriters", "16"
 
 # Results do not depend on these settings; speed and the handling of hot keys do.
 RECOMMENDED_SETTINGS = {
@@ -39,6 +40,15 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return spark
 
 
+def write_folders_unsorted(spark: SparkSession) -> None:
+    """Let a task fill a few folders at once instead of sorting all its rows, unless the session says otherwise.
+
+    The setting stays, since taking it back would break a write that another thread has planned without a sort.
+    """
+    if spark.conf.get(_OPEN_FILES, None) is None:
+        spark.conf.set(_OPEN_FILES, _OPEN_FILES_PER_TASK)
+
+
 def run_together[Result](spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
     """Run independent steps at once, so that small tables fill the slots a large one leaves idle.
 

@@ -23,6 +23,7 @@ from pyspark.sql.types import StructType
 from cardmart.errors import TableConflictError
 from cardmart.functions.logic import is_true
 from cardmart.schemas import TableSpec
+from cardmart.session import write_folders_unsorted
 from cardmart.storage import catalog
 from cardmart.storage.files import Files
 
@@ -194,13 +195,25 @@ class Table:
         return self.commit(StagedWrite(base, version, self._report(version, version.rows - base.rows)))
 
     def replace_slices(
-        self, names: Collection[str], rows: DataFrame, sliced_by: Column, label: Label | None = None
+        self,
+        names: Collection[str],
+        rows: DataFrame,
+        sliced_by: Column,
+        label: Label | None = None,
+        rebalance: bool = True,
     ) -> LoadReport:
-        """Make `rows` the content of the named slices and of any others they fall in. The rest keep their files."""
+        """Make `rows` the content of the named slices and of any others they fall in. The rest keep their files.
+
+        Rows that mostly come slice by slice, as they were read, need no shuffle to `rebalance` them.
+        """
         base, number = self.version(), self._highest_folder() + 1
         written = f"{self.path}/{number}"
         sliced = _typed(rows, base).withColumn("part", sliced_by.cast("string"))
-        sliced.hint("rebalance", "part").write.partitionBy("part").parquet(written)
+        if rebalance:
+            sliced = sliced.hint("rebalance", "part")
+        else:
+            write_folders_unsorted(sliced.sparkSession)
+        sliced.write.partitionBy("part").parquet(written)
         counts = dict(self.spark.read.schema(sliced.schema).parquet(written).groupBy("part").count().collect())
         kept = base.slice_folders.keys() - set(names)
         version = replace(
