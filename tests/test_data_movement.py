@@ -13,6 +13,7 @@ from cardmart.operators import sieve
 from cardmart.operators.joins import lookup, with_keys, without_keys
 from cardmart.plans.cleansing import TRANSACTIONS, cleanse
 from cardmart.plans.fact_variants import UpsertReport, upsert_facts
+from cardmart.sources.extracts import StagedExtracts, read_table
 from cardmart.storage.scratch import materialize
 from tests.comparison import assert_same_table
 from tests.samples import FEBRUARY, JANUARY, raw, transaction
@@ -78,3 +79,12 @@ def test_one_correction_does_not_shuffle_the_stored_transactions(spark, warehous
     with measured(spark) as moved:
         assert upsert_facts(warehouse, extract, FEBRUARY) == UpsertReport(inserted=1, updated=1, corrected=1)
     assert 0 < moved["shuffled"] < ROWS / 10
+
+
+def test_staging_extracts_holds_no_rows_in_a_sort(spark, source_of):
+    source_dir = source_of(raw_transactions=[transaction("T1", day) for day in (JANUARY, FEBRUARY) * 50])
+    archive = read_table(spark.newSession(), source_dir, "raw_transactions")
+    with measured(spark) as moved:
+        staged = StagedExtracts(archive)
+    assert (moved["written"], moved["memory"]) == (100, 0)
+    assert [(day, rows.count()) for day, rows in staged] == [(JANUARY, 50), (FEBRUARY, 50)]
