@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 from cardmart.functions.rules import IN_PERSON_CHANNELS, REMOTE_CHANNELS
 from cardmart.operators.joins import lookup
 from cardmart.operators.ordering import number_rows
+from cardmart.operators.sieve import lookup_few
 from cardmart.operators.skew import Skew
-from cardmart.plans.dimensions import CARD, CUSTOMER, MERCHANT
+from cardmart.plans.dimensions import CARD, CUSTOMER, MERCHANT, Dimension
 from cardmart.plans.star import Star, open_star
-from cardmart.storage.scratch import materialize_counted
+from cardmart.storage.scratch import materialize, materialize_counted
 
 # A profile counts the portfolio's behaviour as this many transactions of its own.
 PRIOR_ROWS = 10
@@ -40,25 +41,53 @@ class _Habit:
         return {f"{self.name}_{level}": F.count_if(F.col(self.name) == level) for level in range(self.levels)}
 
 
-_HABITS = (_Habit("place", "customer", 2), _Habit("channel", "card", len(_CHANNELS) + 1), _Habit("hour", "merchant", 6))
+_PLACE = _Habit("place", "customer", 2)
+_CHANNEL = _Habit("channel", "card", len(_CHANNELS) + 1)
+_HOUR = _Habit("hour", "merchant", 6)
+_HABITS = (_PLACE, _CHANNEL, _HOUR)
+_ATTRIBUTES = {CUSTOMER: "city", CARD: "credit_limit", MERCHANT: "city"}
 _SURPRISES = (*(f"{habit.party}_amount" for habit in _HABITS), *(habit.name for habit in _HABITS), "pace", "credit")
 _CARD_HOUR = ["card_id", "transaction_date", "clock_hour"]
 
 
 def _observations(star: Star) -> DataFrame:
-    facts = star.link(star.facts(with_clock=True), CUSTOMER, home="city")
-    facts = star.link(star.link(facts, CARD, "credit_limit"), MERCHANT, "city")
-    is_away = F.when(F.col("channel").isin(*IN_PERSON_CHANNELS), F.col("city") != F.col("home"))
-    return facts.select(
-        *("transaction_id", "customer_id", "card_id", "merchant_id", "transaction_date", "amount", "credit_limit"),
+    return star.facts_in_place(with_clock=True).select(
+        *("transaction_id", "customer_id", "card_id", "merchant_id", "transaction_date", "amount", "extract_date"),
         F.round(F.log("amount") * _SIZE_UNITS).cast("bigint").alias("size"),
-        is_away.cast("int").alias("place"),
         F.array_position(F.lit(list(_CHANNELS)), F.col("channel")).cast("int").alias("channel"),
         (F.hour("authorized_at") / 4).cast("int").alias("hour"),
         F.hour("authorized_at").alias("clock_hour"),
     )
 
 
+def _histories(star: Star, dimension: Dimension, attribute: str) -> DataFrame:
+    """Each member's `history` of an attribute. It has at most one version a day."""
+    history = F.collect_list(F.struct("start_date", "end_date", F.col(attribute).alias("value")))
+    return materialize(star.versions(dimension).groupBy(dimension.natural_id).agg(history.alias("history")))
+
+
+def _as_loaded() -> Column:
+    """The value that `history` held when the fact was loaded; null if there was no version."""
+    is_valid = "span.start_date <= extract_date AND (span.end_date IS NULL OR extract_date < span.end_date)"
+    return F.expr(f"get(filter(history, span -> {is_valid}), 0).value")
+
+
+def _place() -> Column:
+    """For a payment in person, 1 if the merchant's `city` is not that of the customer's `history`, else 0."""
+    in_person = F.col("channel").between(1, len(IN_PERSON_CHANNELS))
+    return F.when(in_person, F.col("city") != _as_loaded()).cast("int")
+
+
+def _place_tallies(observed: DataFrame, histories: dict[str, DataFrame]) -> DataFrame:
+    """How often each customer paid at home and away. Only ids and counts are shuffled to find out."""
+    in_person = observed.where(F.col("channel").between(1, len(IN_PERSON_CHANNELS)))
+    skew = Skew(in_person, "transaction_id")
+    shops = lookup(in_person, histories["merchant"], ["merchant_id"], skew=skew).withColumn("city", _as_loaded())
+    homes = lookup(shops.drop("history"), histories["customer"], ["customer_id"], skew=skew)
+    tallies = (tally.alias(name) for name, tally in _PLACE.tallies().items())
+    return homes.withColumn("place", _place()).groupBy("customer_id").agg(*tallies)
+
+
 def _size_sums() -> dict[str, Column]:
     size = F.col("size")
     squares = F.sum((size * size).cast("decimal(18,0)")).cast("double")
@@ -106,33 +135,41 @@ def _pace_surprise(portfolio: dict) -> Column:
 
 def score_anomalies(star: Star) -> DataFrame:
     """Every fact with its surprises, their sum `anomaly_score`, the greatest as `main_reason`, and its rank."""
-    tallies = {name: tally for habit in _HABITS for name, tally in habit.tallies().items()}
+    tallies = {**_CHANNEL.tallies(), **_HOUR.tallies()}
     days = F.datediff(F.max("transaction_date"), F.min("transaction_date")) + 1
     observed, portfolio = materialize_counted(_observations(star), days=days, **_size_sums(), **tallies)
-
-    share_of_limit = F.coalesce(F.col("amount").cast("double") / F.col("credit_limit"), F.lit(0.0))
-    of_the_card = {"pace_surprise": _pace_surprise(portfolio), "credit_surprise": F.log1p(share_of_limit)}
+    histories = {dimension.name: _histories(star, dimension, name) for dimension, name in _ATTRIBUTES.items()}
+    places, place_names = materialize(_place_tallies(observed, histories)), list(_PLACE.tallies())
+    portfolio |= places.agg(*(F.sum(name).alias(name) for name in place_names)).fillna(0).first().asDict()
     skew = Skew(observed, "transaction_id")
-    scored = lookup(observed, _busy_hours(observed), _CARD_HOUR, skew=skew)
-    for habit in _HABITS:
-        party_id, sums = f"{habit.party}_id", {**_size_sums(), **habit.tallies()}
-        profiles = observed.groupBy(party_id).agg(*(value.alias(name) for name, value in sums.items()))
+
+    def compared(facts: DataFrame, habit: _Habit, **derived: Column) -> DataFrame:
+        """A party's profile and history come in one row, so the facts are shuffled at most once per party."""
+        party, sums = [f"{habit.party}_id"], _size_sums() | ({} if habit is _PLACE else habit.tallies())
+        profiles = observed.groupBy(*party).agg(*(value.alias(name) for name, value in sums.items()))
+        if habit is _PLACE:
+            profiles = profiles.join(places, party, "left").fillna(0, place_names)
+        profiles = profiles.join(histories[habit.party], party, "left")
         surprises = {
             f"{habit.party}_amount_surprise": _amount_surprise(portfolio),
             f"{habit.name}_surprise": _habit_surprise(habit, portfolio),
-            **(of_the_card if habit.party == "card" else {}),
         }
-        scored = lookup(scored, profiles, [party_id], skew=skew).withColumns(surprises).drop(*sums)
+        met = lookup(facts, profiles, party, skew=skew).withColumns(derived)
+        return met.withColumns(surprises).drop(*profiles.drop(*party).columns)
+
+    share_of_limit = F.coalesce(F.col("amount").cast("double") / _as_loaded(), F.lit(0.0))
+    of_the_card = {"pace_surprise": _pace_surprise(portfolio), "credit_surprise": F.log1p(share_of_limit)}
+    scored = lookup_few(observed, materialize(_busy_hours(observed)), _CARD_HOUR, skew=skew)
+    scored = compared(scored, _HOUR, city=_as_loaded())
+    scored = compared(scored, _PLACE, place=_place())
+    scored = compared(scored, _CHANNEL, **of_the_card)
 
     parts = {reason: F.col(f"{reason}_surprise") for reason in _SURPRISES}
     greatest = F.greatest(*(F.struct(part.alias("nats"), F.lit(name).alias("reason")) for name, part in parts.items()))
-    scored = scored.select(
-        *("transaction_id", "customer_id", "card_id", "merchant_id", "transaction_date", "amount"),
-        *parts.values(),
-        greatest["reason"].alias("main_reason"),
-        sum(parts.values()).alias("anomaly_score"),
-    )
-    return number_rows(scored, [F.desc("anomaly_score"), "transaction_id"], "anomaly_rank")
+    kept = ("transaction_id", "customer_id", "card_id", "merchant_id", "transaction_date", "amount", *parts.values())
+    score = sum(parts.values())
+    ranked = number_rows(scored.select(*kept), [score.desc(), "transaction_id"], "anomaly_rank")
+    return ranked.select(*kept, greatest["reason"].alias("main_reason"), score.alias("anomaly_score"), "anomaly_rank")
 
 
 def transaction_anomaly_scores(spark: SparkSession, location: str) -> DataFrame:

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from cardmart.operators.joins import lookup
 from cardmart.operators.scd2 import as_of, derive_history
+from cardmart.operators.sieve import split_repeated
 from cardmart.operators.skew import Skew
-from cardmart.plans.cleansing import TRANSACTIONS, calendar_of, first_deliveries
+from cardmart.plans.cleansing import TRANSACTIONS, calendar_of, cleanse, cleanse_each_row, first_deliveries
 from cardmart.plans.dimensions import Dimension, latest_extract
 from cardmart.plans.silver import cleansed
 from cardmart.schemas import DIM_DATE, FACT_TRANSACTIONS, SILVER_TRANSACTIONS
@@ -48,6 +49,10 @@ class Star(ABC):
     def known_ids(self, dimension: Dimension) -> DataFrame:
         """Each member's id and `known_since`, the start of its first version."""
 
+    def facts_in_place(self, with_clock: bool = False) -> DataFrame:
+        """The rows of `facts` with hardly any shuffle but more scans, for jobs that need most of their columns."""
+        return self.facts(with_clock)
+
     def for_reuse(self, rows: DataFrame) -> DataFrame:
         """A selection of the facts or versions, in a form that is cheap to read several times."""
         return rows
@@ -96,6 +101,12 @@ class DerivedStar(Star):
     def facts(self, with_clock: bool = False) -> DataFrame:
         return first_deliveries(cleansed(self._spark, self._source_dir, TRANSACTIONS, _fact_columns(with_clock)))
 
+    def facts_in_place(self, with_clock: bool = False) -> DataFrame:
+        raw, columns = read_table(self._spark, self._source_dir, TRANSACTIONS.raw_table), _fact_columns(with_clock)
+        repeated, single = split_repeated(raw.where(TRANSACTIONS.has_ids()), [TRANSACTIONS.natural_id])
+        chosen = first_deliveries(cleanse(repeated, TRANSACTIONS, columns))
+        return cleanse_each_row(single, TRANSACTIONS).select(*columns).unionByName(chosen)
+
     def for_reuse(self, rows: DataFrame) -> DataFrame:
         return materialize(rows)
 

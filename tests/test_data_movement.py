@@ -13,6 +13,7 @@ from cardmart.operators import sieve
 from cardmart.operators.joins import lookup, with_keys, without_keys
 from cardmart.plans.cleansing import TRANSACTIONS, cleanse
 from cardmart.plans.fact_variants import UpsertReport, upsert_facts
+from cardmart.plans.star import open_star
 from cardmart.sources.extracts import StagedExtracts, read_table
 from cardmart.storage.scratch import materialize
 from tests.comparison import assert_same_table
@@ -88,3 +89,13 @@ def test_staging_extracts_holds_no_rows_in_a_sort(spark, source_of):
         staged = StagedExtracts(archive)
     assert (moved["written"], moved["memory"]) == (100, 0)
     assert [(day, rows.count()) for day, rows in staged] == [(JANUARY, 50), (FEBRUARY, 50)]
+
+
+def test_transactions_delivered_once_become_facts_without_a_shuffle(spark, source_of):
+    once = [transaction(f"T{number}", channel=noise()) for number in range(ROWS)]
+    again = [transaction("T1", FEBRUARY), transaction("T2", amount="0"), transaction("T2", FEBRUARY), transaction(None)]
+    star = open_star(spark, source_of(raw_transactions=once + again))
+    with measured(spark) as moved:
+        facts = star.facts_in_place().toArrow()
+    assert_same_table(facts, star.facts())
+    assert moved["wide"] < ROWS / 10
