@@ -24,12 +24,12 @@ REFUSED_FILES = TableSpec("quarantine", "refused_files", layout(FILE_LINES, head
 
 
 def load_bronze(warehouse: Warehouse, entity: Entity, raw: DataFrame, load_time: datetime) -> LoadReport:
-    """Land `raw` as CSV and replace the bronze table with the landed records.
+    """Land `raw` as gzipped CSV and replace the bronze table with the landed records.
 
     Repeats and null ids stay, and text stays text. `load_time` replaces any `load_date` of the source.
     """
     path = f"{warehouse.root}/landing/{entity.bronze.name}"
-    land(raw, path)
+    land(raw, path, compressed=True)
     landed = read_landed(warehouse.spark, path, RAW_TABLES[entity.raw_table])
     return warehouse.table(entity.bronze).replace(landed.withColumn("load_date", F.lit(load_time)))
 

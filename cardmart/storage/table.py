@@ -25,7 +25,7 @@ from cardmart.functions.logic import is_true
 from cardmart.schemas import TableSpec
 from cardmart.session import write_folders_unsorted
 from cardmart.storage import catalog
-from cardmart.storage.files import Files
+from cardmart.storage.files import Files, compact_writer
 
 log = logging.getLogger(__name__)
 
@@ -213,7 +213,7 @@ class Table:
             sliced = sliced.hint("rebalance", "part")
         else:
             write_folders_unsorted(sliced.sparkSession)
-        sliced.write.partitionBy("part").parquet(written)
+        compact_writer(sliced).partitionBy("part").parquet(written)
         counts = dict(self.spark.read.schema(sliced.schema).parquet(written).groupBy("part").count().collect())
         kept = base.slice_folders.keys() - set(names)
         version = replace(
@@ -291,9 +291,9 @@ class Table:
         if base.buckets:
             self._write_buckets(base, observed, number)
         elif isinstance(part, Column):
-            observed.write.partitionBy("part").parquet(f"{self.path}/{number}")
+            compact_writer(observed).partitionBy("part").parquet(f"{self.path}/{number}")
         else:
-            observed.drop("part").write.parquet(self._folder(number, part))
+            compact_writer(observed.drop("part")).parquet(self._folder(number, part))
 
         written = seen.get
         version = replace(
@@ -310,7 +310,7 @@ class Table:
     def _write_buckets(self, base: Version, rows: DataFrame, number: int) -> None:
         if not self.catalog_name:
             raise TableConflictError(f"{self.path} has buckets, which can only be written through the catalog")
-        writer = rows.write.partitionBy("part").bucketBy(base.buckets, base.bucketed_by)
+        writer = compact_writer(rows).partitionBy("part").bucketBy(base.buckets, base.bucketed_by)
         writer = writer.sortBy(base.sorted_by or base.bucketed_by)
         catalog.save_in_buckets(self.spark, writer, self.catalog_name, f"{self.path}/{number}")
 

@@ -7,15 +7,18 @@ from pathlib import Path
 from tempfile import TemporaryDirectory
 from uuid import uuid4
 
+import pyarrow.parquet as pq
 import pytest
 
 from cardmart.operators import sieve
 from cardmart.operators.joins import lookup, with_keys, without_keys
+from cardmart.plans.bronze import bronze_transactions
 from cardmart.plans.cleansing import TRANSACTIONS, cleanse
 from cardmart.plans.fact_variants import UpsertReport, upsert_facts
 from cardmart.plans.star import open_star
 from cardmart.sources.extracts import StagedExtracts, read_table
 from cardmart.storage.scratch import materialize
+from cardmart.storage.warehouse import Warehouse
 from tests.comparison import assert_same_table
 from tests.samples import FEBRUARY, JANUARY, raw, transaction
 
@@ -99,3 +102,11 @@ def test_transactions_delivered_once_become_facts_without_a_shuffle(spark, sourc
         facts = star.facts_in_place().toArrow()
     assert_same_table(facts, star.facts())
     assert moved["wide"] < ROWS / 10
+
+
+def test_a_load_keeps_its_landing_and_its_tables_compressed(spark, source_of, tmp_path):
+    source_dir = source_of(raw_transactions=(transaction(f"T{number}") for number in range(ROWS)))
+    bronze = bronze_transactions(spark, source_dir, Warehouse(spark, str(tmp_path), schema_prefix=None))
+    assert_same_table(bronze.drop("load_date"), read_table(spark, source_dir, "raw_transactions"))
+    assert 0 < sum(file.stat().st_size for file in (tmp_path / "landing").rglob("part-*")) < 20 * ROWS
+    assert {pq.read_metadata(file).row_group(0).column(0).compression for file in bronze.inputFiles()} == {"ZSTD"}
