@@ -3,9 +3,10 @@
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cardmart.operators.joins import union_all
 from cardmart.operators.ordering import number_rows
 from cardmart.operators.small_tables import small_table
 from cardmart.schemas import BIGINT, DATE, layout
@@ -36,14 +37,27 @@ def with_striped_keys(rows: DataFrame, key: str, identity: Sequence[str], above:
     return striped.withColumn(key, striped_number(identity) + above).drop("_stripe")
 
 
-def with_keys_by_period(rows: DataFrame, key: str, identity: Sequence[str], period: Column, above: int) -> DataFrame:
+def with_keys_by_period(
+    rows: DataFrame, details: DataFrame, key: str, identity: Sequence[str], period: Column, above: int
+) -> DataFrame:
     """Like `with_striped_keys`, but the same shuffle also leaves each task with rows of few, adjacent periods.
 
     `period` counts, say, months. Each has a range of stripes of its own, so a busy one still fills many tasks.
+
+    That shuffle also gives each row the other columns of its row in `details`, which so stay out of all earlier
+    ones. Sorted within their stripe, the two are neighbours. Details that belong to none of `rows` are left out.
     """
+    added = F.struct(*(name for name in rows.columns if name not in details.columns))
     stripe = F.pmod(period * _STRIPES_PER_PERIOD + stripe_of(identity) % _STRIPES_PER_PERIOD, F.lit(STRIPES))
-    clustered = rows.withColumn("_stripe", stripe).repartitionByRange("_stripe")
-    return clustered.withColumn(key, striped_number(identity) + above).drop("_stripe")
+    narrow = rows.select(*identity, stripe.alias("_stripe"), added.alias("_added"), F.lit(False).alias("_is_detail"))
+    wide = details.withColumns({"_stripe": stripe, "_is_detail": F.lit(True)})
+    return (
+        union_all([wide, narrow])
+        .repartitionByRange("_stripe")
+        .withColumn("_added", F.lag("_added").over(Window.partitionBy("_stripe").orderBy(*identity, "_is_detail")))
+        .where("_is_detail AND _added IS NOT NULL")
+        .select(*details.columns, "_added.*", (striped_number(identity) + above).alias(key))
+    )
 
 
 def with_keys_of_all_loads(rows: DataFrame, key: str, identity: Sequence[str], day: str) -> DataFrame:

@@ -7,9 +7,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardmart.functions.dates import date_key
 from cardmart.functions.logic import all_of, differs
-from cardmart.operators.increments import applied_extracts, not_yet_stored, pending_in_order
+from cardmart.operators.increments import applied_extracts, pending_in_order
 from cardmart.operators.joins import lookup, union_all
 from cardmart.operators.keys import with_dense_keys
 from cardmart.operators.scd2 import as_of
@@ -17,7 +16,7 @@ from cardmart.operators.sieve import split_by_keys, with_few_keys, without_few_k
 from cardmart.operators.skew import Skew
 from cardmart.plans.cleansing import TRANSACTIONS, cleanse
 from cardmart.plans.dimensions import CARD, CUSTOMER, DIMENSIONS, MERCHANT, require_in_order
-from cardmart.plans.facts import id_index, keys_valid_on, prepare_fact_loads, with_fact_keys
+from cardmart.plans.facts import keys_valid_on, new_facts, prepare_fact_loads
 from cardmart.plans.star import open_star
 from cardmart.schemas import (
     BIGINT,
@@ -162,10 +161,7 @@ def load_and_relink_facts(warehouse: Warehouse, extract: DataFrame, day: date) -
     Only facts that still lack a key are rewritten. Fully linked ones are settled and never touched.
     """
     table = warehouse.table(RELINKED_FACTS)
-    unseen = not_yet_stored(id_index(warehouse, table), extract, ["transaction_id"])
-    arrivals = with_fact_keys(unseen, table.version().max_key).withColumns(
-        {"date_key": date_key("transaction_date"), "loaded_on": F.lit(day)}
-    )
+    arrivals = new_facts(warehouse, table, extract, day).withColumn("loaded_on", F.lit(day))
     facts = union_all([table.read_open(), arrivals])
     skew = Skew(union_all([table.read_open(), extract]), "transaction_id")
     for dimension in DIMENSIONS:

@@ -37,17 +37,31 @@ def id_index(warehouse: Warehouse, facts: Table) -> Table:
     return index
 
 
-def with_fact_keys(facts: DataFrame, above: int) -> DataFrame:
-    """Key new facts, and in the same shuffle arrange them by month, so that a date filter skips most files."""
-    return with_keys_by_period(facts, _KEY, [_ID], month_number("transaction_date"), above)
-
-
 def keys_valid_on(warehouse: Warehouse, dimension: Dimension, day: date) -> DataFrame:
     """Each member's id and key on `day`. Parquet statistics skip the versions closed by then."""
     valid = f"start_date <= DATE '{day}' AND (end_date IS NULL OR end_date > DATE '{day}')"
     return warehouse.table(dimension.table).read().where(valid).select(dimension.natural_id, dimension.key)
 
 
+def new_facts(warehouse: Warehouse, table: Table, extract: DataFrame, day: date, dense_keys: bool = False) -> DataFrame:
+    """The extract's transactions that `table` lacks, with a key of their own and those of their versions on `day`.
+
+    Only ids go through the search for resends and the three lookups. The other columns meet them in the
+    shuffle that hands out keys and arranges facts by month, so that a date filter skips most files.
+    """
+    ids = extract.select(*TRANSACTIONS.required_ids, "transaction_date")
+    links, skew = not_yet_stored(id_index(warehouse, table), ids, [_ID]), Skew(extract, _ID)
+    for dimension in DIMENSIONS:
+        member = dimension.natural_id
+        links = lookup(links, keys_valid_on(warehouse, dimension, day), [member], skew=skew).drop(member)
+    above = table.version().max_key
+    if dense_keys:
+        keyed = with_dense_keys(extract.join(links.drop("transaction_date"), _ID), _KEY, [_ID], above)
+    else:
+        keyed = with_keys_by_period(links, extract, _KEY, [_ID], month_number("transaction_date"), above)
+    return keyed.withColumn("date_key", date_key("transaction_date"))
+
+
 def load_facts(warehouse: Warehouse, extract: DataFrame, day: date, dense_keys: bool = False) -> LoadReport:
     """Append the silver transactions of one extract that are not stored yet.
 
@@ -58,14 +72,8 @@ def load_facts(warehouse: Warehouse, extract: DataFrame, day: date, dense_keys:
     table = warehouse.table(FACT_TRANSACTIONS)
     if not table.has_applied(day.isoformat()):
         require_in_order(table, day)
-    facts = not_yet_stored(id_index(warehouse, table), extract, [_ID])
-    skew = Skew(extract, "transaction_id")
-    for dimension in DIMENSIONS:
-        facts = lookup(facts, keys_valid_on(warehouse, dimension, day), [dimension.natural_id], skew=skew)
-    above = table.version().max_key
     with scratch_scope(warehouse.spark):
-        keyed = with_dense_keys(facts, _KEY, [_ID], above) if dense_keys else with_fact_keys(facts, above)
-        return table.append(keyed.withColumn("date_key", date_key("transaction_date")), day.isoformat())
+        return table.append(new_facts(warehouse, table, extract, day, dense_keys), day.isoformat())
 
 
 def read_facts_with_version_starts(warehouse: Warehouse, loaded_from: date | None = None) -> DataFrame:

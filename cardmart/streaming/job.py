@@ -105,7 +105,7 @@ class ExtractStreamJob(StreamJob):
         return pending_in_order(days, delivered, self.home)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        with StagedExtracts(cleanse(batch, self.entity, self.columns)) as extracts:
+        with StagedExtracts(cleanse(batch, self.entity, self.columns, from_files=True)) as extracts:
             if extracts.days:
                 self._claim(extracts.days, batch_id)
             for day, extract in extracts:

@@ -10,17 +10,20 @@ from uuid import uuid4
 import pyarrow.parquet as pq
 import pytest
 
+from cardmart.jobs import JOBS
 from cardmart.operators import sieve
 from cardmart.operators.joins import lookup, with_keys, without_keys
 from cardmart.plans.bronze import bronze_transactions
 from cardmart.plans.cleansing import TRANSACTIONS, cleanse
+from cardmart.plans.dimensions import prepare_dimensions
 from cardmart.plans.fact_variants import UpsertReport, upsert_facts
+from cardmart.plans.facts import load_facts
 from cardmart.plans.star import open_star
 from cardmart.sources.extracts import StagedExtracts, read_table
 from cardmart.storage.scratch import materialize
 from cardmart.storage.warehouse import Warehouse
-from tests.comparison import assert_same_table
-from tests.samples import FEBRUARY, JANUARY, raw, transaction
+from tests.comparison import assert_same_table, expected_table
+from tests.samples import FEBRUARY, JANUARY, card, customer, merchant, raw, transaction
 
 ROWS = 4000
 
@@ -110,3 +113,32 @@ def test_a_load_keeps_its_landing_and_its_tables_compressed(spark, source_of, tm
     assert_same_table(bronze.drop("load_date"), read_table(spark, source_dir, "raw_transactions"))
     assert 0 < sum(file.stat().st_size for file in (tmp_path / "landing").rglob("part-*")) < 20 * ROWS
     assert {pq.read_metadata(file).row_group(0).column(0).compression for file in bronze.inputFiles()} == {"ZSTD"}
+
+
+@pytest.fixture
+def wide_source(source_of):
+    """Two extracts of transactions with a long currency, and their three members."""
+    payments = (
+        transaction(f"T{number}", (JANUARY, FEBRUARY)[number % 2], currency=noise())
+        for number in range(ROWS)
+    )
+    members = {"raw_customers": [customer()], "raw_merchants": [merchant()]}
+    cards = [card(), card(extract_date=FEBRUARY, card_status="Blocked")]
+    return source_of(raw_transactions=payments, raw_cards=cards, **members)
+
+
+def wide_shuffles(spark, source_dir, job):
+    """How often a job shuffles all whole transactions on its way to the right result."""
+    wanted = expected_table(source_dir, job)
+    with measured(spark) as moved:
+        found = JOBS[job](spark, source_dir).toArrow()
+    assert_same_table(found.select(wanted.column_names), wanted)
+    return round(moved["wide"] / ROWS)
+
+
+def test_whole_transactions_stay_out_of_the_key_lookups(spark, warehouse, wide_source):
+    prepare_dimensions(warehouse, wide_source)
+    extract = materialize(cleanse(read_table(spark, wide_source, "raw_transactions"), TRANSACTIONS))
+    with measured(spark) as moved:
+        assert load_facts(warehouse, extract, FEBRUARY).rows_written == ROWS
+    assert round(moved["wide"] / ROWS) == 1
