@@ -129,7 +129,8 @@ def build_dimension(warehouse: Warehouse, dimension: Dimension, source_dir: str)
         raise TableConflictError(f"{table.spec.full_name} already holds versions")
     raw = read_table(warehouse.spark, source_dir, dimension.entity.raw_table)
     if days := load_days(raw):
-        versions = derive_history(dimension.attributes(cleanse(raw, dimension.entity)), dimension.policy)
+        silver = cleanse(raw, dimension.entity, from_files=True)
+        versions = derive_history(dimension.attributes(silver), dimension.policy)
         with scratch_scope(warehouse.spark):
             keyed = with_keys_of_all_loads(versions, dimension.key, [dimension.natural_id], "start_date")
             table.revise(keyed, settled=~F.col("is_current"), label=[day.isoformat() for day in days])

@@ -2,21 +2,22 @@
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
+from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardmart.functions.dates import date_key, month_number
 from cardmart.operators.increments import applied_extracts, not_yet_stored, pending_in_order
-from cardmart.operators.joins import lookup
+from cardmart.operators.joins import lookup, without_keys
 from cardmart.operators.keys import with_dense_keys, with_keys_by_period
 from cardmart.operators.skew import Skew
-from cardmart.plans.cleansing import TRANSACTIONS, calendar_of
+from cardmart.plans.cleansing import TRANSACTIONS, calendar_of, cleanse
 from cardmart.plans.dimensions import DIMENSIONS, Dimension, load_dates, prepare_dimensions, require_in_order
-from cardmart.plans.silver import cleansed
 from cardmart.schemas import FACT_TRANSACTIONS, TableSpec, pick
-from cardmart.session import run_together
-from cardmart.sources.extracts import StagedExtracts, of_extracts
+from cardmart.session import run_concurrently, run_together
+from cardmart.sources.extracts import StagedExtracts, of_extracts, read_table
 from cardmart.storage.scratch import scratch_scope
 from cardmart.storage.table import LoadReport, Table
 from cardmart.storage.warehouse import Warehouse
@@ -82,18 +83,47 @@ def read_facts_with_version_starts(warehouse: Warehouse, loaded_from: date | Non
     wanted = stored.where(F.col("extract_date") >= loaded_from) if loaded_from else stored
     facts = wanted.drop(*FACT_TRANSACTIONS.lineage.names)
     skew = Skew(facts, "transaction_key")
-    for dimension in DIMENSIONS:
-        versions = warehouse.table(dimension.table).read()
-        starts = versions.select(dimension.key, F.col("start_date").alias(f"{dimension.name}_start"))
-        facts = lookup(facts, starts, [dimension.key], skew=skew)
+    by_range = run_concurrently(warehouse.spark, partial(_start_by_key_range, warehouse, facts), DIMENSIONS)
+    for dimension, start in zip(DIMENSIONS, by_range):
+        name = f"{dimension.name}_start"
+        if start is None:
+            starts = warehouse.table(dimension.table).read().select(dimension.key, F.col("start_date").alias(name))
+            facts = lookup(facts, starts, [dimension.key], skew=skew)
+        else:
+            facts = facts.withColumn(name, start)
     return facts
 
 
+def _start_by_key_range(warehouse: Warehouse, facts: DataFrame, dimension: Dimension) -> Column | None:
+    """The start date of a fact's version from its key alone, or None if only a join can tell.
+
+    Each load hands out keys above all earlier ones, so a day's versions have a range of keys to themselves.
+    A restatement can mix the ranges, and a damaged dimension can lack keys within them.
+    """
+    versions, key = warehouse.table(dimension.table).read(), dimension.key
+    # The calendar bounds the number of ranges.
+    found = versions.groupBy("start_date").agg(F.min(key), F.max(key)).collect()
+    ranges = sorted((lowest, highest, day) for day, lowest, highest in found)
+    if not ranges or any(highest >= lowest for (_, highest, _), (lowest, _, _) in pairwise(ranges)):
+        return None
+    if not without_keys(facts.select(key).dropna().distinct(), versions, [key]).isEmpty():
+        return None
+
+    def search(among: Sequence[tuple[int, int, date]]) -> str:
+        if len(among) == 1:
+            return f"DATE '{among[0][2]}'"
+        half = len(among) // 2
+        return f"if({key} < {among[half][0]}, {search(among[:half])}, {search(among[half:])})"
+
+    return F.when(F.col(key).isNotNull(), F.expr(search(ranges)))
+
+
 def prepare_fact_loads(warehouse: Warehouse, source_dir: str, finished: Sequence[date]) -> StagedExtracts:
     """Stage the silver transactions of every extract but the `finished`, and bring all four dimensions up to date."""
 
     def stage() -> StagedExtracts:
-        staged = StagedExtracts(cleansed(warehouse.spark, source_dir, TRANSACTIONS).where(~of_extracts(finished)))
+        raw = read_table(warehouse.spark, source_dir, TRANSACTIONS.raw_table).where(~of_extracts(finished))
+        staged = StagedExtracts(cleanse(raw, TRANSACTIONS, from_files=True))
         load_dates(warehouse, calendar_of(staged.read_all()).drop("extract_date").distinct())
         return staged
 

@@ -17,12 +17,13 @@ from cardmart.plans.bronze import bronze_transactions
 from cardmart.plans.cleansing import TRANSACTIONS, cleanse
 from cardmart.plans.dimensions import prepare_dimensions
 from cardmart.plans.fact_variants import UpsertReport, upsert_facts
-from cardmart.plans.facts import load_facts
+from cardmart.plans.facts import load_facts, read_facts_with_version_starts
 from cardmart.plans.star import open_star
+from cardmart.schemas import DIM_CARD
 from cardmart.sources.extracts import StagedExtracts, read_table
 from cardmart.storage.scratch import materialize
 from cardmart.storage.warehouse import Warehouse
-from tests.comparison import assert_same_table, expected_table
+from tests.comparison import assert_same_table, expected_table, rows_of
 from tests.samples import FEBRUARY, JANUARY, card, customer, merchant, raw, transaction
 
 ROWS = 4000
@@ -142,3 +143,23 @@ def test_whole_transactions_stay_out_of_the_key_lookups(spark, warehouse, wide_s
     with measured(spark) as moved:
         assert load_facts(warehouse, extract, FEBRUARY).rows_written == ROWS
     assert round(moved["wide"] / ROWS) == 1
+
+
+def test_facts_are_loaded_and_read_back_with_one_shuffle_of_whole_rows(spark, wide_source):
+    assert wide_shuffles(spark, wide_source, "gold_fact_transactions") == 1
+
+
+def test_version_starts_stay_right_when_key_ranges_mix_or_have_holes(spark, warehouse, wide_source):
+    JOBS["gold_fact_transactions"](spark, wide_source, warehouse)
+    cards = warehouse.table(DIM_CARD)
+    first, second = cards.read().where("NOT is_current"), cards.read().where("is_current")
+
+    def starts_with(versions):
+        cards.replace(versions)
+        return rows_of(read_facts_with_version_starts(warehouse).select("card_start").distinct())
+
+    def shifted(version, by):
+        return version.withColumn("card_key", version.card_key + by)
+
+    assert starts_with(first.union(second).union(shifted(first, 2**40))) == [(JANUARY,), (FEBRUARY,)]
+    assert starts_with(first.union(shifted(second, -1)).union(shifted(second, 1))) == [(JANUARY,), (None,)]
