@@ -53,7 +53,8 @@ def silver_extracts(
     """Each of `days` in order, with its silver rows. They are staged once, and freed after the last day."""
 
     def stage(entity: Entity) -> StagedExtracts:
-        return StagedExtracts(cleanse(source.read(entity.raw_table).where(of_extracts(days)), entity))
+        raw = source.read(entity.raw_table).where(of_extracts(days))
+        return StagedExtracts(cleanse(raw, entity, from_files=isinstance(source, ParquetSource)))
 
     with ExitStack() as scratch:
         staged = [scratch.enter_context(each) for each in run_concurrently(spark, stage, ENTITIES)]

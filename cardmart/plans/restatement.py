@@ -15,16 +15,17 @@ from cardmart.errors import LoadOrderError
 from cardmart.functions.dates import date_key
 from cardmart.functions.logic import differs
 from cardmart.operators.increments import applied_extracts, not_yet_stored
-from cardmart.operators.joins import lookup, union_all, without_keys
+from cardmart.operators.joins import lookup, union_all
 from cardmart.operators.keys import with_striped_keys
 from cardmart.operators.scd2 import as_of, derive_history
+from cardmart.operators.sieve import split_by_keys, with_few_keys, without_few_keys
 from cardmart.operators.skew import Skew
-from cardmart.plans.cleansing import TRANSACTIONS, calendar_of, cleanse
+from cardmart.plans.cleansing import TRANSACTIONS, Entity, calendar_of, cleanse
 from cardmart.plans.dimensions import DIMENSIONS, Dimension, load_dates
 from cardmart.plans.facts import id_index, read_facts_with_version_starts
 from cardmart.schemas import DIM_DATE, FACT_TRANSACTIONS, RAW_TABLES, TableSpec
 from cardmart.session import run_together
-from cardmart.sources.extracts import Source, load_days, of_extracts
+from cardmart.sources.extracts import ParquetSource, Source, load_days, of_extracts
 from cardmart.storage.scratch import materialize
 from cardmart.storage.warehouse import Warehouse
 
@@ -48,7 +49,7 @@ def restate_gold(source: Source, warehouse: Warehouse, day: date) -> DataFrame:
         loaded = {each for dimension in DIMENSIONS for each in applied_extracts(warehouse.table(dimension.table))}
         if lacking := {day, *loaded} - set(load_days(*map(source.read, RAW_TABLES))):
             raise LoadOrderError(f"restating needs the extract of {min(lacking)}, which the source does not hold")
-        transactions = materialize(cleanse(source.read(TRANSACTIONS.raw_table).where(of_extracts([day])), TRANSACTIONS))
+        transactions = materialize(_silver(source, TRANSACTIONS, [day]))
         steps = [partial(_restate_dimension, source, warehouse, dimension, day) for dimension in DIMENSIONS]
         run_together(warehouse.spark, *steps, partial(load_dates, warehouse, calendar_of(transactions)))
         _restate_facts(warehouse, transactions, day)
@@ -56,12 +57,17 @@ def restate_gold(source: Source, warehouse: Warehouse, day: date) -> DataFrame:
     return union_all(_changes(spec, before[spec], after[spec], identity) for spec, identity in _IDENTITIES.items())
 
 
+def _silver(source: Source, entity: Entity, days: Sequence[date]) -> DataFrame:
+    raw = source.read(entity.raw_table).where(of_extracts(days))
+    return cleanse(raw, entity, from_files=isinstance(source, ParquetSource))
+
+
 def _restate_dimension(source: Source, warehouse: Warehouse, dimension: Dimension, day: date) -> None:
     table, version = warehouse.table(dimension.table), list(_IDENTITIES[dimension.table])
     if table.has_applied(day.isoformat()):
         return
-    raw = source.read(dimension.entity.raw_table).where(of_extracts([*applied_extracts(table), day]))
-    history = derive_history(dimension.attributes(cleanse(raw, dimension.entity)), dimension.policy)
+    silver = _silver(source, dimension.entity, [*applied_extracts(table), day])
+    history = derive_history(dimension.attributes(silver), dimension.policy)
     matched = materialize(lookup(history, table.read().select(*version, dimension.key), version))
     is_new = F.col(dimension.key).isNull()
     opened = with_striped_keys(matched.where(is_new), dimension.key, version, table.version().max_key)
@@ -74,10 +80,12 @@ def _restate_facts(warehouse: Warehouse, extract: DataFrame, day: date) -> None:
     is_later = F.col("extract_date") > day
     later = table.read(with_lineage=True).where(is_later).select(key, *extract.columns)
     unseen = not_yet_stored(id_index(warehouse, table), extract, on)
+    taken_over = materialize(with_few_keys(later.select(*on, key), extract, on))
+    maybe_taken_over, _ = split_by_keys(extract, taken_over, on)
     facts = union_all(
         [
-            without_keys(later, extract, on),
-            lookup(extract, later.select(*on, key), on, "inner"),
+            without_few_keys(later, taken_over, on),
+            lookup(maybe_taken_over, taken_over, on, "inner"),
             with_striped_keys(unseen, key, on, table.version().max_key),
         ]
     )

@@ -18,9 +18,10 @@ from cardmart.plans.cleansing import TRANSACTIONS, cleanse
 from cardmart.plans.dimensions import prepare_dimensions
 from cardmart.plans.fact_variants import UpsertReport, upsert_facts
 from cardmart.plans.facts import load_facts, read_facts_with_version_starts
+from cardmart.plans.gold import load_gold_extracts
 from cardmart.plans.star import open_star
 from cardmart.schemas import DIM_CARD
-from cardmart.sources.extracts import StagedExtracts, read_table
+from cardmart.sources.extracts import ParquetSource, StagedExtracts, read_table
 from cardmart.storage.scratch import materialize
 from cardmart.storage.warehouse import Warehouse
 from tests.comparison import assert_same_table, expected_table, rows_of
@@ -163,3 +164,9 @@ def test_version_starts_stay_right_when_key_ranges_mix_or_have_holes(spark, ware
 
     assert starts_with(first.union(second).union(shifted(first, 2**40))) == [(JANUARY,), (FEBRUARY,)]
     assert starts_with(first.union(shifted(second, -1)).union(shifted(second, 1))) == [(JANUARY,), (None,)]
+
+
+def test_gold_is_loaded_from_extracts_with_one_shuffle_of_whole_rows(spark, warehouse, wide_source):
+    with measured(spark) as moved:
+        load_gold_extracts(ParquetSource(spark, wide_source), warehouse, [JANUARY, FEBRUARY])
+    assert round(moved["wide"] / ROWS) == 1
