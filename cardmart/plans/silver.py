@@ -20,7 +20,8 @@ SILVER_PARTNER_TRANSACTIONS = TableSpec(
 
 def load_silver(warehouse: Warehouse, entity: Entity) -> LoadReport:
     """Replace a silver table with the cleansed rows of its bronze table."""
-    return warehouse.table(entity.silver).replace(cleanse(warehouse.table(entity.bronze).read(), entity))
+    bronze = warehouse.table(entity.bronze).read()
+    return warehouse.table(entity.silver).replace(cleanse(bronze, entity, from_files=True))
 
 
 def load_silver_dates(warehouse: Warehouse) -> LoadReport:

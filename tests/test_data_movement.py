@@ -170,3 +170,7 @@ def test_gold_is_loaded_from_extracts_with_one_shuffle_of_whole_rows(spark, ware
     with measured(spark) as moved:
         load_gold_extracts(ParquetSource(spark, wide_source), warehouse, [JANUARY, FEBRUARY])
     assert round(moved["wide"] / ROWS) == 1
+
+
+def test_rows_whose_id_comes_once_reach_silver_without_a_shuffle(spark, wide_source):
+    assert wide_shuffles(spark, wide_source, "audit_null_keys") == 0
