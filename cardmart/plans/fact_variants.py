@@ -161,9 +161,10 @@ def load_and_relink_facts(warehouse: Warehouse, extract: DataFrame, day: date) -
     Only facts that still lack a key are rewritten. Fully linked ones are settled and never touched.
     """
     table = warehouse.table(RELINKED_FACTS)
-    arrivals = new_facts(warehouse, table, extract, day).withColumn("loaded_on", F.lit(day))
-    facts = union_all([table.read_open(), arrivals])
-    skew = Skew(union_all([table.read_open(), extract]), "transaction_id")
+    linked_today = {f"{each.name}_linked_on": F.when(F.col(each.key).isNotNull(), day) for each in DIMENSIONS}
+    arrivals = new_facts(warehouse, table, extract, day).withColumns({"loaded_on": F.lit(day), **linked_today})
+    waiting = table.read_open()
+    skew = Skew(waiting, "transaction_id")
     for dimension in DIMENSIONS:
         offered = keys_valid_on(warehouse, dimension, day).withColumnRenamed(dimension.key, "offered_key")
         linked_on = f"{dimension.name}_linked_on"
@@ -171,7 +172,8 @@ def load_and_relink_facts(warehouse: Warehouse, extract: DataFrame, day: date) -
             dimension.key: F.coalesce(dimension.key, "offered_key"),
             linked_on: F.coalesce(linked_on, F.when(F.col("offered_key").isNotNull(), day)),
         }
-        facts = lookup(facts, offered, [dimension.natural_id], skew=skew).withColumns(filled).drop("offered_key")
+        waiting = lookup(waiting, offered, [dimension.natural_id], skew=skew).withColumns(filled).drop("offered_key")
+    facts = union_all([waiting, arrivals])
     fully_linked = all_of(F.col(dimension.key).isNotNull() for dimension in DIMENSIONS)
     return replace(table.revise(facts, settled=fully_linked, label=day.isoformat()), rows_expired=0)
 

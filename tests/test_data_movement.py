@@ -174,3 +174,7 @@ def test_gold_is_loaded_from_extracts_with_one_shuffle_of_whole_rows(spark, ware
 
 def test_rows_whose_id_comes_once_reach_silver_without_a_shuffle(spark, wide_source):
     assert wide_shuffles(spark, wide_source, "audit_null_keys") == 0
+
+
+def test_new_facts_stay_out_of_the_search_for_late_members(spark, wide_source):
+    assert wide_shuffles(spark, wide_source, "fact_late_key_repair") == 1
