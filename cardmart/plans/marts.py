@@ -10,6 +10,7 @@ from cardmart.errors import reconcile
 from cardmart.functions.dates import calendar_attributes
 from cardmart.functions.measures import combined_trade, trade
 from cardmart.operators.increments import add_to_totals, applied_extracts
+from cardmart.operators.joins import union_all
 from cardmart.plans.cleansing import TRANSACTIONS
 from cardmart.plans.dimensions import CARD, CUSTOMER, MERCHANT
 from cardmart.plans.star import Star, StoredStar, open_star
@@ -35,6 +36,11 @@ DAILY_SUMMARY = TableSpec(
 )
 _SUMMARY_GRAIN = ("transaction_date", "channel")
 _EXPORTED_VALUES = ("transaction_date", "amount", "currency", "channel", "spend_category", "is_fraud")
+_EXPORTED_ATTRIBUTES = {
+    CUSTOMER: ("full_name", "age_group", "city"),
+    CARD: ("card_type", "card_tier"),
+    MERCHANT: ("merchant_name", "merchant_category", "risk_level"),
+}
 
 
 def daily_increments(facts: DataFrame) -> DataFrame:
@@ -96,10 +102,28 @@ def daily_summary_refresh(spark: SparkSession, location: str, warehouse: Warehou
 
 
 def flatten_star(star: Star, facts: DataFrame) -> DataFrame:
-    """One wide row per fact, with its calendar attributes and those of its linked versions."""
-    wide = star.link(facts, CUSTOMER, "full_name", "age_group", customer_city="city")
-    wide = star.link(wide, CARD, "card_type", "card_tier")
-    wide = star.link(wide, MERCHANT, "merchant_name", "merchant_category", "risk_level")
+    """One wide row per fact, with its calendar attributes and those of its linked versions, arranged by date.
+
+    Each dimension is asked with ids alone, and its answers meet the facts in the shuffle that arranges them.
+    A fact that a damaged star links to several versions at once gets no row, which a count then shows.
+    """
+    fact = ("transaction_date", "transaction_id")
+    parts = [facts.select("transaction_id", *_EXPORTED_VALUES)]
+    for dimension, columns in _EXPORTED_ATTRIBUTES.items():
+        ids = facts.select(*fact, "extract_date", dimension.natural_id)
+        parts.append(star.link(ids, dimension, *columns).select(*fact, *columns))
+    packed = {f"_part_{number}": part for number, part in enumerate(parts)}
+    pieces = union_all(
+        part.select(*fact, F.struct(*part.drop(*fact).columns).alias(name)) for name, part in packed.items()
+    )
+    wide = (
+        pieces.repartitionByRange(*fact)
+        .groupBy(*fact)
+        .agg(F.count("*").alias("_parts"), *(F.first(name, ignorenulls=True).alias(name) for name in packed))
+        .where(F.col("_parts") == len(parts))
+        .select(*fact, *(f"{name}.*" for name in packed))
+        .withColumnRenamed("city", "customer_city")
+    )
     return wide.withColumns(calendar_attributes("transaction_date")).select(
         *("transaction_id", *_EXPORTED_VALUES),
         *("year", "month", "quarter", "is_weekend"),
@@ -112,13 +136,13 @@ def star_flat_export(spark: SparkSession, location: str, export_dir: str | None
     """Publish the star as one wide Parquet table in folders by year and month, and return it as stored.
 
     The export replaces the previous one only after its row count has matched that of the facts.
-    Rebalancing splits busy months over several files and keeps quiet ones in one.
+    Each task writes a range of dates, so busy months are split over several files and quiet ones are kept in few.
     """
     star = open_star(spark, location)
-    facts = star.for_reuse(star.facts().select("extract_date", *TRANSACTIONS.required_ids, *_EXPORTED_VALUES))
+    facts = star.for_reuse(star.facts_in_place().select("extract_date", *TRANSACTIONS.required_ids, *_EXPORTED_VALUES))
     wide = flatten_star(star, facts)
     editions = Editions(spark, export_dir or f"{scratch_folder(spark, 'export').path}/star")
     with editions.publishing() as draft:
-        wide.hint("rebalance", "year", "month").write.partitionBy("year", "month").parquet(draft)
+        wide.write.partitionBy("year", "month").parquet(draft)
         reconcile(f"export {draft}", facts.count(), spark.read.schema(wide.schema).parquet(draft).count())
     return spark.read.schema(wide.schema).parquet(editions.current()).select(*wide.columns)

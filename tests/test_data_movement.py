@@ -178,3 +178,7 @@ def test_rows_whose_id_comes_once_reach_silver_without_a_shuffle(spark, wide_sou
 
 def test_new_facts_stay_out_of_the_search_for_late_members(spark, wide_source):
     assert wide_shuffles(spark, wide_source, "fact_late_key_repair") == 1
+
+
+def test_an_export_shuffles_whole_rows_once(spark, wide_source):
+    assert wide_shuffles(spark, wide_source, "star_flat_export") == 1
