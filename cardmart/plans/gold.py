@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardmart.functions.logic import any_of
-from cardmart.operators.joins import lookup, union_all
+from cardmart.operators.joins import lookup, union_all, without_keys
 from cardmart.operators.skew import Skew
 from cardmart.plans.cleansing import ENTITIES, TRANSACTIONS, Entity, calendar_of, cleanse
 from cardmart.plans.dimensions import (
@@ -25,6 +25,7 @@ from cardmart.plans.facts import load_facts
 from cardmart.schemas import DIM_DATE, FACT_TRANSACTIONS, GOLD_TABLES, RAW_TABLES, TableSpec
 from cardmart.session import run_concurrently, run_together
 from cardmart.sources.extracts import ParquetSource, Source, StagedExtracts, load_days, of_extracts
+from cardmart.storage.scratch import materialize
 from cardmart.storage.table import LoadReport, Table
 from cardmart.storage.warehouse import Warehouse
 
@@ -94,6 +95,12 @@ def gold_create_tables(spark: SparkSession, source_dir: str, warehouse: Warehous
     return union_all(map(describe_columns, create_gold_tables(warehouse.reopened())))
 
 
+def _lacking_keys(facts: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
+    """The keys that facts use and the dimension lacks. Mostly there are none, and the optimizer is told so."""
+    keys = materialize(without_keys(facts.select(key).dropna().distinct(), dimension, [key]))
+    return keys.limit(0) if keys.isEmpty() else keys
+
+
 def gold_integrity(warehouse: Warehouse) -> DataFrame:
     """Per gold table: rows, distinct keys and ids, current versions, and facts with a null or dangling key."""
 
@@ -109,11 +116,11 @@ def gold_integrity(warehouse: Warehouse) -> DataFrame:
     stored = {spec: warehouse.table(spec).read() for spec in GOLD_TABLES}
     facts = stored.pop(FACT_TRANSACTIONS)
     skew = Skew(facts, "transaction_key")
-    for spec, rows in stored.items():
-        held = rows.select(spec.key, F.lit(True).alias(f"has_{spec.key}")).distinct()
-        facts = lookup(facts, held, [spec.key], skew=skew)
+    lacking = run_concurrently(warehouse.spark, lambda spec: _lacking_keys(facts, stored[spec], spec.key), stored)
+    for spec, keys in zip(stored, lacking):
+        facts = lookup(facts, keys.withColumn(f"lacks_{spec.key}", F.lit(True)), [spec.key], skew=skew)
     unlinked = any_of(F.col(spec.key).isNull() for spec in stored)
-    dangling = any_of(F.col(spec.key).isNotNull() & F.col(f"has_{spec.key}").isNull() for spec in stored)
+    dangling = any_of(F.col(f"lacks_{spec.key}").isNotNull() for spec in stored)
     links = F.count_if(unlinked).alias("unlinked_rows"), F.count_if(dangling).alias("dangling_rows")
     current = F.count_if("is_current").alias("current_rows")
     return union_all(

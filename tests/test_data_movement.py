@@ -18,7 +18,7 @@ from cardmart.plans.cleansing import TRANSACTIONS, cleanse
 from cardmart.plans.dimensions import prepare_dimensions
 from cardmart.plans.fact_variants import UpsertReport, upsert_facts
 from cardmart.plans.facts import load_facts, read_facts_with_version_starts
-from cardmart.plans.gold import load_gold_extracts
+from cardmart.plans.gold import gold_integrity, load_gold_extracts
 from cardmart.plans.star import open_star
 from cardmart.schemas import DIM_CARD
 from cardmart.sources.extracts import ParquetSource, StagedExtracts, read_table
@@ -182,3 +182,16 @@ def test_new_facts_stay_out_of_the_search_for_late_members(spark, wide_source):
 
 def test_an_export_shuffles_whole_rows_once(spark, wide_source):
     assert wide_shuffles(spark, wide_source, "star_flat_export") == 1
+
+
+def test_dangling_keys_are_found_without_a_shuffle_of_the_facts_per_dimension(spark, warehouse, wide_source):
+    def dangling_rows():
+        return rows_of(gold_integrity(warehouse).where("table_name = 'gold_fact_transactions'"), "dangling_rows")
+
+    JOBS["gold_fact_transactions"](spark, wide_source, warehouse)
+    with measured(spark) as moved:
+        assert dangling_rows() == [(0,)]
+    assert moved["shuffled"] < ROWS
+    cards = warehouse.table(DIM_CARD)
+    cards.replace(cards.read().where("is_current"))
+    assert dangling_rows() == [(ROWS / 2,)]
