@@ -1,13 +1,13 @@
 """Surrogate keys that depend only on the rows keyed, so that a retry or a rebuild hands out the same ones."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardmart.operators.joins import union_all
 from cardmart.operators.ordering import number_rows
+from cardmart.operators.placement import TASK, Placement, task_count
 from cardmart.operators.small_tables import small_table
 from cardmart.schemas import BIGINT, DATE, layout
 from cardmart.storage.scratch import materialize
@@ -37,27 +37,30 @@ def with_striped_keys(rows: DataFrame, key: str, identity: Sequence[str], above:
     return striped.withColumn(key, striped_number(identity) + above).drop("_stripe")
 
 
-def with_keys_by_period(
-    rows: DataFrame, details: DataFrame, key: str, identity: Sequence[str], period: Column, above: int
-) -> DataFrame:
-    """Like `with_striped_keys`, but the same shuffle also leaves each task with rows of few, adjacent periods.
+def place_by_period(rows: DataFrame, identity: Sequence[str], period: Column) -> Placement:
+    """Deal rows evenly to tasks that each get few, adjacent periods and whole stripes of keys.
 
     `period` counts, say, months. Each has a range of stripes of its own, so a busy one still fills many tasks.
-
-    That shuffle also gives each row the other columns of its row in `details`, which so stay out of all earlier
-    ones. Sorted within their stripe, the two are neighbours. Details that belong to none of `rows` are left out.
     """
-    added = F.struct(*(name for name in rows.columns if name not in details.columns))
     stripe = F.pmod(period * _STRIPES_PER_PERIOD + stripe_of(identity) % _STRIPES_PER_PERIOD, F.lit(STRIPES))
-    narrow = rows.select(*identity, stripe.alias("_stripe"), added.alias("_added"), F.lit(False).alias("_is_detail"))
-    wide = details.withColumns({"_stripe": stripe, "_is_detail": F.lit(True)})
-    return (
-        union_all([wide, narrow])
-        .repartitionByRange("_stripe")
-        .withColumn("_added", F.lag("_added").over(Window.partitionBy("_stripe").orderBy(*identity, "_is_detail")))
-        .where("_is_detail AND _added IS NOT NULL")
-        .select(*details.columns, "_added.*", (striped_number(identity) + above).alias(key))
-    )
+    ranges = STRIPES // _STRIPES_PER_PERIOD
+    # There are only `ranges` counts to collect, whatever the number of rows.
+    found = dict(rows.groupBy(F.pmod(period, F.lit(ranges))).count().collect())
+    total = sum(found.values())
+    tasks = task_count(rows, total)
+    shares = [found.get(number, 0) * tasks / max(total, 1) for number in range(ranges)]
+
+    def of_range(values: Iterable[float]) -> str:
+        return f"array({', '.join(f'{value}D' for value in values)})[int(_stripe DIV {_STRIPES_PER_PERIOD})]"
+
+    within = f"(_stripe % {_STRIPES_PER_PERIOD}) / {_STRIPES_PER_PERIOD}"
+    task = f"coalesce(int({of_range(accumulate(shares, initial=0))} + {of_range(shares)} * {within}), 0)"
+    return Placement(rows.withColumn("_stripe", stripe).withColumn(TASK, F.expr(task)), tasks)
+
+
+def with_keys_by_period(placed: DataFrame, key: str, identity: Sequence[str], above: int) -> DataFrame:
+    """Like `with_striped_keys`, but without a shuffle, for rows that are in their tasks of `place_by_period`."""
+    return placed.withColumn(key, striped_number(identity, TASK) + above).drop("_stripe", TASK)
 
 
 def with_keys_of_all_loads(rows: DataFrame, key: str, identity: Sequence[str], day: str) -> DataFrame:

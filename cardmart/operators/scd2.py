@@ -140,6 +140,8 @@ def derive_history(extracts: DataFrame, policy: HistoryPolicy) -> DataFrame:
         raise ValueError("overwrites and deletions need merge_extract, one extract at a time")
     versions = (
         extracts.withColumnRenamed("extract_date", "start_date")
+        # The window's own shuffle would carry a second copy of the tracked values.
+        .repartition(policy.natural_id)
         .withColumn("_differs", _differs_from_predecessor(policy))
         .where("_differs")
         .drop("_differs")

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from cardmart.functions.dates import date_key, month_number
 from cardmart.operators.increments import applied_extracts, not_yet_stored, pending_in_order
 from cardmart.operators.joins import lookup, without_keys
-from cardmart.operators.keys import with_dense_keys, with_keys_by_period
+from cardmart.operators.keys import place_by_period, with_dense_keys, with_keys_by_period
+from cardmart.operators.placement import TASK
 from cardmart.operators.skew import Skew
 from cardmart.plans.cleansing import TRANSACTIONS, calendar_of, cleanse
 from cardmart.plans.dimensions import DIMENSIONS, Dimension, load_dates, prepare_dimensions, require_in_order
@@ -47,20 +48,23 @@ def keys_valid_on(warehouse: Warehouse, dimension: Dimension, day: date) -> Data
 def new_facts(warehouse: Warehouse, table: Table, extract: DataFrame, day: date, dense_keys: bool = False) -> DataFrame:
     """The extract's transactions that `table` lacks, with a key of their own and those of their versions on `day`.
 
-    Only ids go through the search for resends and the three lookups. The other columns meet them in the
-    shuffle that hands out keys and arranges facts by month, so that a date filter skips most files.
+    The search for resends and the three lookups each see one id column. What they find meets the whole rows in
+    the shuffle that hands out keys and arranges facts by month, so that a date filter skips most files.
     """
-    ids = extract.select(*TRANSACTIONS.required_ids, "transaction_date")
-    links, skew = not_yet_stored(id_index(warehouse, table), ids, [_ID]), Skew(extract, _ID)
-    for dimension in DIMENSIONS:
+    placed, skew = place_by_period(extract, [_ID], month_number("transaction_date")), Skew(extract, TASK)
+
+    def version_keys(dimension: Dimension) -> DataFrame:
         member = dimension.natural_id
-        links = lookup(links, keys_valid_on(warehouse, dimension, day), [member], skew=skew).drop(member)
-    above = table.version().max_key
+        return lookup(placed.questions(member), keys_valid_on(warehouse, dimension, day), [member], skew=skew)
+
+    unseen = not_yet_stored(id_index(warehouse, table), placed.questions(_ID), [_ID])
+    linked = placed.joined(unseen, {each.natural_id: version_keys(each) for each in DIMENSIONS})
+    columns, above = [*extract.columns, *(each.key for each in DIMENSIONS)], table.version().max_key
     if dense_keys:
-        keyed = with_dense_keys(extract.join(links.drop("transaction_date"), _ID), _KEY, [_ID], above)
+        keyed = with_dense_keys(linked.select(*columns), _KEY, [_ID], above)
     else:
-        keyed = with_keys_by_period(links, extract, _KEY, [_ID], month_number("transaction_date"), above)
-    return keyed.withColumn("date_key", date_key("transaction_date"))
+        keyed = with_keys_by_period(linked, _KEY, [_ID], above)
+    return keyed.select(*columns, _KEY).withColumn("date_key", date_key("transaction_date"))
 
 
 def load_facts(warehouse: Warehouse, extract: DataFrame, day: date, dense_keys: bool = False) -> LoadReport:
