@@ -1,4 +1,4 @@
-"""Declared data checks, measured in one pass over each table."""
+"""Declared data checks, measured in one pass over each table and one more per key."""
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -52,8 +52,8 @@ def verdict(violations: Column) -> Column:
 def measure_checks(spark: SparkSession, checks: Sequence[Check], rows_of: Callable[[str], DataFrame]) -> DataFrame:
     """The value `measured` for every check on the tables that `rows_of` gives by name; 0 without rows.
 
-    Checks of one table share a scan, only checks with a key need a shuffle of their own, and one
-    aggregation sums up all tables.
+    The row checks of one table share a scan, checks with a key shuffle only the keys of the rows that they
+    count, and one aggregation sums up all tables.
     """
     passes = _passes(checks)
     slots = [_slot(number) for number in range(max(map(len, passes)))]
@@ -78,12 +78,10 @@ def _slot(number: int) -> str:
 
 
 def _passes(checks: Sequence[Check]) -> list[list[Check]]:
-    """Group checks by table and key. Row checks ride along with a keyed check that sees all rows of their table."""
-    table_keys = {check.table_name: check.key for check in checks if check.key and not check.missing_from}
+    """Group checks by table and key. Row checks stay apart, so that their counts are not shuffled with every key."""
     passes: dict[tuple, list[Check]] = {}
     for check in checks:
-        key = check.key or table_keys.get(check.table_name)
-        passes.setdefault((check.table_name, key, check.missing_from), []).append(check)
+        passes.setdefault((check.table_name, check.key, check.missing_from), []).append(check)
     return list(passes.values())
 
 
@@ -92,10 +90,11 @@ def _contributions(checks: Sequence[Check], rows_of: Callable[[str], DataFrame])
     rows = rows_of(checks[0].table_name)
     slots = {_slot(number): check for number, check in enumerate(checks)}
     counted = {slot: f"if({check.condition}, 1L, 0L)" for slot, check in slots.items()}
-    key = next((check.key for check in checks if check.key), None)
+    key = checks[0].key
     if key is None:
         return rows.selectExpr(*(f"{count} AS {slot}" for slot, count in counted.items()))
-    per_key = rows.groupBy(key).agg(*(F.expr(f"sum({count}) AS {slot}") for slot, count in counted.items()))
+    concerned = rows.where(" OR ".join(f"({check.condition})" for check in checks))
+    per_key = concerned.groupBy(key).agg(*(F.expr(f"sum({count}) AS {slot}") for slot, count in counted.items()))
     if checks[0].missing_from:
         per_key = per_key.join(rows_of(checks[0].missing_from).select(key).distinct(), key, "left_anti")
     penalties = {slot: check.penalty(F.col(key), F.col(slot)) for slot, check in slots.items() if check.penalty}
