@@ -22,3 +22,8 @@ def assert_values_are_copied_only_after_the_shuffle(rows, capsys):
 
 def test_a_derived_history_shuffles_each_value_once(extract, capsys):
     assert_values_are_copied_only_after_the_shuffle(scd2.derive_history(extract, CARD.policy), capsys)
+
+
+def test_a_merge_shuffles_each_value_once(warehouse, extract, capsys):
+    merged = scd2.merge_extract(warehouse.table(CARD.table).read_open(), extract, CARD.policy, samples.JANUARY, 0)
+    assert_values_are_copied_only_after_the_shuffle(merged, capsys)
