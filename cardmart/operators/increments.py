@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardmart.errors import LoadOrderError
+from cardmart.operators.placement import Placement
 from cardmart.storage.table import Table
 
 
@@ -27,15 +28,20 @@ def pending_in_order(offered: Iterable[date], applied: Sequence[date], target: s
         raise LoadOrderError(f"the extracts of {late} came after that of {latest} and are not in {target}")
 
 
-def not_yet_stored(table: Table, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def not_yet_stored(table: Table, rows: DataFrame | Placement, keys: Sequence[str]) -> DataFrame:
     """The rows whose key the table lacks. Neither side may repeat a key. Only the table's keys are read.
 
     An anti join can only broadcast the stored side, so it would shuffle the whole history for every
     increment. The history is therefore first narrowed to the keys on offer, which leaves it in place if
     the table is bucketed by the key, or if Spark measures the increment as small. That reads the keys
     of `rows` a second time, so they should come from files.
+
+    The rows of a `Placement` are returned in their tasks, which are sent only the keys that are stored already.
     """
-    on_offer = table.read().select(*keys).join(rows.select(*keys), list(keys), "left_semi")
+    stored = table.read().select(*keys)
+    if isinstance(rows, Placement):
+        return rows.without(stored.join(rows.questions(*keys), list(keys)))
+    on_offer = stored.join(rows.select(*keys), list(keys), "left_semi")
     return rows.join(on_offer, list(keys), "left_anti")
 
 

@@ -35,16 +35,22 @@ class Placement:
     rows: DataFrame
     tasks: int
 
-    def questions(self, column: str) -> DataFrame:
-        """Each row's `TASK` and `column`, to be joined to a table."""
-        return self.rows.select(TASK, column)
+    def questions(self, *columns: str) -> DataFrame:
+        """Each row's `TASK` and `columns`, to be joined to a table."""
+        return self.rows.select(TASK, *columns)
 
-    def joined(self, wanted: DataFrame, answers: Mapping[str, DataFrame]) -> DataFrame:
-        """The `wanted` rows in their tasks, with the `answers` to their `questions`, by the column asked about.
+    def without(self, unwanted: DataFrame) -> DataFrame:
+        """The rows in their tasks, except those whose `questions` are among the `unwanted`."""
+        marks = self._in_tasks(unwanted).selectExpr("*", "true AS _unwanted").hint("shuffle_hash")
+        # Spark would move an anti join ahead of the rows' shuffle, and so shuffle them twice.
+        marked = self._in_tasks(self.rows).join(marks, unwanted.columns, "left")
+        return marked.where("_unwanted IS NULL").drop("_unwanted")
 
-        `wanted` is some of the questions about a column that tells rows apart. Equal questions need equal answers.
+    def joined(self, rows: DataFrame, answers: Mapping[str, DataFrame]) -> DataFrame:
+        """`rows` that are in their tasks, with the `answers` to their `questions`, by the column asked about.
+
+        Equal questions need equal answers.
         """
-        rows = self._in_tasks(self.rows).join(self._in_tasks(wanted).hint("shuffle_hash"), wanted.columns)
         for column, found in answers.items():
             rows = rows.join(self._in_tasks(found).distinct().hint("shuffle_hash"), [TASK, column], "left")
         return rows

@@ -57,7 +57,7 @@ def new_facts(warehouse: Warehouse, table: Table, extract: DataFrame, day: date,
         member = dimension.natural_id
         return lookup(placed.questions(member), keys_valid_on(warehouse, dimension, day), [member], skew=skew)
 
-    unseen = not_yet_stored(id_index(warehouse, table), placed.questions(_ID), [_ID])
+    unseen = not_yet_stored(id_index(warehouse, table), placed, [_ID])
     linked = placed.joined(unseen, {each.natural_id: version_keys(each) for each in DIMENSIONS})
     columns, above = [*extract.columns, *(each.key for each in DIMENSIONS)], table.version().max_key
     if dense_keys:

@@ -9,7 +9,7 @@ from cardmart.plans.dimensions import CARD, build_dimension
 from cardmart.plans.facts import load_facts, new_facts
 from cardmart.schemas import FACT_TRANSACTIONS
 from tests.comparison import assert_same_table, rows_of
-from tests.samples import JANUARY, card, transaction
+from tests.samples import FEBRUARY, JANUARY, card, transaction
 from tests.test_data_movement import ROWS, measured, noise, silver
 
 
@@ -23,8 +23,8 @@ def test_transaction_ids_stay_out_of_the_key_lookups(spark, warehouse):
     extract = silver(spark, (transaction(noise()) for _ in range(ROWS)))
     with measured(spark) as moved:
         assert load_facts(warehouse, extract, JANUARY).rows_written == ROWS
-    # Once in its row, and once to say that it is new.
-    assert round(moved["wide"] / ROWS) == 2
+    # Only in its row, as an empty table need not be asked for resends.
+    assert round(moved["wide"] / ROWS) == 1
     keys = warehouse.table(FACT_TRANSACTIONS).read().select("card_key").distinct()
     assert rows_of(keys) == rows_of(warehouse.table(CARD.table).read(), "card_key")
 
@@ -38,3 +38,16 @@ def test_a_large_extract_gets_more_tasks_and_the_same_keys(spark, warehouse, mon
     assert_same_table(spread.drop_columns("task"), usual)
     tasks = Counter(spread["task"].to_pylist())
     assert len(tasks) == ROWS / 250 and max(tasks.values()) < 320
+
+
+def test_only_the_ids_of_resends_come_back_from_the_index(spark, warehouse):
+    resent = [f"T{number}" for number in range(20)]
+    load_facts(warehouse, silver(spark, map(transaction, resent)), JANUARY)
+    offered = resent + [noise() for _ in range(ROWS)]
+    extract = silver(spark, (transaction(each, FEBRUARY) for each in offered))
+    with measured(spark) as moved:
+        assert load_facts(warehouse, extract, FEBRUARY).rows_written == ROWS
+    # Once in its row, and once to ask the index.
+    assert round(moved["wide"] / ROWS) == 2
+    stored = warehouse.table(FACT_TRANSACTIONS).read().toArrow()["transaction_id"].to_pylist()
+    assert sorted(stored) == sorted(offered)
