@@ -20,12 +20,16 @@ _FEWEST_ROWS_PER_TASK = 10_000
 
 
 def task_count(rows: DataFrame, row_count: int) -> int:
-    """How many tasks share `row_count` rows. Where the session merges small partitions, few rows get few tasks."""
+    """How many tasks share `row_count` rows. Where the session merges small partitions, few rows get few tasks.
+
+    Many rows get whole waves of tasks, so that no cores stand idle beside the last ones.
+    """
     spark, tasks = rows.sparkSession, shuffle_partitions(rows)
     if spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled") == "true":
         tasks = min(tasks, spark.sparkContext.defaultParallelism, row_count // _FEWEST_ROWS_PER_TASK)
     # Spark would shuffle a single partition again to join it.
-    return max(tasks, ceil(row_count / MOST_ROWS_PER_TASK), 2)
+    wave = max(tasks, 2)
+    return wave * max(ceil(row_count / (wave * MOST_ROWS_PER_TASK)), 1)
 
 
 @dataclass(frozen=True)

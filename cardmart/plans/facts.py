@@ -50,6 +50,7 @@ def new_facts(warehouse: Warehouse, table: Table, extract: DataFrame, day: date,
 
     The search for resends and the three lookups each see one id column. What they find meets the whole rows in
     the shuffle that hands out keys and arranges facts by month, so that a date filter skips most files.
+    The index catches up while the lookups look for their hot keys.
     """
     placed, skew = place_by_period(extract, [_ID], month_number("transaction_date")), Skew(extract, TASK)
 
@@ -57,8 +58,10 @@ def new_facts(warehouse: Warehouse, table: Table, extract: DataFrame, day: date,
         member = dimension.natural_id
         return lookup(placed.questions(member), keys_valid_on(warehouse, dimension, day), [member], skew=skew)
 
-    unseen = not_yet_stored(id_index(warehouse, table), placed, [_ID])
-    linked = placed.joined(unseen, {each.natural_id: version_keys(each) for each in DIMENSIONS})
+    lookups = (partial(version_keys, each) for each in DIMENSIONS)
+    index, *found = run_together(warehouse.spark, partial(id_index, warehouse, table), *lookups)
+    unseen = not_yet_stored(index, placed, [_ID])
+    linked = placed.joined(unseen, {each.natural_id: keys for each, keys in zip(DIMENSIONS, found)})
     columns, above = [*extract.columns, *(each.key for each in DIMENSIONS)], table.version().max_key
     if dense_keys:
         keyed = with_dense_keys(linked.select(*columns), _KEY, [_ID], above)

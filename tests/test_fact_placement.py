@@ -1,12 +1,15 @@
 """How new facts meet their dimension keys once no table is small enough to broadcast. All rows are made up."""
 
 from collections import Counter
+from threading import Barrier
 
 import pytest
 from pyspark.sql import functions as F
 
-from cardmart.plans.dimensions import CARD, build_dimension
-from cardmart.plans.facts import load_facts, new_facts
+from cardmart.operators.joins import lookup
+from cardmart.operators.placement import MOST_ROWS_PER_TASK, task_count
+from cardmart.plans.dimensions import CARD, DIMENSIONS, build_dimension
+from cardmart.plans.facts import id_index, load_facts, new_facts
 from cardmart.schemas import FACT_TRANSACTIONS
 from tests.comparison import assert_same_table, rows_of
 from tests.samples import FEBRUARY, JANUARY, card, transaction
@@ -51,3 +54,25 @@ def test_only_the_ids_of_resends_come_back_from_the_index(spark, warehouse):
     assert round(moved["wide"] / ROWS) == 2
     stored = warehouse.table(FACT_TRANSACTIONS).read().toArrow()["transaction_id"].to_pylist()
     assert sorted(stored) == sorted(offered)
+
+
+def test_a_large_extract_gets_whole_waves_of_tasks(spark):
+    rows = spark.range(1)
+    wave = task_count(rows, MOST_ROWS_PER_TASK)
+    full = wave * MOST_ROWS_PER_TASK
+    assert [task_count(rows, count) for count in (0, full, full + 1, 2 * full + 1)] == [2, wave, 2 * wave, 3 * wave]
+
+
+def test_the_index_and_the_lookups_are_prepared_side_by_side(spark, warehouse, monkeypatch):
+    all_begun = Barrier(1 + len(DIMENSIONS), timeout=60)
+
+    def waiting(step):
+        def run(*args, **options):
+            all_begun.wait()
+            return step(*args, **options)
+
+        return run
+
+    for step in (id_index, lookup):
+        monkeypatch.setattr(f"cardmart.plans.facts.{step.__name__}", waiting(step))
+    assert load_facts(warehouse, silver(spark, [transaction("T1")]), JANUARY).rows_written == 1
