@@ -37,12 +37,15 @@ def with_striped_keys(rows: DataFrame, key: str, identity: Sequence[str], above:
     return striped.withColumn(key, striped_number(identity) + above).drop("_stripe")
 
 
+def _stripe_in_period(identity: Sequence[str], period: Column) -> Column:
+    return F.pmod(period * _STRIPES_PER_PERIOD + stripe_of(identity) % _STRIPES_PER_PERIOD, F.lit(STRIPES))
+
+
 def place_by_period(rows: DataFrame, identity: Sequence[str], period: Column) -> Placement:
     """Deal rows evenly to tasks that each get few, adjacent periods and whole stripes of keys.
 
     `period` counts, say, months. Each has a range of stripes of its own, so a busy one still fills many tasks.
     """
-    stripe = F.pmod(period * _STRIPES_PER_PERIOD + stripe_of(identity) % _STRIPES_PER_PERIOD, F.lit(STRIPES))
     ranges = STRIPES // _STRIPES_PER_PERIOD
     # There are only `ranges` counts to collect, whatever the number of rows.
     found = dict(rows.groupBy(F.pmod(period, F.lit(ranges))).count().collect())
@@ -55,12 +58,17 @@ def place_by_period(rows: DataFrame, identity: Sequence[str], period: Column) ->
 
     within = f"(_stripe % {_STRIPES_PER_PERIOD}) / {_STRIPES_PER_PERIOD}"
     task = f"coalesce(int({of_range(accumulate(shares, initial=0))} + {of_range(shares)} * {within}), 0)"
-    return Placement(rows.withColumn("_stripe", stripe).withColumn(TASK, F.expr(task)), tasks)
+    striped = rows.withColumn("_stripe", _stripe_in_period(identity, period))
+    return Placement(striped.withColumn(TASK, F.expr(task)).drop("_stripe"), tasks)
 
 
-def with_keys_by_period(placed: DataFrame, key: str, identity: Sequence[str], above: int) -> DataFrame:
-    """Like `with_striped_keys`, but without a shuffle, for rows that are in their tasks of `place_by_period`."""
-    return placed.withColumn(key, striped_number(identity, TASK) + above).drop("_stripe", TASK)
+def with_keys_by_period(placed: DataFrame, key: str, identity: Sequence[str], period: Column, above: int) -> DataFrame:
+    """Like `with_striped_keys`, but without a shuffle, for rows that are in their tasks of `place_by_period`.
+
+    Stripes are worked out anew here, since hashes would not compress in the shuffle.
+    """
+    striped = placed.withColumn("_stripe", _stripe_in_period(identity, period))
+    return striped.withColumn(key, striped_number(identity, TASK) + above).drop("_stripe", TASK)
 
 
 def with_keys_of_all_loads(rows: DataFrame, key: str, identity: Sequence[str], day: str) -> DataFrame:

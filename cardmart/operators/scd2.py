@@ -50,15 +50,15 @@ def merge_extract(current: DataFrame, extract: DataFrame, policy: HistoryPolicy,
 
     Both sides are read once and share one shuffle, by the stripes in which new keys are numbered.
     Sorted there, a version and the extract's row for its id are neighbours. The shuffle is asked for ahead
-    of the window, whose own would carry further copies of the compared values.
+    of the window, whose own would carry the stripe and further copies of the compared values.
     """
     if policy.repeated_ids:
         return _merge_into_damaged(current, extract, policy, day, max_key)
     on = [policy.natural_id]
     return (
         union_all([current.withColumn("_is_offered", F.lit(False)), extract.withColumn("_is_offered", F.lit(True))])
+        .repartition(stripe_of(on))
         .withColumns({"_stripe": stripe_of(on), "_today": F.lit(day)})
-        .repartition("_stripe")
         .withColumn("_other", _counterpart(policy))
         .where(F.expr("NOT _is_offered OR _other IS NULL") | _is_changed(policy))
         .withColumn(policy.key, F.coalesce(policy.key, striped_number(on, "_is_offered") + max_key))

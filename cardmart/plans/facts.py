@@ -52,7 +52,8 @@ def new_facts(warehouse: Warehouse, table: Table, extract: DataFrame, day: date,
     the shuffle that hands out keys and arranges facts by month, so that a date filter skips most files.
     The index catches up while the lookups look for their hot keys.
     """
-    placed, skew = place_by_period(extract, [_ID], month_number("transaction_date")), Skew(extract, TASK)
+    month = month_number("transaction_date")
+    placed, skew = place_by_period(extract, [_ID], month), Skew(extract, TASK)
 
     def version_keys(dimension: Dimension) -> DataFrame:
         member = dimension.natural_id
@@ -66,7 +67,7 @@ def new_facts(warehouse: Warehouse, table: Table, extract: DataFrame, day: date,
     if dense_keys:
         keyed = with_dense_keys(linked.select(*columns), _KEY, [_ID], above)
     else:
-        keyed = with_keys_by_period(linked, _KEY, [_ID], above)
+        keyed = with_keys_by_period(linked, _KEY, [_ID], month, above)
     return keyed.select(*columns, _KEY).withColumn("date_key", date_key("transaction_date"))
 
 

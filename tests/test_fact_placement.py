@@ -14,6 +14,7 @@ from cardmart.schemas import FACT_TRANSACTIONS
 from tests.comparison import assert_same_table, rows_of
 from tests.samples import FEBRUARY, JANUARY, card, transaction
 from tests.test_data_movement import ROWS, measured, noise, silver
+from tests.test_history_shuffles import assert_no_stripes_are_shuffled
 
 
 @pytest.fixture(autouse=True)
@@ -76,3 +77,8 @@ def test_the_index_and_the_lookups_are_prepared_side_by_side(spark, warehouse, m
     for step in (id_index, lookup):
         monkeypatch.setattr(f"cardmart.plans.facts.{step.__name__}", waiting(step))
     assert load_facts(warehouse, silver(spark, [transaction("T1")]), JANUARY).rows_written == 1
+
+
+def test_new_facts_work_out_stripes_after_their_shuffle(spark, warehouse, capsys):
+    facts = new_facts(warehouse, warehouse.table(FACT_TRANSACTIONS), silver(spark, [transaction("T1")]), JANUARY)
+    assert_no_stripes_are_shuffled(facts, capsys)

@@ -1,5 +1,7 @@
 """What the shuffles of a type 2 history carry. All rows are made up."""
 
+import re
+
 import pytest
 
 from cardmart.operators import scd2
@@ -27,3 +29,14 @@ def test_a_derived_history_shuffles_each_value_once(extract, capsys):
 def test_a_merge_shuffles_each_value_once(warehouse, extract, capsys):
     merged = scd2.merge_extract(warehouse.table(CARD.table).read_open(), extract, CARD.policy, samples.JANUARY, 0)
     assert_values_are_copied_only_after_the_shuffle(merged, capsys)
+
+
+def assert_no_stripes_are_shuffled(rows, capsys):
+    rows.explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput .*", capsys.readouterr().out)
+    assert shuffled and not any("_stripe" in columns for columns in shuffled)
+
+
+def test_a_merge_works_out_stripes_after_its_shuffle(warehouse, extract, capsys):
+    merged = scd2.merge_extract(warehouse.table(CARD.table).read_open(), extract, CARD.policy, samples.JANUARY, 0)
+    assert_no_stripes_are_shuffled(merged, capsys)
